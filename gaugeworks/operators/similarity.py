@@ -1,0 +1,224 @@
+"""Pairs of nearby vectors and of similar sets, found without comparing all pairs.
+
+Inputs have a unique ``id`` and a ``value``. With one input, a join gives each pair once, with
+``id_a < id_b``; with two, ``id_a`` is from the first and ``id_b`` from the second. The ``distance``
+of a pair is always exact.
+
+Every join works the same way. Rows with equal values are bundled, so a value is hashed and compared
+once however often it occurs. Bundles meet in buckets, crowded buckets being cut into tiles. Only
+the pairs that qualify are expanded to their ids.
+"""
+
+import json
+import math
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gaugeworks.functions.numbers import double_array, sql_double
+from gaugeworks.functions.vectors import squared_distance
+from gaugeworks.operators.ordering import top_k
+from gaugeworks.operators.statistics import vector_summary
+from gaugeworks.plans.shaping import evaluate_once, shuffle_partitions
+from gaugeworks.plans.skew import crowded_keys, tiled_join, with_part
+from gaugeworks.plans.workspace import freeze
+
+_GRID_AXES = 6
+_CELL_IN_RADII = 3.0
+_HASHES_PER_BLOCK = 1 << 16
+
+
+def _bundle_copies(df: DataFrame) -> DataFrame:
+    """One row per value and tile-sized part of its copies: their ``ids``, and the lowest as ``id``."""
+    keyed = df.select("id", "value", F.xxhash64("value").alias("_copy"))
+    crowded = crowded_keys(keyed, "_copy")
+    parted = keyed.withColumn("_part", F.lit(0)) if crowded is None else with_part(keyed, "_copy", crowded, "id", "_part")
+    dealt = parted.repartition(shuffle_partitions(df.sparkSession), "_copy", "_part")
+    bundles = dealt.groupBy("_copy", "_part", "value").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
+    return bundles.select("id", "ids", "value")
+
+
+def _both_sides(left: DataFrame, right: DataFrame | None, prepare: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    prepared = prepare(left)
+    return [prepared, prepared if right is None or right is left else prepare(right)]
+
+
+def _side(df: DataFrame, suffix: str) -> DataFrame:
+    return df.toDF(*[name if name == "bucket" else f"{name}_{suffix}" for name in df.columns])
+
+
+def _meet(left: DataFrame, right: DataFrame, keep: Column) -> DataFrame:
+    """The pairs of rows that share a ``bucket`` and satisfy ``keep``; columns get ``_a`` and ``_b``."""
+    buckets = left if right is left else left.select("bucket").union(right.select("bucket"))
+    return tiled_join(_side(left, "a"), _side(right, "b"), "bucket", ("id_a", "id_b"), keep, crowded_keys(buckets, "bucket"))
+
+
+def _expand(pairs: DataFrame, own_bundles: DataFrame | None) -> DataFrame:
+    """From pairs of bundles to pairs of ids. In a self-join, copies also pair within their bundle."""
+    pairs = pairs.select("ids_a", "ids_b", "distance")
+    if own_bundles is not None:
+        pairs = pairs.union(own_bundles.where(F.size("ids") > 1).select("ids", "ids", F.lit(0.0)))
+    first_a, first_b = F.col("ids_a")[0], F.col("ids_b")[0]
+    dealt = pairs.repartition(shuffle_partitions(pairs.sparkSession), F.array_min("ids_a"), F.array_min("ids_b"))
+    ids = dealt.withColumn("_within", first_a == first_b).withColumn("a", F.explode("ids_a")).withColumn("b", F.explode("ids_b"))
+    if own_bundles is None:
+        return ids.select(F.col("a").alias("id_a"), F.col("b").alias("id_b"), "distance")
+    once = ids.where(~F.col("_within") | (F.col("a") < F.col("b")))
+    return once.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "distance")
+
+
+def _tries_needed(chance: float, recall: float) -> int:
+    """How many independent tries find, with probability ``recall``, what one finds with ``chance``."""
+    return max(1, math.ceil(math.log1p(-recall) / math.log1p(-chance))) if chance < 1 else 1
+
+
+def _cell_key(coordinates: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(coordinates)})").alias("bucket")
+
+
+def euclidean_lsh_join(
+    left: DataFrame, right: DataFrame | None, width: int, threshold: float, recall: float = 0.95, seed: int = 0
+) -> DataFrame:
+    """Pairs of vectors closer than ``threshold``; each is found with probability ``recall`` or more.
+
+    A hash table is a grid with a random offset on every axis. Two vectors share a cell least often
+    when their distance is spread evenly over the axes, and that case sets the number of tables.
+    """
+    cell = threshold * max(2.0, 0.6 * math.sqrt(width))
+    tables = _tries_needed((1 - threshold / (cell * math.sqrt(width))) ** width, recall)
+    offsets = np.random.default_rng(seed).random((width, tables))
+    coordinates = [
+        f"rint(value[{axis}] / {sql_double(cell)} + array({', '.join(map(sql_double, offsets[axis]))})[_table])"
+        for axis in range(width)
+    ]
+
+    def hashed(bundles: DataFrame) -> DataFrame:
+        copies = bundles.withColumn("_table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
+        return copies.select(*bundles.columns, _cell_key(["_table", *coordinates]))
+
+    bundles = _both_sides(left, right, lambda df: freeze(_bundle_copies(df)))
+    distance = F.sqrt(squared_distance("value_a", "value_b", width))
+    once = F.col("id_a") < F.col("id_b") if right is None else F.lit(True)
+    near = _meet(*_both_sides(*bundles, hashed), once & (distance < threshold))
+    pairs = near.select("ids_a", "ids_b", distance.alias("distance")).distinct()
+    return _expand(pairs, bundles[0] if right is None else None)
+
+
+def radius_join(points: DataFrame, width: int, radius: float) -> DataFrame:
+    """Every pair of vectors at most ``radius`` apart; none is missed.
+
+    The most widely spread axes are cut into cells. Each vector stays in its own cell and visits
+    those neighbouring cells that its ball reaches. Of two neighbouring cells only the lower visits
+    the higher, so each pair meets once.
+    """
+    bundles = freeze(_bundle_copies(points))
+    widest = vector_summary(bundles, "value").orderBy(F.desc("variance"), "slot").take(_GRID_AXES)
+    axes = [slot.slot for slot in widest if slot.variance > radius * radius / 4] or [0]
+    side = sql_double(_CELL_IN_RADII * radius)
+    cells = [f"rint(value[{axis}] / {side})" for axis in axes]
+    off_centre = {f"_off{bit}": F.expr(f"value[{axis}] / {side} - {cells[bit]}") for bit, axis in enumerate(axes)}
+
+    # Bit i of _moves says whether a visit crosses the nearer wall of axis i.
+    visits = bundles.withColumns(off_centre).withColumn("_moves", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1))))
+    steps = [f"getbit(_moves, {bit}) * signum({off})" for bit, off in enumerate(off_centre)]
+    to_walls = " + ".join(f"getbit(_moves, {bit}) * (0.5d - abs({off})) * (0.5d - abs({off}))" for bit, off in enumerate(off_centre))
+    upward = " + ".join(f"{step} * {2**bit}" for bit, step in enumerate(steps))
+    reached = visits.where(f"{to_walls} <= {sql_double(_CELL_IN_RADII**-2 + 1e-6)} AND {upward} >= 0")
+    visitors = reached.select(*bundles.columns, "_moves", _cell_key([f"{a} + {b}" for a, b in zip(cells, steps)]))
+
+    distance = F.sqrt(squared_distance("value_a", "value_b", width))
+    once = (F.col("_moves_a") > 0) | (F.col("id_a") < F.col("id_b"))
+    near = _meet(visitors, bundles.select("*", _cell_key(cells)), once & (distance <= radius))
+    return _expand(near.withColumn("distance", distance), bundles)
+
+
+def pairwise_affinity(points: DataFrame, width: int, min_affinity: float = 0.001) -> DataFrame:
+    """Every pair of vectors whose Gaussian ``affinity``, ``exp(-distance² / 2)``, reaches the minimum."""
+    radius = math.sqrt(-2 * math.log(min_affinity)) + 1e-9
+    pairs = radius_join(points, width, radius).withColumn("affinity", F.exp(-F.pow("distance", 2) / 2))
+    return pairs.where(F.col("affinity") >= min_affinity).drop("distance")
+
+
+def euclidean_neighbors(points: DataFrame, probe: Sequence[float], k: int = 2) -> DataFrame:
+    """The ``k`` vectors nearest to the probe. For one probe an exact scan is cheaper than hashing."""
+    distance = F.sqrt(squared_distance("value", "_probe", len(probe)))
+    measured = points.withColumn("_probe", double_array(probe)).select("id", distance.alias("distance"))
+    return top_k(measured, ["distance", "id"], k)
+
+
+def _jaccard_distance(a: Column, b: Column) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return 1 - common / (F.size(a) + F.size(b) - common)
+
+
+def jaccard_neighbors(sets: DataFrame, probe: Sequence[str], k: int = 2) -> DataFrame:
+    """The ``k`` non-empty sets of text nearest to the probe by Jaccard distance, from an exact scan."""
+    members = F.from_json(F.lit(json.dumps(sorted(set(probe)))), "array<string>")
+    filled = evaluate_once(sets, "members", F.array_distinct("value")).where(F.size("members") > 0)
+    return top_k(filled.select("id", _jaccard_distance(F.col("members"), members).alias("distance")), ["distance", "id"], k)
+
+
+def _band_shape(n_sets: int, similarity: float, recall: float) -> tuple[int, int]:
+    """The number of bands and of hashes per band.
+
+    Longer bands let fewer dissimilar pairs meet but need more bands for the same recall. Chance
+    meetings grow with the square of the collection, so a larger one is allowed more bands.
+    """
+    allowed = min(max(2 * n_sets**0.4, 32), 512)
+    length = max((n for n in range(1, 13) if _tries_needed(similarity**n, recall) <= allowed), default=1)
+    return _tries_needed(similarity**length, recall), length
+
+
+def _band_keys(bands: int, length: int, seed: int) -> Callable[[str], Column]:
+    """A function from non-empty sets of 64-bit hashes to one key per band of their MinHash signature."""
+    random = np.random.default_rng(seed)
+    multipliers = random.integers(0, 2**32, (bands, length, 1), np.uint32) | np.uint32(1)
+    mixers = random.integers(0, 2**64, (bands, length), np.uint64) | np.uint64(1)
+
+    def keys_of(sets: pa.Array) -> pa.Array:
+        members = sets.flatten().to_numpy().astype(np.uint32) | np.uint32(1)
+        bounds = sets.offsets.to_numpy() - sets.offsets[0].as_py()
+        keys = np.empty((len(sets), bands), np.uint64)
+        # Sets are taken a block at a time so that the products stay in the processor's cache.
+        cuts = np.unique([*np.searchsorted(bounds, range(0, bounds[-1], _HASHES_PER_BLOCK // length)), len(sets)])
+        for first, last in zip(cuts, cuts[1:]):
+            block, starts = members[bounds[first] : bounds[last]], bounds[first:last] - bounds[first]
+            for band in range(bands):
+                keys[first:last, band] = mixers[band] @ np.minimum.reduceat(multipliers[band] * block, starts, axis=1)
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * bands, keys.view(np.int64).ravel())
+
+    def per_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(keys_of, batches)
+
+    return F.arrow_udf(per_batch, "array<bigint>")
+
+
+def minhash_join(left: DataFrame, right: DataFrame | None, threshold: float = 0.6, recall: float = 0.85, seed: int = 0) -> DataFrame:
+    """Pairs of non-empty sets at a Jaccard distance below ``threshold``.
+
+    A pair right at the threshold is found with probability ``recall``, closer ones more surely and
+    equal sets always. Members are compared by their 64-bit hashes. Only ids and sizes travel to the
+    buckets; the sets themselves are fetched once for each pair that met.
+    """
+    if not 0 < threshold < 1:
+        raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
+
+    def hashed_sets(df: DataFrame) -> DataFrame:
+        members = F.sort_array(F.array_distinct(F.transform("value", lambda member: F.xxhash64(member))))
+        return freeze(df.select("id", members.alias("value"))).where(F.size("value") > 0)
+
+    sets = _both_sides(left, right, hashed_sets)
+    band_keys = _band_keys(*_band_shape(sets[0].count(), 1 - threshold, recall), seed)
+    bundles = _both_sides(*sets, lambda df: freeze(_bundle_copies(df).withColumn("keys", band_keys("value"))))
+    banded = _both_sides(*bundles, lambda df: df.select("id", F.size("value").alias("size"), F.explode("keys").alias("bucket")))
+
+    sizes_allow = F.least("size_a", "size_b") >= (1 - threshold) * F.greatest("size_a", "size_b")
+    once = F.col("id_a") < F.col("id_b") if right is None else F.lit(True)
+    candidates = _meet(*banded, once & sizes_allow).select("id_a", "id_b").distinct()
+    for suffix, side in zip("ab", bundles):
+        candidates = candidates.join(_side(side.drop("keys"), suffix).hint("merge"), f"id_{suffix}")
+    measured = evaluate_once(candidates, "distance", _jaccard_distance(F.col("value_a"), F.col("value_b")))
+    return _expand(measured.where(F.col("distance") < threshold), bundles[0] if right is None else None)
