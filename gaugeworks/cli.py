@@ -1,0 +1,260 @@
+"""The command line: any job on the Parquet tables, and the everyday ones on raw files and live sources."""
+
+import argparse
+import inspect
+import json
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from gaugeworks.jobs import airports, counters, documents, followers, housing, messages, ratings, weblogs, word_streams
+from gaugeworks.jobs.catalogue import all_jobs
+from gaugeworks.operators.aggregates import explode_words, sorted_word_count
+from gaugeworks.operators.graph.ranking import pagerank_links
+from gaugeworks.operators.relational import union_all
+from gaugeworks.reporting import LOGGER
+from gaugeworks.session import build_session
+from gaugeworks.sources.delimited import read_edge_list, read_ratings
+from gaugeworks.sources.files import read_text, read_whole_files, write_parquet, write_text
+from gaugeworks.sources.jdbc import Database
+from gaugeworks.streaming import clicks, words
+from gaugeworks.streaming.counts import Windows, stream_running_count, stream_window_count
+from gaugeworks.streaming.runs import StreamRun
+from gaugeworks.streaming.sources import stream_kafka, stream_lines
+
+Command = Callable[[SparkSession, Namespace], None]
+Option = tuple[str, dict]
+
+COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
+
+CLICK_METRICS = {
+    "page-counts": clicks.page_counts,
+    "sliding-page-counts": clicks.sliding_page_counts,
+    "error-rate": clicks.error_rate,
+    "active-users": clicks.active_users,
+}
+
+
+def _option(name: str, meaning: str, **settings: object) -> Option:
+    return name, {"help": meaning, **settings}
+
+
+def _command(*options: Option) -> Callable[[Command], Command]:
+    def register(function: Command) -> Command:
+        COMMANDS[function.__name__.replace("_", "-")] = function, options
+        return function
+
+    return register
+
+
+INPUT = _option("--input", "files, folders or patterns to read", nargs="+", required=True)
+OUTPUT = _option("--output", "a new folder for the result", required=True)
+SOURCE = _option("--source", "socket://host:port, kafka://servers/topics, or a folder of text files", required=True)
+
+
+def _stream_options(default_interval: str) -> list[Option]:
+    return [
+        _option("--checkpoint", "the recovery folder; use the same one to resume", required=True),
+        _option("--output", "the folder that receives each batch's result", required=True),
+        _option("--interval", "the time between batches", default=default_interval),
+        _option("--once", "process what has arrived, then end", action="store_true"),
+    ]
+
+
+def _stream_run(args: Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.output, None if args.once else args.interval)
+
+
+@_command(
+    _option("job", "a name from the list command", choices=all_jobs(), metavar="job"),
+    _option("--tables", "the folder that holds the Parquet tables", required=True),
+    _option("--output", "a new folder for the result as Parquet; without it, the first rows are shown"),
+)
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Run a job on the Parquet tables."""
+    result = all_jobs()[args.job](spark, args.tables)
+    if args.output:
+        write_parquet(result, args.output)
+    else:
+        result.show(truncate=60)
+
+
+@_command(
+    INPUT,
+    _option("--output", "a new folder for the list of unusable files", required=True),
+    _option("--url", "the JDBC URL of the database", required=True),
+    _option("--properties", "a JSON file of connection properties such as user and password", type=Path),
+)
+def load_counters(spark: SparkSession, args: Namespace) -> None:
+    """Append the file system usage in counter XML files to a database table."""
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    counters.load_file_system_usage(read_whole_files(spark, args.input), Database(args.url, properties), args.output)
+
+
+@_command(INPUT, OUTPUT, _option("--country", "the exact name of the country", default=airports.UNITED_STATES))
+def extract_airports(spark: SparkSession, args: Namespace) -> None:
+    """Write the name and city of a country's airports from a CSV file."""
+    airports.extract_country(airports.parse_airports(read_text(spark, args.input)), args.output, args.country)
+
+
+@_command(
+    INPUT,
+    OUTPUT,
+    _option("--fraction", "how often a line is drawn on average", type=float, default=0.1),
+    _option("--seed", "the same seed draws the same sample", default="0"),
+)
+def sample_logs(spark: SparkSession, args: Namespace) -> None:
+    """Write a sample of the lines of tab-separated web logs, without their headers."""
+    lines = union_all(read_text(spark, path) for path in args.input).withColumn(
+        "line_id", F.monotonically_increasing_id()
+    )
+    weblogs.sample_logs([lines], args.output, args.fraction, args.seed)
+
+
+@_command(
+    _option("--input", "the two logs", nargs=2, required=True),
+    OUTPUT,
+    _option("--single-file", "write one file", action="store_true"),
+)
+def same_hosts(spark: SparkSession, args: Namespace) -> None:
+    """Write the hosts that occur in both of two tab-separated web logs."""
+    weblogs.common_hosts(*[read_text(spark, path) for path in args.input], args.output, args.single_file)
+
+
+@_command(INPUT, OUTPUT)
+def word_count(spark: SparkSession, args: Namespace) -> None:
+    """Write the words of text files by falling frequency, as Parquet."""
+    write_parquet(sorted_word_count(read_text(spark, args.input)), args.output)
+
+
+@_command(
+    INPUT,
+    OUTPUT,
+    _option("--by", "what to average over", choices=["location", "bedrooms"], default="location"),
+    _option("--schema", "the columns and their types as DDL; inferred if left out"),
+)
+def house_prices(spark: SparkSession, args: Namespace) -> None:
+    """Write the average prices of the listings in CSV files with a header, as Parquet."""
+    summarise = housing.price_by_location if args.by == "location" else housing.price_by_bedrooms
+    write_parquet(summarise(housing.read_listings_csv(spark, args.input, args.schema)), args.output)
+
+
+@_command(
+    INPUT,
+    OUTPUT,
+    _option("--iterations", "how often ranks are passed on", type=int, default=10),
+    _option("--linked-only", "count each link once and drop vertices that receive nothing", action="store_true"),
+)
+def pagerank(spark: SparkSession, args: Namespace) -> None:
+    """Write tab-separated ids and ranks for a graph given as lines 'source target'."""
+    edges = read_edge_list(spark, args.input)
+    if args.linked_only:
+        write_text(pagerank_links(edges, args.iterations), args.output, F.concat_ws("\t", "id", "rank"))
+    else:
+        followers.rank_and_save(edges, args.output, args.iterations)
+
+
+@_command(
+    _option("--input", "Parquet with doc_id and text", required=True),
+    _option("--labels", "Parquet with doc_id and a quality of 0 or 1", required=True),
+    OUTPUT,
+)
+def classify_text(spark: SparkSession, args: Namespace) -> None:
+    """Label documents with a classifier chosen by cross-validation, as Parquet."""
+    texts = spark.read.parquet(args.input).selectExpr("doc_id AS id", "text").dropna()
+    labels = spark.read.parquet(args.labels).selectExpr("doc_id AS id", "quality AS label")
+    write_parquet(documents.classify_by_cross_validation(texts, labels), args.output)
+
+
+@_command(INPUT, OUTPUT, _option("--model", "the folder in which the factors are published", required=True))
+def predict_ratings(spark: SparkSession, args: Namespace) -> None:
+    """Factorise lines 'user::movie::rating::time' and write the predictions as Parquet."""
+    write_parquet(ratings.predict_ratings(read_ratings(spark, args.input), args.model), args.output)
+
+
+@_command(
+    _option("--broker", "the Kafka bootstrap servers", required=True),
+    _option("--topic", "the topic of Avro name records", required=True),
+    *_stream_options("20 seconds"),
+)
+def ingest_names(spark: SparkSession, args: Namespace) -> None:
+    """Decode a topic of Avro name records from its earliest offset, setting bad messages aside."""
+    messages.ingest_names(stream_kafka(spark, args.broker, args.topic), _stream_run(args))
+
+
+@_command(
+    SOURCE,
+    *_stream_options("1 second"),
+    _option(
+        "--count", "what to count", choices=["per-second", "unblocked", "running", "windowed"], default="per-second"
+    ),
+    _option("--blocked", "the words that 'unblocked' leaves out", nargs="*", default=word_streams.BLOCKED_WORDS),
+    _option("--length", "the seconds in a window", type=int, default=10),
+    _option("--slide", "the seconds between windows; without it they do not overlap", type=int),
+)
+def stream_words(spark: SparkSession, args: Namespace) -> None:
+    """Count the words of a stream of lines."""
+    lines, stream_run = stream_lines(spark, args.source), _stream_run(args)
+    match args.count:
+        case "per-second":
+            words.stream_batch_word_count(lines, stream_run)
+        case "unblocked":
+            words.stream_blocklist_count(lines, stream_run, args.blocked)
+        case "running":
+            stream_running_count(explode_words(lines), stream_run, "word")
+        case "windowed":
+            windows = Windows("sent_at", args.length, args.slide)
+            stream_window_count(explode_words(lines), stream_run, windows, "word", n=F.lit(True))
+
+
+@_command(SOURCE, *_stream_options("2 seconds"), _option("statement", "SQL over the view words(sent_at, word)"))
+def stream_sql(spark: SparkSession, args: Namespace) -> None:
+    """Answer SQL over the words of each batch of a stream of lines."""
+    words.stream_batch_sql(stream_lines(spark, args.source), _stream_run(args), args.statement)
+
+
+@_command(
+    _option("metric", "what to watch", choices=[*CLICK_METRICS, "known-users"]),
+    SOURCE,
+    *_stream_options("1 second"),
+    _option("--users", "for known-users: Parquet with user_id and the columns to add"),
+)
+def watch_clicks(spark: SparkSession, args: Namespace) -> None:
+    """Watch a stream of tab-separated lines of URL, status, zip code and user."""
+    views = clicks.parse_page_views(stream_lines(spark, args.source))
+    if args.metric in CLICK_METRICS:
+        CLICK_METRICS[args.metric](views, _stream_run(args))
+    elif args.users:
+        clicks.stream_enrich(views, _stream_run(args), spark.read.parquet(args.users), "user_id")
+    else:
+        raise SystemExit("known-users needs --users")
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gaugeworks", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("list", help="List the jobs that the run command knows.")
+    for name, (function, options) in COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(function), description=_summary(function))
+        for option, settings in options:
+            command.add_argument(option, **settings)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one, with the jobs' reports on standard error."""
+    args = _parser().parse_args(arguments)
+    if args.command == "list":
+        print("\n".join(f"{name:36} {_summary(job)}" for name, job in all_jobs().items()))
+        return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    LOGGER.setLevel(logging.INFO)
+    COMMANDS[args.command][0](spark or build_session(f"gaugeworks {args.command}"), args)

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gaugeworks.functions import ColumnOrName, as_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_LAST_ITEM = "end of text"
 _SCIENTIFIC = r"\A(-?)([0-9])\.([0-9]*?)0*E(-?[0-9]{1,3})\z"
 
 
@@ -17,14 +18,11 @@ def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     """The object as a struct; null unless the text is exactly one complete JSON object.
 
     Spark's parser stops at the end of the first value and ignores what follows. The text is
-    therefore parsed inside an envelope whose last field is only reached if nothing follows.
+    therefore first read as the head of an array, whose last item is only reached if nothing follows.
     """
-    envelope = StructType([StructField("body", StructType([StructField("value", schema)])),
-                           StructField("complete", BooleanType())])
-    text = as_column(text)
-    wrapped = F.concat(F.lit('{"body":{"value":'), text, F.lit('},"complete":true}'))
-    parsed = F.from_json(wrapped, envelope, STRICT_JSON)
-    return F.when(parsed["complete"] & text.rlike(r"\}\s*\z"), parsed["body"]["value"])
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST_ITEM}"]')), "array<string>", STRICT_JSON)
+    complete = F.slice(items, 2, 2) == F.array(F.lit(_LAST_ITEM))
+    return F.when(as_column(text).rlike(r"\A\s*\{") & complete, F.from_json(text, schema, STRICT_JSON))
 
 
 def _plain_notation(number: Column) -> Column:

@@ -31,7 +31,9 @@ def is_complete(vector: ColumnOrName, width: int) -> Column:
     """Whether the vector has exactly ``width`` slots, all finite."""
     # Searching an array for NaN gives null rather than false if the array holds a null.
     all_numbers = F.array_contains(vector, math.nan).eqNullSafe(False)
-    return all_numbers & (F.size(vector) == width) & (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    return (
+        all_numbers & (F.size(vector) == width) & (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    )
 
 
 def dot(vector: str, weights: Sequence[float], intercept: float = 0.0) -> Column:

@@ -40,13 +40,22 @@ def stream_known_users(spark: SparkSession, tables: str, run: StreamRun | None =
     """Every view by someone with an account, with that person's name."""
     people = read_table(spark, tables, "people").select(F.col("person_id").alias("user_id"), "full_name")
     views = _views(spark, tables).select("view_id", "viewed_at", "user_id")
-    return clicks.stream_enrich(views, run or StreamRun.fresh(spark), people, "user_id").select(*views.columns, "full_name")
+    return clicks.stream_enrich(
+        views, run or StreamRun.fresh(spark), people, "user_id"
+    ).select(*views.columns, "full_name")
 
 
-def stream_ab_test(spark: SparkSession, tables: str, run: StreamRun | None = None, end_at_stop: bool = False) -> DataFrame:
+def stream_ab_test(
+    spark: SparkSession, tables: str, run: StreamRun | None = None, end_at_stop: bool = False
+) -> DataFrame:
     """Whether treated users stay longer, tested every five seconds, and when the experiment could stop."""
     return experiments.stream_ab_test(
-        _views(spark, tables), run or StreamRun.fresh(spark), "viewed_at", "treated", "dwell_seconds", end_at_stop=end_at_stop
+        _views(spark, tables),
+        run or StreamRun.fresh(spark),
+        "viewed_at",
+        "treated",
+        "dwell_seconds",
+        end_at_stop=end_at_stop,
     )
 
 
@@ -56,7 +65,9 @@ def sequential_patterns(spark: SparkSession, tables: str, min_support: float = 0
     patterns = mining.sequential_patterns(views, "user_id", "visit", "url", min_support, max_urls)
     steps = F.transform("sequence", lambda urls: F.format_string("[%s]", F.array_join(urls, ",")))
     return patterns.select(
-        F.array_join(steps, "").alias("pattern"), F.size(F.flatten("sequence")).alias("n_urls"), F.col("freq").alias("n_users")
+        F.array_join(steps, "").alias("pattern"),
+        F.size(F.flatten("sequence")).alias("n_urls"),
+        F.col("freq").alias("n_users"),
     )
 
 
@@ -82,4 +93,6 @@ FROM windows WHERE status IS NOT NULL GROUP BY 1, 2, 3"""
 STREAM_ACTIVE_USERS_SQL = f"""{_windows_sql(15)}
 SELECT window_start, window_end, count(DISTINCT user_id) AS n_users FROM windows WHERE user_id IS NOT NULL GROUP BY ALL"""
 
-STREAM_KNOWN_USERS_SQL = "SELECT view_id, viewed_at, user_id, full_name FROM page_views JOIN people ON person_id = user_id"
+STREAM_KNOWN_USERS_SQL = (
+    "SELECT view_id, viewed_at, user_id, full_name FROM page_views JOIN people ON person_id = user_id"
+)

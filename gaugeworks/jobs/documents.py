@@ -53,7 +53,9 @@ def _stack(spark: SparkSession, schema: str, **kinds: DataFrame) -> DataFrame:
 
 def word_count_sorted(spark: SparkSession, tables: str) -> DataFrame:
     """The words of all documents by falling frequency."""
-    return sorted_word_count(spread(_documents(spark, tables).select("text")).select(F.explode(split_lines("text")).alias("line")))
+    return sorted_word_count(
+        spread(_documents(spark, tables).select("text")).select(F.explode(split_lines("text")).alias("line"))
+    )
 
 
 def vocabulary_tf_idf(spark: SparkSession, tables: str, vocabulary: Sequence[str] | None = None) -> DataFrame:
@@ -71,7 +73,11 @@ def classify_by_cross_validation(texts: DataFrame, labels: DataFrame) -> DataFra
     for trial in trials:
         report("cross_validation", **vars(trial))
     return text_models.classify_text(model, spread(texts)).withColumnRenamed("id", "doc_id").withColumns(
-        {"n_buckets": F.lit(winner.n_buckets), "penalty": F.lit(winner.penalty), "cv_auc": F.lit(winner.cv_auc).cast("double")}
+        {
+            "n_buckets": F.lit(winner.n_buckets),
+            "penalty": F.lit(winner.penalty),
+            "cv_auc": F.lit(winner.cv_auc).cast("double"),
+        }
     )
 
 
@@ -104,7 +110,9 @@ def word_embeddings(spark: SparkSession, tables: str, word: str | None = None, n
     embeddings = text_models.word2vec(spread(_documents(spark, tables)))
     word = word or embeddings.commonest_word
     report("word_embeddings", neighbours_of=word)
-    nearest = [(place, *found) for place, found in enumerate(embeddings.model.findSynonymsArray(word, n_nearest), start=1)]
+    nearest = [
+        (place, *found) for place, found in enumerate(embeddings.model.findSynonymsArray(word, n_nearest), start=1)
+    ]
     return _stack(
         spark,
         _EMBEDDINGS,
@@ -115,9 +123,13 @@ def word_embeddings(spark: SparkSession, tables: str, word: str | None = None, n
 
 
 @empty_without_training_data(f"{_TOPICS}, log_likelihood double, perplexity double")
-def topic_model(spark: SparkSession, tables: str, extra_stop_words: Iterable[str] = (), optimizer: str = "online") -> DataFrame:
+def topic_model(
+    spark: SparkSession, tables: str, extra_stop_words: Iterable[str] = (), optimizer: str = "online"
+) -> DataFrame:
     """Twenty topics in rows of two kinds: each topic's leading ``term``, and its weight in each ``document``."""
-    topics = text_models.lda_topics(spread(_documents(spark, tables)), english_stop_words(extra_stop_words), optimizer=optimizer)
+    topics = text_models.lda_topics(
+        spread(_documents(spark, tables)), english_stop_words(extra_stop_words), optimizer=optimizer
+    )
     mixtures = topics.mixtures.select(F.col("id").alias("doc_id"), F.posexplode("mixture").alias("topic", "weight"))
     return _stack(spark, _TOPICS, term=topics.terms, document=mixtures).withColumns(
         {"log_likelihood": F.lit(topics.log_likelihood), "perplexity": F.lit(topics.perplexity)}
@@ -129,7 +141,9 @@ def jaccard_similarity_join(spark: SparkSession, tables: str, threshold: float =
     return minhash_join(_term_sets(_documents(spark, tables)), None, threshold)
 
 
-def jaccard_nearest_documents(spark: SparkSession, tables: str, probe: Sequence[str] | None = None, k: int = 2) -> DataFrame:
+def jaccard_nearest_documents(
+    spark: SparkSession, tables: str, probe: Sequence[str] | None = None, k: int = 2
+) -> DataFrame:
     """The documents nearest to a set of lower-case terms; by default, to the first document."""
     texts = _documents(spark, tables)
     if probe is None:

@@ -51,7 +51,9 @@ def pagerank_converged(spark: SparkSession, tables: str, tolerance: float = 0.00
 def top_ranked_people(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """The most influential people in the graph of those who have both a user name and a full name."""
     complete = F.col("username").isNotNull() & F.col("full_name").isNotNull()
-    people, edges = structure.attributed_subgraph(_people(spark, tables, "username", "full_name"), _edges(spark, tables), complete)
+    people, edges = structure.attributed_subgraph(
+        _people(spark, tables, "username", "full_name"), _edges(spark, tables), complete
+    )
     best = top_k(people.join(ranking.pagerank_converged(edges, vertices=people), "id"), [F.desc("rank"), "id"], k)
     return best.select(F.col("id").alias("person_id"), "position", "username", "full_name", "rank")
 
@@ -86,7 +88,11 @@ def older_followers(spark: SparkSession, tables: str) -> DataFrame:
     """For each person, the number and mean age of the followers who are older."""
     age = F.col("source.age")
     return structure.aggregate_neighbors(
-        _people(spark, tables, "age"), _edges(spark, tables), age > F.col("target.age"), n_older=F.count("*"), avg_age=F.avg(age)
+        _people(spark, tables, "age"),
+        _edges(spark, tables),
+        age > F.col("target.age"),
+        n_older=F.count("*"),
+        avg_age=F.avg(age),
     ).withColumnRenamed("id", "person_id")
 
 

@@ -10,7 +10,7 @@ from gaugeworks.operators.joins import JOIN_KINDS, equi_join
 from gaugeworks.operators.relational import union_tagged
 from gaugeworks.plans.workspace import freeze, scratch_path
 from gaugeworks.sources.catalog import sql_query
-from gaugeworks.sources.files import as_struct, read_json, write_parquet, write_text
+from gaugeworks.sources.files import as_struct, infer_json_schema, with_distinct_names, write_parquet, write_text
 from gaugeworks.sources.tables import read_table
 
 PROFILE_SCHEMA = "k string, v string, address struct<city: string, state: string>"
@@ -44,7 +44,7 @@ def infer_profile_schema(people: DataFrame) -> StructType:
     """The nested schema that Spark finds when it reads all profiles as JSON lines."""
     lines = scratch_path(people.sparkSession, "profiles")
     write_text(people.dropna(subset=["profile"]), lines, F.translate("profile", "\r\n", "  "))
-    return read_json(people.sparkSession, lines).drop("_corrupt_record").schema
+    return infer_json_schema(people.sparkSession, lines)
 
 
 def people_json_to_parquet(
@@ -57,7 +57,8 @@ def people_json_to_parquet(
     """
     people = read_table(spark, tables, "people")
     schema = infer_profile_schema(people) if infer_schema else as_struct(PROFILE_SCHEMA)
-    nested = people.withColumns({"profile": parse_object("profile", schema), "name_and_age": row_to_map("full_name", "age")})
+    profile = parse_object("profile", schema).cast(with_distinct_names(schema))
+    nested = people.withColumns({"profile": profile, "name_and_age": row_to_map("full_name", "age")})
     stored = write_parquet(nested, output or scratch_path(spark, "people"))
     return sql_query(spark, statement, {"stored_people": stored}, shared=True)
 

@@ -50,7 +50,9 @@ def logistic_elastic_net(spark: SparkSession, tables: str, output: str | None =
     model = classification.logistic_regression(points, penalty=0.3, l1_share=0.8)
     report("logistic_elastic_net", objective_history=model.summary.objectiveHistory)
     _write_predictions(model, points, output)
-    return from_rows(spark, coefficient_rows(model.coefficients.toArray(), model.intercept), "slot int, coefficient double")
+    return from_rows(
+        spark, coefficient_rows(model.coefficients.toArray(), model.intercept), "slot int, coefficient double"
+    )
 
 
 @empty_without_training_data("category int, slot int, coefficient double")
@@ -64,7 +66,9 @@ def multinomial_elastic_net(spark: SparkSession, tables: str, output: str | None
     return from_rows(spark, rows, "category int, slot int, coefficient double")
 
 
-@empty_without_training_data("model string, point_id bigint, penalty double, threshold double, probability double, prediction int")
+@empty_without_training_data(
+    "model string, point_id bigint, penalty double, threshold double, probability double, prediction int"
+)
 def logistic_refit_overrides(spark: SparkSession, tables: str) -> DataFrame:
     """The predictions of one logistic learner as it is, and with a penalty and a threshold laid over it."""
     points, learner = labelled_rows(spark, tables, "label"), LogisticRegression(family="binomial", regParam=0.01)
@@ -77,17 +81,23 @@ def logistic_refit_overrides(spark: SparkSession, tables: str) -> DataFrame:
     return union_tagged("model", base=scored(), override=scored({"regParam": 0.1}, {"threshold": 0.55}))
 
 
-def logistic_gradient_descent(spark: SparkSession, tables: str, start: tuple[float, ...] = (0.0,) * 10, iterations: int = 5) -> DataFrame:
+def logistic_gradient_descent(
+    spark: SparkSession, tables: str, start: tuple[float, ...] = (0.0,) * 10, iterations: int = 5
+) -> DataFrame:
     """The weights of the leading slots, one per starting weight, after plain gradient steps."""
     points = labelled_rows(spark, tables, "label", len(start))
-    return from_rows(spark, enumerate(classification.logistic_gradient_descent(points, start, iterations)), "slot int, weight double")
+    return from_rows(
+        spark, enumerate(classification.logistic_gradient_descent(points, start, iterations)), "slot int, weight double"
+    )
 
 
 @empty_without_training_data(f"{_HELD_OUT}, score double, prediction int")
 def linear_svm(spark: SparkSession, tables: str, output: str | None = None, norm: str = "l2") -> DataFrame:
     """The raw scores of a support vector classifier with a squared or, with ``norm="l1"``, absolute penalty."""
     points, train = hold_out(labelled_rows(spark, tables, "label"), 0.2)
-    model = saved_and_loaded(spark, classification.linear_svm(train, WIDTH, norm=norm), output or scratch_path(spark, "svm"))
+    model = saved_and_loaded(
+        spark, classification.linear_svm(train, WIDTH, norm=norm), output or scratch_path(spark, "svm")
+    )
     scored = model.transform(points).withColumnRenamed("raw_1", "score")
     report("linear_svm", held_out_area_under_roc=area_under_roc(scored.where("held_out"), "score", "label"))
     return per_point(scored, "held_out", "score", "prediction")
@@ -96,13 +106,17 @@ def linear_svm(spark: SparkSession, tables: str, output: str | None = None, norm
 @empty_without_training_data(f"{_HELD_OUT}, prediction int, probability double")
 def naive_bayes_sparse(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Multinomial naive Bayes on the counts in the points' LIBSVM lines."""
-    parsed = parse_libsvm(spread(all_points(spark, tables).select(F.col("point_id").alias("id"), "sparse_line")), "sparse_line")
+    parsed = parse_libsvm(
+        spread(all_points(spark, tables).select(F.col("point_id").alias("id"), "sparse_line")), "sparse_line"
+    )
     are_counts = (F.size("slots") == 0) | ((F.array_max("slots") < SPARSE_WIDTH) & (F.array_min("values") >= 0))
     usable = parsed.where(F.col("label").isin(*CLASSES["category"]) & are_counts).drop("valid")
     points, train = hold_out(write_sparse_vectors(usable, SPARSE_WIDTH, scratch_path(spark, "counts")), 0.2)
     model = saved_and_loaded(spark, classification.naive_bayes(train), output or scratch_path(spark, "naive-bayes"))
     scored = model.transform(points).withColumn("prediction", F.col("predicted_class"))
-    return _with_accuracy_reported("naive_bayes", scored, "prediction", F.array_max(_probabilities()).alias("probability"))
+    return _with_accuracy_reported(
+        "naive_bayes", scored, "prediction", F.array_max(_probabilities()).alias("probability")
+    )
 
 
 @empty_without_training_data(f"{_HELD_OUT}, leaf int, prediction int")
@@ -118,7 +132,9 @@ def forest_classifier(spark: SparkSession, tables: str, output: str | None = Non
     """The category by a random forest, with its share of the trees' support."""
     points, train = hold_out(labelled_rows(spark, tables, "category"), 0.3)
     scored = predict(trees.publish(spark, trees.forest_classifier(train, N_CATEGORIES), output), points)
-    return _with_accuracy_reported("forest_classifier", scored, _prediction(), F.array_max(_probabilities()).alias("confidence"))
+    return _with_accuracy_reported(
+        "forest_classifier", scored, _prediction(), F.array_max(_probabilities()).alias("confidence")
+    )
 
 
 @empty_without_training_data(f"{_HELD_OUT}, probability double, prediction int")
@@ -126,7 +142,9 @@ def boosted_classifier(spark: SparkSession, tables: str, output: str | None = No
     """The label by gradient-boosted trees."""
     points, train = hold_out(labelled_rows(spark, tables, "label"), 0.3)
     scored = predict(trees.publish(spark, trees.gbt_classifier(train), output), points)
-    return _with_accuracy_reported("boosted_classifier", scored, _probabilities()[1].alias("probability"), _prediction())
+    return _with_accuracy_reported(
+        "boosted_classifier", scored, _probabilities()[1].alias("probability"), _prediction()
+    )
 
 
 @empty_without_training_data(f"{_HELD_OUT}, prediction int, confidence double")
@@ -134,7 +152,9 @@ def perceptron_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """The category by a network with hidden layers of five and four units."""
     points, train = hold_out(labelled_rows(spark, tables, "category"), 0.4)
     scored = predict(classification.mlp_classifier(train, [WIDTH, 5, 4, N_CATEGORIES]), points)
-    return _with_accuracy_reported("perceptron_classifier", scored, _prediction(), F.array_max(_probabilities()).alias("confidence"))
+    return _with_accuracy_reported(
+        "perceptron_classifier", scored, _prediction(), F.array_max(_probabilities()).alias("confidence")
+    )
 
 
 @empty_without_training_data(f"{_HELD_OUT}, score_0 double, score_1 double, score_2 double, prediction int")
@@ -142,4 +162,6 @@ def one_vs_rest_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """The category by one binary logistic model per category."""
     points, train = hold_out(labelled_rows(spark, tables, "category"), 0.2)
     scored = classification.predict_one_vs_rest(classification.one_vs_rest(train, N_CATEGORIES), points)
-    return _with_accuracy_reported("one_vs_rest", scored, *[f"score_{label}" for label in CLASSES["category"]], "prediction")
+    return _with_accuracy_reported(
+        "one_vs_rest", scored, *[f"score_{label}" for label in CLASSES["category"]], "prediction"
+    )

@@ -24,12 +24,16 @@ def kmeans_clusters(spark: SparkSession, tables: str, output: str | None = None,
     points = feature_rows(spark, tables)
     trained = clustering.kmeans(points, k)
     report("kmeans", cost=trained.summary.trainingCost)
-    assigned = clustering.assign_clusters(saved_and_loaded(spark, trained, output or scratch_path(spark, "kmeans")), points)
+    assigned = clustering.assign_clusters(
+        saved_and_loaded(spark, trained, output or scratch_path(spark, "kmeans")), points
+    )
     return assigned.withColumnRenamed("id", "point_id").withColumn("rounds", F.lit(trained.summary.numIter))
 
 
 @empty_without_training_data(_CENTRES)
-def kmeans_lloyd(spark: SparkSession, tables: str, k: int = 6, tolerance: float = 0.1, max_iterations: int = 30) -> DataFrame:
+def kmeans_lloyd(
+    spark: SparkSession, tables: str, k: int = 6, tolerance: float = 0.1, max_iterations: int = 30
+) -> DataFrame:
     """Centres that start at the first ``k`` points and are refined until they stop moving."""
     points = feature_rows(spark, tables)
     start = [row["features"] for row in points.orderBy("id").take(k)]

@@ -67,7 +67,9 @@ def feature_crosses(spark: SparkSession, tables: str) -> DataFrame:
         "interaction": vectors.interact(target=1, narrow=3, wide=3),
     }
     named = F.array(*[F.struct(F.lit(kind).alias("kind"), terms.alias("terms")) for kind, terms in kinds.items()])
-    return parts.select("point_id", F.inline(named)).select("point_id", "kind", F.posexplode("terms").alias("position", "value"))
+    return parts.select("point_id", F.inline(named)).select(
+        "point_id", "kind", F.posexplode("terms").alias("position", "value")
+    )
 
 
 def vector_row_transforms(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,22 +97,36 @@ def feature_scaling(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def chi_square_feature_selection(spark: SparkSession, tables: str, output: str | None = None, keep: int = 1) -> DataFrame:
+def chi_square_feature_selection(
+    spark: SparkSession, tables: str, output: str | None = None, keep: int = 1
+) -> DataFrame:
     """The slots ranked by their dependence on the category. The points are written with the best ``keep``."""
     points = labelled_rows(spark, tables, "category")
     ranking = freeze(features.chi_square_select(points, "features", WIDTH, "label", keep, bin_width=16))
     selected = sorted(row["slot"] for row in ranking.where("selected").collect())
     reduced = vectors.slice_vector("features", selected).cast("array<double>").alias("features")
-    write_parquet(per_point(points, F.col("label").cast("int").alias("category"), reduced), output or scratch_path(spark, "selected"))
+    write_parquet(
+        per_point(points, F.col("label").cast("int").alias("category"), reduced),
+        output or scratch_path(spark, "selected"),
+    )
     return ranking
 
 
 def custom_stage_scoring(
-    spark: SparkSession, tables: str, output: str | None = None, statement: str = SUM_AND_PRODUCT, own_stages: Sequence[Transformer] = ()
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    statement: str = SUM_AND_PRODUCT,
+    own_stages: Sequence[Transformer] = (),
 ) -> DataFrame:
     """Scores from a saved and reloaded chain: SQL, any stages of the caller's, a shift and a linear scorer."""
     rows = usable_points(spark, tables).selectExpr("point_id", "features[0] AS v1", "features[1] AS v2")
-    stages = [SQLTransformer(statement=statement), *own_stages, Shift("v3", "shifted"), LinearScorer(["shifted", "v4"], [1, -1])]
+    stages = [
+        SQLTransformer(statement=statement),
+        *own_stages,
+        Shift("v3", "shifted"),
+        LinearScorer(["shifted", "v4"], [1, -1]),
+    ]
     chain = saved_and_loaded(spark, Pipeline(stages=stages).fit(rows), output or scratch_path(spark, "chain"))
     return chain.transform(rows).drop("v1", "v2")
 

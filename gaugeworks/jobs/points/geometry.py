@@ -21,13 +21,17 @@ def euclidean_similarity_join(spark: SparkSession, tables: str, threshold: float
     return similarity.euclidean_lsh_join(_vectors(spark, tables), None, WIDTH, threshold)
 
 
-def euclidean_nearest_points(spark: SparkSession, tables: str, probe: Sequence[float] | None = None, k: int = 2) -> DataFrame:
+def euclidean_nearest_points(
+    spark: SparkSession, tables: str, probe: Sequence[float] | None = None, k: int = 2
+) -> DataFrame:
     """The points nearest to a vector; by default, to the first point."""
     points = _vectors(spark, tables)
     if probe is None:
         own_id, probe = points.orderBy("id").first() or (None, [0.0] * WIDTH)
         points = points.where(F.col("id") != own_id)
-    return similarity.euclidean_neighbors(points, probe, k).select("position", F.col("id").alias("point_id"), "distance")
+    return similarity.euclidean_neighbors(points, probe, k).select(
+        "position", F.col("id").alias("point_id"), "distance"
+    )
 
 
 def gaussian_affinity_pairs(spark: SparkSession, tables: str, min_affinity: float = 0.001) -> DataFrame:
@@ -52,7 +56,9 @@ def pca_projection(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
     report("principal_components", components=components.tolist())
     if not len(components):
         return from_rows(spark, [], ", ".join(["point_id bigint", *[f"{name} double" for name in names]]))
-    return points.select("point_id", *[dot("features", component).alias(name) for name, component in zip(names, components)])
+    return points.select(
+        "point_id", *[dot("features", component).alias(name) for name, component in zip(names, components)]
+    )
 
 
 def truncated_svd(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
@@ -60,10 +66,16 @@ def truncated_svd(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     points = usable_points(spark, tables)
     values, right = matrix.svd(points, "features", WIDTH, k)
     entries = [("s", component, 0, value) for component, value in enumerate(values)]
-    entries += [("v", component, slot, value) for component, vector in enumerate(right) for slot, value in enumerate(vector)]
+    entries += [
+        ("v", component, slot, value) for component, vector in enumerate(right) for slot, value in enumerate(vector)
+    ]
     left = project("features", right / values[:, None]).cast("array<double>")
     return from_rows(spark, entries, "factor string, component int, entry_id bigint, value double").unionByName(
-        points.select(F.lit("u").alias("factor"), F.col("point_id").alias("entry_id"), F.posexplode(left).alias("component", "value"))
+        points.select(
+            F.lit("u").alias("factor"),
+            F.col("point_id").alias("entry_id"),
+            F.posexplode(left).alias("component", "value"),
+        )
     )
 
 

@@ -34,14 +34,20 @@ def usable_points(spark: SparkSession, tables: str, read: Reader = read_table) -
 
 def feature_rows(spark: SparkSession, tables: str, width: int = WIDTH, read: Reader = read_table) -> DataFrame:
     """The usable points as ``id`` and their first ``width`` slots as ``features``."""
-    return usable_points(spark, tables, read).select(F.col("point_id").alias("id"), F.slice("features", 1, width).alias("features"))
+    return usable_points(spark, tables, read).select(
+        F.col("point_id").alias("id"), F.slice("features", 1, width).alias("features")
+    )
 
 
-def labelled_rows(spark: SparkSession, tables: str, label: str, width: int = WIDTH, read: Reader = read_table) -> DataFrame:
+def labelled_rows(
+    spark: SparkSession, tables: str, label: str, width: int = WIDTH, read: Reader = read_table
+) -> DataFrame:
     """Like :func:`feature_rows`, for the points where the named column is a valid ``label``."""
     valid = F.col(label).isin(*CLASSES[label]) if label in CLASSES else is_finite(label)
     return usable_points(spark, tables, read).where(valid).select(
-        F.col("point_id").alias("id"), F.slice("features", 1, width).alias("features"), F.col(label).cast("double").alias("label")
+        F.col("point_id").alias("id"),
+        F.slice("features", 1, width).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
 
 

@@ -25,7 +25,9 @@ def stream_kmeans(spark: SparkSession, tables: str, k: int = 3, batches: int = 3
     _train(model, feature_rows(spark, tables), batches)
     assigned = model.predict_on(feature_rows(spark, tables, read=stream_table), StreamRun.fresh(spark))
     sizes, state = dict(count_by(assigned, "prediction").collect()), model.state()
-    rows = [(index, state["centres"][index].tolist(), state["weights"][index], sizes.get(index, 0)) for index in range(k)]
+    rows = [
+        (index, state["centres"][index].tolist(), state["weights"][index], sizes.get(index, 0)) for index in range(k)
+    ]
     return from_rows(spark, rows, "cluster int, centre array<double>, weight double, n_nearest bigint")
 
 

@@ -114,7 +114,16 @@ def regression_grid_search(spark: SparkSession, tables: str, output: str | None
     for index, (settings, score) in enumerate(zip(grid, selection.scores)):
         penalty, l1_share, has_intercept = settings.values()
         is_best = index == selection.best
-        rows.append((Decimal(str(penalty)), Decimal(str(l1_share)), has_intercept, score, is_best, test_rmse if is_best else None))
+        rows.append(
+            (
+                Decimal(str(penalty)),
+                Decimal(str(l1_share)),
+                has_intercept,
+                score,
+                is_best,
+                test_rmse if is_best else None,
+            )
+        )
     return from_rows(spark, rows, _GRID)
 
 

@@ -18,9 +18,13 @@ def libsvm_load(spark: SparkSession, tables: str, output: str | None = None) ->
     """The entries of the valid LIBSVM lines, after storing them as sparse vectors and reading them back."""
     lines = all_points(spark, tables).select("point_id", "sparse_line")
     parsed = freeze(parse_libsvm(spread(lines), "sparse_line"))
-    n_invalid, width = parsed.agg(F.count_if(~F.col("valid")), F.coalesce(F.max(F.array_max("slots")) + 1, F.lit(0))).first()
+    n_invalid, width = parsed.agg(
+        F.count_if(~F.col("valid")), F.coalesce(F.max(F.array_max("slots")) + 1, F.lit(0))
+    ).first()
     report("libsvm_lines", n_invalid=n_invalid)
-    stored = write_sparse_vectors(parsed.where("valid").drop("valid"), width, output or scratch_path(spark, "sparse-vectors"))
+    stored = write_sparse_vectors(
+        parsed.where("valid").drop("valid"), width, output or scratch_path(spark, "sparse-vectors")
+    )
     vector = F.unwrap_udt("features")
     entries = F.arrays_zip(vector["indices"].alias("slot"), vector["values"].alias("value"))
     flat = stored.select("point_id", "label", vector["size"].alias("n_features"), F.inline_outer(entries))
@@ -53,7 +57,9 @@ def sample_stratified(
     return union_tagged("method", **samples)
 
 
-def class_split_report(spark: SparkSession, tables: str, output: str | None = None, test_share: float = 0.2, seed: Seed = 0) -> DataFrame:
+def class_split_report(
+    spark: SparkSession, tables: str, output: str | None = None, test_share: float = 0.2, seed: Seed = 0
+) -> DataFrame:
     """The size of each category in a random split. Both sets are written, by ``held_out``, with class indices."""
     labelled = all_points(spark, tables).dropna(subset=["category"]).select("point_id", "category", "features")
     split = sampling.split_train_test(labelled, "point_id", test_share=test_share, seed=seed)

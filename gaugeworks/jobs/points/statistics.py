@@ -31,11 +31,15 @@ def ks_distribution_test(
     spark: SparkSession, tables: str, distributions: Mapping[str, Callable[[Column], Column]] = DISTRIBUTIONS
 ) -> DataFrame:
     """Kolmogorov-Smirnov tests of the three slots of unit scale against each distribution function."""
-    values = usable_points(spark, tables).select(F.posexplode(F.slice("features", 1, _UNIT_SCALE_SLOTS)).alias("slot", "value"))
+    values = usable_points(spark, tables).select(
+        F.posexplode(F.slice("features", 1, _UNIT_SCALE_SLOTS)).alias("slot", "value")
+    )
     return statistics.ks_test(values, "slot", "value", distributions)
 
 
-def kernel_density(spark: SparkSession, tables: str, points: tuple[float, ...] = (-1, 2, 5), bandwidth: float = 3.0) -> DataFrame:
+def kernel_density(
+    spark: SparkSession, tables: str, points: tuple[float, ...] = (-1, 2, 5), bandwidth: float = 3.0
+) -> DataFrame:
     """The estimated density of the target at some points."""
     return statistics.kernel_density(all_points(spark, tables), "target", points, bandwidth)
 

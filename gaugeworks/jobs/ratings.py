@@ -26,7 +26,11 @@ def _ratings(spark: SparkSession, tables: str) -> DataFrame:
 
 def _pairs(ratings: DataFrame) -> DataFrame:
     """One row per user and movie, with the mean of its finite ratings and a ``held_out`` flag."""
-    pairs = ratings.where(is_finite("rating")).groupBy("user_id", F.col("movie_id").alias("item_id")).agg(F.avg("rating").alias("rating"))
+    pairs = (
+        ratings.where(is_finite("rating"))
+        .groupBy("user_id", F.col("movie_id").alias("item_id"))
+        .agg(F.avg("rating").alias("rating"))
+    )
     return freeze(split_train_test(pairs, "user_id", "item_id", test_share=HELD_OUT_SHARE))
 
 
@@ -37,7 +41,9 @@ def _held_out_rmse(scored: DataFrame, prediction: str, label: str) -> float | No
 def predict_ratings(ratings: DataFrame, model_folder: str) -> DataFrame:
     """Factorise four fifths of the rated pairs, save the factors, and predict all pairs with them."""
     pairs = _pairs(ratings)
-    n_ratings, n_users, n_movies = pairs.agg(F.count("*"), F.count_distinct("user_id"), F.count_distinct("item_id")).first()
+    n_ratings, n_users, n_movies = pairs.agg(
+        F.count("*"), F.count_distinct("user_id"), F.count_distinct("item_id")
+    ).first()
     report("ratings", n_ratings=n_ratings, n_users=n_users, n_movies=n_movies)
     trained = als_explicit(pairs.where("NOT held_out"), iterations=5)
     scored = saved_and_loaded(ratings.sparkSession, trained, model_folder).predict(pairs)
@@ -87,7 +93,9 @@ def frequent_itemsets(spark: SparkSession, tables: str, min_support: float = MIN
     )
 
 
-def association_rules(spark: SparkSession, tables: str, min_support: float = MIN_SUPPORT, min_confidence: float = 0.8) -> DataFrame:
+def association_rules(
+    spark: SparkSession, tables: str, min_support: float = MIN_SUPPORT, min_confidence: float = 0.8
+) -> DataFrame:
     """Rules of the form: users who rated these movies also rated that one."""
     itemsets = mining.frequent_itemsets(_ratings(spark, tables), "user_id", "movie_id", min_support)
     return mining.association_rules(itemsets, min_confidence).select(

@@ -14,7 +14,9 @@ Job = Callable[..., DataFrame]
 _CSV_FIELD_SQL = r'("(?:[^"]|"")*"|[^",\r\n]*)'
 NON_BLANK_SQL = r"'[^ \t\n\v\f\r]+'"
 
-WORDS_OF_LINE_SQL = "CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN [] ELSE string_split(rtrim(line, ' '), ' ') END"
+WORDS_OF_LINE_SQL = (
+    "CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN [] ELSE string_split(rtrim(line, ' '), ' ') END"
+)
 
 
 def csv_fields_sql(width: int) -> str:

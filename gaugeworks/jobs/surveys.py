@@ -56,7 +56,9 @@ def survey_typed_responses(spark: SparkSession, tables: str, country: str = "Afg
 
 def survey_group_report(spark: SparkSession, tables: str) -> DataFrame:
     """Responses and mean salary per occupation and per country, from one pass."""
-    groups = [F.struct(F.lit(name).alias("dimension"), F.col(name).alias("group_value")) for name in ("occupation", "country")]
+    groups = [
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("group_value")) for name in ("occupation", "country")
+    ]
     grouped = _responses(spark, tables).select("salary_midpoint", F.inline(F.array(*groups)))
     return group_avg(grouped, "salary_midpoint", "dimension", "group_value").select(
         "dimension", "group_value", F.col("n_rows").alias("n_responses"), F.col("mean").alias("avg_salary")
@@ -102,7 +104,9 @@ def makerspace_regions_lookup(spark: SparkSession, tables: str) -> DataFrame:
 def makerspace_regions_shortest_prefix(spark: SparkSession, tables: str) -> DataFrame:
     """Makerspaces per region, by the shortest known prefix of each postcode without its white space."""
     code = F.regexp_replace("code", r"\s+", "")
-    return _spaces_per_region(spark, tables, shortest_prefix_lookup, _makerspaces(spark, tables).select(code.alias("code")), "code")
+    return _spaces_per_region(
+        spark, tables, shortest_prefix_lookup, _makerspaces(spark, tables).select(code.alias("code")), "code"
+    )
 
 
 def makerspace_regions_prefix_join(spark: SparkSession, tables: str) -> DataFrame:

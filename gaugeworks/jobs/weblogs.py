@@ -23,13 +23,19 @@ def _logs(spark: SparkSession, tables: str, log_format: str) -> DataFrame:
 
 
 def _daily_logs(spark: SparkSession, tables: str, days: Sequence[date]) -> list[DataFrame]:
-    return [_logs(spark, tables, "tsv").where(F.col("log_day") == day).select("line_id", "log_day", "line") for day in days]
+    return [
+        _logs(spark, tables, "tsv").where(F.col("log_day") == day).select("line_id", "log_day", "line") for day in days
+    ]
 
 
 def sample_logs(logs: Sequence[DataFrame], output: str, fraction: float = 0.1, seed: Seed = 0) -> DataFrame:
     """A sample with replacement of the logs' lines other than headers, also written once per draw."""
-    sample = freeze(sample_fraction(weblogs.without_headers(union_all(logs)), "line_id", fraction, replace=True, seed=seed))
-    write_text(sample.select(F.explode(F.array_repeat("line", F.col("times_drawn"))).alias("line")), output, F.col("line"))
+    sample = freeze(
+        sample_fraction(weblogs.without_headers(union_all(logs)), "line_id", fraction, replace=True, seed=seed)
+    )
+    write_text(
+        sample.select(F.explode(F.array_repeat("line", F.col("times_drawn"))).alias("line")), output, F.col("line")
+    )
     return sample
 
 
@@ -48,7 +54,11 @@ def weblog_union_sample(
 
 
 def weblog_same_hosts(
-    spark: SparkSession, tables: str, output: str | None = None, days: tuple[date, date] = DAYS, single_file: bool = False
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    days: tuple[date, date] = DAYS,
+    single_file: bool = False,
 ) -> DataFrame:
     """The hosts that visited on both of two days."""
     return common_hosts(*_daily_logs(spark, tables, days), output or scratch_path(spark, "same-hosts"), single_file)
@@ -80,11 +90,11 @@ GROUP BY host HAVING count(DISTINCT log_day) = 2"""
 ACCESS_LOG_STATS_SQL = f"""
 WITH parsed AS (
     SELECT regexp_extract(line, '^{weblogs.COMBINED_LINE}', ['ip', 'id', 'who', 'at', 'what', 'status', 'size']) AS g,
-           g.ip <> '' AND g.who <> '"-"' AS known
+           g['ip'] <> '' AND g['who'] <> '"-"' AS known
     FROM web_log_lines WHERE log_format = 'combined')
 SELECT if(known, g.ip, NULL) AS ip, if(known, g.who, NULL) AS user_name, if(known, g.what, NULL) AS request,
        count(*) AS n_requests,
-       sum(if(regexp_full_match(g.size, '[0-9]{{1,18}}'), g.size::BIGINT, 0))::BIGINT AS total_bytes
+       sum(if(regexp_full_match(g.size, '[0-9]{{1,18}}'), try_cast(g.size AS BIGINT), 0))::BIGINT AS total_bytes
 FROM parsed GROUP BY 1, 2, 3"""
 
 LOG_FILE_LINE_SEARCH_SQL = """

@@ -47,7 +47,9 @@ def stream_windowed_word_count(
 ) -> DataFrame:
     """Word counts in windows of ``length`` seconds, which do not overlap if ``slide`` is None."""
     windows = Windows("sent_at", length, slide)
-    return stream_window_count(explode_words(_lines(spark, tables)), run or StreamRun.fresh(spark), windows, "word", n=F.lit(True))
+    return stream_window_count(
+        explode_words(_lines(spark, tables)), run or StreamRun.fresh(spark), windows, "word", n=F.lit(True)
+    )
 
 
 def stream_recoverable_word_count(

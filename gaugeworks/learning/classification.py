@@ -46,7 +46,9 @@ def multinomial_regression(
     train: DataFrame, n_classes: int, penalty: float = 0.3, l1_share: float = 0.8, max_iterations: int = 100
 ) -> LogisticRegressionModel:
     """A softmax model with one linear score per class, also for classes that the rows lack."""
-    learner = LogisticRegression(family="multinomial", regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations)
+    learner = LogisticRegression(
+        family="multinomial", regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations
+    )
     return fit(learner, with_class_count(train, n_classes))
 
 
@@ -147,6 +149,8 @@ def one_vs_rest(train: DataFrame, n_classes: int, learner: LogisticRegression |
 
 def predict_one_vs_rest(models: Sequence, df: DataFrame) -> DataFrame:
     """Add each class's margin as ``score_<class>``, and as ``prediction`` the lowest class with the highest."""
-    scores = {f"score_{label}": dot("features", model.coefficients, model.intercept) for label, model in enumerate(models)}
+    scores = {
+        f"score_{label}": dot("features", model.coefficients, model.intercept) for label, model in enumerate(models)
+    }
     highest = F.array_position(F.array(*scores), F.array_max(F.array(*scores))) - 1
     return df.withColumns(scores).withColumn("prediction", highest.cast("int"))

@@ -51,9 +51,13 @@ def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
     """The index of the centre nearest to ``features``, the lowest on a tie."""
 
     def distance(centre: Column) -> Column:
-        return F.aggregate(F.zip_with("features", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+        return F.aggregate(
+            F.zip_with("features", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b
+        )
 
-    indexed = F.transform(_centre_table(centres), lambda centre, index: F.struct(distance(centre), index.alias("index")))
+    indexed = F.transform(
+        _centre_table(centres), lambda centre, index: F.struct(distance(centre), index.alias("index"))
+    )
     return F.array_min(indexed)["index"]
 
 
@@ -78,7 +82,9 @@ class Refinement:
     iterations: int
 
 
-def kmeans_lloyd(points: DataFrame, start: Sequence[Sequence[float]], tolerance: float, max_iterations: int) -> Refinement:
+def kmeans_lloyd(
+    points: DataFrame, start: Sequence[Sequence[float]], tolerance: float, max_iterations: int
+) -> Refinement:
     """Move given centres to their points' means until the squared moves add up to at most ``tolerance``.
 
     A centre without points stays where it is.
@@ -109,7 +115,9 @@ def _positive_definite(covariance: np.ndarray) -> np.ndarray:
     return covariance + np.eye(len(covariance)) * 1e-12 * max(np.trace(covariance), 1.0)
 
 
-def gaussian_mixture(points: DataFrame, k: int = 2, max_iterations: int = 100, tolerance: float = 1e-5, seed: int = 0) -> Mixture:
+def gaussian_mixture(
+    points: DataFrame, k: int = 2, max_iterations: int = 100, tolerance: float = 1e-5, seed: int = 0
+) -> Mixture:
     """``k`` Gaussians with full covariances, refined until the mean log density gains less than ``tolerance``."""
     with training_rows(points) as rows:
         n = rows.count()
@@ -126,4 +134,6 @@ def gaussian_mixture(points: DataFrame, k: int = 2, max_iterations: int = 100, t
             ]
             return np.logaddexp.reduce(parts).sum() - block.size * math.log(math.tau) / 2
 
-        return Mixture(weights, means, covariances, float(sum_over_rows(rows, "features", log_density, len(means[0]))) / n)
+        return Mixture(
+            weights, means, covariances, float(sum_over_rows(rows, "features", log_density, len(means[0]))) / n
+        )

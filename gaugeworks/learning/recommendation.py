@@ -56,11 +56,15 @@ def _factorise(ratings: DataFrame, learner: ALS) -> Factors:
     n, *too_wide = ratings.agg(F.count("*"), *[F.bool_or(F.col(key).try_cast("int").isNull()) for key in _KEYS]).first()
     if not n:
         raise NoTrainingData("there are no ratings to learn from")
-    serials = {key: with_position(ratings.select(key).distinct(), [key], "id") for key, wide in zip(_KEYS, too_wide) if wide}
+    serials = {
+        key: with_position(ratings.select(key).distinct(), [key], "id") for key, wide in zip(_KEYS, too_wide) if wide
+    }
     for key, serial in serials.items():
         ratings = ratings.join(serial, key).withColumn(key, F.col("id")).drop("id")
     blocks = tasks_for(spark, n // _RATINGS_PER_ROW)
-    model = learner.setParams(userCol="user_id", itemCol="item_id", numUserBlocks=blocks, numItemBlocks=blocks).fit(ratings)
+    model = learner.setParams(
+        userCol="user_id", itemCol="item_id", numUserBlocks=blocks, numItemBlocks=blocks
+    ).fit(ratings)
 
     def with_original_ids(factors: DataFrame, side: str) -> DataFrame:
         key = f"{side}_id"
@@ -70,14 +74,28 @@ def _factorise(ratings: DataFrame, learner: ALS) -> Factors:
     return Factors(with_original_ids(model.userFactors, "user"), with_original_ids(model.itemFactors, "item"))
 
 
-def als_explicit(ratings: DataFrame, rank: int = 10, iterations: int = 10, penalty: float = 0.01, seed: int = 0) -> Factors:
+def als_explicit(
+    ratings: DataFrame, rank: int = 10, iterations: int = 10, penalty: float = 0.01, seed: int = 0
+) -> Factors:
     """Factors whose dot products approach the ratings in squared error."""
     return _factorise(ratings, ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed))
 
 
-def als_implicit(ratings: DataFrame, rank: int = 10, iterations: int = 20, penalty: float = 1.0, seed: int = 0) -> Factors:
-    """Factors that predict 1 for positive ratings and 0 for all else, with confidence ``1 + |rating|``."""
-    return _factorise(ratings, ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed, implicitPrefs=True))
+def als_implicit(
+    ratings: DataFrame, rank: int = 10, iterations: int = 20, penalty: float = 1.0, seed: int = 0
+) -> Factors:
+    """Factors that predict 1 for positive ratings and 0 for all else, with confidence ``1 + |rating|``.
+
+    The factors of a user or item without a positive rating are exactly zero. Spark's solver would
+    find that without any penalty and can fail on it, so they are set aside and filled in afterwards.
+    """
+    liking = [freeze(ratings.groupBy(key).agg(F.bool_or(F.col("rating") > 0).alias("positive"))) for key in _KEYS]
+    for key, ids in zip(_KEYS, liking):
+        ratings = ratings.join(ids.where("NOT positive"), key, "left_anti")
+    learner = ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed, implicitPrefs=True)
+    learned, zeros = _factorise(freeze(ratings), learner), F.array_repeat(F.lit(0).cast("float"), rank)
+    users, items = (ids.where("NOT positive").select(key, zeros) for key, ids in zip(_KEYS, liking))
+    return Factors(learned.users.union(users), learned.items.union(items))
 
 
 def _best_in_tile(users: pa.Table, items: pa.Table, n: int) -> pa.Table:

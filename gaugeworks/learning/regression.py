@@ -54,7 +54,9 @@ def glm(
     return GeneralizedLinearRegression(family=family, link=link, regParam=penalty).fit(as_vectors(train))
 
 
-def isotonic_regression(levels: DataFrame, x: str, mean: str, weight: str, increasing: bool = True) -> IsotonicRegressionModel:
+def isotonic_regression(
+    levels: DataFrame, x: str, mean: str, weight: str, increasing: bool = True
+) -> IsotonicRegressionModel:
     """The best monotone curve through the ``mean`` label at each distinct ``x``.
 
     Fitting group means with their row counts as ``weight`` gives the same curve as fitting every

@@ -56,7 +56,11 @@ class Trial:
 
 
 def select_text_classifier(
-    train: DataFrame, bucket_counts: Sequence[int], penalties: Sequence[float], folds: int = 2, max_iterations: int = 100
+    train: DataFrame,
+    bucket_counts: Sequence[int],
+    penalties: Sequence[float],
+    folds: int = 2,
+    max_iterations: int = 100,
 ) -> tuple[PipelineModel, Trial, list[Trial]]:
     """The best classifier by cross-validation, refitted on all rows; its trial; and all trials.
 
@@ -98,7 +102,9 @@ class Embeddings:
         return self.model.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
 
 
-def word2vec(texts: DataFrame, size: int = 32, min_count: int = 5, max_words: int = 250_000, seed: int = 0) -> Embeddings:
+def word2vec(
+    texts: DataFrame, size: int = 32, min_count: int = 5, max_words: int = 250_000, seed: int = 0
+) -> Embeddings:
     """Skip-gram vectors for the terms that occur at least ``min_count`` times.
 
     Every task holds the whole model, so ``min_count`` is raised until at most ``max_words`` remain.
@@ -120,7 +126,9 @@ def word2vec(texts: DataFrame, size: int = 32, min_count: int = 5, max_words: in
         seed=seed,
     )
     model = learner.fit(sentences)
-    return Embeddings(model, commonest, model.transform(sentences).select("id", vector_to_array(F.col("vector")).alias("vector")))
+    return Embeddings(
+        model, commonest, model.transform(sentences).select("id", vector_to_array(F.col("vector")).alias("vector"))
+    )
 
 
 @dataclass(frozen=True)

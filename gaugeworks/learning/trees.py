@@ -13,12 +13,16 @@ from gaugeworks.reporting import report
 from gaugeworks.sources.versions import Storage
 
 
-def _grow(learner: Estimator, train: DataFrame, max_categories: int = 0, depth: int = 5, bins: int = 32, seed: int = 0) -> Model:
+def _grow(
+    learner: Estimator, train: DataFrame, max_categories: int = 0, depth: int = 5, bins: int = 32, seed: int = 0
+) -> Model:
     """Fit a tree learner. Slots with at most ``max_categories`` values are split as unordered categories."""
     learner.setParams(maxDepth=depth, maxBins=bins, seed=seed)
     if not max_categories:
         return fit(learner, train)
-    indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep")
+    indexer = VectorIndexer(
+        inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"
+    )
     return fit(Pipeline(stages=[indexer, learner.setFeaturesCol("indexed")]), train)
 
 

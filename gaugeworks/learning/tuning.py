@@ -58,7 +58,9 @@ def _select(
 
         def score(settings: Settings) -> float | None:
             learner = with_settings(estimator, settings)
-            scores = [evaluator.copy().evaluate(learner.fit(rows.where(~fold)).transform(rows.where(fold))) for fold in folds]
+            scores = [
+                evaluator.copy().evaluate(learner.fit(rows.where(~fold)).transform(rows.where(fold))) for fold in folds
+            ]
             return statistics.fmean(scores) if scores else None
 
         scores = side_by_side(df.sparkSession, score, grid)
@@ -75,7 +77,12 @@ def cross_validate(
 
 
 def train_validation_split(
-    df: DataFrame, estimator: Estimator, grid: Sequence[Settings], evaluator: Evaluator, ratio: float = 0.8, seed: Seed = 0
+    df: DataFrame,
+    estimator: Estimator,
+    grid: Sequence[Settings],
+    evaluator: Evaluator,
+    ratio: float = 0.8,
+    seed: Seed = 0,
 ) -> Selection:
     """Pick the settings that, trained on ``ratio`` of the rows, score best on the rest."""
     return _select(df, estimator, grid, evaluator, [uniform("id", seed=f"{seed}/validation") >= ratio])

@@ -119,7 +119,9 @@ def _rescale(
 
 def standard_scale(vector: str, statistics: Sequence[Row], centre: bool = False) -> Column:
     """Each slot divided by its sample standard deviation, on request after subtracting its mean."""
-    return _rescale(vector, statistics, lambda slot: slot.mean if centre else 0.0, lambda slot: math.sqrt(slot.variance), 0.0)
+    return _rescale(
+        vector, statistics, lambda slot: slot.mean if centre else 0.0, lambda slot: math.sqrt(slot.variance), 0.0
+    )
 
 
 def min_max_scale(vector: str, statistics: Sequence[Row]) -> Column:
@@ -132,7 +134,9 @@ def max_abs_scale(vector: str, statistics: Sequence[Row]) -> Column:
     return _rescale(vector, statistics, lambda _: 0.0, lambda slot: max(slot.maximum, -slot.minimum), 0.0)
 
 
-def chi_square_select(df: DataFrame, vector: str, width: int, label: str, top: int, bin_width: float = 1.0) -> DataFrame:
+def chi_square_select(
+    df: DataFrame, vector: str, width: int, label: str, top: int, bin_width: float = 1.0
+) -> DataFrame:
     """Rank the slots by how much their binned value depends on the label; the first ``top`` are ``selected``."""
     values = df.select(label, F.posexplode(vector).alias("slot", "value"))
     tests = chi_square_independence(values.withColumn("bin", F.floor(F.col("value") / bin_width)), "slot", "bin", label)

@@ -66,8 +66,12 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def with_self_loops(edges: DataFrame) -> DataFrame:
     """Weighted edges plus loops of weight 0, which carry a vertex's own state to its next step."""
-    loops = [F.struct(F.col(end).alias("src"), F.col(end).alias("dst"), F.lit(0.0).alias("weight")) for end in ("src", "dst")]
-    return edges.select(F.inline(F.array(F.struct("src", "dst", F.col("weight").cast("double").alias("weight")), *loops)))
+    loops = [
+        F.struct(F.col(end).alias("src"), F.col(end).alias("dst"), F.lit(0.0).alias("weight")) for end in ("src", "dst")
+    ]
+    return edges.select(
+        F.inline(F.array(F.struct("src", "dst", F.col("weight").cast("double").alias("weight")), *loops))
+    )
 
 
 def repeat(state: DataFrame, step: Step, iterations: int) -> DataFrame:

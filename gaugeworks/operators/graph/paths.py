@@ -67,7 +67,9 @@ def shortest_paths(edges: DataFrame, source: int, max_iterations: int = 10_000)
     distance = F.col("distance")
 
     def relax(state: DataFrame) -> DataFrame:
-        return links.gather(state, distance=F.min(distance + F.col("weight")), previous=F.min(F.when(is_loop(), distance)))
+        return links.gather(
+            state, distance=F.min(distance + F.col("weight")), previous=F.min(F.when(is_loop(), distance))
+        )
 
     return repeat_while(start, relax, distance < F.col("previous"), max_iterations, "shortest paths").drop("previous")
 

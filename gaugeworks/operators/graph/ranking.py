@@ -81,7 +81,9 @@ def _two_means_cut(scores: DataFrame, low: float, high: float) -> float:
     cut, sizes_seen = float(bins[explained.argmax() + 1, 1]), set()
     while True:
         lower = score < cut
-        size, below, above = scores.agg(F.count_if(lower), F.avg(F.when(lower, score)), F.avg(F.when(~lower, score))).first()
+        size, below, above = scores.agg(
+            F.count_if(lower), F.avg(F.when(lower, score)), F.avg(F.when(~lower, score))
+        ).first()
         middle = (below + above) / 2
         if size in sizes_seen or not low < middle <= high:
             return cut
@@ -105,4 +107,6 @@ def power_iteration_clustering(edges: DataFrame, iterations: int = 15) -> DataFr
     scaled = scores.withColumn("score", F.col("score") / F.lit(total))
     if total is None or low / total == high / total:
         return scaled.withColumn("cluster", F.lit(0))
-    return scaled.withColumn("cluster", (F.col("score") >= _two_means_cut(scaled, low / total, high / total)).cast("int"))
+    return scaled.withColumn(
+        "cluster", (F.col("score") >= _two_means_cut(scaled, low / total, high / total)).cast("int")
+    )

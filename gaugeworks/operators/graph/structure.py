@@ -48,13 +48,17 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     the square root of twice the number of edges, hubs list the fewest, and each triangle is found
     once, by intersecting two such lists.
     """
-    pairs = store(edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "pairs")
+    pairs = store(
+        edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "pairs"
+    )
     degree = store(degrees(pairs), "degrees")
     sized = pairs.where(~is_loop()).join(degree.toDF("src", "at_src"), "src").join(degree.toDF("dst", "at_dst"), "dst")
     forward = F.col("at_src") <= F.col("at_dst")
     lower, higher = (F.when(forward, F.col(a)).otherwise(F.col(b)) for a, b in (("src", "dst"), ("dst", "src")))
     lists = store(sized.groupBy(lower.alias("first")).agg(F.collect_list(higher).alias("of_first")), "neighbours")
-    wedges = lists.withColumn("second", F.explode("of_first")).join(lists.toDF("second", "of_second").hint("merge"), "second")
+    wedges = lists.withColumn("second", F.explode("of_first")).join(
+        lists.toDF("second", "of_second").hint("merge"), "second"
+    )
     triangles = wedges.select("first", "second", F.explode(F.array_intersect("of_first", "of_second")).alias("third"))
     corners = triangles.select(F.explode(F.array("first", "second", "third")).alias("id"), F.lit(1).alias("n"))
     return corners.union(degree.select("id", F.lit(0))).groupBy("id").agg(F.sum("n").alias("n_triangles"))

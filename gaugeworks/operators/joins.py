@@ -61,7 +61,9 @@ def _value_or(default: object, hit: Column, value: str) -> Column:
     return F.when(hit.isNotNull(), hit[value]).otherwise(F.lit(default)).alias(value)
 
 
-def _with_prefix_hits(df: DataFrame, lookup: DataFrame, lengths: list[int], prefix: Callable[[int], Column]) -> DataFrame:
+def _with_prefix_hits(
+    df: DataFrame, lookup: DataFrame, lengths: list[int], prefix: Callable[[int], Column]
+) -> DataFrame:
     """Add ``_hits``, the matches from the shortest prefix to the longest.
 
     A ``startswith`` condition would compare every row with every key. One equi-join per key length

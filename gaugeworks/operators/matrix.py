@@ -21,7 +21,9 @@ from gaugeworks.plans.shaping import evaluate_once
 from gaugeworks.sources.files import from_rows
 
 
-def sum_over_rows(df: DataFrame, vector: ColumnOrName, summarise: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
+def sum_over_rows(
+    df: DataFrame, vector: ColumnOrName, summarise: Callable[[np.ndarray], np.ndarray], width: int
+) -> np.ndarray:
     """The sum of ``summarise(block)`` over blocks of rows that together make up the matrix."""
     zero = np.asarray(summarise(np.zeros((0, width))), dtype=float)
 
@@ -114,7 +116,9 @@ def column_cosine_sampled(
     with_a_pair = thinned.where(F.size(F.array_remove("_sample", 0.0)) > 1)
     exact, estimate = np.nan_to_num(unit_diagonal(products)), gram(with_a_pair, "_sample", width)
     error = np.abs(exact - estimate)[np.triu_indices(width, 1)].mean()
-    return slot_pairs(df.sparkSession, cosine=exact, estimate=estimate).withColumn("mean_abs_error", F.lit(float(error)))
+    return slot_pairs(df.sparkSession, cosine=exact, estimate=estimate).withColumn(
+        "mean_abs_error", F.lit(float(error))
+    )
 
 
 def _leading_eigenpairs(symmetric: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

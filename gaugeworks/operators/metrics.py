@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import double_array, ratio
-from gaugeworks.operators.aggregates import count_by
 from gaugeworks.operators.ordering import with_position, with_running_sums
 from gaugeworks.operators.relational import union_all
 from gaugeworks.plans.workspace import freeze
@@ -25,7 +24,9 @@ def class_distribution(df: DataFrame, label: str, **conditions: Column) -> DataF
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     classes = with_position(df.groupBy(label).agg(F.count("*").alias("n"), *counts), [label])
     index = (F.col("position") - 1).cast("int").alias("class_index")
-    return with_totals(classes, total=F.sum("n")).select(label, index, "n", ratio("n", "total").alias("share"), *conditions)
+    return with_totals(classes, total=F.sum("n")).select(
+        label, index, "n", ratio("n", "total").alias("share"), *conditions
+    )
 
 
 def accuracy(df: DataFrame, prediction: str, label: str) -> float | None:
@@ -101,7 +102,9 @@ def multiclass_metrics(df: DataFrame, prediction: str, label: str, classes: Sequ
     """
     known = df.where(F.col(prediction).isin(*classes) & F.col(label).isin(*classes))
     cells = {value: f"as_{value}" for value in classes}
-    confusion = freeze(known.groupBy(label).agg(*[F.count_if(F.col(prediction) == v).alias(c) for v, c in cells.items()]))
+    confusion = freeze(
+        known.groupBy(label).agg(*[F.count_if(F.col(prediction) == v).alias(c) for v, c in cells.items()])
+    )
     margins = with_totals(confusion, **{f"all_{cell}": F.sum(cell) for cell in cells.values()})
 
     def own(prefix: str) -> Column:
@@ -142,11 +145,15 @@ def multilabel_metrics(df: DataFrame, prediction: str, truth: str, labels: Seque
     metrics |= _pooled_scores("micro_{}", F.sum(n_both), F.sum(n_predicted), F.sum(n_true))
     for label in labels:
         predicted, true = F.array_contains(prediction, label), F.array_contains(truth, label)
-        metrics |= _pooled_scores(f"{{}}_{label}", F.count_if(predicted & true), F.count_if(predicted), F.count_if(true))
+        metrics |= _pooled_scores(
+            f"{{}}_{label}", F.count_if(predicted & true), F.count_if(predicted), F.count_if(true)
+        )
     return df.agg(*[value.alias(name) for name, value in metrics.items()]).unpivot([], None, "metric", "value")
 
 
-def ranking_metrics(ranked: DataFrame, relevant: DataFrame, user: str, item: str, ks: Sequence[int] = (1, 3, 5)) -> DataFrame:
+def ranking_metrics(
+    ranked: DataFrame, relevant: DataFrame, user: str, item: str, ks: Sequence[int] = (1, 3, 5)
+) -> DataFrame:
     """Precision and NDCG at each ``k`` and mean average precision, averaged over users with a list.
 
     ``ranked`` has one row per place of a user's list, with its ``position`` from 1. ``relevant``

@@ -52,6 +52,10 @@ def with_running_sums(df: DataFrame, order: Order, **columns: str) -> DataFrame:
 
 def top_k(df: DataFrame, order: Order, k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows in order, numbered from 1. Each task passes on only its own best ``k``."""
-    best = df.orderBy(*order).limit(k)
-    # A limit leaves its rows in a single partition, where these ids count up from 0.
-    return best.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
+    best = (
+        df.orderBy(*order).limit(k).select(F.struct(F.monotonically_increasing_id().alias("_serial"), "*").alias("row"))
+    )
+    numbered = best.agg(F.sort_array(F.collect_list("row")).alias("rows")).select(
+        F.posexplode("rows").alias("index", "row")
+    )
+    return numbered.select("row.*", (F.col("index") + 1).alias(name)).drop("_serial")

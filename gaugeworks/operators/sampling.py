@@ -46,7 +46,9 @@ def _draw_exactly(df: DataFrame, key: str, strata: list[str], size: Column, repl
     numbered = with_position(df, [*strata, random_bits(key, seed=seed), key], "_place")
     spans = numbered.groupBy(*strata).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
     size = size if replace else F.least(size, F.col("_rows"))
-    wanted = spans.where("_rows > 0").select("_first", "_rows", F.lit(1).alias("_one"), size.cast("bigint").alias("_size"))
+    wanted = spans.where("_rows > 0").select(
+        "_first", "_rows", F.lit(1).alias("_one"), size.cast("bigint").alias("_size")
+    )
     draws = expand_ranges(wanted, "_one", "_size", "_draw")
     offset = F.pmod(random_bits("_first", "_draw", seed=seed), F.col("_rows")) if replace else F.col("_draw") - 1
     picks = draws.groupBy((F.col("_first") + offset).alias("_place")).agg(F.count("*").cast("int").alias("times_drawn"))

@@ -35,7 +35,9 @@ def _bundle_copies(df: DataFrame) -> DataFrame:
     """One row per value and tile-sized part of its copies: their ``ids``, and the lowest as ``id``."""
     keyed = df.select("id", "value", F.xxhash64("value").alias("_copy"))
     crowded = crowded_keys(keyed, "_copy")
-    parted = keyed.withColumn("_part", F.lit(0)) if crowded is None else with_part(keyed, "_copy", crowded, "id", "_part")
+    parted = (
+        keyed.withColumn("_part", F.lit(0)) if crowded is None else with_part(keyed, "_copy", crowded, "id", "_part")
+    )
     dealt = parted.repartition(shuffle_partitions(df.sparkSession), "_copy", "_part")
     bundles = dealt.groupBy("_copy", "_part", "value").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
     return bundles.select("id", "ids", "value")
@@ -53,7 +55,9 @@ def _side(df: DataFrame, suffix: str) -> DataFrame:
 def _meet(left: DataFrame, right: DataFrame, keep: Column) -> DataFrame:
     """The pairs of rows that share a ``bucket`` and satisfy ``keep``; columns get ``_a`` and ``_b``."""
     buckets = left if right is left else left.select("bucket").union(right.select("bucket"))
-    return tiled_join(_side(left, "a"), _side(right, "b"), "bucket", ("id_a", "id_b"), keep, crowded_keys(buckets, "bucket"))
+    return tiled_join(
+        _side(left, "a"), _side(right, "b"), "bucket", ("id_a", "id_b"), keep, crowded_keys(buckets, "bucket")
+    )
 
 
 def _expand(pairs: DataFrame, own_bundles: DataFrame | None) -> DataFrame:
@@ -63,7 +67,11 @@ def _expand(pairs: DataFrame, own_bundles: DataFrame | None) -> DataFrame:
         pairs = pairs.union(own_bundles.where(F.size("ids") > 1).select("ids", "ids", F.lit(0.0)))
     first_a, first_b = F.col("ids_a")[0], F.col("ids_b")[0]
     dealt = pairs.repartition(shuffle_partitions(pairs.sparkSession), F.array_min("ids_a"), F.array_min("ids_b"))
-    ids = dealt.withColumn("_within", first_a == first_b).withColumn("a", F.explode("ids_a")).withColumn("b", F.explode("ids_b"))
+    ids = (
+        dealt.withColumn("_within", first_a == first_b)
+        .withColumn("a", F.explode("ids_a"))
+        .withColumn("b", F.explode("ids_b"))
+    )
     if own_bundles is None:
         return ids.select(F.col("a").alias("id_a"), F.col("b").alias("id_b"), "distance")
     once = ids.where(~F.col("_within") | (F.col("a") < F.col("b")))
@@ -122,9 +130,13 @@ def radius_join(points: DataFrame, width: int, radius: float) -> DataFrame:
     off_centre = {f"_off{bit}": F.expr(f"value[{axis}] / {side} - {cells[bit]}") for bit, axis in enumerate(axes)}
 
     # Bit i of _moves says whether a visit crosses the nearer wall of axis i.
-    visits = bundles.withColumns(off_centre).withColumn("_moves", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1))))
+    visits = bundles.withColumns(off_centre).withColumn(
+        "_moves", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1)))
+    )
     steps = [f"getbit(_moves, {bit}) * signum({off})" for bit, off in enumerate(off_centre)]
-    to_walls = " + ".join(f"getbit(_moves, {bit}) * (0.5d - abs({off})) * (0.5d - abs({off}))" for bit, off in enumerate(off_centre))
+    to_walls = " + ".join(
+        f"getbit(_moves, {bit}) * (0.5d - abs({off})) * (0.5d - abs({off}))" for bit, off in enumerate(off_centre)
+    )
     upward = " + ".join(f"{step} * {2**bit}" for bit, step in enumerate(steps))
     reached = visits.where(f"{to_walls} <= {sql_double(_CELL_IN_RADII**-2 + 1e-6)} AND {upward} >= 0")
     visitors = reached.select(*bundles.columns, "_moves", _cell_key([f"{a} + {b}" for a, b in zip(cells, steps)]))
@@ -158,7 +170,9 @@ def jaccard_neighbors(sets: DataFrame, probe: Sequence[str], k: int = 2) -> Data
     """The ``k`` non-empty sets of text nearest to the probe by Jaccard distance, from an exact scan."""
     members = F.from_json(F.lit(json.dumps(sorted(set(probe)))), "array<string>")
     filled = evaluate_once(sets, "members", F.array_distinct("value")).where(F.size("members") > 0)
-    return top_k(filled.select("id", _jaccard_distance(F.col("members"), members).alias("distance")), ["distance", "id"], k)
+    return top_k(
+        filled.select("id", _jaccard_distance(F.col("members"), members).alias("distance")), ["distance", "id"], k
+    )
 
 
 def _band_shape(n_sets: int, similarity: float, recall: float) -> tuple[int, int]:
@@ -196,7 +210,9 @@ def _band_keys(bands: int, length: int, seed: int) -> Callable[[str], Column]:
     return F.arrow_udf(per_batch, "array<bigint>")
 
 
-def minhash_join(left: DataFrame, right: DataFrame | None, threshold: float = 0.6, recall: float = 0.85, seed: int = 0) -> DataFrame:
+def minhash_join(
+    left: DataFrame, right: DataFrame | None, threshold: float = 0.6, recall: float = 0.85, seed: int = 0
+) -> DataFrame:
     """Pairs of non-empty sets at a Jaccard distance below ``threshold``.
 
     A pair right at the threshold is found with probability ``recall``, closer ones more surely and
@@ -213,7 +229,9 @@ def minhash_join(left: DataFrame, right: DataFrame | None, threshold: float = 0.
     sets = _both_sides(left, right, hashed_sets)
     band_keys = _band_keys(*_band_shape(sets[0].count(), 1 - threshold, recall), seed)
     bundles = _both_sides(*sets, lambda df: freeze(_bundle_copies(df).withColumn("keys", band_keys("value"))))
-    banded = _both_sides(*bundles, lambda df: df.select("id", F.size("value").alias("size"), F.explode("keys").alias("bucket")))
+    banded = _both_sides(
+        *bundles, lambda df: df.select("id", F.size("value").alias("size"), F.explode("keys").alias("bucket"))
+    )
 
     sizes_allow = F.least("size_a", "size_b") >= (1 - threshold) * F.greatest("size_a", "size_b")
     once = F.col("id_a") < F.col("id_b") if right is None else F.lit(True)

@@ -38,7 +38,7 @@ def expand_ranges(df: DataFrame, first: str, last: str, name: str, rows_per_rang
     Long ranges are cut into pieces and dealt out first, so one huge range keeps every task busy.
     """
     kept = [column for column in df.columns if column not in (first, last)]
-    starts = F.sequence(F.col(first).cast("bigint"), F.col(last).cast("bigint"), F.lit(rows_per_range).cast("bigint"))
+    starts = F.sequence(F.col(first).cast("bigint"), F.greatest(first, last), F.lit(rows_per_range))
     pieces = df.where(F.col(first) <= F.col(last)).withColumn("_start", F.explode(starts))
     dealt = pieces.repartition(shuffle_partitions(df.sparkSession), *kept, "_start")
     end = F.least(F.col("_start") + (rows_per_range - 1), F.col(last))

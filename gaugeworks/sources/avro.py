@@ -135,7 +135,9 @@ class _Payloads:
                 return pa.array(self.integers(rows))
             case "float" | "double" as kind:
                 size = 4 if kind == "float" else 8
-                return pa.array(self.data[self.advance(rows, size)[:, None] + np.arange(size)].view(f"<f{size}").ravel())
+                return pa.array(
+                    self.data[self.advance(rows, size)[:, None] + np.arange(size)].view(f"<f{size}").ravel()
+                )
             case "fixed":
                 return self.binary(rows, schema["size"])
             case "bytes":

@@ -1,14 +1,16 @@
 """Text, CSV, JSON, XML and Parquet files. No writer here touches what is already at its path."""
 
+import itertools
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from gaugeworks.functions.json_text import STRICT_JSON
+from gaugeworks.functions.json_text import STRICT_JSON, parse_object
+from gaugeworks.plans.shaping import evaluate_once
 
 Paths = str | Sequence[str]
 Schema = StructType | str
@@ -53,9 +55,33 @@ def read_csv(
     return reader.csv(_listed(paths), schema=schema)
 
 
+def infer_json_schema(spark: SparkSession, paths: Paths) -> StructType:
+    """The nested schema of JSON lines, from a pass over all of them; keys may differ by case alone."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", True)
+    return session.read.options(**STRICT_JSON, mode="DROPMALFORMED").json(_listed(paths)).schema
+
+
+def with_distinct_names(data_type: DataType) -> DataType:
+    """The type with names that SQL and Parquet can tell apart: beside ``k``, ``K`` becomes ``K_``."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    renamed = {}
+    for name in sorted(data_type.names, reverse=True):
+        taken = {other.lower() for other in renamed.values()}
+        renamed[name] = next(name + "_" * n for n in itertools.count() if (name + "_" * n).lower() not in taken)
+    return StructType([StructField(renamed[field.name], with_distinct_names(field.dataType)) for field in data_type])
+
+
 def read_json(spark: SparkSession, paths: Paths, schema: Schema | None = None) -> DataFrame:
-    """JSON lines. Without a schema the nested one is inferred in an extra pass."""
-    return spark.read.options(**STRICT_JSON).json(_listed(paths), schema=schema)
+    """JSON lines; a line that is not one object gives nulls. Without a schema, one is inferred."""
+    struct = infer_json_schema(spark, paths) if schema is None else as_struct(schema)
+    lines = read_text(spark, paths).where(F.col("line").rlike(r"\S"))
+    return evaluate_once(
+        lines, "record", parse_object("line", struct).cast(with_distinct_names(struct))
+    ).select("record.*")
 
 
 def read_xml(spark: SparkSession, paths: Paths, row_tag: str, schema: Schema) -> DataFrame:

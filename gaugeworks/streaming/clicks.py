@@ -30,7 +30,9 @@ def sliding_page_counts(views: DataFrame, run: StreamRun, windows: Windows = PAG
     return stream_window_count(views, run, windows, "url", n_views=F.lit(True))
 
 
-def error_rate(views: DataFrame, run: StreamRun, windows: Windows = ERROR_WINDOWS, alert_above: float = 0.05) -> DataFrame:
+def error_rate(
+    views: DataFrame, run: StreamRun, windows: Windows = ERROR_WINDOWS, alert_above: float = 0.05
+) -> DataFrame:
     """Per window and zip code, the share of views with a status other than 200, and an ``alert``.
 
     The share is compared in decimal arithmetic, so exactly the limit raises no alert.
@@ -38,10 +40,14 @@ def error_rate(views: DataFrame, run: StreamRun, windows: Windows = ERROR_WINDOW
 
     def with_rate(counts: DataFrame) -> DataFrame:
         errors, total = F.col("n_errors"), F.col("n_views")
-        return counts.withColumns({"error_rate": errors / total, "alert": errors > total * F.lit(Decimal(str(alert_above)))})
+        return counts.withColumns(
+            {"error_rate": errors / total, "alert": errors > total * F.lit(Decimal(str(alert_above)))}
+        )
 
     answered = views.dropna(subset=["status"])
-    return stream_window_count(answered, run, windows, "zip_code", with_rate, n_views=F.lit(True), n_errors=F.col("status") != 200)
+    return stream_window_count(
+        answered, run, windows, "zip_code", with_rate, n_views=F.lit(True), n_errors=F.col("status") != 200
+    )
 
 
 def active_users(views: DataFrame, run: StreamRun, windows: Windows = USER_WINDOWS) -> DataFrame:

@@ -50,7 +50,9 @@ def _counts(conditions: dict[str, Column]) -> list[Column]:
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
 
 
-def interval_counts(batch: DataFrame, time: str, keys: Sequence[str], seconds: int = 1, **conditions: Column) -> DataFrame:
+def interval_counts(
+    batch: DataFrame, time: str, keys: Sequence[str], seconds: int = 1, **conditions: Column
+) -> DataFrame:
     """Per ``interval_start`` and key, the number of rows that satisfy each named condition."""
     return batch.groupBy(interval_start(time, seconds).alias("interval_start"), *keys).agg(*_counts(conditions))
 
@@ -65,9 +67,11 @@ def stream_batch_count_by(
     stream: DataFrame, run: StreamRun, time: str, keys: Sequence[str], seconds: int = 1, **conditions: Column
 ) -> DataFrame:
     """Save each batch's own :func:`interval_counts`. There is no state, and no row is ever too late."""
-    saved = run.deliver(stream.select(time, *keys, *[value.alias(name) for name, value in conditions.items()]),
-                        lambda batch: interval_counts(batch, time, keys, seconds, **{name: F.col(name) for name in conditions}))
-    return add_up(saved, *conditions)
+    # A batch arrives with all the stream's columns, so the others are dropped before the scan is planned.
+    narrow, flags = stream.withColumns(conditions).select(time, *keys, *conditions), {
+        name: F.col(name) for name in conditions
+    }
+    return add_up(run.deliver(narrow, lambda batch: interval_counts(batch, time, keys, seconds, **flags)), *conditions)
 
 
 def stream_running_count(stream: DataFrame, run: StreamRun, key: str) -> DataFrame:
@@ -76,7 +80,12 @@ def stream_running_count(stream: DataFrame, run: StreamRun, key: str) -> DataFra
 
 
 def stream_window_count(
-    stream: DataFrame, run: StreamRun, windows: Windows, key: str, derive: Transform = lambda counts: counts, **conditions: Column
+    stream: DataFrame,
+    run: StreamRun,
+    windows: Windows,
+    key: str,
+    derive: Transform = lambda counts: counts,
+    **conditions: Column,
 ) -> DataFrame:
     """Per window and key, count the rows that satisfy each named condition.
 
@@ -95,6 +104,7 @@ def stream_window_distinct(stream: DataFrame, run: StreamRun, windows: Windows,
     and value it also tells which of them are new.
     """
     batch_time = F.current_timestamp()
-    seen = windows.group(stream.dropna(subset=[column]), column).agg(F.min(batch_time).alias("first_seen"))
+    stamped = stream.dropna(subset=[column]).withColumn("seen", batch_time)
+    seen = windows.group(stamped, column).agg(F.min("seen").alias("first_seen"))
     new = _with_bounds(seen.where(F.col("first_seen") == batch_time).select("window"))
     return add_up(run.deliver(new, lambda batch: count_by(batch, *BOUNDS, name=name), mode="update"), name)

@@ -38,7 +38,11 @@ def interval_moments(df: DataFrame, time: str, treated: str, value: str, seconds
         own = F.when(member, F.col(value))
         # The mean of equal values must be that very value, or they would appear to vary.
         mean = F.when(F.var_pop(own) == 0, F.min(own)).otherwise(F.avg(own))
-        moments += [F.count(own).alias(f"count_{group}"), mean.alias(f"mean_{group}"), F.var_pop(own).alias(f"var_{group}")]
+        moments += [
+            F.count(own).alias(f"count_{group}"),
+            mean.alias(f"mean_{group}"),
+            F.var_pop(own).alias(f"var_{group}"),
+        ]
     usable = df.where(F.col(treated).isNotNull() & is_finite(value))
     return usable.groupBy(interval_start(time, seconds).alias("interval_start")).agg(*moments)
 
@@ -52,7 +56,11 @@ def _accumulate(moments: DataFrame, experiment: Experiment) -> tuple[DataFrame,
     steps = {"position": F.lit(1)}
     for group, origin in origins.items():
         n, offset = F.col(f"count_{group}"), F.col(f"mean_{group}") - origin
-        steps |= {f"n_{group}": n, f"sum_{group}": n * offset, f"squares_{group}": n * (F.col(f"var_{group}") + offset**2)}
+        steps |= {
+            f"n_{group}": n,
+            f"sum_{group}": n * offset,
+            f"squares_{group}": n * (F.col(f"var_{group}") + offset**2),
+        }
     increments = moments.select("interval_start", *[step.alias(f"new_{name}") for name, step in steps.items()])
     totals = with_running_sums(increments, ["interval_start"], **{name: f"new_{name}" for name in steps})
     if experiment.window:

@@ -36,7 +36,9 @@ class NewestRows:
     with the table and a failed batch changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], version: str, part: Column):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], version: str, part: Column
+    ):
         self._spark, self._folder, self._schema = spark, VersionedFolder(spark, root), schema
         self._keys, self._version, self._part = keys, version, part
 
@@ -49,7 +51,9 @@ class NewestRows:
         """The current rows, of the whole table or of some parts."""
         current = self._current_parts()
         paths = [current[part] for part in (current if parts is None else parts) if part in current]
-        return self._spark.read.load(paths, "parquet", self._schema) if paths else from_rows(self._spark, [], self._schema)
+        return (
+            self._spark.read.load(paths, "parquet", self._schema) if paths else from_rows(self._spark, [], self._schema)
+        )
 
     def merge(self, rows: DataFrame, number: int) -> None:
         """Merge batch ``number`` into the table, unless that has been done before."""

@@ -15,7 +15,9 @@ from gaugeworks.sources.versions import Storage
 SUBSCRIPTIONS = ("subscribe", "subscribePattern", "assign")
 
 
-def stream_files(spark: SparkSession, folder: str, schema: Schema, file_format: str = "parquet", **options: object) -> DataFrame:
+def stream_files(
+    spark: SparkSession, folder: str, schema: Schema, file_format: str = "parquet", **options: object
+) -> DataFrame:
     """The records of the files in a folder, and of those that appear later."""
     return spark.readStream.load(folder, file_format, schema, **options)
 
@@ -50,9 +52,13 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_kafka(spark: SparkSession, servers: str, topics: str, subscription: str = "subscribe", **options: object) -> DataFrame:
+def stream_kafka(
+    spark: SparkSession, servers: str, topics: str, subscription: str = "subscribe", **options: object
+) -> DataFrame:
     """The messages of broker topics. This needs the ``spark-sql-kafka`` connector on the class path."""
-    return as_messages(spark.readStream.format("kafka").options(**kafka_options(servers, topics, subscription) | options).load())
+    return as_messages(
+        spark.readStream.format("kafka").options(**kafka_options(servers, topics, subscription) | options).load()
+    )
 
 
 def message_lines(messages: DataFrame) -> DataFrame:

@@ -1,14 +1,11 @@
 """Word counts and searches over streams of ``line`` and ``sent_at``."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gaugeworks.operators.aggregates import explode_words
+from gaugeworks.operators.aggregates import count_by, explode_words
 from gaugeworks.operators.relational import union_all
 from gaugeworks.plans.shaping import expand_ranges
 from gaugeworks.sources.catalog import sql_query
@@ -55,46 +52,22 @@ def stream_blocklist_count(lines: DataFrame, run: StreamRun, blocked: Sequence[s
     return add_up(saved["counts"], "n").withColumn("dropped_total", F.lit(dropped_total).cast("bigint"))
 
 
-def _count_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of one task's rows, merged whenever the unmerged ones outnumber the merged."""
-
-    def merged(tables: list[pa.Table]) -> pa.Table:
-        return pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
-
-    pending = []
-    for batch in batches:
-        pending.append(pa.Table.from_batches([batch]))
-        if sum(map(len, pending)) > 2 * len(pending[0]):
-            pending = [merged(pending)]
-    if pending:
-        yield from merged(pending).to_batches()
-
-
-def _advance(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Raise a word's stored count, and emit the counts before and after."""
-    before = state.get[0] if state.exists else 0
-    after = before + sum(int(part["n"].to_numpy().sum()) for part in parts)
-    state.update((after,))
-    yield pd.DataFrame([(key[0], before, after)], columns=["word", "before", "after"])
-
-
 def stream_seeded_count(lines: DataFrame, run: StreamRun, initial: DataFrame) -> DataFrame:
     """One row per occurrence of a word, with its ``running_count`` from a table of ``(word, n)``.
 
-    A frequent word never passes through one task row by row. Tasks count their own words first,
-    the state moves on by one range per word and batch, and long ranges are expanded in pieces.
+    A frequent word never passes through one task row by row. Its stored total and its occurrences
+    in the batch give the range of counts to emit, and long ranges are expanded in pieces.
     """
-    occurrences = explode_words(lines.select("line")).withColumn("n", F.lit(1).cast("bigint"))
-    ranges = occurrences.mapInArrow(_count_within_task, "word string, n bigint").groupBy("word").applyInPandasWithState(
-        _advance, "word string, before bigint, after bigint", "n bigint", "append", GroupStateTimeout.NoTimeout
-    )
+    occurrences = explode_words(lines.select("line"))
+    totals = count_by(occurrences, "word", name="total")
     starts = initial.groupBy("word").agg(F.sum("n").alias("start"))
 
     def per_occurrence(batch: DataFrame) -> DataFrame:
-        start = F.coalesce("start", F.lit(0))
-        spans = batch.join(starts, "word", "left").select(
-            "word", (start + F.col("before") + 1).alias("first"), (start + F.col("after")).alias("last")
+        counts = batch.groupBy("word").agg(F.max("total").alias("total"), F.count_if(F.isnull("total")).alias("added"))
+        last = F.coalesce("start", F.lit(0)) + F.col("total")
+        spans = counts.join(starts, "word", "left").select(
+            "word", (last - F.col("added") + 1).alias("first"), last.alias("last")
         )
         return expand_ranges(spans, "first", "last", "running_count")
 
-    return run.deliver(ranges, per_occurrence)
+    return run.deliver(totals.unionByName(occurrences, allowMissingColumns=True), per_occurrence, mode="update")

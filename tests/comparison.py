@@ -1,5 +1,7 @@
 """Comparing results regardless of row order and of the last digits of doubles."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -22,14 +24,21 @@ def run_sql(tables: str, statement: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def _leaves(value: object) -> list:
+    return [leaf for item in value for leaf in _leaves(item)] if isinstance(value, list | tuple) else [value]
+
+
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) if not isinstance(value, float) else "" for value in row]
-    return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float) and not math.isnan(value)]
+    values = _leaves(row)
+    exact = ["" if isinstance(value, float) else repr(value) for value in values]
+    return exact, [float(f"{value:.9g}") for value in values if isinstance(value, float) and not math.isnan(value)]
 
 
 def _close(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        return (
+            math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        )
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
     return type(left) is type(right) and left == right
@@ -51,3 +60,16 @@ def assert_matches_sql(result: DataFrame, tables: str, statement: str) -> None:
     columns, rows = run_sql(tables, statement)
     assert result.columns == columns
     assert_rows(result, rows)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def text_lines(folder: Path | str) -> list[str]:
+    """The sorted lines of the text files that Spark wrote to a folder."""
+    files = Path(str(folder).removeprefix("file:")).glob("part-*")
+    return sorted(line for file in files for line in file.read_text().split("\n")[:-1])
