@@ -15,22 +15,22 @@ from gaugeworks.jobs import airports, counters, documents, followers, housing, m
 from gaugeworks.jobs.catalogue import all_jobs
 from gaugeworks.operators.aggregates import explode_words, sorted_word_count
 from gaugeworks.operators.graph.ranking import pagerank_links
-from gaugeworks.operators.relational import union_all
 from gaugeworks.reporting import LOGGER
 from gaugeworks.session import build_session
 from gaugeworks.sources.delimited import read_edge_list, read_ratings
 from gaugeworks.sources.files import read_text, read_whole_files, write_parquet, write_text
 from gaugeworks.sources.jdbc import Database
 from gaugeworks.streaming import clicks, words
-from gaugeworks.streaming.counts import Windows, stream_running_count, stream_window_count
+from gaugeworks.streaming.counts import stream_running_count
 from gaugeworks.streaming.runs import StreamRun
-from gaugeworks.streaming.sources import stream_kafka, stream_lines
+from gaugeworks.streaming.sources import stream_kafka, stream_lines, stream_whole_files
 
 Command = Callable[[SparkSession, Namespace], None]
 Option = tuple[str, dict]
 
 COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
+WORD_COUNTS = ("per-second", "unblocked", "running", "windowed")
 CLICK_METRICS = {
     "page-counts": clicks.page_counts,
     "sliding-page-counts": clicks.sliding_page_counts,
@@ -54,6 +54,8 @@ def _command(*options: Option) -> Callable[[Command], Command]:
 INPUT = _option("--input", "files, folders or patterns to read", nargs="+", required=True)
 OUTPUT = _option("--output", "a new folder for the result", required=True)
 SOURCE = _option("--source", "socket://host:port, kafka://servers/topics, or a folder of text files", required=True)
+PROPERTIES = _option("--properties", "a JSON file of connection properties such as user and password", type=Path)
+MAX_DELAY = _option("--max-delay", "close windows after this long, such as '1 hour'; without it, all are kept")
 
 
 def _stream_options(default_interval: str) -> list[Option]:
@@ -66,17 +68,49 @@ def _stream_options(default_interval: str) -> list[Option]:
 
 
 def _stream_run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.output, None if args.once else args.interval)
+    interval = None if args.once else args.interval
+    return StreamRun(args.checkpoint, args.output, interval, getattr(args, "max_delay", None))
+
+
+def _database(args: Namespace) -> Database:
+    return Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON or else plain text."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected name=value, not {text!r}")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
+def _job_options(job: Callable) -> dict[str, object]:
+    """The parameters of a job after the session and the tables, with their defaults."""
+    return {each.name: each.default for each in list(inspect.signature(job).parameters.values())[2:]}
 
 
 @_command(
     _option("job", "a name from the list command", choices=all_jobs(), metavar="job"),
     _option("--tables", "the folder that holds the Parquet tables", required=True),
     _option("--output", "a new folder for the result as Parquet; without it, the first rows are shown"),
+    _option("--set", "options of the job", type=_setting, nargs="+", default=[], metavar="name=value"),
+    _option("--state", "for streaming jobs: the folder from which a later run resumes"),
+    _option("--url", "for database jobs: the JDBC URL"),
+    PROPERTIES,
 )
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a job on the Parquet tables."""
-    result = all_jobs()[args.job](spark, args.tables)
+    job, options = all_jobs()[args.job], dict(args.set)
+    if args.state:
+        options["run"] = StreamRun.under(args.state)
+    if args.url:
+        options["database"] = _database(args)
+    if unknown := options.keys() - _job_options(job):
+        raise SystemExit(f"{args.job} has no option {', '.join(sorted(unknown))}; see: gaugeworks list {args.job}")
+    result = job(spark, args.tables, **options)
     if args.output:
         write_parquet(result, args.output)
     else:
@@ -87,12 +121,17 @@ def run(spark: SparkSession, args: Namespace) -> None:
     INPUT,
     _option("--output", "a new folder for the list of unusable files", required=True),
     _option("--url", "the JDBC URL of the database", required=True),
-    _option("--properties", "a JSON file of connection properties such as user and password", type=Path),
+    PROPERTIES,
 )
 def load_counters(spark: SparkSession, args: Namespace) -> None:
     """Append the file system usage in counter XML files to a database table."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    counters.load_file_system_usage(read_whole_files(spark, args.input), Database(args.url, properties), args.output)
+    counters.load_file_system_usage(read_whole_files(spark, args.input), _database(args), args.output)
+
+
+@_command(_option("--source", "the folder in which counter files arrive", required=True), *_stream_options("1 minute"))
+def watch_counters(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of file system usage current as counter XML files arrive; a later file wins."""
+    counters.keep_usage_current(stream_whole_files(spark, args.source), _stream_run(args))
 
 
 @_command(INPUT, OUTPUT, _option("--country", "the exact name of the country", default=airports.UNITED_STATES))
@@ -109,9 +148,7 @@ def extract_airports(spark: SparkSession, args: Namespace) -> None:
 )
 def sample_logs(spark: SparkSession, args: Namespace) -> None:
     """Write a sample of the lines of tab-separated web logs, without their headers."""
-    lines = union_all(read_text(spark, path) for path in args.input).withColumn(
-        "line_id", F.monotonically_increasing_id()
-    )
+    lines = read_text(spark, args.input).withColumn("line_id", F.monotonically_increasing_id())
     weblogs.sample_logs([lines], args.output, args.fraction, args.seed)
 
 
@@ -189,12 +226,11 @@ def ingest_names(spark: SparkSession, args: Namespace) -> None:
 @_command(
     SOURCE,
     *_stream_options("1 second"),
-    _option(
-        "--count", "what to count", choices=["per-second", "unblocked", "running", "windowed"], default="per-second"
-    ),
+    _option("--count", "what to count", choices=WORD_COUNTS, default="per-second"),
     _option("--blocked", "the words that 'unblocked' leaves out", nargs="*", default=word_streams.BLOCKED_WORDS),
     _option("--length", "the seconds in a window", type=int, default=10),
     _option("--slide", "the seconds between windows; without it they do not overlap", type=int),
+    MAX_DELAY,
 )
 def stream_words(spark: SparkSession, args: Namespace) -> None:
     """Count the words of a stream of lines."""
@@ -207,8 +243,7 @@ def stream_words(spark: SparkSession, args: Namespace) -> None:
         case "running":
             stream_running_count(explode_words(lines), stream_run, "word")
         case "windowed":
-            windows = Windows("sent_at", args.length, args.slide)
-            stream_window_count(explode_words(lines), stream_run, windows, "word", n=F.lit(True))
+            words.stream_window_word_count(lines, stream_run, args.length, args.slide)
 
 
 @_command(SOURCE, *_stream_options("2 seconds"), _option("statement", "SQL over the view words(sent_at, word)"))
@@ -222,6 +257,7 @@ def stream_sql(spark: SparkSession, args: Namespace) -> None:
     SOURCE,
     *_stream_options("1 second"),
     _option("--users", "for known-users: Parquet with user_id and the columns to add"),
+    MAX_DELAY,
 )
 def watch_clicks(spark: SparkSession, args: Namespace) -> None:
     """Watch a stream of tab-separated lines of URL, status, zip code and user."""
@@ -238,10 +274,19 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _describe(name: str | None) -> str:
+    if name is None:
+        return "\n".join(f"{each:36} {_summary(job)}" for each, job in all_jobs().items())
+    job = all_jobs()[name]
+    options = [f"  {option}={default!r}" for option, default in _job_options(job).items()]
+    return "\n".join([inspect.getdoc(job), "", "Options:", *(options or ["  none"])])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("list", help="List the jobs that the run command knows.")
+    listing = commands.add_parser("list", help="List the jobs that the run command knows, or describe one.")
+    listing.add_argument("job", nargs="?", choices=all_jobs(), metavar="job")
     for name, (function, options) in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(function), description=_summary(function))
         for option, settings in options:
@@ -253,7 +298,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, in the given session or a new one, with the jobs' reports on standard error."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
-        print("\n".join(f"{name:36} {_summary(job)}" for name, job in all_jobs().items()))
+        print(_describe(args.job))
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     LOGGER.setLevel(logging.INFO)

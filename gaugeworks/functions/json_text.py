@@ -35,16 +35,17 @@ def _plain_notation(number: Column) -> Column:
     return F.concat(sign, F.when(point <= 0, small).otherwise(large))
 
 
-def json_fields(text: ColumnOrName, keys: Sequence[str]) -> list[Column]:
-    """The values of top-level keys as text columns named after the keys.
+def json_fields(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """A generator of one row with the values of top-level keys, as text columns named after the keys.
 
     Strings are unquoted and unescaped, and numbers are in plain notation. A missing key, a JSON
-    null and text that is not one complete object all give null.
+    null and text that is not one complete object all give null. The text is parsed once for all keys.
     """
-    parsed = parse_object(text, StructType([StructField(key, StringType()) for key in keys]))
-    columns = []
-    for key in keys:
-        value = parsed[key]
+
+    def field(record: Column, key: str) -> Column:
+        value = record[key]
         is_number = F.from_json(text, StructType().add(key, "double"), STRICT_JSON)[key].isNotNull()
-        columns.append(F.when(value.rlike(_SCIENTIFIC) & is_number, _plain_notation(value)).otherwise(value).alias(key))
-    return columns
+        return F.when(value.rlike(_SCIENTIFIC) & is_number, _plain_notation(value)).otherwise(value).alias(key)
+
+    parsed = parse_object(text, StructType([StructField(key, StringType()) for key in keys]))
+    return F.inline(F.transform(F.array(parsed), lambda record: F.struct(*[field(record, key) for key in keys])))

@@ -49,7 +49,7 @@ def regex_tokenize(text: ColumnOrName, pattern: str, gaps: bool = True) -> Colum
 
 def non_blank_runs(text: ColumnOrName) -> Column:
     """The runs of characters other than white space, as written."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def terms(text: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import ColumnOrName
-from gaugeworks.functions.numbers import sql_double
+from gaugeworks.functions.numbers import double_array, sql_double
 
 
 def _slots(vector: str, width: int) -> list[str]:
@@ -31,9 +31,8 @@ def is_complete(vector: ColumnOrName, width: int) -> Column:
     """Whether the vector has exactly ``width`` slots, all finite."""
     # Searching an array for NaN gives null rather than false if the array holds a null.
     all_numbers = F.array_contains(vector, math.nan).eqNullSafe(False)
-    return (
-        all_numbers & (F.size(vector) == width) & (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
-    )
+    bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    return all_numbers & (F.size(vector) == width) & bounded
 
 
 def dot(vector: str, weights: Sequence[float], intercept: float = 0.0) -> Column:
@@ -46,15 +45,31 @@ def project(vector: str, directions: Iterable[Sequence[float]]) -> Column:
     return _array(" + ".join(_weighted(vector, direction)) for direction in directions)
 
 
+def dot_product(left: str, right: str, width: int) -> Column:
+    """The dot product of two vector columns."""
+    return F.expr(" + ".join(f"{a} * {b}" for a, b in zip(_slots(left, width), _slots(right, width))))
+
+
 def squared_distance(left: str, right: str, width: int) -> Column:
     """The squared Euclidean distance between two vector columns."""
     gaps = [f"({a} - {b})" for a, b in zip(_slots(left, width), _slots(right, width))]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def elementwise_product(vector: str, weights: Sequence[float]) -> Column:
+def sparse_entries(vector: ColumnOrName) -> Column:
+    """The stored ``(slot, value)`` entries of one of Spark's sparse vectors."""
+    parts = F.unwrap_udt(vector)
+    return F.arrays_zip(parts["indices"].alias("slot"), parts["values"].alias("value"))
+
+
+def elementwise_product(vector: ColumnOrName, weights: Sequence[float]) -> Column:
     """Each slot times its weight."""
-    return _array(_weighted(vector, weights))
+    return F.zip_with(vector, double_array(weights), lambda value, weight: value * weight)
+
+
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array of doubles; 0 for an empty one."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def normalize(vector: str, width: int, p: float = 2.0) -> Column:

@@ -5,17 +5,18 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.text import split_lines, terms
+from gaugeworks.functions.text import non_blank_runs, split_lines, terms
 from gaugeworks.jobs.support import NON_BLANK_SQL, WORDS_OF_LINE_SQL, empty_without_training_data
 from gaugeworks.learning import text_models
 from gaugeworks.learning.fitting import save_model, saved_and_loaded
 from gaugeworks.operators.aggregates import sorted_word_count
+from gaugeworks.operators.relational import union_tagged
 from gaugeworks.operators.similarity import jaccard_neighbors, minhash_join
 from gaugeworks.operators.term_weights import count_vectorize, english_stop_words, term_counts, tf_idf
 from gaugeworks.plans.shaping import spread
 from gaugeworks.plans.workspace import scratch_path, store
 from gaugeworks.reporting import report
-from gaugeworks.sources.files import from_rows
+from gaugeworks.sources.files import from_rows, read_text, write_text
 from gaugeworks.sources.tables import read_table
 
 # The settings that cross-validation chooses among.
@@ -31,6 +32,10 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "documents").dropna(subset=["text"]).withColumnRenamed("doc_id", "id")
 
 
+def _lines(spark: SparkSession, tables: str) -> DataFrame:
+    return spread(_documents(spark, tables).select("text")).select(F.explode(split_lines("text")).alias("line"))
+
+
 def _labels(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "labels").toDF("id", "label")
 
@@ -53,8 +58,16 @@ def _stack(spark: SparkSession, schema: str, **kinds: DataFrame) -> DataFrame:
 
 def word_count_sorted(spark: SparkSession, tables: str) -> DataFrame:
     """The words of all documents by falling frequency."""
-    return sorted_word_count(
-        spread(_documents(spark, tables).select("text")).select(F.explode(split_lines("text")).alias("line"))
+    return sorted_word_count(_lines(spark, tables))
+
+
+def text_export_check(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write all documents as text files, and count the lines and words both before and after reading them back."""
+    lines, output = _lines(spark, tables), output or scratch_path(spark, "exported-text")
+    write_text(lines, output, F.col("line"))
+    both = union_tagged("side", written=lines, read_back=read_text(spark, output))
+    return both.groupBy("side").agg(
+        F.count("*").alias("n_lines"), F.sum(F.size(non_blank_runs("line"))).alias("n_words")
     )
 
 
@@ -72,12 +85,12 @@ def classify_by_cross_validation(texts: DataFrame, labels: DataFrame) -> DataFra
     model, winner, trials = text_models.select_text_classifier(_labelled(texts, labels), BUCKET_COUNTS, PENALTIES)
     for trial in trials:
         report("cross_validation", **vars(trial))
-    return text_models.classify_text(model, spread(texts)).withColumnRenamed("id", "doc_id").withColumns(
-        {
-            "n_buckets": F.lit(winner.n_buckets),
-            "penalty": F.lit(winner.penalty),
-            "cv_auc": F.lit(winner.cv_auc).cast("double"),
-        }
+    return (
+        text_models.classify_text(model, spread(texts))
+        .withColumnRenamed("id", "doc_id")
+        .withColumn("n_buckets", F.lit(winner.n_buckets))
+        .withColumn("penalty", F.lit(winner.penalty))
+        .withColumn("cv_auc", F.lit(winner.cv_auc).cast("double"))
     )
 
 
@@ -153,15 +166,21 @@ def jaccard_nearest_documents(
     return jaccard_neighbors(_term_sets(texts), probe, k).select("position", F.col("id").alias("doc_id"), "distance")
 
 
-WORD_COUNT_SORTED_SQL = rf"""
-WITH lines AS (SELECT unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM documents)
+_LINES_SQL = r"WITH lines AS (SELECT unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM documents)"
+
+TEXT_EXPORT_CHECK_SQL = f"""{_LINES_SQL}
+SELECT side, count(*) AS n_lines, sum(len(regexp_extract_all(line, {NON_BLANK_SQL})))::BIGINT AS n_words
+FROM (SELECT line, unnest(['written', 'read_back']) AS side FROM lines) GROUP BY side"""
+
+WORD_COUNT_SORTED_SQL = f"""{_LINES_SQL}
 SELECT word, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, word) AS position
 FROM (SELECT unnest({WORDS_OF_LINE_SQL}) AS word FROM lines) GROUP BY word"""
 
 _TERM_COUNTS_SQL = f"""
 WITH counts AS (
     SELECT doc_id, term, count(*)::INT AS tf
-    FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), {NON_BLANK_SQL})) AS term FROM documents) GROUP BY ALL)"""
+    FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), {NON_BLANK_SQL})) AS term FROM documents)
+    GROUP BY ALL)"""
 
 VOCABULARY_TF_IDF_SQL = f"""{_TERM_COUNTS_SQL},
 vocabulary AS (
@@ -175,4 +194,5 @@ probe AS (SELECT term, true AS shared FROM counts WHERE doc_id = (SELECT min(doc
 distances AS (
     SELECT doc_id, 1 - count(shared) / (count(*) + (SELECT count(*) FROM probe) - count(shared)) AS distance
     FROM counts LEFT JOIN probe USING (term) WHERE doc_id > (SELECT min(doc_id) FROM counts) GROUP BY doc_id)
-SELECT row_number() OVER (ORDER BY distance, doc_id)::INT AS position, doc_id, distance FROM distances QUALIFY position <= 2"""
+SELECT row_number() OVER (ORDER BY distance, doc_id)::INT AS position, doc_id, distance
+FROM distances QUALIFY position <= 2"""

@@ -14,6 +14,7 @@ from gaugeworks.reporting import report
 from gaugeworks.sources.avro import decode_avro
 from gaugeworks.sources.tables import read_table, stream_table
 from gaugeworks.streaming import ingest
+from gaugeworks.streaming.counts import stream_batch_count_by
 from gaugeworks.streaming.runs import StreamRun
 from gaugeworks.streaming.sources import message_lines
 
@@ -68,6 +69,14 @@ def stream_avro_ingest(spark: SparkSession, tables: str, run: StreamRun | None =
     return ingest_names(located, run or StreamRun.fresh(spark)).select("message_id", "first_name", "second_name", "age")
 
 
+def stream_message_counts(
+    spark: SparkSession, tables: str, run: StreamRun | None = None, seconds: int = 2
+) -> DataFrame:
+    """How many messages each topic received in each interval; the payloads are never read."""
+    messages, run = stream_table(spark, tables, "topic_messages"), run or StreamRun.fresh(spark)
+    return stream_batch_count_by(messages, run, "sent_at", ["topic"], seconds, n_messages=F.lit(True))
+
+
 def avro_nested_decode(spark: SparkSession, tables: str, schema: str | Mapping = ACCOUNT_RECORD) -> DataFrame:
     """The good account records as flat columns, with maps as sorted lists and bytes in hexadecimal."""
     decoded = decode_avro(_topic(spark, tables, "accounts"), "payload", schema).dropna(subset=["record"])
@@ -123,12 +132,17 @@ LINES_SQL = """lines AS (
     SELECT * FROM (SELECT message_id, sent_at, try(decode(payload)) AS line FROM topic_messages WHERE topic = 'lines')
     WHERE line IS NOT NULL)"""
 
+STREAM_MESSAGE_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 2 SECOND, sent_at) AS interval_start, topic, count(*) AS n_messages
+FROM topic_messages GROUP BY ALL"""
+
 NUMBER_TOKEN_SUM_SQL = f"""
 WITH {LINES_SQL},
 numbers AS (
     SELECT CASE WHEN regexp_full_match(token, '-?[0-9]{{1,18}}') THEN token::BIGINT END AS number
     FROM (SELECT unnest(regexp_extract_all(line, {NON_BLANK_SQL})) AS token FROM lines))
-SELECT count(number) AS n_numbers, coalesce(sum(number), 0)::DECIMAL(38, 0) AS total, count(*) - count(number) AS n_other
+SELECT count(number) AS n_numbers, coalesce(sum(number), 0)::DECIMAL(38, 0) AS total,
+       count(*) - count(number) AS n_other
 FROM numbers"""
 
 TEXT_TOKEN_FEATURES_SQL = rf"""

@@ -22,7 +22,7 @@ FROM stored_people WHERE age BETWEEN 13 AND 19"""
 
 def json_field_extract(spark: SparkSession, tables: str, keys: tuple[str, ...] = ("k", "v")) -> DataFrame:
     """Each person with top-level fields of their profile as text columns."""
-    return read_table(spark, tables, "people").select("person_id", "username", *json_fields("profile", keys))
+    return read_table(spark, tables, "people").select("person_id", "username", json_fields("profile", keys))
 
 
 def people_follow_joins(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Classifiers trained on the points. Those that take an ``output`` publish their model there."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +12,8 @@ from gaugeworks.jobs.points.inputs import CLASSES, N_CATEGORIES, WIDTH, all_poin
 from gaugeworks.jobs.support import empty_without_training_data
 from gaugeworks.learning import classification, trees
 from gaugeworks.learning.fitting import coefficient_rows, fit_with_params, predict, saved_and_loaded
-from gaugeworks.operators.metrics import accuracy, area_under_roc
+from gaugeworks.learning.tuning import side_by_side
+from gaugeworks.operators.metrics import accuracy, area_under_roc, best_threshold, multiclass_metrics
 from gaugeworks.operators.relational import union_tagged
 from gaugeworks.plans.shaping import spread
 from gaugeworks.plans.workspace import scratch_path
@@ -23,12 +24,19 @@ from gaugeworks.sources.vector_text import parse_libsvm, write_sparse_vectors
 SPARSE_WIDTH = 300
 
 _HELD_OUT = "point_id bigint, held_out boolean"
+_COEFFICIENTS = "slot int, coefficient double"
+_CLASS_SCORES = """category int, as_0 bigint, as_1 bigint, as_2 bigint,
+    precision double, recall double, f1 double, accuracy double"""
 
 
 def _probabilities() -> Column:
     return vector_to_array(F.col("probability"))
 
 
+def _confidence() -> Column:
+    return F.array_max(_probabilities()).alias("confidence")
+
+
 def _prediction() -> Column:
     return F.col("prediction").cast("int")
 
@@ -43,19 +51,29 @@ def _write_predictions(model: Model, points: DataFrame, output: str | None) -> N
     write_parquet(predictions, output or scratch_path(points.sparkSession, "predictions"))
 
 
-@empty_without_training_data("slot int, coefficient double")
+@empty_without_training_data(_COEFFICIENTS)
 def logistic_elastic_net(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The coefficients of a sparse binary logistic model; its predictions are written to ``output``."""
     points = labelled_rows(spark, tables, "label")
     model = classification.logistic_regression(points, penalty=0.3, l1_share=0.8)
     report("logistic_elastic_net", objective_history=model.summary.objectiveHistory)
     _write_predictions(model, points, output)
-    return from_rows(
-        spark, coefficient_rows(model.coefficients.toArray(), model.intercept), "slot int, coefficient double"
-    )
+    return from_rows(spark, coefficient_rows(model.coefficients.toArray(), model.intercept), _COEFFICIENTS)
+
+
+@empty_without_training_data(f"{_HELD_OUT}, probability double, threshold double, prediction int")
+def logistic_best_threshold(spark: SparkSession, tables: str, penalty: float = 0.01) -> DataFrame:
+    """The label by a logistic model that decides at the probability with the best F1 on its training points."""
+    points, train = hold_out(labelled_rows(spark, tables, "label"), 0.4)
+    model = classification.logistic_regression(train, penalty)
+    scored = predict(model, points).withColumn("probability", _probabilities()[1])
+    threshold = best_threshold(scored.where("NOT held_out"), "probability", "label")
+    prediction = (F.col("probability") >= threshold).cast("int")
+    decided = scored.withColumns({"threshold": F.lit(threshold), "prediction": prediction})
+    return _with_accuracy_reported("logistic_best_threshold", decided, "probability", "threshold", "prediction")
 
 
-@empty_without_training_data("category int, slot int, coefficient double")
+@empty_without_training_data(f"category int, {_COEFFICIENTS}")
 def multinomial_elastic_net(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The coefficients of a sparse softmax model of the category; its predictions are written to ``output``."""
     points = labelled_rows(spark, tables, "category")
@@ -63,7 +81,17 @@ def multinomial_elastic_net(spark: SparkSession, tables: str, output: str | None
     _write_predictions(model, points, output)
     per_category = enumerate(map(coefficient_rows, model.coefficientMatrix.toArray(), model.interceptVector.toArray()))
     rows = [(category, *row) for category, coefficients in per_category for row in coefficients]
-    return from_rows(spark, rows, "category int, slot int, coefficient double")
+    return from_rows(spark, rows, f"category int, {_COEFFICIENTS}")
+
+
+@empty_without_training_data(_CLASS_SCORES)
+def multinomial_held_out_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How well an unpenalised softmax model predicts each category of the points it was not trained on."""
+    points, train = hold_out(labelled_rows(spark, tables, "category"), 0.4)
+    model = classification.multinomial_regression(train, N_CATEGORIES, penalty=0.0, l1_share=0.0)
+    scores = multiclass_metrics(predict(model, points.where("held_out")), "prediction", "label", CLASSES["category"])
+    category = F.col("label").cast("int").alias("category")
+    return scores.select(category, "as_0", "as_1", "as_2", "precision", "recall", "f1", "accuracy")
 
 
 @empty_without_training_data(
@@ -73,12 +101,13 @@ def logistic_refit_overrides(spark: SparkSession, tables: str) -> DataFrame:
     """The predictions of one logistic learner as it is, and with a penalty and a threshold laid over it."""
     points, learner = labelled_rows(spark, tables, "label"), LogisticRegression(family="binomial", regParam=0.01)
 
-    def scored(*overrides: Mapping[str, float]) -> DataFrame:
+    def scored(overrides: Sequence[Mapping[str, float]]) -> DataFrame:
         model = fit_with_params(learner, points, *overrides)
         settings = [F.lit(model.getRegParam()).alias("penalty"), F.lit(model.getThreshold()).alias("threshold")]
         return per_point(predict(model, points), *settings, _probabilities()[1].alias("probability"), _prediction())
 
-    return union_tagged("model", base=scored(), override=scored({"regParam": 0.1}, {"threshold": 0.55}))
+    base, override = side_by_side(spark, scored, [[], [{"regParam": 0.1}, {"threshold": 0.55}]])
+    return union_tagged("model", base=base, override=override)
 
 
 def logistic_gradient_descent(
@@ -86,18 +115,16 @@ def logistic_gradient_descent(
 ) -> DataFrame:
     """The weights of the leading slots, one per starting weight, after plain gradient steps."""
     points = labelled_rows(spark, tables, "label", len(start))
-    return from_rows(
-        spark, enumerate(classification.logistic_gradient_descent(points, start, iterations)), "slot int, weight double"
-    )
+    weights = classification.logistic_gradient_descent(points, start, iterations)
+    return from_rows(spark, enumerate(weights), "slot int, weight double")
 
 
 @empty_without_training_data(f"{_HELD_OUT}, score double, prediction int")
 def linear_svm(spark: SparkSession, tables: str, output: str | None = None, norm: str = "l2") -> DataFrame:
     """The raw scores of a support vector classifier with a squared or, with ``norm="l1"``, absolute penalty."""
     points, train = hold_out(labelled_rows(spark, tables, "label"), 0.2)
-    model = saved_and_loaded(
-        spark, classification.linear_svm(train, WIDTH, norm=norm), output or scratch_path(spark, "svm")
-    )
+    trained = classification.linear_svm(train, WIDTH, norm=norm)
+    model = saved_and_loaded(spark, trained, output or scratch_path(spark, "svm"))
     scored = model.transform(points).withColumnRenamed("raw_1", "score")
     report("linear_svm", held_out_area_under_roc=area_under_roc(scored.where("held_out"), "score", "label"))
     return per_point(scored, "held_out", "score", "prediction")
@@ -106,17 +133,14 @@ def linear_svm(spark: SparkSession, tables: str, output: str | None = None, norm
 @empty_without_training_data(f"{_HELD_OUT}, prediction int, probability double")
 def naive_bayes_sparse(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Multinomial naive Bayes on the counts in the points' LIBSVM lines."""
-    parsed = parse_libsvm(
-        spread(all_points(spark, tables).select(F.col("point_id").alias("id"), "sparse_line")), "sparse_line"
-    )
+    lines = all_points(spark, tables).select(F.col("point_id").alias("id"), "sparse_line")
+    parsed = parse_libsvm(spread(lines), "sparse_line")
     are_counts = (F.size("slots") == 0) | ((F.array_max("slots") < SPARSE_WIDTH) & (F.array_min("values") >= 0))
     usable = parsed.where(F.col("label").isin(*CLASSES["category"]) & are_counts).drop("valid")
     points, train = hold_out(write_sparse_vectors(usable, SPARSE_WIDTH, scratch_path(spark, "counts")), 0.2)
     model = saved_and_loaded(spark, classification.naive_bayes(train), output or scratch_path(spark, "naive-bayes"))
     scored = model.transform(points).withColumn("prediction", F.col("predicted_class"))
-    return _with_accuracy_reported(
-        "naive_bayes", scored, "prediction", F.array_max(_probabilities()).alias("probability")
-    )
+    return _with_accuracy_reported("naive_bayes", scored, "prediction", _confidence().alias("probability"))
 
 
 @empty_without_training_data(f"{_HELD_OUT}, leaf int, prediction int")
@@ -132,9 +156,7 @@ def forest_classifier(spark: SparkSession, tables: str, output: str | None = Non
     """The category by a random forest, with its share of the trees' support."""
     points, train = hold_out(labelled_rows(spark, tables, "category"), 0.3)
     scored = predict(trees.publish(spark, trees.forest_classifier(train, N_CATEGORIES), output), points)
-    return _with_accuracy_reported(
-        "forest_classifier", scored, _prediction(), F.array_max(_probabilities()).alias("confidence")
-    )
+    return _with_accuracy_reported("forest_classifier", scored, _prediction(), _confidence())
 
 
 @empty_without_training_data(f"{_HELD_OUT}, probability double, prediction int")
@@ -142,9 +164,8 @@ def boosted_classifier(spark: SparkSession, tables: str, output: str | None = No
     """The label by gradient-boosted trees."""
     points, train = hold_out(labelled_rows(spark, tables, "label"), 0.3)
     scored = predict(trees.publish(spark, trees.gbt_classifier(train), output), points)
-    return _with_accuracy_reported(
-        "boosted_classifier", scored, _probabilities()[1].alias("probability"), _prediction()
-    )
+    probability = _probabilities()[1].alias("probability")
+    return _with_accuracy_reported("boosted_classifier", scored, probability, _prediction())
 
 
 @empty_without_training_data(f"{_HELD_OUT}, prediction int, confidence double")
@@ -152,9 +173,7 @@ def perceptron_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """The category by a network with hidden layers of five and four units."""
     points, train = hold_out(labelled_rows(spark, tables, "category"), 0.4)
     scored = predict(classification.mlp_classifier(train, [WIDTH, 5, 4, N_CATEGORIES]), points)
-    return _with_accuracy_reported(
-        "perceptron_classifier", scored, _prediction(), F.array_max(_probabilities()).alias("confidence")
-    )
+    return _with_accuracy_reported("perceptron_classifier", scored, _prediction(), _confidence())
 
 
 @empty_without_training_data(f"{_HELD_OUT}, score_0 double, score_1 double, score_2 double, prediction int")
@@ -162,6 +181,5 @@ def one_vs_rest_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """The category by one binary logistic model per category."""
     points, train = hold_out(labelled_rows(spark, tables, "category"), 0.2)
     scored = classification.predict_one_vs_rest(classification.one_vs_rest(train, N_CATEGORIES), points)
-    return _with_accuracy_reported(
-        "one_vs_rest", scored, *[f"score_{label}" for label in CLASSES["category"]], "prediction"
-    )
+    scores = [f"score_{label}" for label in CLASSES["category"]]
+    return _with_accuracy_reported("one_vs_rest", scored, *scores, "prediction")

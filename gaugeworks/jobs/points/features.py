@@ -24,8 +24,8 @@ SUM_AND_PRODUCT = "SELECT *, v1 + v2 AS v3, v1 * v2 AS v4 FROM __THIS__"
 
 def _per_slot(points: DataFrame, **columns: Column) -> DataFrame:
     """One row per point and slot, with that slot of each named vector."""
-    slots = F.posexplode(F.arrays_zip(*[vector.alias(name) for name, vector in columns.items()])).alias("slot", "entry")
-    return points.select("point_id", slots).select("point_id", "slot", "entry.*")
+    slots = F.posexplode(F.arrays_zip(*columns)).alias("slot", "entry")
+    return points.withColumns(columns).select("point_id", slots).select("point_id", "slot", "entry.*")
 
 
 def numeric_binning(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,8 @@ def euclidean_nearest_points(
     if probe is None:
         own_id, probe = points.orderBy("id").first() or (None, [0.0] * WIDTH)
         points = points.where(F.col("id") != own_id)
-    return similarity.euclidean_neighbors(points, probe, k).select(
-        "position", F.col("id").alias("point_id"), "distance"
-    )
+    nearest = similarity.euclidean_neighbors(points, probe, k)
+    return nearest.select("position", F.col("id").alias("point_id"), "distance")
 
 
 def gaussian_affinity_pairs(spark: SparkSession, tables: str, min_affinity: float = 0.001) -> DataFrame:
@@ -56,9 +56,8 @@ def pca_projection(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
     report("principal_components", components=components.tolist())
     if not len(components):
         return from_rows(spark, [], ", ".join(["point_id bigint", *[f"{name} double" for name in names]]))
-    return points.select(
-        "point_id", *[dot("features", component).alias(name) for name, component in zip(names, components)]
-    )
+    projections = [dot("features", component).alias(name) for name, component in zip(names, components)]
+    return points.select("point_id", *projections)
 
 
 def truncated_svd(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
@@ -66,17 +65,14 @@ def truncated_svd(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     points = usable_points(spark, tables)
     values, right = matrix.svd(points, "features", WIDTH, k)
     entries = [("s", component, 0, value) for component, value in enumerate(values)]
-    entries += [
-        ("v", component, slot, value) for component, vector in enumerate(right) for slot, value in enumerate(vector)
-    ]
-    left = project("features", right / values[:, None]).cast("array<double>")
-    return from_rows(spark, entries, "factor string, component int, entry_id bigint, value double").unionByName(
-        points.select(
-            F.lit("u").alias("factor"),
-            F.col("point_id").alias("entry_id"),
-            F.posexplode(left).alias("component", "value"),
-        )
+    entries += [("v", component, slot, value) for (component, slot), value in np.ndenumerate(right)]
+    projected = project("features", right / values[:, None]).cast("array<double>")
+    left = points.select(
+        F.lit("u").alias("factor"),
+        F.col("point_id").alias("entry_id"),
+        F.posexplode(projected).alias("component", "value"),
     )
+    return from_rows(spark, entries, "factor string, component int, entry_id bigint, value double").unionByName(left)
 
 
 EUCLIDEAN_NEAREST_POINTS_SQL = f"""

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.draws import Seed
+from gaugeworks.functions.vectors import sparse_entries
 from gaugeworks.jobs.points.inputs import all_points
 from gaugeworks.operators import sampling
 from gaugeworks.operators.metrics import class_distribution
 from gaugeworks.operators.relational import union_tagged
 from gaugeworks.plans.shaping import spread
+from gaugeworks.plans.skew import lookup_side
 from gaugeworks.plans.workspace import freeze, scratch_path
 from gaugeworks.reporting import report
 from gaugeworks.sources.vector_text import parse_libsvm, write_sparse_vectors
@@ -18,16 +20,13 @@ def libsvm_load(spark: SparkSession, tables: str, output: str | None = None) ->
     """The entries of the valid LIBSVM lines, after storing them as sparse vectors and reading them back."""
     lines = all_points(spark, tables).select("point_id", "sparse_line")
     parsed = freeze(parse_libsvm(spread(lines), "sparse_line"))
-    n_invalid, width = parsed.agg(
-        F.count_if(~F.col("valid")), F.coalesce(F.max(F.array_max("slots")) + 1, F.lit(0))
-    ).first()
+    highest_index = F.coalesce(F.max(F.array_max("slots")) + 1, F.lit(0))
+    n_invalid, width = parsed.agg(F.count_if(~F.col("valid")), highest_index).first()
     report("libsvm_lines", n_invalid=n_invalid)
-    stored = write_sparse_vectors(
-        parsed.where("valid").drop("valid"), width, output or scratch_path(spark, "sparse-vectors")
-    )
-    vector = F.unwrap_udt("features")
-    entries = F.arrays_zip(vector["indices"].alias("slot"), vector["values"].alias("value"))
-    flat = stored.select("point_id", "label", vector["size"].alias("n_features"), F.inline_outer(entries))
+    output = output or scratch_path(spark, "sparse-vectors")
+    stored = write_sparse_vectors(parsed.where("valid").drop("valid"), width, output)
+    n_features = F.unwrap_udt("features")["size"].alias("n_features")
+    flat = stored.select("point_id", "label", n_features, F.inline_outer(sparse_entries("features")))
     return flat.select("point_id", "slot", F.col("label").alias("line_label"), "value", "n_features")
 
 
@@ -64,7 +63,7 @@ def class_split_report(
     labelled = all_points(spark, tables).dropna(subset=["category"]).select("point_id", "category", "features")
     split = sampling.split_train_test(labelled, "point_id", test_share=test_share, seed=seed)
     classes = class_distribution(split, "category", n_train=~F.col("held_out"), n_test=F.col("held_out"))
-    indexed = split.join(classes.select("category", "class_index"), "category")
+    indexed = split.join(lookup_side(classes.select("category", "class_index")), "category")
     indexed.write.partitionBy("held_out").parquet(output or scratch_path(spark, "split"))
     return classes.withColumnRenamed("n", "n_points")
 

@@ -34,6 +34,11 @@ def _pairs(ratings: DataFrame) -> DataFrame:
     return freeze(split_train_test(pairs, "user_id", "item_id", test_share=HELD_OUT_SHARE))
 
 
+def _centred_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """The pairs with a rating that is positive if the user liked the movie."""
+    return _pairs(_ratings(spark, tables)).withColumn("rating", F.col("rating") - NEUTRAL_RATING)
+
+
 def _held_out_rmse(scored: DataFrame, prediction: str, label: str) -> float | None:
     return regression_metrics(scored.where("held_out"), prediction, label).first()["rmse"]
 
@@ -41,9 +46,8 @@ def _held_out_rmse(scored: DataFrame, prediction: str, label: str) -> float | No
 def predict_ratings(ratings: DataFrame, model_folder: str) -> DataFrame:
     """Factorise four fifths of the rated pairs, save the factors, and predict all pairs with them."""
     pairs = _pairs(ratings)
-    n_ratings, n_users, n_movies = pairs.agg(
-        F.count("*"), F.count_distinct("user_id"), F.count_distinct("item_id")
-    ).first()
+    sizes = pairs.agg(F.count("*"), F.count_distinct("user_id"), F.count_distinct("item_id"))
+    n_ratings, n_users, n_movies = sizes.first()
     report("ratings", n_ratings=n_ratings, n_users=n_users, n_movies=n_movies)
     trained = als_explicit(pairs.where("NOT held_out"), iterations=5)
     scored = saved_and_loaded(ratings.sparkSession, trained, model_folder).predict(pairs)
@@ -60,8 +64,9 @@ def rating_prediction(spark: SparkSession, tables: str, output: str | None = Non
 @empty_without_training_data("user_id bigint, movie_id bigint, liked int, held_out boolean, score double")
 def implicit_preference_prediction(spark: SparkSession, tables: str) -> DataFrame:
     """Whether users like the movies they rated, with the distance from a neutral rating as confidence."""
-    pairs = _pairs(_ratings(spark, tables)).withColumn("rating", F.col("rating") - NEUTRAL_RATING)
-    scored = als_implicit(pairs.where("NOT held_out")).predict(pairs).select(
+    pairs = _centred_pairs(spark, tables)
+    factors = als_implicit(pairs.where("NOT held_out"))
+    scored = factors.predict(pairs).select(
         "user_id",
         F.col("item_id").alias("movie_id"),
         (F.col("rating") > 0).cast("int").alias("liked"),
@@ -75,13 +80,20 @@ def implicit_preference_prediction(spark: SparkSession, tables: str) -> DataFram
 @empty_without_training_data("user_id bigint, position int, movie_id bigint, score double")
 def recommend_top_movies(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """The best movies for every user, those already rated included."""
-    pairs = _pairs(_ratings(spark, tables)).withColumn("rating", F.col("rating") - NEUTRAL_RATING)
+    pairs = _centred_pairs(spark, tables)
     best = freeze(recommend_top_n(als_explicit(pairs), n))
     quality = ranking_metrics(best, pairs.where("rating > 0"), "user_id", "item_id")
     report("recommendations", precision_at=dict(quality.select("k", "precision_at_k").collect()))
     return best.select("user_id", "position", F.col("item_id").alias("movie_id"), "score")
 
 
+@empty_without_training_data("k int, precision_at_k double, ndcg_at_k double, mean_average_precision double")
+def recommendation_quality(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """How well the recommendations rank the movies that each user is known to like."""
+    pairs = _centred_pairs(spark, tables)
+    return ranking_metrics(recommend_top_n(als_explicit(pairs), n), pairs.where("rating > 0"), "user_id", "item_id")
+
+
 def _as_text(movies: str) -> Column:
     return F.array_join(F.col(movies).cast("array<string>"), ",")
 

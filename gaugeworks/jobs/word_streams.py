@@ -11,7 +11,7 @@ from gaugeworks.operators.aggregates import explode_words
 from gaugeworks.sources.files import from_rows
 from gaugeworks.sources.tables import stream_table
 from gaugeworks.streaming import words
-from gaugeworks.streaming.counts import Windows, stream_running_count, stream_window_count
+from gaugeworks.streaming.counts import add_up, stream_running_count
 from gaugeworks.streaming.runs import StreamRun
 from gaugeworks.streaming.sources import message_lines
 
@@ -19,6 +19,9 @@ from gaugeworks.streaming.sources import message_lines
 INITIAL_COUNTS = (("hello", 1), ("world", 1))
 BLOCKED_WORDS = ("a", "b", "c")
 
+COUNT_WORDS = """
+SELECT window.start AS interval_start, word, count(*) AS n FROM words GROUP BY window(sent_at, '2 seconds'), word"""
+
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return message_lines(stream_table(spark, tables, "topic_messages").where(F.col("topic") == "lines"))
@@ -46,10 +49,19 @@ def stream_windowed_word_count(
     spark: SparkSession, tables: str, run: StreamRun | None = None, length: int = 10, slide: int | None = 5
 ) -> DataFrame:
     """Word counts in windows of ``length`` seconds, which do not overlap if ``slide`` is None."""
-    windows = Windows("sent_at", length, slide)
-    return stream_window_count(
-        explode_words(_lines(spark, tables)), run or StreamRun.fresh(spark), windows, "word", n=F.lit(True)
-    )
+    return words.stream_window_word_count(_lines(spark, tables), run or StreamRun.fresh(spark), length, slide)
+
+
+def stream_tumbling_word_count(
+    spark: SparkSession, tables: str, run: StreamRun | None = None, length: int = 10
+) -> DataFrame:
+    """Word counts in consecutive windows of ``length`` seconds, so that each word counts once."""
+    return stream_windowed_word_count(spark, tables, run, length, slide=None)
+
+
+def stream_word_view_query(spark: SparkSession, tables: str, run: StreamRun | None = None) -> DataFrame:
+    """Word counts per two seconds, computed by SQL over the view of each batch's words."""
+    return add_up(words.stream_batch_sql(_lines(spark, tables), run or StreamRun.fresh(spark), COUNT_WORDS), "n")
 
 
 def stream_recoverable_word_count(
@@ -81,6 +93,14 @@ SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, word, coun
 FROM (SELECT word, time_bucket(INTERVAL 5 SECOND, sent_at) - to_seconds(unnest([0, 5])) AS window_start FROM words)
 GROUP BY window_start, word"""
 
+STREAM_TUMBLING_WORD_COUNT_SQL = f"""{_WORDS_SQL}
+SELECT time_bucket(INTERVAL 10 SECOND, sent_at) AS window_start, window_start + INTERVAL 10 SECOND AS window_end,
+       word, count(*) AS n
+FROM words GROUP BY ALL"""
+
+STREAM_WORD_VIEW_QUERY_SQL = f"""{_WORDS_SQL}
+SELECT time_bucket(INTERVAL 2 SECOND, sent_at) AS interval_start, word, count(*) AS n FROM words GROUP BY ALL"""
+
 STREAM_RECOVERABLE_WORD_COUNT_SQL = f"""{_WORDS_SQL}
 SELECT date_trunc('second', sent_at) AS interval_start, word, count(*) AS n,
        (SELECT count(*) FROM words WHERE word IN ('a', 'b', 'c')) AS dropped_total

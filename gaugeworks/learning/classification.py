@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.vectors import dot
-from gaugeworks.learning.fitting import NoTrainingData, as_vectors, fit, training_rows
+from gaugeworks.learning.fitting import NoTrainingData, fit, fit_seeded, training_rows
 from gaugeworks.learning.stages import LinearScorerModel
 from gaugeworks.learning.tuning import side_by_side
 from gaugeworks.operators.matrix import moments, sum_over_rows
@@ -34,12 +34,10 @@ def logistic_regression(
     train: DataFrame, penalty: float = 0.0, l1_share: float = 0.0, max_iterations: int = 100, threshold: float = 0.5
 ) -> LogisticRegressionModel:
     """A binary logistic model with an elastic-net penalty on the standardised coefficients."""
-    return fit(
-        LogisticRegression(
-            family="binomial", regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations, threshold=threshold
-        ),
-        train,
+    learner = LogisticRegression(
+        family="binomial", regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations, threshold=threshold
     )
+    return fit(learner, train)
 
 
 def multinomial_regression(
@@ -123,7 +121,7 @@ def naive_bayes(train: DataFrame, smoothing: float = 1.0) -> PipelineModel:
         raise NoTrainingData("there are no rows to learn from")
     lookup = f"array({', '.join(map(str, classes))})[int(prediction)]"
     naming = SQLTransformer(statement=f"SELECT *, {lookup} AS predicted_class FROM __THIS__")
-    return PipelineModel([NaiveBayes(smoothing=smoothing).fit(as_vectors(train)), naming])
+    return PipelineModel([fit(NaiveBayes(smoothing=smoothing), train), naming])
 
 
 def mlp_classifier(train: DataFrame, layers: Sequence[int], max_iterations: int = 100, seed: int = 0) -> PipelineModel:
@@ -132,22 +130,20 @@ def mlp_classifier(train: DataFrame, layers: Sequence[int], max_iterations: int
     network = MultilayerPerceptronClassifier(
         featuresCol="standardised", layers=list(layers), maxIter=max_iterations, seed=seed
     )
-    return fit(Pipeline(stages=[scaler, network]), train)
+    return fit_seeded(Pipeline(stages=[scaler, network]), train)
 
 
-def one_vs_rest(train: DataFrame, n_classes: int, learner: LogisticRegression | LinearSVC | None = None) -> list:
+def one_vs_rest(train: DataFrame, n_classes: int, learner: LogisticRegression | LinearSVC | None = None) -> list[Model]:
     """One linear binary model per class, each telling that class from all others."""
     learner = learner or LogisticRegression(family="binomial")
-    with training_rows(train) as rows:
 
-        def against_rest(label: int):
-            binary = with_class_count(rows.withColumn("label", F.col("label") == label), 2)
-            return learner.copy().fit(as_vectors(binary))
+    def against_rest(label: int) -> Model:
+        return fit(learner.copy(), with_class_count(train.withColumn("label", F.col("label") == label), 2))
 
-        return side_by_side(train.sparkSession, against_rest, range(n_classes))
+    return side_by_side(train.sparkSession, against_rest, range(n_classes))
 
 
-def predict_one_vs_rest(models: Sequence, df: DataFrame) -> DataFrame:
+def predict_one_vs_rest(models: Sequence[Model], df: DataFrame) -> DataFrame:
     """Add each class's margin as ``score_<class>``, and as ``prediction`` the lowest class with the highest."""
     scores = {
         f"score_{label}": dot("features", model.coefficients, model.intercept) for label, model in enumerate(models)

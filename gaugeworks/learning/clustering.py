@@ -5,32 +5,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import (
-    BisectingKMeans,
-    BisectingKMeansModel,
-    GaussianMixture,
-    KMeans,
-    KMeansModel,
-)
+from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, GaussianMixture, KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import double_array
-from gaugeworks.functions.vectors import squared_distance
-from gaugeworks.learning.fitting import as_vectors, fit, predict, training_rows
+from gaugeworks.functions.vectors import array_sum, squared_distance
+from gaugeworks.learning.fitting import as_vectors, fit_seeded, predict, training_rows
 from gaugeworks.operators.matrix import sum_over_rows
 from gaugeworks.plans.workspace import cached
 
 
 def kmeans(points: DataFrame, k: int, max_iterations: int = 20, start: str = "k-means||", seed: int = 0) -> KMeansModel:
     """``k`` centres from a ``random`` or ``k-means||`` start."""
-    return fit(KMeans(k=k, maxIter=max_iterations, initMode=start, seed=seed, predictionCol="cluster"), points)
+    return fit_seeded(KMeans(k=k, maxIter=max_iterations, initMode=start, seed=seed, predictionCol="cluster"), points)
 
 
 def bisecting_kmeans(points: DataFrame, k: int, max_iterations: int = 20, seed: int = 0) -> BisectingKMeansModel:
     """Up to ``k`` clusters, made by splitting clusters in two."""
-    return fit(BisectingKMeans(k=k, maxIter=max_iterations, seed=seed, predictionCol="cluster"), points)
+    return fit_seeded(BisectingKMeans(k=k, maxIter=max_iterations, seed=seed, predictionCol="cluster"), points)
 
 
 def _centre_table(centres: Sequence[Sequence[float]]) -> Column:
@@ -50,15 +44,11 @@ def assign_clusters(model: KMeansModel | BisectingKMeansModel, points: DataFrame
 def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
     """The index of the centre nearest to ``features``, the lowest on a tie."""
 
-    def distance(centre: Column) -> Column:
-        return F.aggregate(
-            F.zip_with("features", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b
-        )
+    def measured(centre: Column, index: Column) -> Column:
+        squares = F.zip_with("features", centre, lambda a, b: (a - b) * (a - b))
+        return F.struct(array_sum(squares).alias("distance"), index.alias("index"))
 
-    indexed = F.transform(
-        _centre_table(centres), lambda centre, index: F.struct(distance(centre), index.alias("index"))
-    )
-    return F.array_min(indexed)["index"]
+    return F.array_min(F.transform(_centre_table(centres), measured))["index"]
 
 
 def cluster_sums(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +124,5 @@ def gaussian_mixture(
             ]
             return np.logaddexp.reduce(parts).sum() - block.size * math.log(math.tau) / 2
 
-        return Mixture(
-            weights, means, covariances, float(sum_over_rows(rows, "features", log_density, len(means[0]))) / n
-        )
+        total = float(sum_over_rows(rows, "features", log_density, len(means[0])))
+    return Mixture(weights, means, covariances, total / n)

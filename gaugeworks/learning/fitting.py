@@ -51,7 +51,14 @@ def training_rows(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def fit(estimator: Estimator, df: DataFrame) -> Model:
-    """Fit on :func:`training_rows`."""
+    """Fit a learner that draws nothing at random. The rows are used where they lie, without a shuffle."""
+    if df.isEmpty():
+        raise NoTrainingData("there are no rows to learn from")
+    return estimator.fit(as_vectors(df))
+
+
+def fit_seeded(estimator: Estimator, df: DataFrame) -> Model:
+    """Fit a learner that makes random draws, on :func:`training_rows`."""
     with training_rows(df) as rows:
         return estimator.fit(as_vectors(rows))
 

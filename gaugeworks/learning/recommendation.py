@@ -9,6 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.vectors import array_sum
 from gaugeworks.learning.fitting import NoTrainingData, tasks_for
 from gaugeworks.operators.ordering import with_position
 from gaugeworks.plans.shaping import shuffle_partitions
@@ -32,7 +33,7 @@ class Factors:
         """Add the ``prediction`` of each pair; null if its user or item was not trained on."""
         joined = pairs.join(self.users, "user_id", "left").join(self.items, "item_id", "left")
         products = F.zip_with("user_factors", "item_factors", lambda a, b: a.cast("double") * b)
-        return joined.select(*pairs.columns, F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("prediction"))
+        return joined.select(*pairs.columns, array_sum(products).alias("prediction"))
 
     def save(self, path: str) -> None:
         """Write both tables as Parquet."""
@@ -53,7 +54,8 @@ def _factorise(ratings: DataFrame, learner: ALS) -> Factors:
     """Run ALS, which takes 32-bit ids only; wider ids are replaced by serial numbers meanwhile."""
     spark = ratings.sparkSession
     shared_folder(spark)
-    n, *too_wide = ratings.agg(F.count("*"), *[F.bool_or(F.col(key).try_cast("int").isNull()) for key in _KEYS]).first()
+    beyond_32_bits = [F.bool_or(~F.col(key).between(-(2**31), 2**31 - 1)) for key in _KEYS]
+    n, *too_wide = ratings.agg(F.count("*"), *beyond_32_bits).first()
     if not n:
         raise NoTrainingData("there are no ratings to learn from")
     serials = {
@@ -62,9 +64,8 @@ def _factorise(ratings: DataFrame, learner: ALS) -> Factors:
     for key, serial in serials.items():
         ratings = ratings.join(serial, key).withColumn(key, F.col("id")).drop("id")
     blocks = tasks_for(spark, n // _RATINGS_PER_ROW)
-    model = learner.setParams(
-        userCol="user_id", itemCol="item_id", numUserBlocks=blocks, numItemBlocks=blocks
-    ).fit(ratings)
+    learner.setParams(userCol="user_id", itemCol="item_id", numUserBlocks=blocks, numItemBlocks=blocks)
+    model = learner.fit(ratings)
 
     def with_original_ids(factors: DataFrame, side: str) -> DataFrame:
         key = f"{side}_id"

@@ -6,18 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover, Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.vectors import dot_product, sparse_entries
 from gaugeworks.learning.classification import with_class_count
-from gaugeworks.learning.fitting import NoTrainingData, fit
+from gaugeworks.learning.fitting import NoTrainingData, training_rows
 from gaugeworks.learning.tuning import cross_validate, settings_grid
 from gaugeworks.operators.aggregates import count_by
+from gaugeworks.plans.skew import lookup_side
 from gaugeworks.plans.workspace import freeze, store
 from gaugeworks.sources.files import from_rows
 
@@ -43,7 +44,8 @@ def train_text_classifier(definition: Pipeline, train: DataFrame) -> PipelineMod
     """Fit a :func:`text_classifier` on labels 0 and 1. Only the counts are cached, not the texts."""
     *preparation, learner = definition.getStages()
     counts = PipelineModel(preparation).transform(train).drop("text", "terms")
-    return PipelineModel([*preparation, fit(learner, with_class_count(counts, 2))])
+    with training_rows(with_class_count(counts, 2)) as rows:
+        return PipelineModel([*preparation, learner.fit(rows)])
 
 
 @dataclass(frozen=True)
@@ -126,16 +128,16 @@ def word2vec(
         seed=seed,
     )
     model = learner.fit(sentences)
-    return Embeddings(
-        model, commonest, model.transform(sentences).select("id", vector_to_array(F.col("vector")).alias("vector"))
-    )
+    means = model.transform(sentences).select("id", vector_to_array(F.col("vector")).alias("vector"))
+    return Embeddings(model, commonest, means)
 
 
 @dataclass(frozen=True)
 class Topics:
     """Each topic's leading terms, each text's ``mixture`` of topics, and the fit of the model.
 
-    ``log_likelihood`` is a lower bound for the whole collection, so ``perplexity`` is an upper one.
+    ``log_likelihood`` is that of all counted terms under their texts' mixtures of the topics, and
+    ``perplexity`` the number of equally likely terms that would be as hard to predict.
     """
 
     terms: DataFrame
@@ -144,6 +146,20 @@ class Topics:
     perplexity: float
 
 
+def _likelihood(mixed: DataFrame, model: LDAModel) -> tuple[float, float]:
+    """The log likelihood and the perplexity of rows with term counts and a ``mixture``.
+
+    Spark's own bound works through the whole topic matrix for each text; this visits only its terms.
+    """
+    matrix = model.topicsMatrix().toArray()
+    per_term = enumerate((matrix / matrix.sum(axis=0)).tolist())
+    chances = from_rows(mixed.sparkSession, per_term, "slot int, in_topics array<double>")
+    occurrences = mixed.select("mixture", F.inline(sparse_entries("features"))).join(lookup_side(chances), "slot")
+    chance = dot_product("mixture", "in_topics", model.getK())
+    log_likelihood, n_terms = occurrences.agg(F.sum(F.col("value") * F.log(chance)), F.sum("value")).first()
+    return log_likelihood, math.exp(-log_likelihood / n_terms)
+
+
 def lda_topics(
     texts: DataFrame,
     stop_words: Iterable[str],
@@ -171,11 +187,7 @@ def lda_topics(
         for topic in model.describeTopics(terms_per_topic).collect()
         for position, (index, weight) in enumerate(zip(topic.termIndices, topic.termWeights), start=1)
     ]
-    log_likelihood = model.logLikelihood(counts)
-    n_tokens = counts.agg(Summarizer.sum(F.col("features"))).first()[0].norm(1)
-    return Topics(
-        from_rows(texts.sparkSession, leading, "topic int, position int, term string, weight double"),
-        model.transform(counts).select("id", vector_to_array(F.col("topicDistribution")).alias("mixture")),
-        log_likelihood,
-        math.exp(min(-log_likelihood / n_tokens, 700)),
-    )
+    mixture = vector_to_array(F.col("topicDistribution")).alias("mixture")
+    mixed = freeze(model.transform(counts).select("id", "features", mixture))
+    terms = from_rows(texts.sparkSession, leading, "topic int, position int, term string, weight double")
+    return Topics(terms, mixed.drop("features"), *_likelihood(mixed, model))

@@ -7,7 +7,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.learning.classification import with_class_count
-from gaugeworks.learning.fitting import fit, load_model, save_model
+from gaugeworks.learning.fitting import fit_seeded, load_model, save_model
 from gaugeworks.plans.workspace import scratch_path
 from gaugeworks.reporting import report
 from gaugeworks.sources.versions import Storage
@@ -19,11 +19,11 @@ def _grow(
     """Fit a tree learner. Slots with at most ``max_categories`` values are split as unordered categories."""
     learner.setParams(maxDepth=depth, maxBins=bins, seed=seed)
     if not max_categories:
-        return fit(learner, train)
+        return fit_seeded(learner, train)
     indexer = VectorIndexer(
         inputCol="features", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"
     )
-    return fit(Pipeline(stages=[indexer, learner.setFeaturesCol("indexed")]), train)
+    return fit_seeded(Pipeline(stages=[indexer, learner.setFeaturesCol("indexed")]), train)
 
 
 def tree_classifier(train: DataFrame, n_classes: int, impurity: str = "gini", **shape: int) -> Model:

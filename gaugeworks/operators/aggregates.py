@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import finite_or_null, is_finite
 from gaugeworks.functions.text import non_blank_runs, split_words
-from gaugeworks.operators.ordering import with_position
-from gaugeworks.plans.skew import splittable
+from gaugeworks.operators.ordering import with_position, with_position_per
 from gaugeworks.sources.files import from_rows
 
 
@@ -81,11 +80,9 @@ def group_collect(df: DataFrame, key: str, column: str, page_size: int = 100_000
     A key with more than ``page_size`` values continues on further pages, counted from 0. The sort
     is shared out by value as well as by key, so no task holds more than a page of any key.
     """
-    numbered = with_position(df.select(key, column).where(F.col(column).isNotNull()), [key, column], "_place")
-    starts = splittable(numbered.groupBy(F.col(key).alias("_key")).agg(F.min("_place").alias("_first")))
-    paged = numbered.join(starts, F.col(key).eqNullSafe(F.col("_key")))
-    page = F.expr(f"(_place - _first) div {int(page_size)}").alias("page")
-    return paged.groupBy(key, page).agg(F.sort_array(F.collect_list(column)).alias("values"))
+    numbered = with_position_per(df.select(key, column).dropna(subset=[column]), key, [column], "_place")
+    page = F.expr(f"(_place - 1) div {int(page_size)}").alias("page")
+    return numbered.groupBy(key, page).agg(F.sort_array(F.collect_list(column)).alias("values"))
 
 
 def join_pages(pages: DataFrame, key: str) -> DataFrame:
@@ -106,9 +103,7 @@ def bucket_histogram(df: DataFrame, column: str, width: int, modes: Sequence[str
     """Per mode of :func:`bucket_of`: the count ``n`` and ``position`` of each bucket, the null one first."""
     buckets = [F.struct(F.lit(mode).alias("mode"), bucket_of(column, width, mode).alias("bucket")) for mode in modes]
     counts = count_by(df.select(F.inline(F.array(*buckets))), "mode", "bucket")
-    numbered = with_position(counts, ["mode", "bucket"])
-    starts = numbered.groupBy("mode").agg(F.min("position").alias("_first"))
-    return numbered.join(starts, "mode").withColumn("position", F.col("position") - F.col("_first") + 1).drop("_first")
+    return with_position_per(counts, "mode", ["bucket"])
 
 
 def scan_audit(df: DataFrame, counted: Column, **conditions: Column) -> DataFrame:

@@ -5,7 +5,7 @@ Transforms that need nothing but their own row are in :mod:`gaugeworks.functions
 
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import RFormula, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gaugeworks.functions import ColumnOrName, as_column
-from gaugeworks.functions.numbers import sql_double
+from gaugeworks.functions.numbers import double_array
 from gaugeworks.operators.aggregates import count_by
 from gaugeworks.operators.ordering import top_k, with_position
 from gaugeworks.operators.statistics import chi_square_independence, vector_summary
+from gaugeworks.plans.skew import lookup_side
 
 
 def binarize(number: ColumnOrName, threshold: float = 0.5) -> Column:
@@ -38,11 +39,11 @@ def quantile_cuts(df: DataFrame, column: str, buckets: int = 3, relative_error:
 def index_strings(df: DataFrame, column: str, name: str) -> DataFrame:
     """The non-null values of a column, numbered in ``name`` from 0 by falling frequency, then by value.
 
-    Join this table on ``column`` to index rows, or on ``name`` to restore the text. It stays
-    distributed, so the column may have any number of values.
+    Join this table on ``column`` to index rows, or on ``name`` to restore the text. It is
+    broadcast only if it is small, so the column may have any number of values.
     """
     ranked = with_position(count_by(df.dropna(subset=[column]), column), [F.desc("n"), column])
-    return ranked.select(column, (F.col("position") - 1).cast("int").alias(name))
+    return lookup_side(ranked.select(column, (F.col("position") - 1).cast("int").alias(name)))
 
 
 def index_to_string(df: DataFrame, labels: DataFrame, name: str) -> DataFrame:
@@ -104,34 +105,27 @@ def slot_statistics(df: DataFrame, vector: str) -> list[Row]:
     return sorted(vector_summary(df, vector).collect())
 
 
-def _rescale(
-    vector: str, statistics: Sequence[Row], origin: Callable[[Row], float], unit: Callable[[Row], float], flat: float
-) -> Column:
+def _rescale(vector: str, origins: Sequence[float], units: Sequence[float], flat: float = 0.0) -> Column:
     """``(x - origin) / unit`` per slot, and ``flat`` for slots whose unit is zero."""
-    slots = [
-        f"(`{vector}`[{slot.slot}] - {sql_double(origin(slot))}) / {sql_double(unit(slot))}"
-        if unit(slot)
-        else sql_double(flat)
-        for slot in statistics
-    ]
-    return F.expr(f"array({', '.join(slots)})").cast("array<double>")
+    origin, unit = double_array(origins), double_array(units)
+    return F.transform(vector, lambda x, slot: F.when(unit[slot] > 0, (x - origin[slot]) / unit[slot]).otherwise(flat))
 
 
 def standard_scale(vector: str, statistics: Sequence[Row], centre: bool = False) -> Column:
     """Each slot divided by its sample standard deviation, on request after subtracting its mean."""
-    return _rescale(
-        vector, statistics, lambda slot: slot.mean if centre else 0.0, lambda slot: math.sqrt(slot.variance), 0.0
-    )
+    origins = [slot.mean if centre else 0.0 for slot in statistics]
+    return _rescale(vector, origins, [math.sqrt(slot.variance) for slot in statistics])
 
 
 def min_max_scale(vector: str, statistics: Sequence[Row]) -> Column:
     """Each slot moved to the range 0 to 1; a constant slot gives 0.5."""
-    return _rescale(vector, statistics, lambda slot: slot.minimum, lambda slot: slot.maximum - slot.minimum, 0.5)
+    ranges = [slot.maximum - slot.minimum for slot in statistics]
+    return _rescale(vector, [slot.minimum for slot in statistics], ranges, flat=0.5)
 
 
 def max_abs_scale(vector: str, statistics: Sequence[Row]) -> Column:
     """Each slot divided by its largest magnitude, so zeros stay zeros."""
-    return _rescale(vector, statistics, lambda _: 0.0, lambda slot: max(slot.maximum, -slot.minimum), 0.0)
+    return _rescale(vector, [0.0] * len(statistics), [max(slot.maximum, -slot.minimum) for slot in statistics])
 
 
 def chi_square_select(

@@ -1,19 +1,23 @@
 """The step that all graph loops share: send each vertex's state along its edges.
 
-A loop refers to its state once per step, so several steps make one plan that grows linearly and
-shuffles the edges only once. The state is checkpointed after each such stretch.
+The edges are partitioned and sorted by source once and then stay on the executors, so a step
+shuffles only messages, already combined per target. A step refers to the state once, which lets
+several of them form one plan of linear size. The state is checkpointed after each such stretch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.plans.skew import hot_keys, salted_join
-from gaugeworks.plans.workspace import freeze, store
+from gaugeworks.plans.shaping import partitions_for
+from gaugeworks.plans.skew import Lanes
+from gaugeworks.plans.workspace import cached, freeze
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 5
+_EDGES_PER_TASK = 1_000_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -27,20 +31,21 @@ class NotConverged(RuntimeError):
 
 @dataclass(frozen=True)
 class Links:
-    """Stored edges, and the vertices with so many outgoing ones that those must be shared out."""
+    """Edges laid out by :func:`laid_out`; those that leave a hub are shared out over ``lanes``."""
 
     edges: DataFrame
-    hubs: list
-
-    @classmethod
-    def of(cls, edges: DataFrame) -> "Links":
-        """Store edges that have one row per pair of vertices."""
-        stored = store(edges, "edges")
-        return cls(stored, hot_keys(stored, "src"))
-
-    def gather(self, state: DataFrame, **aggregates: Column) -> DataFrame:
-        """Aggregate per vertex over its incoming edges, which see the columns of their source's state."""
-        sent = salted_join(self.edges, state.withColumnRenamed("id", "src"), "src", self.hubs)
+    lanes: Lanes
+    partitions: int
+
+    def gather(self, state: DataFrame, where: Column | None = None, **aggregates: Column) -> DataFrame:
+        """Aggregate per vertex over its incoming edges, which see the columns of their source's state.
+
+        With ``where``, only the edges that satisfy it send a message.
+        """
+        senders = self.lanes.copy(state.withColumnRenamed("id", "src"))
+        beside_edges = senders.repartition(self.partitions, *self.lanes.join_keys)
+        messages = self.edges.join(beside_edges.hint("merge"), self.lanes.join_keys)
+        sent = messages if where is None else messages.where(where)
         return sent.groupBy(F.col("dst").alias("id")).agg(*[value.alias(name) for name, value in aggregates.items()])
 
     def looped_vertices(self) -> DataFrame:
@@ -48,6 +53,18 @@ class Links:
         return self.edges.where(is_loop()).select(F.col("src").alias("id"))
 
 
+@contextmanager
+def laid_out(edges: DataFrame) -> Iterator[Links]:
+    """Keep edges, one row per pair of vertices, ready for a loop; lost ones come back from a checkpoint."""
+    stored = freeze(edges)
+    lanes, partitions = Lanes.of(stored, "src"), partitions_for(stored, _EDGES_PER_TASK)
+    placed = lanes.deal(stored).repartition(partitions, *lanes.join_keys).sortWithinPartitions(*lanes.join_keys)
+    with cached(placed):
+        # Spark relies on the layout of a cache only once the cache is filled.
+        placed.write.format("noop").mode("append").save()
+        yield Links(placed, lanes, partitions)
+
+
 def is_loop() -> Column:
     """Whether an edge leads back to its source."""
     return F.col("src") == F.col("dst")
@@ -58,33 +75,41 @@ def vertices_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
+def _edge(src: str, dst: str, *attributes: Column) -> Column:
+    return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"), *attributes)
+
+
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge as it is and reversed, in one pass."""
-    ends = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in (("src", "dst"), ("dst", "src"))]
-    return edges.select(F.inline(F.array(*ends)), *[name for name in edges.columns if name not in ("src", "dst")])
+    attributes = [name for name in edges.columns if name not in ("src", "dst")]
+    return edges.select(F.inline(F.array(_edge("src", "dst"), _edge("dst", "src"))), *attributes)
 
 
 def with_self_loops(edges: DataFrame) -> DataFrame:
     """Weighted edges plus loops of weight 0, which carry a vertex's own state to its next step."""
-    loops = [
-        F.struct(F.col(end).alias("src"), F.col(end).alias("dst"), F.lit(0.0).alias("weight")) for end in ("src", "dst")
-    ]
-    return edges.select(
-        F.inline(F.array(F.struct("src", "dst", F.col("weight").cast("double").alias("weight")), *loops))
-    )
+    own = _edge("src", "dst", F.col("weight").cast("double").alias("weight"))
+    loops = [_edge(end, end, F.lit(0.0).alias("weight")) for end in ("src", "dst")]
+    return edges.select(F.inline(F.array(own, *loops)))
+
+
+def _checkpoints(state: DataFrame, step: Step, iterations: int) -> Iterator[DataFrame]:
+    for done in range(1, iterations + 1):
+        state = step(state)
+        if done % STEPS_PER_CHECKPOINT == 0 or done == iterations:
+            state = freeze(state)
+            yield state
 
 
 def repeat(state: DataFrame, step: Step, iterations: int) -> DataFrame:
-    """The state after a fixed number of steps."""
-    for done in range(iterations):
-        state = step(freeze(state) if done and done % STEPS_PER_CHECKPOINT == 0 else state)
+    """The checkpointed state after a fixed number of steps."""
+    for reached in _checkpoints(state, step, iterations):
+        state = reached
     return state
 
 
 def repeat_while(state: DataFrame, step: Step, unsettled: Column, max_iterations: int, task: str) -> DataFrame:
-    """The state once no row is ``unsettled``, which is checked at every checkpoint."""
-    for done in range(0, max_iterations, STEPS_PER_CHECKPOINT):
-        state = freeze(repeat(state, step, min(STEPS_PER_CHECKPOINT, max_iterations - done)))
-        if state.where(unsettled).isEmpty():
-            return state
+    """The checkpointed state once no row is ``unsettled``, which is checked at every checkpoint."""
+    for reached in _checkpoints(state, step, max_iterations):
+        if reached.where(unsettled).count() == 0:
+            return reached
     raise NotConverged(task, max_iterations)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.draws import random_bits
 from gaugeworks.functions.numbers import is_finite
 from gaugeworks.operators.graph.links import (
-    Links,
     NotConverged,
     both_directions,
     is_loop,
+    laid_out,
     repeat,
     repeat_while,
     with_self_loops,
@@ -24,13 +24,18 @@ _CONTRACTION_RADIUS = 4
 
 def _elect_leaders(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Each vertex's ``leader``, the luckiest vertex near it, and the edges between different leaders."""
-    looped = with_self_loops(edges.withColumn("weight", F.lit(0.0)))
-    links = Links.of(both_directions(looped.drop("weight")).distinct())
+    looped = with_self_loops(edges.withColumn("weight", F.lit(0.0))).drop("weight")
     luckiest = F.min_by("leader", random_bits("leader", seed=seed))
-    start = links.looped_vertices().withColumn("leader", F.col("id"))
-    leaders = store(repeat(start, lambda state: links.gather(state, leader=luckiest), _CONTRACTION_RADIUS), "leaders")
-    between = links.edges.where("src < dst").join(leaders.toDF("src", "a"), "src").join(leaders.toDF("dst", "b"), "dst")
-    return leaders, freeze(between.where("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    with laid_out(both_directions(looped).distinct()) as links:
+        start = links.looped_vertices().withColumn("leader", F.col("id"))
+        leaders = repeat(start, lambda state: links.gather(state, leader=luckiest), _CONTRACTION_RADIUS)
+        between = (
+            links.edges.where("src < dst")
+            .join(leaders.toDF("src", "src_leader"), "src")
+            .join(leaders.toDF("dst", "dst_leader"), "dst")
+            .select(F.col("src_leader").alias("src"), F.col("dst_leader").alias("dst"))
+        )
+        return leaders, freeze(between.where(~is_loop()).distinct())
 
 
 def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFrame:
@@ -58,20 +63,26 @@ def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFram
 def shortest_paths(edges: DataFrame, source: int, max_iterations: int = 10_000) -> DataFrame:
     """Each vertex with its least total ``weight`` from the source, as ``distance``; else infinity.
 
-    Edges whose weight is negative or not finite cannot be travelled.
+    Edges whose weight is negative or not finite cannot be travelled. In each step only the vertices
+    that have just come closer send to their neighbours.
     """
     length = F.when(is_finite("weight") & (F.col("weight") >= 0), F.col("weight"))
     usable = with_self_loops(edges.withColumn("weight", length)).dropna(subset=["weight"])
-    links = Links.of(usable.groupBy("src", "dst").agg(F.min("weight").alias("weight")))
-    start = links.looped_vertices().withColumn("distance", F.when(F.col("id") == source, 0.0).otherwise(math.inf))
     distance = F.col("distance")
-
-    def relax(state: DataFrame) -> DataFrame:
-        return links.gather(
-            state, distance=F.min(distance + F.col("weight")), previous=F.min(F.when(is_loop(), distance))
-        )
-
-    return repeat_while(start, relax, distance < F.col("previous"), max_iterations, "shortest paths").drop("previous")
+    came_closer = distance < F.col("previous")
+    with laid_out(usable.groupBy("src", "dst").agg(F.min("weight").alias("weight"))) as links:
+
+        def relax(state: DataFrame) -> DataFrame:
+            return links.gather(
+                state,
+                where=came_closer | is_loop(),
+                distance=F.min(distance + F.col("weight")),
+                previous=F.min(F.when(is_loop(), distance)),
+            )
+
+        initial = {"distance": F.when(F.col("id") == source, 0.0).otherwise(math.inf), "previous": F.lit(math.inf)}
+        start = links.looped_vertices().withColumns(initial)
+        return repeat_while(start, relax, came_closer, max_iterations, "shortest paths").drop("previous")
 
 
 def transitive_closure(edges: DataFrame, max_iterations: int = 40) -> DataFrame:

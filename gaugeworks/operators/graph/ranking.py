@@ -4,10 +4,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numbers import is_finite
-from gaugeworks.operators.graph.links import Links, both_directions, is_loop, repeat, repeat_while, with_self_loops
+from gaugeworks.functions.numbers import is_finite, ratio
+from gaugeworks.operators.graph.links import both_directions, is_loop, laid_out, repeat, repeat_while, with_self_loops
 from gaugeworks.plans.skew import splittable
-from gaugeworks.plans.workspace import freeze
 
 # The share of its rank that a vertex passes on, and the rank it gets regardless.
 DAMPING = 0.85
@@ -16,31 +15,30 @@ RESET = 0.15
 _CUT_CANDIDATES = 4096
 
 
-def _outgoing_shares(edges: DataFrame) -> Links:
-    """One link per pair of vertices, with the ``share`` it has of its source's outgoing weight."""
+def _outgoing_shares(edges: DataFrame) -> DataFrame:
+    """One edge per pair of vertices, with the ``share`` it has of its source's outgoing weight."""
     pairs = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     totals = splittable(pairs.groupBy("src").agg(F.sum("weight").alias("total")))
-    share = F.coalesce(F.try_divide("weight", "total"), F.lit(0.0))
-    return Links.of(pairs.join(totals, "src").select("src", "dst", share.alias("share")))
+    return pairs.join(totals, "src").select("src", "dst", ratio("weight", "total").alias("share"))
 
 
-def _next_rank() -> Column:
-    return RESET + DAMPING * F.sum(F.col("rank") * F.col("share"))
-
-
-def _keeping_every_vertex(edges: DataFrame, vertices: DataFrame | None) -> tuple[Links, DataFrame]:
+def _shares_keeping_every_vertex(edges: DataFrame, vertices: DataFrame | None) -> DataFrame:
     weighted = with_self_loops(edges.withColumn("weight", F.lit(1.0)))
     if vertices is not None:
         weighted = weighted.union(vertices.select("id", "id", F.lit(0.0)))
-    links = _outgoing_shares(weighted)
-    return links, links.looped_vertices().withColumn("rank", F.lit(1.0))
+    return _outgoing_shares(weighted)
+
+
+def _next_rank() -> Column:
+    return RESET + DAMPING * F.sum(F.col("rank") * F.col("share"))
 
 
 def pagerank_links(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """The simplest PageRank, over distinct edges: a vertex that receives nothing drops out."""
-    links = _outgoing_shares(edges.select("src", "dst").distinct().withColumn("weight", F.lit(1.0)))
-    start = links.edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
-    return repeat(start, lambda ranks: links.gather(ranks, rank=_next_rank()), iterations)
+    distinct = edges.select("src", "dst").distinct().withColumn("weight", F.lit(1.0))
+    with laid_out(_outgoing_shares(distinct)) as links:
+        start = links.edges.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
+        return repeat(start, lambda ranks: links.gather(ranks, rank=_next_rank()), iterations)
 
 
 def pagerank_static(edges: DataFrame, iterations: int = 10, vertices: DataFrame | None = None) -> DataFrame:
@@ -48,8 +46,9 @@ def pagerank_static(edges: DataFrame, iterations: int = 10, vertices: DataFrame
 
     ``vertices`` may add ids that have no edge.
     """
-    links, start = _keeping_every_vertex(edges, vertices)
-    return repeat(start, lambda ranks: links.gather(ranks, rank=_next_rank()), iterations)
+    with laid_out(_shares_keeping_every_vertex(edges, vertices)) as links:
+        start = links.looped_vertices().withColumn("rank", F.lit(1.0))
+        return repeat(start, lambda ranks: links.gather(ranks, rank=_next_rank()), iterations)
 
 
 def pagerank_converged(
@@ -59,13 +58,14 @@ def pagerank_converged(
 
     Every rank is then within ``tolerance / RESET`` of its limit, relatively: 0.7% by default.
     """
-    links, start = _keeping_every_vertex(edges, vertices)
+    moving = F.abs(F.col("rank") - F.col("previous")) >= tolerance
+    with laid_out(_shares_keeping_every_vertex(edges, vertices)) as links:
 
-    def step(ranks: DataFrame) -> DataFrame:
-        return links.gather(ranks, rank=_next_rank(), previous=F.max(F.when(is_loop(), F.col("rank"))))
+        def step(ranks: DataFrame) -> DataFrame:
+            return links.gather(ranks, rank=_next_rank(), previous=F.max(F.when(is_loop(), F.col("rank"))))
 
-    moving = F.abs(F.col("rank") - F.col("previous")) >= tolerance
-    return repeat_while(start, step, moving, max_iterations, "PageRank").drop("previous")
+        start = links.looped_vertices().withColumn("rank", F.lit(1.0))
+        return repeat_while(start, step, moving, max_iterations, "PageRank").drop("previous")
 
 
 def _two_means_cut(scores: DataFrame, low: float, high: float) -> float:
@@ -99,14 +99,13 @@ def power_iteration_clustering(edges: DataFrame, iterations: int = 15) -> DataFr
     higher ones. Loops and weights that are not positive and finite are left out.
     """
     usable = edges.where(~is_loop() & is_finite("weight") & (F.col("weight") > 0))
-    links = Links.of(both_directions(usable).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    start = links.edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("score"))
     mean = F.sum(F.col("score") * F.col("weight")) / F.sum("weight")
-    scores = freeze(repeat(start, lambda state: links.gather(state, score=mean), iterations))
+    with laid_out(both_directions(usable).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))) as links:
+        start = links.edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("score"))
+        scores = repeat(start, lambda state: links.gather(state, score=mean), iterations)
     low, high, total = scores.agg(F.min("score"), F.max("score"), F.sum("score")).first()
     scaled = scores.withColumn("score", F.col("score") / F.lit(total))
     if total is None or low / total == high / total:
         return scaled.withColumn("cluster", F.lit(0))
-    return scaled.withColumn(
-        "cluster", (F.col("score") >= _two_means_cut(scaled, low / total, high / total)).cast("int")
-    )
+    cut = _two_means_cut(scaled, low / total, high / total)
+    return scaled.withColumn("cluster", (F.col("score") >= cut).cast("int"))

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions import ColumnOrName, as_column
 from gaugeworks.operators.relational import union_all
-from gaugeworks.plans.skew import splittable
-
-BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ROW = 64
+from gaugeworks.plans.skew import broadcast_within_limit, row_bytes, splittable
 
 # Per kind of join: the values of the column ``matched`` that belong to it.
 JOIN_KINDS = {
@@ -46,15 +43,15 @@ def equi_join(left: DataFrame, right: DataFrame, on: Mapping[str, str], how: str
 
 def _prepare_lookup(table: DataFrame, key: str, value: str) -> tuple[DataFrame, list[int]]:
     """The table as ``(_key, _hit)``, broadcast if it measures small enough, and its key lengths."""
-    size = F.octet_length(F.concat_ws("", key, value)) + _BYTES_PER_ROW
-    per_key = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"), F.sum(size).alias("size"))
+    size = F.sum(row_bytes(key, value)).alias("size")
+    per_key = table.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("n"), size)
     repeated, total_size, lengths = per_key.agg(
         F.min(F.when(F.col("n") > 1, F.col(key))), F.sum("size"), F.collect_set(F.length(key))
     ).first()
     if repeated is not None:
         raise ValueError(f"the lookup table has repeated values of {key}, such as {repeated!r}")
     lookup = table.select(F.col(key).alias("_key"), F.struct(value).alias("_hit"))
-    return (F.broadcast(lookup) if (total_size or 0) <= BROADCAST_BYTES else lookup), sorted(lengths)
+    return broadcast_within_limit(lookup, total_size), sorted(lengths)
 
 
 def _value_or(default: object, hit: Column, value: str) -> Column:

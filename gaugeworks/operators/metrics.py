@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import double_array, ratio
+from gaugeworks.functions.vectors import array_sum
 from gaugeworks.operators.ordering import with_position, with_running_sums
 from gaugeworks.operators.relational import union_all
 from gaugeworks.plans.workspace import freeze
@@ -170,19 +171,16 @@ def ranking_metrics(
         F.count("position").alias("n_listed"),
     )
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-
     def at(k: int) -> Column:
         early = F.filter("hits", lambda position: position <= k)
-        gain = total(F.transform(early, lambda position: 1 / F.log2(position + 1)))
+        gain = array_sum(F.transform(early, lambda position: 1 / F.log2(position + 1)))
         best_gains = double_array(sum(1 / math.log2(place + 2) for place in range(n)) for n in range(k + 1))
         precisions = F.transform("hits", lambda position, earlier_hits: (earlier_hits + 1) / position)
         return F.struct(
             F.lit(k).alias("k"),
             F.avg(F.size(early) / k).alias("precision_at_k"),
             F.avg(ratio(gain, best_gains[F.least("n_relevant", F.lit(k))])).alias("ndcg_at_k"),
-            F.avg(ratio(total(precisions), "n_relevant")).alias("mean_average_precision"),
+            F.avg(ratio(array_sum(precisions), "n_relevant")).alias("mean_average_precision"),
         )
 
     return users.where("n_listed > 0").agg(F.array(*map(at, ks)).alias("scores")).select(F.inline("scores"))

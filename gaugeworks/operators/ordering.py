@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import ColumnOrName
+from gaugeworks.plans.skew import lookup_side
 from gaugeworks.plans.workspace import freeze
 
 Order = Sequence[ColumnOrName]
@@ -37,6 +38,14 @@ def with_position(df: DataFrame, order: Order, name: str = "position") -> DataFr
     return ordered.withColumn(name, F.col("_serial") + _per_range(shifts, "bigint")).drop(*marks)
 
 
+def with_position_per(df: DataFrame, key: str, order: Order, name: str = "position") -> DataFrame:
+    """Like :func:`with_position`, starting again for each key. Unlike a window, it shares out a huge key."""
+    numbered = with_position(df, [key, *order], name)
+    starts = lookup_side(numbered.groupBy(F.col(key).alias("_key")).agg(F.min(name).alias("_first")))
+    joined = numbered.join(starts, F.col(key).eqNullSafe(F.col("_key")))
+    return joined.select(*df.columns, (F.col(name) - F.col("_first") + 1).alias(name))
+
+
 def with_running_sums(df: DataFrame, order: Order, **columns: str) -> DataFrame:
     """For each ``name=column``, add the total of that column up to and including each row."""
     ranged = freeze(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
@@ -52,10 +61,7 @@ def with_running_sums(df: DataFrame, order: Order, **columns: str) -> DataFrame:
 
 def top_k(df: DataFrame, order: Order, k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows in order, numbered from 1. Each task passes on only its own best ``k``."""
-    best = (
-        df.orderBy(*order).limit(k).select(F.struct(F.monotonically_increasing_id().alias("_serial"), "*").alias("row"))
-    )
-    numbered = best.agg(F.sort_array(F.collect_list("row")).alias("rows")).select(
-        F.posexplode("rows").alias("index", "row")
-    )
+    in_order = F.struct(F.monotonically_increasing_id().alias("_serial"), "*").alias("row")
+    best = df.orderBy(*order).limit(k).select(in_order).agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    numbered = best.select(F.posexplode("rows").alias("index", "row"))
     return numbered.select("row.*", (F.col("index") + 1).alias(name)).drop("_serial")

@@ -12,6 +12,7 @@ from gaugeworks.functions.numbers import is_finite
 from gaugeworks.operators.aggregates import count_by
 from gaugeworks.operators.matrix import moments, slot_pairs, unit_diagonal
 from gaugeworks.operators.ordering import with_running_sums
+from gaugeworks.plans.skew import lookup_side, splittable
 from gaugeworks.plans.workspace import freeze
 
 
@@ -68,7 +69,7 @@ def chi_square_independence(df: DataFrame, test: str, a: str, b: str) -> DataFra
     """
     joined = cells = freeze(count_by(df.dropna(subset=[a, b]), test, a, b, name="observed"))
     for name, keys in {"row_total": [test, a], "column_total": [test, b], "total": [test]}.items():
-        joined = joined.join(cells.groupBy(*keys).agg(F.sum("observed").alias(name)), keys)
+        joined = joined.join(splittable(cells.groupBy(*keys).agg(F.sum("observed").alias(name))), keys)
     margin_product = F.col("row_total").cast("decimal(18,0)") * F.col("column_total").cast("decimal(18,0)")
     expected = margin_product.cast("double") / F.col("total")
     n = F.sum("observed")
@@ -92,7 +93,7 @@ def ks_test(df: DataFrame, series: str, value: str, cdfs: Mapping[str, Callable[
     steps = with_running_sums(jumps, [series, value], reached="jump")
     spans = steps.groupBy(series).agg(F.sum("jump").alias("n"), F.min(F.col("reached") - F.col("jump")).alias("start"))
     expected = [F.struct(F.lit(name).alias("distribution"), cdf(F.col(value)).alias("p")) for name, cdf in cdfs.items()]
-    compared = steps.join(spans, series).select("*", F.inline(F.array(*expected)))
+    compared = steps.join(lookup_side(spans), series).select("*", F.inline(F.array(*expected)))
     after = (F.col("reached") - F.col("start")) / F.col("n")
     before = (F.col("reached") - F.col("jump") - F.col("start")) / F.col("n")
     tests = compared.groupBy(series, "distribution", "n").agg(

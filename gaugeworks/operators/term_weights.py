@@ -13,21 +13,15 @@ from gaugeworks.functions import ColumnOrName
 from gaugeworks.functions.arrays import value_counts
 from gaugeworks.operators.ordering import top_k
 from gaugeworks.plans.shaping import evaluate_once
-from gaugeworks.plans.skew import splittable
+from gaugeworks.plans.skew import lookup_side
 from gaugeworks.sources.files import from_rows
 
-BROADCAST_ENTRIES = 1 << 20
-
 
 def english_stop_words(extra: Iterable[str] = ()) -> list[str]:
     """Spark's English stop list with the caller's additions."""
     return [*StopWordsRemover.loadDefaultStopWords("english"), *extra]
 
 
-def _lookup_side(table: DataFrame, most_entries: int) -> DataFrame:
-    return F.broadcast(table) if most_entries <= BROADCAST_ENTRIES else splittable(table)
-
-
 def term_counts(df: DataFrame, key: str, terms: ColumnOrName) -> DataFrame:
     """Rows ``(key, term, tf)``: how often each distinct term occurs in each row's array of terms."""
     ordered = df.select(key, F.sort_array(terms).alias("terms"))
@@ -49,13 +43,13 @@ def count_vectorize(
 ) -> DataFrame:
     """The term counts within a learned or given vocabulary, with ``term_index`` and ``n_texts``."""
     if vocabulary is None:
-        return counts.join(_lookup_side(learn_vocabulary(counts, size, min_texts), size), "term")
+        return counts.join(lookup_side(learn_vocabulary(counts, size, min_texts)), "term")
     if len(set(vocabulary)) != len(vocabulary):
         raise ValueError("the vocabulary has repeated terms")
     given = from_rows(counts.sparkSession, enumerate(vocabulary), "term_index int, term string")
-    known = counts.join(_lookup_side(given, len(vocabulary)), "term")
+    known = counts.join(lookup_side(given), "term")
     usage = known.groupBy("term_index").agg(F.count("*").alias("n_texts"))
-    return known.join(_lookup_side(usage, len(vocabulary)), "term_index")
+    return known.join(lookup_side(usage), "term_index")
 
 
 def hashing_tf(df: DataFrame, key: str, terms: ColumnOrName, n_buckets: int) -> DataFrame:
@@ -78,7 +72,7 @@ def hashing_tf(df: DataFrame, key: str, terms: ColumnOrName, n_buckets: int) ->
     usage = used.groupBy("bucket").agg(F.count("*").alias("n_texts"))
     totalled = evaluate_once(hashed, "per_bucket", F.map_from_entries(value_counts("buckets")))
     counts = totalled.select(key, F.inline(F.transform(value_counts("terms"), entry)))
-    return counts.toDF(key, "term", "tf", "bucket", "bucket_count").join(_lookup_side(usage, n_buckets), "bucket")
+    return counts.toDF(key, "term", "tf", "bucket", "bucket_count").join(lookup_side(usage), "bucket")
 
 
 def tf_idf(count: str, n_all_texts: int, min_texts: int = 0) -> Column:

@@ -1,5 +1,7 @@
 """Small adjustments to where and how often Spark evaluates the work."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that is small but costly per row.
+def partitions_for(df: DataFrame, rows_per_task: int) -> int:
+    """The session's shuffle partitions, or as few as one per core if the rows cannot fill them."""
+    most, cores = shuffle_partitions(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism
+    if most <= cores:
+        return most
+    return min(most, max(cores, math.ceil(df.count() / rows_per_task)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that is small but costly per row.
 
-    An input that already has a partition per core is returned as it is, so a large table is
-    never shuffled for this.
+    An input that already keeps every core busy is returned as it is, so a large table is never
+    shuffled for this.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores, *keys)
+    cores, busy = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    if busy == cores and 0 < len(df.inputFiles()) < cores:
+        # Spark cuts a file into a split per core even if it is a single row group, which one task reads.
+        busy = df.select(F.spark_partition_id()).distinct().count()
+    return df if busy >= cores else df.repartition(cores)
 
 
 def evaluate_once(df: DataFrame, name: str, expression: Column) -> DataFrame:

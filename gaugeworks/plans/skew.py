@@ -6,6 +6,7 @@ aggregate, as in every graph loop, or a bucket of modest size produces a great m
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,14 @@ from pyspark.sql import functions as F
 from gaugeworks.plans.shaping import shuffle_partitions
 from gaugeworks.plans.workspace import freeze
 
+BROADCAST_BYTES = 64 << 20
 HOT_KEY_ROWS = 100_000
 ROWS_PER_TILE = 1_000
 
+_ROW_OVERHEAD_BYTES = 64
+# Lanes reach partitions by a hash, so it takes several per partition to fill them evenly.
+_LANES_PER_PARTITION = 8
+
 
 def splittable(aggregate: DataFrame) -> DataFrame:
     """An aggregate that may be joined to rows with hot keys.
@@ -26,24 +32,68 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The values of ``key`` that should not go to a single task.
+def row_bytes(*columns: str) -> Column:
+    """About how much memory these columns of a row take in a broadcast table."""
+    return F.octet_length(F.struct(*columns).cast("string")) + _ROW_OVERHEAD_BYTES
+
+
+def broadcast_within_limit(table: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """The table marked for broadcast if its size allows; a larger one is left to a shuffle join."""
+    return F.broadcast(table) if (measured_bytes or 0) <= BROADCAST_BYTES else table
+
+
+def lookup_side(df: DataFrame) -> DataFrame:
+    """A derived table that is usually small: computed once, measured, and broadcast if it fits.
 
-    There is at most one per shuffle partition: a key that is not among that many most frequent
-    ones cannot hold more rows than an average partition.
+    Spark cannot foresee the size of an aggregate, and would start to shuffle the large side of the
+    join before finding out that it need not.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
-    return [row[key] for row in counts.orderBy(F.desc("count"), key).take(shuffle_partitions(df.sparkSession))]
-
-
-def salted_join(many: DataFrame, one: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
-    """An inner or left join that deals the rows of ``many`` with a hot key out over all tasks."""
-    if not hot:
-        return many.join(one, key, how)
-    lanes = F.when(F.col(key).isin(list(hot)), shuffle_partitions(many.sparkSession)).otherwise(1)
-    dealt = many.withColumn("_lane", F.pmod(F.hash(*many.columns), lanes))
-    copied = one.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+    table = freeze(df)
+    return broadcast_within_limit(table, table.agg(F.sum(row_bytes(*table.columns))).first()[0])
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """Salt for a join: the rows with a ``hot`` value of ``key`` travel in ``count`` lanes instead of one.
+
+    Join ``deal(many)`` to ``copy(one)`` by ``join_keys``.
+    """
+
+    key: str
+    hot: Sequence
+    count: int
+
+    @classmethod
+    def of(cls, df: DataFrame, key: str) -> "Lanes":
+        """Find the values of ``key`` that should not go to a single task.
+
+        There is at most one per shuffle partition: a key that is not among that many most frequent
+        ones cannot hold more rows than an average partition.
+        """
+        partitions = shuffle_partitions(df.sparkSession)
+        counts = df.dropna(subset=[key]).groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
+        hottest = counts.orderBy(F.desc("count"), key).take(partitions)
+        return cls(key, [row[key] for row in hottest], partitions * _LANES_PER_PARTITION)
+
+    @property
+    def join_keys(self) -> list[str]:
+        """The key, and the lane if any key needs one."""
+        return [self.key, "_lane"] if self.hot else [self.key]
+
+    def _lanes_of_key(self) -> Column:
+        return F.when(F.col(self.key).isin(list(self.hot)), self.count).otherwise(1)
+
+    def deal(self, many: DataFrame) -> DataFrame:
+        """Put each row in one lane of its key."""
+        if not self.hot:
+            return many
+        return many.withColumn("_lane", F.pmod(F.hash(*many.columns), self._lanes_of_key()))
+
+    def copy(self, one: DataFrame) -> DataFrame:
+        """Put each row in every lane of its key."""
+        if not self.hot:
+            return one
+        return one.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes_of_key() - 1)))
 
 
 def crowded_keys(df: DataFrame, key: str) -> DataFrame | None:

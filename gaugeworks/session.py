@@ -16,17 +16,32 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark release the checkpoints of earlier iterations once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # With these two, the iterations of a loop and the batches of a stream share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column operation slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a cluster the state of a stream may outgrow the executors' heaps, so it is kept on their disks.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     name: str = "gaugeworks", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not runs_on_one_machine(spark):
+        for key, default in CLUSTER_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, default))
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -8,6 +8,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeworks.sources.versions import Storage
+
 SCHEMAS = {
     "airport_lines": "line_id bigint, line string",
     "documents": "doc_id bigint, text string",
@@ -45,6 +47,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """The table as a stream: the files it has now, then those that are added."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{_location(folder, name)}.{{parquet}}")
+    pattern = f"{_location(folder, name)}.{{parquet}}"
+    if not Storage(spark, pattern).glob(pattern):
+        raise FileNotFoundError(f"there is no table {name} in {folder}")
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

@@ -66,6 +66,10 @@ class VersionedFolder:
         """The folder of the current version, if there is one."""
         return next(reversed(self.versions().values()), None)
 
+    def before(self, number: int) -> str | None:
+        """The folder that version ``number`` follows on. Consecutive numbers need no listing of the history."""
+        return self.find(number - 1) or self.latest()
+
     def commit(self, number: int, write: Callable[[str], object]) -> str:
         """Let ``write`` fill a new folder, then make that folder version ``number``."""
         folder = f"{self.root}/{number:010d}/{uuid.uuid4().hex}"

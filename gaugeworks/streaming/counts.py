@@ -5,7 +5,7 @@ count by their own timestamps, so the totals do not depend on how the stream was
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +16,34 @@ from gaugeworks.streaming.runs import StreamRun, Transform
 
 BOUNDS = ("window_start", "window_end")
 
+_WINDOWS_PER_STATE_ROW = 16
+
 
 @dataclass(frozen=True)
 class Windows:
     """Windows of ``length`` seconds over the column ``time`` that end at every multiple of ``slide``.
 
-    Without a slide they do not overlap. Without ``max_delay`` every late row counts, and so every
-    window stays in the state; with it, such as ``"1 hour"``, older windows are closed and forgotten.
+    Without a slide they do not overlap.
     """
 
     time: str
     length: int
     slide: int | None = None
-    max_delay: str | None = None
 
     def __post_init__(self) -> None:
         if self.length <= 0 or (self.slide is not None and not 0 < self.slide <= self.length):
             raise ValueError(f"need 0 < slide <= length, but the slide is {self.slide} and the length {self.length}")
 
-    def group(self, stream: DataFrame, *keys: str):
-        """The stream grouped by ``window`` and the keys."""
-        slide = self.slide or self.length
-        window = F.window(self.time, *[f"{seconds} seconds" for seconds in (self.length, slide, -self.length % slide)])
-        return (stream.withWatermark(self.time, self.max_delay) if self.max_delay else stream).groupBy(window, *keys)
+    @property
+    def step(self) -> int:
+        """The seconds from one window to the next."""
+        return self.slide or self.length
+
+    def assign(self, stream: DataFrame, max_delay: str | None) -> DataFrame:
+        """Each row once for every ``window`` that it falls in."""
+        durations = [f"{seconds} seconds" for seconds in (self.length, self.step, -self.length % self.step)]
+        watched = stream.withWatermark(self.time, max_delay) if max_delay else stream
+        return watched.withColumn("window", F.window(self.time, *durations))
 
 
 def _with_bounds(df: DataFrame) -> DataFrame:
@@ -68,9 +73,8 @@ def stream_batch_count_by(
 ) -> DataFrame:
     """Save each batch's own :func:`interval_counts`. There is no state, and no row is ever too late."""
     # A batch arrives with all the stream's columns, so the others are dropped before the scan is planned.
-    narrow, flags = stream.withColumns(conditions).select(time, *keys, *conditions), {
-        name: F.col(name) for name in conditions
-    }
+    narrow = stream.withColumns(conditions).select(time, *keys, *conditions)
+    flags = {name: F.col(name) for name in conditions}
     return add_up(run.deliver(narrow, lambda batch: interval_counts(batch, time, keys, seconds, **flags)), *conditions)
 
 
@@ -91,7 +95,7 @@ def stream_window_count(
 
     Each batch saves the new totals of the windows it changed, after passing them through ``derive``.
     """
-    totals = _with_bounds(windows.group(stream, key).agg(*_counts(conditions)))
+    totals = _with_bounds(windows.assign(stream, run.max_delay).groupBy("window", key).agg(*_counts(conditions)))
     updates = run.deliver(derive(totals), mode="update")
     return derive(updates.groupBy(*BOUNDS, key).agg(*[F.max(name).alias(name) for name in conditions]))
 
@@ -100,11 +104,20 @@ def stream_window_distinct(stream: DataFrame, run: StreamRun, windows: Windows,
     """Per window, the exact number of distinct non-null values. Each batch saves how many it added.
 
     ``dropDuplicates`` would send every row of a very active value to the same few tasks. An
-    aggregate combines them first, and by keeping the time of the batch that first saw each window
-    and value it also tells which of them are new.
+    aggregate combines them first, and by keeping the time of the batch that first saw a value in a
+    window it also tells which values are new. One row of state covers a value in a span of
+    consecutive windows, so overlapping windows do not multiply the state.
     """
-    batch_time = F.current_timestamp()
-    stamped = stream.dropna(subset=[column]).withColumn("seen", batch_time)
-    seen = windows.group(stamped, column).agg(F.min("seen").alias("first_seen"))
-    new = _with_bounds(seen.where(F.col("first_seen") == batch_time).select("window"))
+    offsets = range(0, _WINDOWS_PER_STATE_ROW * windows.step, windows.step)
+    spans = replace(windows, length=offsets[-1] + windows.length, slide=offsets.stop)
+    batch_time, span_start, second = F.current_timestamp(), F.unix_seconds("window.start"), F.col("second")
+    sightings = spans.assign(stream.dropna(subset=[column]), run.max_delay).withColumns(
+        {"seen": batch_time, "second": F.unix_seconds(windows.time) - span_start}
+    )
+    first_seen = [F.min(F.when(second.between(at, at + windows.length - 1), F.col("seen"))) for at in offsets]
+    state = sightings.groupBy("window", column).agg(F.array(*first_seen).alias("first_seen"))
+    per_window = state.select("window", F.posexplode("first_seen").alias("index", "seen"))
+    start = span_start + F.col("index") * windows.step
+    bounds = [F.timestamp_seconds(bound).alias(side) for side, bound in zip(BOUNDS, (start, start + windows.length))]
+    new = per_window.where(F.col("seen") == batch_time).select(*bounds)
     return add_up(run.deliver(new, lambda batch: count_by(batch, *BOUNDS, name=name), mode="update"), name)

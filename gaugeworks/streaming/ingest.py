@@ -1,6 +1,7 @@
 """Landing a stream in storage: decoded Avro messages, and a table that keeps the newest row per key."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ class NewestRows:
 
     The table is divided by ``part``, a whole number computed from the key columns. A batch reads
     and rewrites only the parts it touches, into a version of its own, so its cost does not grow
-    with the table and a failed batch changes nothing.
+    with the table and a failed batch changes nothing. Each version lists the folders of all parts.
     """
 
     def __init__(
@@ -42,29 +43,34 @@ class NewestRows:
         self._spark, self._folder, self._schema = spark, VersionedFolder(spark, root), schema
         self._keys, self._version, self._part = keys, version, part
 
-    def _current_parts(self) -> dict[int, str]:
-        complete = set(self._folder.versions().values())
-        found = (path.rpartition("/part=") for path in self._folder.storage.glob(f"{self._folder.root}/*/*/part=*"))
-        return {int(part): version + infix + part for version, infix, part in found if version in complete}
+    def _parts_of(self, version: str | None) -> dict[int, str]:
+        return dict(json.loads(self._folder.storage.read(f"{version}/_parts.json"))) if version else {}
 
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of the whole table or of some parts."""
-        current = self._current_parts()
-        paths = [current[part] for part in (current if parts is None else parts) if part in current]
-        return (
-            self._spark.read.load(paths, "parquet", self._schema) if paths else from_rows(self._spark, [], self._schema)
-        )
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return from_rows(self._spark, [], self._schema)
+        return self._spark.read.load(folders, "parquet", self._schema)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows_in(list(self._parts_of(self._folder.latest()).values()))
 
     def merge(self, rows: DataFrame, number: int) -> None:
         """Merge batch ``number`` into the table, unless that has been done before."""
         if self._folder.find(number):
             return
-        arrived = freeze(rows)
+        arrived, parts = freeze(rows), self._parts_of(self._folder.before(number))
         touched = arrived.agg(F.collect_set(self._part)).first()[0]
-        candidates = arrived.unionByName(self.read(touched))
+        candidates = arrived.unionByName(self._rows_in([parts[part] for part in touched if part in parts]))
         newest = candidates.groupBy(*self._keys).agg(F.max_by(F.struct(*rows.columns), self._version).alias("row"))
         merged = newest.select("row.*").withColumn("part", self._part).hint("rebalance", "part")
-        self._folder.commit(number, merged.write.partitionBy("part").parquet)
+
+        def write(version: str) -> None:
+            merged.write.partitionBy("part").parquet(version)
+            current = parts | {part: f"{version}/part={part}" for part in touched}
+            self._folder.storage.write(f"{version}/_parts.json", json.dumps(sorted(current.items())))
+
+        self._folder.commit(number, write)
 
 
 def stream_upsert(

@@ -41,19 +41,23 @@ class OnlineModel(ABC):
     def _prediction(self, state: State) -> Column:
         """The prediction for a row."""
 
-    def state(self) -> State:
-        """The state after the last batch that was learned."""
-        folder = self._states.latest()
+    def _saved(self, folder: str | None) -> State:
         if folder is None:
             return self._initial()
         saved = json.loads(self._states.storage.read(f"{folder}/state.json"))
         return {name: np.array(values) for name, values in saved.items()}
 
+    def state(self) -> State:
+        """The state after the last batch that was learned."""
+        return self._saved(self._states.latest())
+
     def learn(self, batch: DataFrame, number: int) -> None:
         """Learn from batch ``number``, unless that has been done before."""
-        if not self._states.find(number):
-            text = json.dumps({name: values.tolist() for name, values in self._updated(self.state(), batch).items()})
-            self._states.commit(number, lambda folder: self._states.storage.write(f"{folder}/state.json", text))
+        if self._states.find(number):
+            return
+        updated = self._updated(self._saved(self._states.before(number)), batch)
+        text = json.dumps({name: values.tolist() for name, values in updated.items()})
+        self._states.commit(number, lambda folder: self._states.storage.write(f"{folder}/state.json", text))
 
     def train_on(self, stream: DataFrame) -> None:
         """Learn from every batch of the stream."""

@@ -25,17 +25,25 @@ class StreamRun:
 
     With an ``interval`` such as ``"20 seconds"`` the job runs until it is stopped. Without one it
     processes what has arrived and ends; starting it again continues from there.
+
+    Without ``max_delay`` every late row counts, so a job with time windows keeps all of them in its
+    state. With one, such as ``"1 hour"``, older windows are closed and forgotten.
     """
 
     checkpoint: str
     output: str
     interval: str | None = None
+    max_delay: str | None = None
+
+    @classmethod
+    def under(cls, folder: str) -> "StreamRun":
+        """The run whose two folders lie in this one."""
+        return cls(f"{folder}/checkpoint", f"{folder}/output")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "StreamRun":
         """A run that starts from nothing, in the shared folder."""
-        folder = scratch_path(spark, "stream")
-        return cls(f"{folder}/checkpoint", f"{folder}/output")
+        return cls.under(scratch_path(spark, "stream"))
 
     def each_batch(
         self,

@@ -28,6 +28,12 @@ def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("sent_at"))
 
 
+def stream_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``content`` of each file that appears in a folder, with the time it was written as a rising ``file_id``."""
+    written = F.unix_micros("_metadata.file_modification_time").alias("file_id")
+    return spark.readStream.text(folder, wholetext=True).select(written, F.col("value").alias("content"))
+
+
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """The lines read from a socket, timed by arrival. A socket cannot be replayed after a failure."""
     reader = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True)
@@ -56,9 +62,8 @@ def stream_kafka(
     spark: SparkSession, servers: str, topics: str, subscription: str = "subscribe", **options: object
 ) -> DataFrame:
     """The messages of broker topics. This needs the ``spark-sql-kafka`` connector on the class path."""
-    return as_messages(
-        spark.readStream.format("kafka").options(**kafka_options(servers, topics, subscription) | options).load()
-    )
+    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics, subscription) | options)
+    return as_messages(reader.load())
 
 
 def message_lines(messages: DataFrame) -> DataFrame:

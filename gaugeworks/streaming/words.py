@@ -9,7 +9,7 @@ from gaugeworks.operators.aggregates import count_by, explode_words
 from gaugeworks.operators.relational import union_all
 from gaugeworks.plans.shaping import expand_ranges
 from gaugeworks.sources.catalog import sql_query
-from gaugeworks.streaming.counts import add_up, interval_counts, stream_batch_count_by
+from gaugeworks.streaming.counts import Windows, add_up, interval_counts, stream_batch_count_by, stream_window_count
 from gaugeworks.streaming.runs import StreamRun
 
 
@@ -22,6 +22,11 @@ def stream_batch_word_count(lines: DataFrame, run: StreamRun) -> DataFrame:
     return add_up(run.deliver(lines.select("sent_at", "line"), _words_per_second), "n")
 
 
+def stream_window_word_count(lines: DataFrame, run: StreamRun, length: int, slide: int | None = None) -> DataFrame:
+    """The occurrences ``n`` of each word in windows of ``length`` seconds; without a slide they do not overlap."""
+    return stream_window_count(explode_words(lines), run, Windows("sent_at", length, slide), "word", n=F.lit(True))
+
+
 def stream_batch_sql(lines: DataFrame, run: StreamRun, statement: str) -> DataFrame:
     """The answers, over all batches, of SQL that sees each batch as the view ``words(sent_at, word)``."""
 
@@ -65,9 +70,8 @@ def stream_seeded_count(lines: DataFrame, run: StreamRun, initial: DataFrame) ->
     def per_occurrence(batch: DataFrame) -> DataFrame:
         counts = batch.groupBy("word").agg(F.max("total").alias("total"), F.count_if(F.isnull("total")).alias("added"))
         last = F.coalesce("start", F.lit(0)) + F.col("total")
-        spans = counts.join(starts, "word", "left").select(
-            "word", (last - F.col("added") + 1).alias("first"), last.alias("last")
-        )
+        first = last - F.col("added") + 1
+        spans = counts.join(starts, "word", "left").select("word", first.alias("first"), last.alias("last"))
         return expand_ranges(spans, "first", "last", "running_count")
 
     return run.deliver(totals.unionByName(occurrences, allowMissingColumns=True), per_occurrence, mode="update")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeworks.sources.tables import SCHEMAS
 
@@ -36,9 +37,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _close(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return (
-            math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
-        )
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
     return type(left) is type(right) and left == right
@@ -69,6 +69,11 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_partition(df: DataFrame) -> int:
+    """The most rows that one task gets."""
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def text_lines(folder: Path | str) -> list[str]:
     """The sorted lines of the text files that Spark wrote to a folder."""
     files = Path(str(folder).removeprefix("file:")).glob("part-*")

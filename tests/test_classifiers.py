@@ -48,27 +48,39 @@ class LogisticObjective:
 def test_binary_elastic_net(spark, tables, records, reports, tmp_path):
     points = usable(records, "label")
     objective = LogisticObjective(points, l1=0.24, l2=0.03)
-    found = np.array(
-        [
-            [
-                value
-                for _, value in sorted(classifiers.logistic_elastic_net(spark, tables, str(tmp_path / "out")).collect())
-            ]
-        ]
-    )
-    assert objective.value(objective.standardised(found)) == pytest.approx(
-        objective.value(objective.minimiser(1)), rel=1e-4
-    )
+    coefficients = classifiers.logistic_elastic_net(spark, tables, str(tmp_path / "out"))
+    found = objective.standardised(np.array(sorted(coefficients.collect()))[:, 1].reshape(1, 13))
+    assert objective.value(found) == pytest.approx(objective.value(objective.minimiser(1)), rel=1e-4)
     assert len(reports["logistic_elastic_net"][0]["objective_history"]) > 1
     points.aligned(spark.read.parquet(str(tmp_path / "out")))
 
 
 def test_multinomial_elastic_net(spark, tables, records):
     objective = LogisticObjective(usable(records, "category"), l1=0.24, l2=0.03)
-    found = np.array(sorted(classifiers.multinomial_elastic_net(spark, tables).collect()))[:, 2].reshape(3, 13)
-    assert objective.value(objective.standardised(found)) == pytest.approx(
-        objective.value(objective.minimiser(3)), rel=1e-3
-    )
+    coefficients = classifiers.multinomial_elastic_net(spark, tables)
+    found = objective.standardised(np.array(sorted(coefficients.collect()))[:, 2].reshape(3, 13))
+    assert objective.value(found) == pytest.approx(objective.value(objective.minimiser(3)), rel=1e-3)
+
+
+def test_the_chosen_threshold_has_the_best_training_f1(spark, tables, records):
+    points = usable(records, "label")
+    found = points.aligned(classifiers.logistic_best_threshold(spark, tables), 0.4)
+    scores, labels = found.probability[~found.held_out].to_numpy(), points.y[~found.held_out]
+
+    def f1(threshold: float) -> float:
+        return 2 * labels[scores >= threshold].sum() / (labels.sum() + (scores >= threshold).sum())
+
+    assert set(found.threshold) == {max(scores, key=lambda threshold: (f1(threshold), threshold))}
+    assert (found.prediction == (found.probability >= found.threshold)).all()
+    assert (found.prediction == points.y)[found.held_out].mean() >= 0.8
+
+
+def test_held_out_scores_of_the_softmax_model(spark, tables, records):
+    found = classifiers.multinomial_held_out_scores(spark, tables).toPandas().sort_values("category")
+    confusion = found[["as_0", "as_1", "as_2"]].to_numpy()
+    assert confusion.sum() / len(usable(records, "category").y) == pytest.approx(0.4, abs=0.04)
+    np.testing.assert_allclose(found.recall, confusion.diagonal() / confusion.sum(axis=1))
+    assert (found.accuracy >= 0.93).all()
 
 
 def test_overrides(spark, tables, records):

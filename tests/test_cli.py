@@ -1,6 +1,7 @@
 """Each command from raw input to its output."""
 
 import json
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -36,21 +37,43 @@ def _rows(folder, pattern: str = ".") -> list[tuple]:
 def test_list(capsys):
     main(["list"])
     assert "pm_filesystem_kpi_load" in capsys.readouterr().out
+    main(["list", "kernel_density"])
+    assert "bandwidth=3.0" in capsys.readouterr().out
 
 
 def test_run(command, tables):
     assert len(_rows(command("run kernel_density", more=("--tables", tables)))) == 3
 
 
+def test_run_with_options(command, tables):
+    found = _rows(command("run kernel_density --set points=[7] bandwidth=0.5", more=("--tables", tables)))
+    assert [row.x for row in found] == [7]
+
+
+def test_run_refuses_options_that_the_job_lacks(command, tables):
+    with pytest.raises(SystemExit, match="no option colour"):
+        command("run kernel_density --set colour=red", more=("--tables", tables))
+
+
+def test_a_streaming_job_resumes_from_its_state(spark, tables, tmp_path):
+    for _ in range(2):
+        main(["run", "stream_message_counts", "--tables", tables, "--state", str(tmp_path)], spark)
+    assert len(list((tmp_path / "output").iterdir())) == 1
+
+
+def test_watch_counters(command):
+    table = command("watch-counters --once", counter_file(usage_block('<r p="2">37</r>')), "<cut")
+    assert [row.file_sys_usage for row in _rows(table, "*/*/part=*")] == [37.0]
+
+
 def test_load_counters(spark, command, tmp_path):
     database = embedded_database(spark)
     (tmp_path / "login.json").write_text(json.dumps(database.properties))
     connection = "--url", database.url, "--properties", tmp_path / "login.json"
     rejects = command("load-counters", counter_file(usage_block('<r p="2">37</r>')), "<cut", more=connection)
-    assert_rows(
-        read_jdbc(spark, database, "FileSystem_5m").drop("file_id"), [(1709510400, "Node=a,FileSystem=/var", 37.0)]
-    )
-    assert [row.problem for row in _rows(rejects)] == ["not well-formed"]
+    loaded = read_jdbc(spark, database, "FileSystem_5m").drop("file_id")
+    assert_rows(loaded, [(1709510400, "Node=a,FileSystem=/var", 37.0)])
+    assert [(Path(row.file_name).name, row.problem) for row in _rows(rejects)] == [("1.txt", "not well-formed")]
 
 
 def test_extract_airports(command):
@@ -85,11 +108,8 @@ def test_pagerank(command, flag, expected):
 def test_classify_text(command, make_tables):
     texts = [{"doc_id": n, "text": ["poor", "fine"][n % 2]} for n in range(20)]
     folder = make_tables(documents=texts, labels=[{"doc_id": n, "quality": n % 2} for n in range(16)])
-    found = _rows(
-        command(
-            "classify-text", more=("--input", f"{folder}/documents.parquet", "--labels", f"{folder}/labels.parquet")
-        )
-    )
+    inputs = "--input", f"{folder}/documents.parquet", "--labels", f"{folder}/labels.parquet"
+    found = _rows(command("classify-text", more=inputs))
     assert_rows([(row.doc_id, row.prediction) for row in found], [(n, n % 2) for n in range(20)])
 
 

@@ -67,7 +67,7 @@ def test_json_numbers_are_in_plain_notation(check):
     plain = ["1.0", "3", "27.75", "12345678.5", "-100000000.0", "0.00001", "-0.000125", "1" * 30]
     check(
         "string",
-        *json_fields("x", ["v"]),
+        json_fields("x", ["v"]),
         *[(f'{{"v": {value}}}', value) for value in plain],
         ('{"v": "1.0E5"}', "1.0E5"),
     )

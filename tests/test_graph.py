@@ -2,16 +2,18 @@
 
 import heapq
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeworks.jobs import followers
 from gaugeworks.operators.graph import paths, ranking, structure
-from gaugeworks.operators.graph.links import NotConverged
+from gaugeworks.operators.graph.links import NotConverged, laid_out
 from gaugeworks.plans import skew
-from tests.comparison import assert_rows, physical_plan
+from tests.comparison import assert_rows, largest_partition, physical_plan
 
 EDGES = "src bigint, dst bigint, weight double"
 
@@ -53,16 +55,14 @@ def _distances(links: list[tuple], source: int) -> dict[int, float]:
 
 def test_converged_ranks(spark, tables, edges, people):
     found = {row.person_id: row["rank"] for row in followers.pagerank_converged(spark, tables).collect()}
-    assert found == pytest.approx(
-        {key: rank for key, rank in _ranks(edges, _vertices(edges)).items() if key in people}, rel=0.007
-    )
+    expected = {key: rank for key, rank in _ranks(edges, _vertices(edges)).items() if key in people}
+    assert found == pytest.approx(expected, rel=0.007)
 
 
 def test_top_ranked(spark, tables, edges, people):
     complete = {key for key, person in people.items() if None not in (person["username"], person["full_name"])}
-    ranks = _ranks(
-        [edge for edge in edges if complete.issuperset(edge[:2])], sorted(complete.intersection(_vertices(edges)))
-    )
+    between_them = [edge for edge in edges if complete.issuperset(edge[:2])]
+    ranks = _ranks(between_them, sorted(complete.intersection(_vertices(edges))))
     best = sorted(ranks, key=lambda key: -ranks[key])[:5]
     expected = [
         (key, place, people[key]["username"], people[key]["full_name"], ranks[key]) for place, key in enumerate(best, 1)
@@ -114,9 +114,8 @@ def test_long_chains_take_few_iterations(frame):
 
 
 def test_an_absent_source_reaches_nothing(frame):
-    assert_rows(
-        paths.shortest_paths(frame(EDGES, (1, 2, 1.0)), source=42, max_iterations=1), [(1, math.inf), (2, math.inf)]
-    )
+    found = paths.shortest_paths(frame(EDGES, (1, 2, 1.0)), source=42, max_iterations=1)
+    assert_rows(found, [(1, math.inf), (2, math.inf)])
 
 
 @pytest.mark.parametrize(
@@ -137,7 +136,20 @@ def test_reaching_the_limit_is_an_error(frame, loop):
 def test_hubs_are_shared_out_without_changing_results(frame, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
     wheel = [(0, n, 1.0) for n in range(1, 61)] + [(n, n % 60 + 1, 1.0) for n in range(1, 61)] + [(1, 0, 1.0)]
-    ranks = ranking.pagerank_static(frame(EDGES, *wheel), iterations=3)
-    assert "_lane" in physical_plan(ranks)
-    assert_rows(ranks, _ranks(wheel, _vertices(wheel), 3).items())
-    assert_rows(structure.triangle_count(frame(EDGES, *wheel)), [(0, 60), *[(n, 2) for n in range(1, 61)]])
+    graph = frame(EDGES, *wheel)
+    with laid_out(graph) as links:
+        assert links.lanes.hot == [0] and largest_partition(links.edges) < 30
+    assert_rows(ranking.pagerank_static(graph, iterations=3), _ranks(wheel, _vertices(wheel), 3).items())
+    assert_rows(paths.shortest_paths(graph, 59), _distances(wheel, 59).items())
+    assert_rows(paths.connected_components(graph), [(n, 0) for n in range(61)])
+    assert_rows(structure.triangle_count(graph), [(0, 60), *[(n, 2) for n in range(1, 61)]])
+
+
+def test_a_step_shuffles_only_its_messages(frame):
+    with laid_out(frame(EDGES, (1, 1, 0.0), (1, 2, 1.0))) as links:
+        state = links.looped_vertices()
+        for _ in range(3):
+            state = links.gather(state, n=F.count("*"))
+        added_shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", physical_plan(state))
+        assert added_shuffles == ["dst"] * 3
+    assert not links.edges.is_cached

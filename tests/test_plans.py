@@ -2,6 +2,8 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,19 +12,14 @@ from gaugeworks.jobs.points import geometry
 from gaugeworks.operators.joins import equi_join
 from gaugeworks.plans import shaping, skew, workspace
 from gaugeworks.sources.jdbc import embedded_database
-from tests.comparison import assert_rows, physical_plan
-
-
-def _largest_partition(df) -> int:
-    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+from tests.comparison import assert_rows, largest_partition, physical_plan
 
 
 @pytest.fixture
 def hot_rows(spark):
     """A table in which key 0 holds a third of the rows."""
-    return spark.range(0, 90_000, numPartitions=9).withColumn(
-        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    )
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(0, 90_000, numPartitions=9).withColumn("key", key)
 
 
 def test_filters_and_columns_reach_the_scan(spark, tables, settings):
@@ -52,17 +49,24 @@ def test_adaptive_execution_can_split_the_hot_side(hot_rows, settings):
 @pytest.mark.usefixtures("like_a_cluster")
 def test_salting_evens_out_a_join(hot_rows, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
-    hot = skew.hot_keys(hot_rows, "key")
-    joined = skew.salted_join(hot_rows, hot_rows.groupBy("key").count(), "key", hot)
-    assert hot == [0] and joined.count() == 90_000 and _largest_partition(joined) < 20_000
+    lanes = skew.Lanes.of(hot_rows, "key")
+    joined = lanes.deal(hot_rows).join(lanes.copy(hot_rows.groupBy("key").count()), lanes.join_keys)
+    assert lanes.hot == [0] and joined.count() == 90_000 and largest_partition(joined) < 20_000
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (1_000, False)])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(hot_rows, frame, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    joined = hot_rows.join(skew.lookup_side(frame("key bigint, note string", (0, "x" * 2_000))), "key")
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast and joined.count() == 30_000
 
 
 def test_one_long_range_is_expanded_by_many_tasks(frame):
-    expanded = shaping.expand_ranges(
-        frame("first int, last int", (1, 10_000), (5, 4)), "first", "last", "n", rows_per_range=99
-    )
+    ranges = frame("first int, last int", (1, 10_000), (5, 4))
+    expanded = shaping.expand_ranges(ranges, "first", "last", "n", rows_per_range=99)
     assert_rows(expanded, [(n,) for n in range(1, 10_001)])
-    assert _largest_partition(expanded) < 2500
+    assert largest_partition(expanded) < 2500
 
 
 def test_only_small_inputs_are_spread(spark):
@@ -71,6 +75,20 @@ def test_only_small_inputs_are_spread(spark):
     assert shaping.spread(wide) is wide and shaping.spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
 
 
+def test_a_file_of_one_row_group_is_spread(spark, settings, tmp_path):
+    settings({"spark.sql.files.openCostInBytes": "1024"})
+    pq.write_table(pa.table({"n": range(100_000)}), tmp_path / "numbers.parquet")
+    rows, cores = spark.read.parquet(str(tmp_path)), spark.sparkContext.defaultParallelism
+    assert largest_partition(rows) == 100_000
+    assert largest_partition(shaping.spread(rows)) <= 100_000 // cores + 1
+
+
+def test_loops_use_no_more_partitions_than_their_rows_need(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2000"})
+    found = [shaping.partitions_for(spark.range(n), rows_per_task=10) for n in (1, 10_000, 10**6)]
+    assert found == [spark.sparkContext.defaultParallelism, 1000, 2000]
+
+
 def test_a_cluster_never_falls_back_to_this_machine():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

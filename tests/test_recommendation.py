@@ -40,15 +40,13 @@ def test_implicit_preferences(spark, tables, pairs):
 
 def test_recommended_movies_are_liked(spark, tables, pairs, reports):
     found = ratings.recommend_top_movies(spark, tables).toPandas().join(pairs, on=KEYS)
-    assert (
-        found.groupby("user_id")
-        .position.apply(sorted)
-        .to_dict() == {user: list(range(1, 11)) for user, _ in pairs.index}
-    )
+    positions = found.groupby("user_id").position.apply(sorted).to_dict()
+    assert positions == {user: list(range(1, 11)) for user, _ in pairs.index}
     assert found.rating.mean() >= pairs.mean() + 0.5
-    assert reports["recommendations"][0]["precision_at"] == pytest.approx(
-        {k: (found.rating[found.position <= k] > 2.5).mean() for k in (1, 3, 5)}
-    )
+
+    precision = pytest.approx({k: (found.rating[found.position <= k] > 2.5).mean() for k in (1, 3, 5)})
+    assert reports["recommendations"][0]["precision_at"] == precision
+    assert {row.k: row.precision_at_k for row in ratings.recommendation_quality(spark, tables).collect()} == precision
 
 
 def test_top_lists_across_tiles_with_ties(frame, monkeypatch):

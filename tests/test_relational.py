@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.operators import aggregates, joins, ordering, relational
+from gaugeworks.plans import skew
 from tests.comparison import assert_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -41,7 +42,7 @@ def test_joins_are_those_of_sql(frame, how):
 
 @pytest.mark.parametrize(("limit", "join"), [(0, "SortMergeJoin"), (10_000, "BroadcastHashJoin")])
 def test_lookups_broadcast_only_small_tables(frame, monkeypatch, limit, join):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
     codes, table = frame("code string", "N12", "N1 2 3", "X", None), frame(
         "key string, to string", ("N1", "a"), ("N12", None), ("N1 2", "b")
     )

@@ -1,20 +1,23 @@
 """Streams give the same result in several batches, across restarts and replays, as in one."""
 
 import math
+import random
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from gaugeworks.jobs import clickstream
 from gaugeworks.jobs.points import online
 from gaugeworks.operators.aggregates import explode_words
+from gaugeworks.session import CLUSTER_SETTINGS
 from gaugeworks.sources.files import from_rows
 from gaugeworks.streaming import clicks, sources, words
-from gaugeworks.streaming.counts import Windows, stream_running_count, stream_window_count
+from gaugeworks.streaming.counts import Windows, stream_running_count
 from gaugeworks.streaming.experiments import Experiment, interval_moments, stream_ab_test, welch_by_interval
 from gaugeworks.streaming.online import StreamingKMeans, StreamingLinearRegression, StreamingLogisticRegression
 from gaugeworks.streaming.runs import StreamRun
@@ -42,10 +45,12 @@ def interrupted(job, inbox: Inbox, run: StreamRun, *batches: list[tuple]):
 LATE_LINES = [(at(3), "a x x")], [(at(0.5), "x hello"), (at(3.9), "x a")]
 WORD_CASES = {
     "per second": (
-        words.stream_batch_word_count, [(at(0), "x", 1), (at(0), "hello", 1), (at(3), "x", 3), (at(3), "a", 2)]
+        words.stream_batch_word_count,
+        [(at(0), "x", 1), (at(0), "hello", 1), (at(3), "x", 3), (at(3), "a", 2)],
     ),
     "running": (
-        lambda lines, run: stream_running_count(explode_words(lines), run, "word"), [("a", 2), ("x", 4), ("hello", 1)]
+        lambda lines, run: stream_running_count(explode_words(lines), run, "word"),
+        [("a", 2), ("x", 4), ("hello", 1)],
     ),
     "blocklist": (
         lambda lines, run: words.stream_blocklist_count(lines, run, ["a", "hello"]),
@@ -58,7 +63,7 @@ WORD_CASES = {
         [("a", 8), ("a", 9), ("hello", 1), ("x", 1), ("x", 2), ("x", 3), ("x", 4)],
     ),
     "tumbling": (
-        lambda lines, run: stream_window_count(explode_words(lines), run, Windows("sent_at", 4), "word", n=F.lit(True)),
+        partial(words.stream_window_word_count, length=4),
         [(at(0), at(4), word, n) for word, n in (("a", 2), ("x", 4), ("hello", 1))],
     ),
     "sql": (lambda lines, run: words.stream_batch_sql(lines, run, "SELECT count(*) AS n FROM words"), [(3,), (4,)]),
@@ -73,19 +78,26 @@ def test_word_streams_resume(spark, tmp_path, run, case):
 
 
 def test_users_count_once_across_batches(spark, tmp_path, run):
-    batches = [(at(0), 200, 1, 7)] * 2, [(at(1), 200, 1, 7), (at(1), 200, 1, None)], [
-        (at(0), 200, 1, 8),
-        (at(0), 200, 1, 7),
-    ]
-    found = interrupted(
-        lambda views, run: clicks.active_users(views, run, Windows("viewed_at", 3, 2)),
-        Inbox(spark, tmp_path, VIEWS),
-        run,
-        *batches,
+    batches = (
+        [(at(0), 200, 1, 7), (at(0), 200, 1, 7)],
+        [(at(1), 200, 1, 7), (at(1), 200, 1, None)],
+        [(at(0), 200, 1, 8), (at(0), 200, 1, 7)],
     )
+    job = partial(clicks.active_users, windows=Windows("viewed_at", 3, 2))
+    found = interrupted(job, Inbox(spark, tmp_path, VIEWS), run, *batches)
     assert_rows(found, [(at(-1), at(2), 2), (at(1), at(4), 1)])
 
 
+def test_active_users_in_any_order_with_state_on_disk(spark, tmp_path, run, settings):
+    settings(CLUSTER_SETTINGS)
+    draw = random.Random(0)
+    views = [(draw.randrange(400) / 4, draw.randrange(12)) for _ in range(90)]
+    users = {end: {user for second, user in views if end - 15 <= second < end} for end in range(0, 120, 2)}
+    batches = [[(at(second), 200, 1, user) for second, user in views[part::3]] for part in range(3)]
+    found = interrupted(clicks.active_users, Inbox(spark, tmp_path, VIEWS), run, *batches)
+    assert_rows(found, [(at(end - 15), at(end), len(seen)) for end, seen in users.items() if seen])
+
+
 def test_exactly_five_percent_is_no_alert(spark, tmp_path, run):
     batches = [(at(0), 404, 1, 7), (at(0), 404, None, 7)], [(at(1), 200, 1, 7)] * 19 + [(at(1), 200, None, 7)] * 18
     found = interrupted(
@@ -98,14 +110,17 @@ def test_exactly_five_percent_is_no_alert(spark, tmp_path, run):
 
 
 def test_a_maximum_delay_closes_old_windows(spark, tmp_path, run):
-    inbox = Inbox(spark, tmp_path, VIEWS)
+    inbox, bounded = Inbox(spark, tmp_path, VIEWS), replace(run, max_delay="10 seconds")
     for second, user in ((0, 1), (100, 2), (0, 3)):
-        found = clicks.active_users(
-            inbox.put((at(second), 200, 1, user)), run, Windows("viewed_at", 2, max_delay="10 seconds")
-        )
+        found = clicks.active_users(inbox.put((at(second), 200, 1, user)), bounded, Windows("viewed_at", 2))
     assert_rows(found, [(at(0), at(2), 1), (at(100), at(102), 1)])
 
 
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="page_views"):
+        clickstream.stream_page_counts(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(("length", "slide"), [(5, 6), (0, None), (5, 0)])
 def test_impossible_windows_are_refused(length, slide):
     with pytest.raises(ValueError, match="slide"):
@@ -138,17 +153,15 @@ def _welch(control, treated) -> tuple:
 
 def test_ab_test(spark, tables, records, reports):
     views = pd.DataFrame(records("page_views")).dropna(subset=["treated", "dwell_seconds"])
-    starts, values, is_treated = (
-        views.viewed_at.dt.floor("5s"), views.dwell_seconds.to_numpy(), views.treated.to_numpy(bool)
-    )
+    starts = views.viewed_at.dt.floor("5s")
+    values, is_treated = views.dwell_seconds.to_numpy(), views.treated.to_numpy(bool)
     rows = []
     for start in sorted(starts.unique()):
         control, treated = (values[(starts <= start) & (is_treated == group)] for group in (False, True))
         rows.append((start.to_pydatetime(), len(control), len(treated), *_welch(control, treated)))
     stop = next(n for n, row in enumerate(rows) if n == 99 or (row[-1] is not None and row[-1] < 0.05))
-    assert_rows(
-        clickstream.stream_ab_test(spark, tables), [(*row, n == stop) for n, row in enumerate(rows)], tolerance=1.1e-6
-    )
+    expected = [(*row, n == stop) for n, row in enumerate(rows)]
+    assert_rows(clickstream.stream_ab_test(spark, tables), expected, tolerance=1.1e-6)
     assert reports["ab_test"][-1]["n_control"] == rows[-1][1]
 
 
