@@ -28,7 +28,8 @@ def parse_object(text: ColumnOrName, schema: StructType) -> Column:
 def _plain_notation(number: Column) -> Column:
     """Rewrite a double printed like ``1.25E7`` with its digits only."""
     sign, whole, fraction, exponent = (F.regexp_extract(number, _SCIENTIFIC, group) for group in (1, 2, 3, 4))
-    digits, point = F.concat(whole, fraction), exponent.try_cast("int") + 1
+    digits = F.concat(whole, fraction)
+    point = exponent.try_cast("int") + 1
     padded = F.rpad(digits, F.greatest(F.length(digits), point + 1), "0")
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
     large = F.concat(F.left(padded, point), F.lit("."), F.substr(padded, point + 1))

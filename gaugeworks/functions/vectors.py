@@ -1,7 +1,8 @@
 """Arithmetic on dense vectors held as ``array<double>``. Slots count from 0.
 
-Where the width is known, the expressions are spelled out slot by slot: unlike lambda functions,
-that form is compiled by whole-stage code generation. Those functions take a column name.
+Sums over a narrow vector are spelled out slot by slot, because whole-stage code generation compiles
+that form but not lambda functions. Wide vectors use lambda functions, as their code would be too
+long for the JVM to optimise. Functions that may spell out slots take the name of a column.
 """
 
 import itertools
@@ -14,19 +15,17 @@ from pyspark.sql import functions as F
 from gaugeworks.functions import ColumnOrName
 from gaugeworks.functions.numbers import double_array, sql_double
 
+WIDEST_SPELLED_OUT = 16
+
 
 def _slots(vector: str, width: int) -> list[str]:
-    return [f"`{vector}`[{slot}]" for slot in range(width)]
+    return [f"get(`{vector}`, {slot})" for slot in range(width)]
 
 
 def _array(entries: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(entries)})")
 
 
-def _weighted(vector: str, weights: Sequence[float]) -> list[str]:
-    return [f"{slot} * {sql_double(weight)}" for slot, weight in zip(_slots(vector, len(weights)), weights)]
-
-
 def is_complete(vector: ColumnOrName, width: int) -> Column:
     """Whether the vector has exactly ``width`` slots, all finite."""
     # Searching an array for NaN gives null rather than false if the array holds a null.
@@ -37,21 +36,28 @@ def is_complete(vector: ColumnOrName, width: int) -> Column:
 
 def dot(vector: str, weights: Sequence[float], intercept: float = 0.0) -> Column:
     """The dot product with constant weights, plus an intercept."""
-    return F.expr(" + ".join([*_weighted(vector, weights), sql_double(intercept)]))
+    if len(weights) > WIDEST_SPELLED_OUT:
+        return array_sum(elementwise_product(vector, weights)) + float(intercept)
+    terms = [f"{slot} * {sql_double(weight)}" for slot, weight in zip(_slots(vector, len(weights)), weights)]
+    return F.expr(" + ".join([*terms, sql_double(intercept)]))
 
 
 def project(vector: str, directions: Iterable[Sequence[float]]) -> Column:
     """The dot products with several constant directions, as a vector."""
-    return _array(" + ".join(_weighted(vector, direction)) for direction in directions)
+    return F.array(*[dot(vector, direction) for direction in directions]).cast("array<double>")
 
 
 def dot_product(left: str, right: str, width: int) -> Column:
     """The dot product of two vector columns."""
+    if width > WIDEST_SPELLED_OUT:
+        return array_sum(F.zip_with(left, right, lambda a, b: a * b))
     return F.expr(" + ".join(f"{a} * {b}" for a, b in zip(_slots(left, width), _slots(right, width))))
 
 
 def squared_distance(left: str, right: str, width: int) -> Column:
     """The squared Euclidean distance between two vector columns."""
+    if width > WIDEST_SPELLED_OUT:
+        return array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
     gaps = [f"({a} - {b})" for a, b in zip(_slots(left, width), _slots(right, width))]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
@@ -72,21 +78,18 @@ def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def normalize(vector: str, width: int, p: float = 2.0) -> Column:
+def _norm(vector: ColumnOrName, p: float) -> Column:
+    if p == math.inf:
+        return F.greatest(F.array_max(vector), -F.array_min(vector))
+    return F.pow(F.aggregate(vector, F.lit(0.0), lambda total, value: total + F.pow(F.abs(value), p)), 1 / p)
+
+
+def normalize(vector: ColumnOrName, p: float = 2.0) -> Column:
     """The vector scaled to a p-norm of 1; ``p`` may be infinite. A zero vector stays zero."""
     if p < 1:
         raise ValueError(f"p must be at least 1, not {p}")
-    slots = _slots(vector, width)
-    if p == math.inf:
-        norm = f"greatest(array_max(`{vector}`), -array_min(`{vector}`))"
-    elif p == 1:
-        norm = " + ".join(f"abs({slot})" for slot in slots)
-    elif p == 2:
-        norm = f"sqrt({' + '.join(f'{slot} * {slot}' for slot in slots)})"
-    else:
-        norm = f"pow({' + '.join(f'pow(abs({slot}), {sql_double(p)})' for slot in slots)}, {sql_double(1 / p)})"
-    divisors = F.array_repeat(F.expr(norm), width)
-    return F.zip_with(vector, divisors, lambda value, size: F.when(size > 0, value / size).otherwise(value))
+    norms = F.array_repeat(_norm(vector, p), F.size(vector))
+    return F.zip_with(vector, norms, lambda value, norm: F.when(norm > 0, value / norm).otherwise(value))
 
 
 def dct(vector: str, width: int, inverse: bool = False) -> Column:

@@ -53,9 +53,8 @@ def airports_by_latitude(
     """
     northern = filter_range(_airports(spark, tables), "latitude", low=north_of, inclusive=False)
     versions = VersionedFolder(spark, output or scratch_path(spark, "airports-by-latitude"))
-    folder = versions.publish(
-        lambda path: write_text(northern, path, F.concat_ws(", ", "name", "latitude"), single_file)
-    )
+    line = F.concat_ws(", ", "name", "latitude")
+    folder = versions.publish(lambda path: write_text(northern, path, line, single_file))
     report("airports_by_latitude", published=folder)
     return northern.select("line_id", "name", "city", "latitude")
 

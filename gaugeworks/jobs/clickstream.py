@@ -40,23 +40,17 @@ def stream_known_users(spark: SparkSession, tables: str, run: StreamRun | None =
     """Every view by someone with an account, with that person's name."""
     people = read_table(spark, tables, "people").select(F.col("person_id").alias("user_id"), "full_name")
     views = _views(spark, tables).select("view_id", "viewed_at", "user_id")
-    return clicks.stream_enrich(
-        views, run or StreamRun.fresh(spark), people, "user_id"
-    ).select(*views.columns, "full_name")
+    named = clicks.stream_enrich(views, run or StreamRun.fresh(spark), people, "user_id")
+    return named.select(*views.columns, "full_name")
 
 
 def stream_ab_test(
     spark: SparkSession, tables: str, run: StreamRun | None = None, end_at_stop: bool = False
 ) -> DataFrame:
     """Whether treated users stay longer, tested every five seconds, and when the experiment could stop."""
-    return experiments.stream_ab_test(
-        _views(spark, tables),
-        run or StreamRun.fresh(spark),
-        "viewed_at",
-        "treated",
-        "dwell_seconds",
-        end_at_stop=end_at_stop,
-    )
+    views = _views(spark, tables)
+    run = run or StreamRun.fresh(spark)
+    return experiments.stream_ab_test(views, run, "viewed_at", "treated", "dwell_seconds", end_at_stop=end_at_stop)
 
 
 def sequential_patterns(spark: SparkSession, tables: str, min_support: float = 0.5, max_urls: int = 5) -> DataFrame:
@@ -76,7 +70,8 @@ def _windows_sql(length: int) -> str:
 WITH ends AS (
     SELECT *, time_bucket(INTERVAL 2 SECOND, viewed_at) + to_seconds(unnest(range(2, {length} + 2, 2))) AS window_end
     FROM page_views),
-windows AS (SELECT *, window_end - INTERVAL {length} SECOND AS window_start FROM ends WHERE window_start <= viewed_at)"""
+windows AS (
+    SELECT *, window_end - INTERVAL {length} SECOND AS window_start FROM ends WHERE window_start <= viewed_at)"""
 
 
 STREAM_PAGE_COUNTS_SQL = """
@@ -91,8 +86,8 @@ SELECT window_start, window_end, zip_code, count(*) AS n_views, count(*) FILTER
 FROM windows WHERE status IS NOT NULL GROUP BY 1, 2, 3"""
 
 STREAM_ACTIVE_USERS_SQL = f"""{_windows_sql(15)}
-SELECT window_start, window_end, count(DISTINCT user_id) AS n_users FROM windows WHERE user_id IS NOT NULL GROUP BY ALL"""
+SELECT window_start, window_end, count(DISTINCT user_id) AS n_users
+FROM windows WHERE user_id IS NOT NULL GROUP BY ALL"""
 
-STREAM_KNOWN_USERS_SQL = (
-    "SELECT view_id, viewed_at, user_id, full_name FROM page_views JOIN people ON person_id = user_id"
-)
+STREAM_KNOWN_USERS_SQL = """
+SELECT view_id, viewed_at, user_id, full_name FROM page_views JOIN people ON person_id = user_id"""

@@ -63,7 +63,8 @@ def word_count_sorted(spark: SparkSession, tables: str) -> DataFrame:
 
 def text_export_check(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write all documents as text files, and count the lines and words both before and after reading them back."""
-    lines, output = _lines(spark, tables), output or scratch_path(spark, "exported-text")
+    lines = _lines(spark, tables)
+    output = output or scratch_path(spark, "exported-text")
     write_text(lines, output, F.col("line"))
     both = union_tagged("side", written=lines, read_back=read_text(spark, output))
     return both.groupBy("side").agg(
@@ -106,7 +107,8 @@ def text_classifier_saved_model(spark: SparkSession, tables: str, output: str |
 
     The untrained definition goes to ``output/definition`` and the model to ``output/trained``.
     """
-    output, texts = output or scratch_path(spark, "text-classifier"), _documents(spark, tables)
+    output = output or scratch_path(spark, "text-classifier")
+    texts = _documents(spark, tables)
     definition = text_models.text_classifier()
     save_model(spark, definition, f"{output}/definition")
     trained = text_models.train_text_classifier(definition, _labelled(texts, _labels(spark, tables)))
@@ -123,9 +125,8 @@ def word_embeddings(spark: SparkSession, tables: str, word: str | None = None, n
     embeddings = text_models.word2vec(spread(_documents(spark, tables)))
     word = word or embeddings.commonest_word
     report("word_embeddings", neighbours_of=word)
-    nearest = [
-        (place, *found) for place, found in enumerate(embeddings.model.findSynonymsArray(word, n_nearest), start=1)
-    ]
+    synonyms = embeddings.model.findSynonymsArray(word, n_nearest)
+    nearest = [(place, *found) for place, found in enumerate(synonyms, start=1)]
     return _stack(
         spark,
         _EMBEDDINGS,
@@ -140,9 +141,8 @@ def topic_model(
     spark: SparkSession, tables: str, extra_stop_words: Iterable[str] = (), optimizer: str = "online"
 ) -> DataFrame:
     """Twenty topics in rows of two kinds: each topic's leading ``term``, and its weight in each ``document``."""
-    topics = text_models.lda_topics(
-        spread(_documents(spark, tables)), english_stop_words(extra_stop_words), optimizer=optimizer
-    )
+    texts = spread(_documents(spark, tables))
+    topics = text_models.lda_topics(texts, english_stop_words(extra_stop_words), optimizer=optimizer)
     mixtures = topics.mixtures.select(F.col("id").alias("doc_id"), F.posexplode("mixture").alias("topic", "weight"))
     return _stack(spark, _TOPICS, term=topics.terms, document=mixtures).withColumns(
         {"log_likelihood": F.lit(topics.log_likelihood), "perplexity": F.lit(topics.perplexity)}

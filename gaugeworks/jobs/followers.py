@@ -51,9 +51,8 @@ def pagerank_converged(spark: SparkSession, tables: str, tolerance: float = 0.00
 def top_ranked_people(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """The most influential people in the graph of those who have both a user name and a full name."""
     complete = F.col("username").isNotNull() & F.col("full_name").isNotNull()
-    people, edges = structure.attributed_subgraph(
-        _people(spark, tables, "username", "full_name"), _edges(spark, tables), complete
-    )
+    everyone = _people(spark, tables, "username", "full_name")
+    people, edges = structure.attributed_subgraph(everyone, _edges(spark, tables), complete)
     best = top_k(people.join(ranking.pagerank_converged(edges, vertices=people), "id"), [F.desc("rank"), "id"], k)
     return best.select(F.col("id").alias("person_id"), "position", "username", "full_name", "rank")
 
@@ -111,35 +110,34 @@ def power_iteration_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 _VERTICES_SQL = "vertices AS (SELECT follower_id AS id FROM followers UNION SELECT followed_id FROM followers)"
 
-PAGERANK_LINKS_SQL = (
-    """
+
+def _ten_steps(step: str) -> str:
+    """The tables ``ranks_1`` to ``ranks_10``, each made by the same SQL from ``{ranks}``, the one before."""
+    return ",\n".join(f"ranks_{n + 1} AS MATERIALIZED ({step.format(ranks=f'ranks_{n}')})" for n in range(10))
+
+
+_LINKS_STEP_SQL = """
+SELECT dst AS id, 0.15 + 0.85 * sum(rank / n_out) AS rank FROM links JOIN {ranks} r ON r.id = src GROUP BY dst"""
+
+PAGERANK_LINKS_SQL = f"""
 WITH links AS (
     SELECT *, count(*) OVER (PARTITION BY src) AS n_out
     FROM (SELECT DISTINCT follower_id AS src, followed_id AS dst FROM followers)),
-ranks_0 AS (SELECT DISTINCT src AS id, 1.0::DOUBLE AS rank FROM links)"""
-    + "".join(
-        f""",
-ranks_{step + 1} AS MATERIALIZED (
-    SELECT dst AS id, 0.15 + 0.85 * sum(rank / n_out) AS rank FROM links JOIN ranks_{step} r ON r.id = src GROUP BY dst)"""
-        for step in range(10)
-    )
-    + " SELECT id AS vertex_id, rank FROM ranks_10"
-)
-
-PAGERANK_STATIC_SQL = (
-    f"""
+ranks_0 AS (SELECT DISTINCT src AS id, 1.0::DOUBLE AS rank FROM links),
+{_ten_steps(_LINKS_STEP_SQL)}
+SELECT id AS vertex_id, rank FROM ranks_10"""
+
+_STATIC_STEP_SQL = """
+SELECT v.id, 0.15 + 0.85 * coalesce(sum(r.rank / n_out), 0) AS rank
+FROM vertices v LEFT JOIN links ON dst = v.id LEFT JOIN {ranks} r ON r.id = src GROUP BY v.id"""
+
+PAGERANK_STATIC_SQL = f"""
 WITH {_VERTICES_SQL},
-links AS (SELECT follower_id AS src, followed_id AS dst, count(*) OVER (PARTITION BY follower_id) AS n_out FROM followers),
-ranks_0 AS (SELECT id, 1.0::DOUBLE AS rank FROM vertices)"""
-    + "".join(
-        f""",
-ranks_{step + 1} AS MATERIALIZED (
-    SELECT v.id, 0.15 + 0.85 * coalesce(sum(r.rank / n_out), 0) AS rank
-    FROM vertices v LEFT JOIN links ON dst = v.id LEFT JOIN ranks_{step} r ON r.id = src GROUP BY v.id)"""
-        for step in range(10)
-    )
-    + " SELECT id AS vertex_id, rank FROM ranks_10"
-)
+links AS (
+    SELECT follower_id AS src, followed_id AS dst, count(*) OVER (PARTITION BY follower_id) AS n_out FROM followers),
+ranks_0 AS (SELECT id, 1.0::DOUBLE AS rank FROM vertices),
+{_ten_steps(_STATIC_STEP_SQL)}
+SELECT id AS vertex_id, rank FROM ranks_10"""
 
 TRIANGLE_COUNT_SQL = f"""
 WITH {_VERTICES_SQL},

@@ -73,7 +73,8 @@ def stream_message_counts(
     spark: SparkSession, tables: str, run: StreamRun | None = None, seconds: int = 2
 ) -> DataFrame:
     """How many messages each topic received in each interval; the payloads are never read."""
-    messages, run = stream_table(spark, tables, "topic_messages"), run or StreamRun.fresh(spark)
+    messages = stream_table(spark, tables, "topic_messages")
+    run = run or StreamRun.fresh(spark)
     return stream_batch_count_by(messages, run, "sent_at", ["topic"], seconds, n_messages=F.lit(True))
 
 

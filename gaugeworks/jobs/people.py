@@ -66,7 +66,8 @@ def people_json_to_parquet(
 _PROFILES_SQL = "WITH profiles AS (SELECT *, CASE WHEN json_valid(profile) THEN profile END AS body FROM people)"
 
 JSON_FIELD_EXTRACT_SQL = f"""{_PROFILES_SQL}
-SELECT person_id, username, json_extract_string(body, '$.k') AS k, json_extract_string(body, '$.v') AS v FROM profiles"""
+SELECT person_id, username, json_extract_string(body, '$.k') AS k, json_extract_string(body, '$.v') AS v
+FROM profiles"""
 
 PEOPLE_JSON_TO_PARQUET_SQL = f"""{_PROFILES_SQL}
 SELECT person_id, 'Name: ' || full_name AS caption, age, json_extract_string(body, '$.address.city') AS city,

@@ -99,7 +99,8 @@ def multinomial_held_out_scores(spark: SparkSession, tables: str) -> DataFrame:
 )
 def logistic_refit_overrides(spark: SparkSession, tables: str) -> DataFrame:
     """The predictions of one logistic learner as it is, and with a penalty and a threshold laid over it."""
-    points, learner = labelled_rows(spark, tables, "label"), LogisticRegression(family="binomial", regParam=0.01)
+    points = labelled_rows(spark, tables, "label")
+    learner = LogisticRegression(family="binomial", regParam=0.01)
 
     def scored(overrides: Sequence[Mapping[str, float]]) -> DataFrame:
         model = fit_with_params(learner, points, *overrides)

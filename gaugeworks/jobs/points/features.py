@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions import vectors
 from gaugeworks.functions.numbers import is_finite
-from gaugeworks.jobs.points.inputs import SLOTS_SQL, USABLE_SQL, WIDTH, all_points, labelled_rows, per_point, usable_points
+from gaugeworks.jobs.points.inputs import (
+    SLOTS_SQL,
+    USABLE_SQL,
+    WIDTH,
+    all_points,
+    labelled_rows,
+    per_point,
+    usable_points,
+)
 from gaugeworks.learning.fitting import saved_and_loaded
 from gaugeworks.learning.stages import LinearScorer, Shift
 from gaugeworks.operators import features
@@ -67,9 +75,8 @@ def feature_crosses(spark: SparkSession, tables: str) -> DataFrame:
         "interaction": vectors.interact(target=1, narrow=3, wide=3),
     }
     named = F.array(*[F.struct(F.lit(kind).alias("kind"), terms.alias("terms")) for kind, terms in kinds.items()])
-    return parts.select("point_id", F.inline(named)).select(
-        "point_id", "kind", F.posexplode("terms").alias("position", "value")
-    )
+    per_kind = parts.select("point_id", F.inline(named))
+    return per_kind.select("point_id", "kind", F.posexplode("terms").alias("position", "value"))
 
 
 def vector_row_transforms(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,9 +84,9 @@ def vector_row_transforms(spark: SparkSession, tables: str) -> DataFrame:
     return _per_slot(
         usable_points(spark, tables),
         weighted=vectors.elementwise_product("features", range(WIDTH)),
-        unit_l1=vectors.normalize("features", WIDTH, 1),
-        unit_l2=vectors.normalize("features", WIDTH, 2),
-        unit_max=vectors.normalize("features", WIDTH, math.inf),
+        unit_l1=vectors.normalize("features", 1),
+        unit_l2=vectors.normalize("features", 2),
+        unit_max=vectors.normalize("features", math.inf),
         dct=vectors.dct("features", WIDTH),
     )
 
@@ -105,10 +112,8 @@ def chi_square_feature_selection(
     ranking = freeze(features.chi_square_select(points, "features", WIDTH, "label", keep, bin_width=16))
     selected = sorted(row["slot"] for row in ranking.where("selected").collect())
     reduced = vectors.slice_vector("features", selected).cast("array<double>").alias("features")
-    write_parquet(
-        per_point(points, F.col("label").cast("int").alias("category"), reduced),
-        output or scratch_path(spark, "selected"),
-    )
+    category = F.col("label").cast("int").alias("category")
+    write_parquet(per_point(points, category, reduced), output or scratch_path(spark, "selected"))
     return ranking
 
 
@@ -170,9 +175,11 @@ FROM slots JOIN statistics USING (slot)"""
 
 CHI_SQUARE_FEATURE_SELECTION_SQL = f"""
 WITH {SLOTS_SQL},
-cells AS (SELECT slot, floor(x / 16) AS bin, category, count(*) AS n FROM slots WHERE category IN (0, 1, 2) GROUP BY ALL),
+cells AS (
+    SELECT slot, floor(x / 16) AS bin, category, count(*) AS n FROM slots WHERE category IN (0, 1, 2) GROUP BY ALL),
 grid AS (
-    SELECT slot, bin, category, coalesce(n, 0) AS observed, in_bin * in_category / sum(n) OVER (PARTITION BY slot) AS expected
+    SELECT slot, bin, category, coalesce(n, 0) AS observed,
+           in_bin * in_category / sum(n) OVER (PARTITION BY slot) AS expected
     FROM (SELECT slot, bin, sum(n) AS in_bin FROM cells GROUP BY ALL)
     JOIN (SELECT slot, category, sum(n) AS in_category FROM cells GROUP BY ALL) USING (slot)
     LEFT JOIN cells USING (slot, bin, category)),
@@ -180,7 +187,8 @@ tests AS (
     SELECT slot, sum((observed - expected) ** 2 / expected) AS statistic,
            ((count(DISTINCT bin) - 1) * (count(DISTINCT category) - 1))::INT AS dof
     FROM grid GROUP BY slot)
-SELECT *, row_number() OVER (ORDER BY round(statistic, 9) DESC, slot)::INT AS position, position = 1 AS selected FROM tests"""
+SELECT *, row_number() OVER (ORDER BY round(statistic, 9) DESC, slot)::INT AS position, position = 1 AS selected
+FROM tests"""
 
 CUSTOM_STAGE_SCORING_SQL = f"""
 WITH {USABLE_SQL}

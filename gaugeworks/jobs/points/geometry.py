@@ -51,7 +51,8 @@ def column_cosine_sampled(spark: SparkSession, tables: str, threshold: float = 0
 
 def pca_projection(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
     """The points on their leading principal components, which are reported."""
-    points, names = usable_points(spark, tables), [f"pc{number + 1}" for number in range(k)]
+    points = usable_points(spark, tables)
+    names = [f"pc{number + 1}" for number in range(k)]
     components = matrix.pca(points, "features", WIDTH, k)
     report("principal_components", components=components.tolist())
     if not len(components):
@@ -66,7 +67,7 @@ def truncated_svd(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     values, right = matrix.svd(points, "features", WIDTH, k)
     entries = [("s", component, 0, value) for component, value in enumerate(values)]
     entries += [("v", component, slot, value) for (component, slot), value in np.ndenumerate(right)]
-    projected = project("features", right / values[:, None]).cast("array<double>")
+    projected = project("features", right / values[:, None])
     left = points.select(
         F.lit("u").alias("factor"),
         F.col("point_id").alias("entry_id"),

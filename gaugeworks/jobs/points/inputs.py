@@ -12,7 +12,10 @@ from gaugeworks.sources.tables import read_table
 
 Reader = Callable[[SparkSession, str, str], DataFrame]
 
+# A point has this many features, of which the first few have unit scale.
 WIDTH = 12
+UNIT_SCALE_SLOTS = 3
+
 CLASSES = {"label": (0, 1), "category": (0, 1, 2)}
 N_CATEGORIES = len(CLASSES["category"])
 

@@ -3,39 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.jobs.points.inputs import WIDTH, feature_rows, hold_out, labelled_rows, per_point
+from gaugeworks.jobs.points.inputs import UNIT_SCALE_SLOTS, WIDTH, feature_rows, hold_out, labelled_rows, per_point
 from gaugeworks.operators.aggregates import count_by
+from gaugeworks.plans.workspace import scratch_path
 from gaugeworks.sources.files import from_rows
 from gaugeworks.sources.tables import stream_table
-from gaugeworks.streaming.online import OnlineModel, StreamingKMeans, StreamingLinearRegression, StreamingLogisticRegression
+from gaugeworks.streaming.online import (
+    OnlineModel,
+    StreamingKMeans,
+    StreamingLinearRegression,
+    StreamingLogisticRegression,
+)
 from gaugeworks.streaming.runs import StreamRun
 from gaugeworks.streaming.sources import replay
 
-_UNIT_SCALE_SLOTS = 3
+HELD_OUT_SHARE = 0.2
 
 
 def _train(model: OnlineModel, rows: DataFrame, batches: int) -> None:
+    run = StreamRun.fresh(rows.sparkSession)
     for stream in replay(rows, "id", batches):
-        model.train_on(stream)
+        model.train_on(stream, run)
 
 
 def stream_kmeans(spark: SparkSession, tables: str, k: int = 3, batches: int = 3) -> DataFrame:
     """Centres kept up to date over the stream, and how many points of a second stream are nearest to each."""
-    model = StreamingKMeans(spark, StreamRun.fresh(spark), WIDTH, k)
+    model = StreamingKMeans(spark, scratch_path(spark, "centres"), WIDTH, k)
     _train(model, feature_rows(spark, tables), batches)
     assigned = model.predict_on(feature_rows(spark, tables, read=stream_table), StreamRun.fresh(spark))
-    sizes, state = dict(count_by(assigned, "prediction").collect()), model.state()
-    rows = [
-        (index, state["centres"][index].tolist(), state["weights"][index], sizes.get(index, 0)) for index in range(k)
-    ]
+    sizes = dict(count_by(assigned, "prediction").collect())
+    state = model.state()
+    clusters = enumerate(zip(state["centres"].tolist(), state["weights"]))
+    rows = [(cluster, centre, weight, sizes.get(cluster, 0)) for cluster, (centre, weight) in clusters]
     return from_rows(spark, rows, "cluster int, centre array<double>, weight double, n_nearest bigint")
 
 
 def _learn_and_score(spark: SparkSession, tables: str, kind: type[OnlineModel], label: str, batches: int) -> DataFrame:
-    model = kind(spark, StreamRun.fresh(spark), _UNIT_SCALE_SLOTS)
-    _, train = hold_out(labelled_rows(spark, tables, label, model.width), 0.2)
+    model = kind(spark, scratch_path(spark, "weights"), UNIT_SCALE_SLOTS)
+    _, train = hold_out(labelled_rows(spark, tables, label, model.width), HELD_OUT_SHARE)
     _train(model, train, batches)
-    arriving, _ = hold_out(labelled_rows(spark, tables, label, model.width, read=stream_table), 0.2)
+    arriving, _ = hold_out(labelled_rows(spark, tables, label, model.width, read=stream_table), HELD_OUT_SHARE)
     weights = [F.lit(weight).alias(f"w{slot}") for slot, weight in enumerate(model.state()["weights"].tolist())]
     return per_point(model.predict_on(arriving, StreamRun.fresh(spark)), "held_out", *weights, "prediction")
 

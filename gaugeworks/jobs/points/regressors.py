@@ -24,7 +24,8 @@ from gaugeworks.sources.files import from_rows, write_parquet
 
 _PREDICTIONS = "point_id bigint, held_out boolean, prediction double"
 _LINEAR_FIT = "slot int, coefficient double, rmse double, r2 double"
-_GLM_FIT = "slot int, coefficient double, std_error double, t double, p_value double, deviance double, dispersion double, aic double"
+_GLM_FIT = """slot int, coefficient double, std_error double, t double, p_value double,
+    deviance double, dispersion double, aic double"""
 _GRID = """penalty decimal(3,2), l1_share decimal(2,1), has_intercept boolean, validation_rmse double,
     is_best boolean, test_rmse double"""
 _COMPARISON = """point_id bigint, held_out boolean, prediction_full double, prediction_reduced double,
@@ -106,24 +107,17 @@ def boosted_regressor(spark: SparkSession, tables: str, output: str | None = Non
 def regression_grid_search(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Twelve elastic nets compared on a validation split; the winner's test predictions go to ``output``."""
     points, train = hold_out(labelled_rows(spark, tables, "target"), 0.1)
+    if not train.agg(F.min("label") < F.max("label")).first()[0]:
+        raise NoTrainingData("a penalised regression needs a target that varies")
     grid = settings_grid(regParam=(0.1, 0.01), elasticNetParam=(0.0, 0.5, 1.0), fitIntercept=(True, False))
     selection = train_validation_split(train, LinearRegression(), grid, RegressionEvaluator(metricName="rmse"))
     tested = _write_residuals(selection.model, points.where("held_out"), output)
     test_rmse = regression_metrics(tested, "prediction", "target").first()["rmse"]
     rows = []
     for index, (settings, score) in enumerate(zip(grid, selection.scores)):
-        penalty, l1_share, has_intercept = settings.values()
+        penalty, l1_share = (Decimal(str(settings[name])) for name in ("regParam", "elasticNetParam"))
         is_best = index == selection.best
-        rows.append(
-            (
-                Decimal(str(penalty)),
-                Decimal(str(l1_share)),
-                has_intercept,
-                score,
-                is_best,
-                test_rmse if is_best else None,
-            )
-        )
+        rows.append((penalty, l1_share, settings["fitIntercept"], score, is_best, test_rmse if is_best else None))
     return from_rows(spark, rows, _GRID)
 
 

@@ -13,15 +13,14 @@ from gaugeworks.plans.shaping import spread
 from gaugeworks.plans.skew import lookup_side
 from gaugeworks.plans.workspace import freeze, scratch_path
 from gaugeworks.reporting import report
-from gaugeworks.sources.vector_text import parse_libsvm, write_sparse_vectors
+from gaugeworks.sources.vector_text import highest_index, parse_libsvm, write_sparse_vectors
 
 
 def libsvm_load(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The entries of the valid LIBSVM lines, after storing them as sparse vectors and reading them back."""
     lines = all_points(spark, tables).select("point_id", "sparse_line")
     parsed = freeze(parse_libsvm(spread(lines), "sparse_line"))
-    highest_index = F.coalesce(F.max(F.array_max("slots")) + 1, F.lit(0))
-    n_invalid, width = parsed.agg(F.count_if(~F.col("valid")), highest_index).first()
+    n_invalid, width = parsed.agg(F.count_if(~F.col("valid")), highest_index()).first()
     report("libsvm_lines", n_invalid=n_invalid)
     output = output or scratch_path(spark, "sparse-vectors")
     stored = write_sparse_vectors(parsed.where("valid").drop("valid"), width, output)
@@ -76,9 +75,11 @@ def random_normal_vectors(spark: SparkSession, tables: str, width: int = 2, seed
 LIBSVM_LOAD_SQL = """
 WITH parsed AS (
     SELECT point_id, split_part(ltrim(sparse_line, ' '), ' ', 1)::DOUBLE AS line_label,
-           list_transform(regexp_extract_all(sparse_line, '([0-9]+):', 1), lambda i: coalesce(try_cast(i AS INT), 0)) AS indices,
+           list_transform(regexp_extract_all(sparse_line, '([0-9]+):', 1),
+                          lambda i: coalesce(try_cast(i AS INT), 0)) AS indices,
            regexp_extract_all(sparse_line, ':([^ ]+)', 1)::DOUBLE[] AS numbers
-    FROM labeled_points WHERE regexp_full_match(sparse_line, ' *-?[0-9]+([.][0-9]+)?( +[0-9]+:-?[0-9]+([.][0-9]+)?)* *')),
+    FROM labeled_points
+    WHERE regexp_full_match(sparse_line, ' *-?[0-9]+([.][0-9]+)?( +[0-9]+:-?[0-9]+([.][0-9]+)?)* *')),
 valid AS (SELECT * FROM parsed WHERE indices = list_sort(list_distinct(indices)) AND NOT list_contains(indices, 0))
 SELECT point_id, unnest(if(indices = [], [NULL], indices)) - 1 AS slot, line_label, unnest(numbers) AS value,
        (SELECT coalesce(max(list_max(indices)), 0) FROM valid) AS n_features

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.distributions import normal_cdf, uniform_cdf
 from gaugeworks.functions.numbers import is_finite
-from gaugeworks.jobs.points.inputs import CLASSES, SLOTS_SQL, USABLE_SQL, WIDTH, all_points, usable_points
+from gaugeworks.jobs.points.inputs import (
+    CLASSES,
+    SLOTS_SQL,
+    UNIT_SCALE_SLOTS,
+    USABLE_SQL,
+    WIDTH,
+    all_points,
+    usable_points,
+)
 from gaugeworks.operators import metrics, statistics
 
 DISTRIBUTIONS = {"normal": normal_cdf, "uniform": partial(uniform_cdf, low=-3.0, high=3.0)}
 
-_UNIT_SCALE_SLOTS = 3
 _GUESSED_CATEGORY_SLOT = 10
 
 
@@ -31,9 +38,8 @@ def ks_distribution_test(
     spark: SparkSession, tables: str, distributions: Mapping[str, Callable[[Column], Column]] = DISTRIBUTIONS
 ) -> DataFrame:
     """Kolmogorov-Smirnov tests of the three slots of unit scale against each distribution function."""
-    values = usable_points(spark, tables).select(
-        F.posexplode(F.slice("features", 1, _UNIT_SCALE_SLOTS)).alias("slot", "value")
-    )
+    tested = F.slice("features", 1, UNIT_SCALE_SLOTS)
+    values = usable_points(spark, tables).select(F.posexplode(tested).alias("slot", "value"))
     return statistics.ks_test(values, "slot", "value", distributions)
 
 
@@ -73,9 +79,11 @@ FROM (VALUES (-1), (2), (5)) points(x) LEFT JOIN labeled_points ON isfinite(targ
 
 BINARY_THRESHOLD_METRICS_SQL = """
 WITH counts AS (
-    SELECT target AS threshold, (sum(sum(label)) OVER falling)::BIGINT AS tp, (sum(sum(1 - label)) OVER falling)::BIGINT AS fp,
+    SELECT target AS threshold, (sum(sum(label)) OVER falling)::BIGINT AS tp,
+           (sum(sum(1 - label)) OVER falling)::BIGINT AS fp,
            sum(sum(label)) OVER () AS positives, sum(sum(1 - label)) OVER () AS negatives
-    FROM labeled_points WHERE label IN (0, 1) AND isfinite(target) GROUP BY target WINDOW falling AS (ORDER BY target DESC)),
+    FROM labeled_points WHERE label IN (0, 1) AND isfinite(target) GROUP BY target
+    WINDOW falling AS (ORDER BY target DESC)),
 rates AS (
     SELECT threshold, tp, fp, tp / (tp + fp) AS precision, coalesce(tp / nullif(positives, 0), 0) AS recall,
            coalesce(fp / nullif(negatives, 0), 0) AS fpr, 2 * tp / (positives + tp + fp) AS f1,
@@ -91,7 +99,8 @@ FROM steps"""
 
 MULTICLASS_METRICS_SQL = f"""
 WITH {USABLE_SQL},
-guesses AS (SELECT category, features[11] AS guess FROM usable WHERE category IN (0, 1, 2) AND features[11] IN (0, 1, 2)),
+guesses AS (
+    SELECT category, features[11] AS guess FROM usable WHERE category IN (0, 1, 2) AND features[11] IN (0, 1, 2)),
 classes AS (
     SELECT category, count(*) FILTER (guess = 0) AS as_0, count(*) FILTER (guess = 1) AS as_1,
            count(*) FILTER (guess = 2) AS as_2, count(*) FILTER (guess = category) AS correct, count(*) AS size,
@@ -102,6 +111,7 @@ scores AS (
            2 * correct / (predicted + size) AS f1, coalesce((predicted - correct) / nullif(total - size, 0), 0) AS fpr
     FROM classes)
 SELECT * EXCLUDE (correct, size, predicted, total), sum(correct) OVER () / total AS accuracy,
-       sum(precision * size) OVER () / total AS weighted_precision, sum(recall * size) OVER () / total AS weighted_recall,
+       sum(precision * size) OVER () / total AS weighted_precision,
+       sum(recall * size) OVER () / total AS weighted_recall,
        sum(f1 * size) OVER () / total AS weighted_f1, sum(fpr * size) OVER () / total AS weighted_fpr
 FROM scores"""

@@ -34,22 +34,24 @@ def _pairs(ratings: DataFrame) -> DataFrame:
     return freeze(split_train_test(pairs, "user_id", "item_id", test_share=HELD_OUT_SHARE))
 
 
-def _centred_pairs(spark: SparkSession, tables: str) -> DataFrame:
+def _centred_pairs(ratings: DataFrame) -> DataFrame:
     """The pairs with a rating that is positive if the user liked the movie."""
-    return _pairs(_ratings(spark, tables)).withColumn("rating", F.col("rating") - NEUTRAL_RATING)
+    return _pairs(ratings).withColumn("rating", F.col("rating") - NEUTRAL_RATING)
 
 
 def _held_out_rmse(scored: DataFrame, prediction: str, label: str) -> float | None:
     return regression_metrics(scored.where("held_out"), prediction, label).first()["rmse"]
 
 
-def predict_ratings(ratings: DataFrame, model_folder: str) -> DataFrame:
+def predict_ratings(
+    ratings: DataFrame, model_folder: str, rank: int = 10, iterations: int = 5, penalty: float = 0.01
+) -> DataFrame:
     """Factorise four fifths of the rated pairs, save the factors, and predict all pairs with them."""
     pairs = _pairs(ratings)
     sizes = pairs.agg(F.count("*"), F.count_distinct("user_id"), F.count_distinct("item_id"))
     n_ratings, n_users, n_movies = sizes.first()
     report("ratings", n_ratings=n_ratings, n_users=n_users, n_movies=n_movies)
-    trained = als_explicit(pairs.where("NOT held_out"), iterations=5)
+    trained = als_explicit(pairs.where("NOT held_out"), rank, iterations, penalty)
     scored = saved_and_loaded(ratings.sparkSession, trained, model_folder).predict(pairs)
     report("rating_prediction", held_out_rmse=_held_out_rmse(scored, "prediction", "rating"))
     return scored.withColumnRenamed("item_id", "movie_id")
@@ -61,11 +63,10 @@ def rating_prediction(spark: SparkSession, tables: str, output: str | None = Non
     return predict_ratings(_ratings(spark, tables), output or scratch_path(spark, "factors"))
 
 
-@empty_without_training_data("user_id bigint, movie_id bigint, liked int, held_out boolean, score double")
-def implicit_preference_prediction(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether users like the movies they rated, with the distance from a neutral rating as confidence."""
-    pairs = _centred_pairs(spark, tables)
-    factors = als_implicit(pairs.where("NOT held_out"))
+def predict_likes(ratings: DataFrame, rank: int = 10, iterations: int = 20, penalty: float = 1.0) -> DataFrame:
+    """Learn from four fifths of the rated pairs whether the user likes the movie, and score all pairs."""
+    pairs = _centred_pairs(ratings)
+    factors = als_implicit(pairs.where("NOT held_out"), rank, iterations, penalty)
     scored = factors.predict(pairs).select(
         "user_id",
         F.col("item_id").alias("movie_id"),
@@ -77,10 +78,16 @@ def implicit_preference_prediction(spark: SparkSession, tables: str) -> DataFram
     return scored
 
 
+@empty_without_training_data("user_id bigint, movie_id bigint, liked int, held_out boolean, score double")
+def implicit_preference_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether users like the movies they rated, with the distance from a neutral rating as confidence."""
+    return predict_likes(_ratings(spark, tables))
+
+
 @empty_without_training_data("user_id bigint, position int, movie_id bigint, score double")
 def recommend_top_movies(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """The best movies for every user, those already rated included."""
-    pairs = _centred_pairs(spark, tables)
+    pairs = _centred_pairs(_ratings(spark, tables))
     best = freeze(recommend_top_n(als_explicit(pairs), n))
     quality = ranking_metrics(best, pairs.where("rating > 0"), "user_id", "item_id")
     report("recommendations", precision_at=dict(quality.select("k", "precision_at_k").collect()))
@@ -90,7 +97,7 @@ def recommend_top_movies(spark: SparkSession, tables: str, n: int = 10) -> DataF
 @empty_without_training_data("k int, precision_at_k double, ndcg_at_k double, mean_average_precision double")
 def recommendation_quality(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """How well the recommendations rank the movies that each user is known to like."""
-    pairs = _centred_pairs(spark, tables)
+    pairs = _centred_pairs(_ratings(spark, tables))
     return ranking_metrics(recommend_top_n(als_explicit(pairs), n), pairs.where("rating > 0"), "user_id", "item_id")
 
 

@@ -1,5 +1,7 @@
 """Reports on two CSV exports of questionnaires: one of developers and one of makerspaces."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,28 +92,26 @@ def _makerspaces(spark: SparkSession, tables: str) -> DataFrame:
     return records.where(F.col("timestamp") != "Timestamp").select("code")
 
 
-def _spaces_per_region(spark: SparkSession, tables: str, match, spaces: DataFrame, code) -> DataFrame:
-    located = match(spaces, code, read_table(spark, tables, "postcode_districts"), "postcode", "region")
-    return count_by(located, "region", name="n_spaces")
+def _spaces_per_region(spaces: DataFrame, tables: str, match: Callable[..., DataFrame]) -> DataFrame:
+    districts = read_table(spaces.sparkSession, tables, "postcode_districts")
+    return count_by(match(spaces, "code", districts, "postcode", "region"), "region", name="n_spaces")
 
 
 def makerspace_regions_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """Makerspaces per region, by the first word of each postcode; spaces without one are left out."""
     spaces = _makerspaces(spark, tables).where(F.col("code") != "")
-    return _spaces_per_region(spark, tables, broadcast_lookup, spaces, F.substring_index("code", " ", 1))
+    return _spaces_per_region(spaces.withColumn("code", F.substring_index("code", " ", 1)), tables, broadcast_lookup)
 
 
 def makerspace_regions_shortest_prefix(spark: SparkSession, tables: str) -> DataFrame:
     """Makerspaces per region, by the shortest known prefix of each postcode without its white space."""
-    code = F.regexp_replace("code", r"\s+", "")
-    return _spaces_per_region(
-        spark, tables, shortest_prefix_lookup, _makerspaces(spark, tables).select(code.alias("code")), "code"
-    )
+    spaces = _makerspaces(spark, tables).withColumn("code", F.regexp_replace("code", r"\s+", ""))
+    return _spaces_per_region(spaces, tables, shortest_prefix_lookup)
 
 
 def makerspace_regions_prefix_join(spark: SparkSession, tables: str) -> DataFrame:
     """Makerspaces per region, counting a space for every district that starts its postcode."""
-    return _spaces_per_region(spark, tables, prefix_join, _makerspaces(spark, tables), "code")
+    return _spaces_per_region(_makerspaces(spark, tables), tables, prefix_join)
 
 
 _RESPONSES_SQL = f"""

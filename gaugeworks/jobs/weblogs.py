@@ -30,12 +30,10 @@ def _daily_logs(spark: SparkSession, tables: str, days: Sequence[date]) -> list[
 
 def sample_logs(logs: Sequence[DataFrame], output: str, fraction: float = 0.1, seed: Seed = 0) -> DataFrame:
     """A sample with replacement of the logs' lines other than headers, also written once per draw."""
-    sample = freeze(
-        sample_fraction(weblogs.without_headers(union_all(logs)), "line_id", fraction, replace=True, seed=seed)
-    )
-    write_text(
-        sample.select(F.explode(F.array_repeat("line", F.col("times_drawn"))).alias("line")), output, F.col("line")
-    )
+    requests = weblogs.without_headers(union_all(logs))
+    sample = freeze(sample_fraction(requests, "line_id", fraction, replace=True, seed=seed))
+    per_draw = sample.select(F.explode(F.array_repeat("line", F.col("times_drawn"))).alias("line"))
+    write_text(per_draw, output, F.col("line"))
     return sample
 
 
@@ -71,7 +69,8 @@ def access_log_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 def log_file_line_search(spark: SparkSession, tables: str) -> DataFrame:
     """Per log file: its length, its first line, and how many lines pass each of three text tests."""
-    return read_table(spark, tables, "web_log_lines").groupBy("file_name").agg(
+    lines = read_table(spark, tables, "web_log_lines")
+    return lines.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         F.min_by("line", "line_id").alias("first_line"),
         F.count_if(matches_text("line", "bytes")).alias("n_containing"),

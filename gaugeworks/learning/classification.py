@@ -82,11 +82,13 @@ def _sparse_svm(train: DataFrame, width: int, penalty: float, iterations: int) -
         deviations = np.sqrt(np.diag(summary.scatter) / summary.n)
         scale = np.divide(1, deviations, out=np.zeros(width), where=deviations > 0)
         curvature = max(np.linalg.eigvalsh(summary.scatter * np.outer(scale, scale))[-1] / summary.n, 1)
-        step, shrink = _HINGE_SMOOTHING / curvature, np.append(np.full(width, penalty), 0)
+        step = _HINGE_SMOOTHING / curvature
+        shrink = np.append(np.full(width, penalty), 0)
         weights = ahead = np.zeros(width + 1)
 
         def gradient(block: np.ndarray) -> np.ndarray:
-            x, y = np.column_stack([(block[:, :-1] - summary.mean) * scale, np.ones(len(block))]), block[:, -1]
+            x = np.column_stack([(block[:, :-1] - summary.mean) * scale, np.ones(len(block))])
+            y = block[:, -1]
             return x.T @ (-y * np.clip((1 - y * (x @ ahead)) / _HINGE_SMOOTHING, 0, 1))
 
         for done in range(iterations):
@@ -105,7 +107,8 @@ def linear_svm(
         coefficients, intercept = _sparse_svm(train, width, penalty, max_iterations)
     elif norm == "l2":
         model = fit(LinearSVC(regParam=penalty, maxIter=max_iterations), with_class_count(train, 2))
-        coefficients, intercept = model.coefficients.toArray(), model.intercept
+        coefficients = model.coefficients.toArray()
+        intercept = model.intercept
     else:
         raise ValueError(f"norm must be 'l1' or 'l2', not {norm!r}")
     return LinearScorerModel(["features"], coefficients.tolist(), intercept)

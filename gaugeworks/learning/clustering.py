@@ -19,7 +19,9 @@ from gaugeworks.plans.workspace import cached
 
 def kmeans(points: DataFrame, k: int, max_iterations: int = 20, start: str = "k-means||", seed: int = 0) -> KMeansModel:
     """``k`` centres from a ``random`` or ``k-means||`` start."""
-    return fit_seeded(KMeans(k=k, maxIter=max_iterations, initMode=start, seed=seed, predictionCol="cluster"), points)
+    # Spark's block solver fails when there are fewer points than centres.
+    learner = KMeans(k=k, maxIter=max_iterations, initMode=start, seed=seed, solver="row", predictionCol="cluster")
+    return fit_seeded(learner, points)
 
 
 def bisecting_kmeans(points: DataFrame, k: int, max_iterations: int = 20, seed: int = 0) -> BisectingKMeansModel:
@@ -79,11 +81,14 @@ def kmeans_lloyd(
 
     A centre without points stays where it is.
     """
-    centres, sizes, done = np.array(start, dtype=float), np.zeros(len(start)), 0
+    centres = np.array(start, dtype=float)
+    sizes = np.zeros(len(start))
+    done = 0
     with cached(points.select("features")) as rows:
         while done < max_iterations:
             sums, sizes = cluster_sums(rows, centres)
-            earlier, centres = centres, np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+            earlier = centres
+            centres = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
             done += 1
             if np.square(centres - earlier).sum() <= tolerance:
                 break
@@ -101,8 +106,9 @@ class Mixture:
 
 
 def _positive_definite(covariance: np.ndarray) -> np.ndarray:
-    """The matrix with a trace of extra variance, which keeps a constant slot from making it singular."""
-    return covariance + np.eye(len(covariance)) * 1e-12 * max(np.trace(covariance), 1.0)
+    """The matrix with enough extra variance that neither equal points nor rounding leave it singular."""
+    shortfall = max(-np.linalg.eigvalsh(covariance)[0], 0.0)
+    return covariance + np.eye(len(covariance)) * (shortfall + 1e-10 * max(np.trace(covariance), 1.0))
 
 
 def gaussian_mixture(
@@ -113,7 +119,8 @@ def gaussian_mixture(
         n = rows.count()
         model = GaussianMixture(k=k, maxIter=max_iterations, tol=tolerance * n, seed=seed).fit(as_vectors(rows))
         components = model.gaussiansDF.collect()
-        weights, means = model.weights, [component.mean.toArray() for component in components]
+        weights = model.weights
+        means = [component.mean.toArray() for component in components]
         covariances = [_positive_definite(component.cov.toArray()) for component in components]
         whiteners = [np.linalg.inv(np.linalg.cholesky(covariance)) for covariance in covariances]
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Protocol, Self, TypeVar
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -22,6 +23,18 @@ class NoTrainingData(ValueError):
     """There are too few rows to learn from."""
 
 
+class Storable(Protocol):
+    """Anything that is saved and loaded like Spark's models."""
+
+    def save(self, path: str) -> None: ...
+
+    @classmethod
+    def load(cls, path: str) -> Self: ...
+
+
+Stored = TypeVar("Stored", bound=Storable)
+
+
 def as_vectors(df: DataFrame) -> DataFrame:
     """The rows with ``features`` as the vector type that Spark's models take."""
     if "features" in df.columns and isinstance(df.schema["features"].dataType, ArrayType):
@@ -83,12 +96,12 @@ def coefficient_rows(coefficients: Sequence[float], intercept: float) -> list[tu
     return [(slot, float(value)) for slot, value in enumerate([intercept, *coefficients], start=-1)]
 
 
-def save_model(spark: SparkSession, model, folder: str) -> str:
+def save_model(spark: SparkSession, model: Storable, folder: str) -> str:
     """Publish a model or an untrained definition, replacing the folder's current one."""
     return VersionedFolder(spark, folder).publish(lambda version: model.save(f"{version}/model"))
 
 
-def load_model(spark: SparkSession, model_class: type, folder: str):
+def load_model(spark: SparkSession, model_class: type[Stored], folder: str) -> Stored:
     """The current model of a folder written by :func:`save_model`."""
     version = VersionedFolder(spark, folder).latest()
     if version is None:
@@ -96,7 +109,7 @@ def load_model(spark: SparkSession, model_class: type, folder: str):
     return model_class.load(f"{version}/model")
 
 
-def saved_and_loaded(spark: SparkSession, model, folder: str):
+def saved_and_loaded(spark: SparkSession, model: Stored, folder: str) -> Stored:
     """Publish a model and return the stored copy, so that results come from what others will load."""
     save_model(spark, model, folder)
     return load_model(spark, type(model), folder)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.vectors import array_sum
@@ -43,11 +43,10 @@ class Factors:
     @classmethod
     def load(cls, path: str) -> "Factors":
         """Read what :meth:`save` wrote."""
-        reader = SparkSession.active().read
-        return cls(*[
-            reader.schema(f"{side}_id bigint, {side}_factors array<float>").parquet(f"{path}/{side}s")
-            for side in ("user", "item")
-        ])
+        spark = SparkSession.active()
+        users = spark.read.schema("user_id bigint, user_factors array<float>").parquet(f"{path}/users")
+        items = spark.read.schema("item_id bigint, item_factors array<float>").parquet(f"{path}/items")
+        return cls(users, items)
 
 
 def _factorise(ratings: DataFrame, learner: ALS) -> Factors:
@@ -94,7 +93,8 @@ def als_implicit(
     for key, ids in zip(_KEYS, liking):
         ratings = ratings.join(ids.where("NOT positive"), key, "left_anti")
     learner = ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed, implicitPrefs=True)
-    learned, zeros = _factorise(freeze(ratings), learner), F.array_repeat(F.lit(0).cast("float"), rank)
+    learned = _factorise(freeze(ratings), learner)
+    zeros = F.array_repeat(F.lit(0).cast("float"), rank)
     users, items = (ids.where("NOT positive").select(key, zeros) for key, ids in zip(_KEYS, liking))
     return Factors(learned.users.union(users), learned.items.union(items))
 
@@ -108,7 +108,9 @@ def _best_in_tile(users: pa.Table, items: pa.Table, n: int) -> pa.Table:
         table[column].combine_chunks().flatten().to_numpy().reshape(len(table), -1).astype(float)
         for table, column in ((users, "user_factors"), (items, "item_factors"))
     )
-    user_ids, item_ids, n = users["user_id"].to_numpy(), items["item_id"].to_numpy(), min(n, len(items))
+    user_ids = users["user_id"].to_numpy()
+    item_ids = items["item_id"].to_numpy()
+    n = min(n, len(items))
     stride = max(_SCORES_AT_ONCE // len(items), 1)
     for first in range(0, len(users), stride):
         scores = left[first : first + stride] @ right.T
@@ -132,13 +134,14 @@ def recommend_top_n(factors: Factors, n: int = 10) -> DataFrame:
         "item_tile": max(math.ceil(factors.items.count() / ITEMS_PER_TILE), 1),
     }
 
-    def tiled(df: DataFrame, key: str, own: str, other: str):
+    def tiled(df: DataFrame, key: str, own: str, other: str) -> GroupedData:
         placed = df.withColumn(own, F.pmod(F.hash(key), F.lit(tiles[own])))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(tiles[other] - 1))))
         return copied.repartition(partitions, *tiles).groupBy(*tiles)
 
-    paired = tiled(factors.users, "user_id", *tiles).cogroup(tiled(factors.items, "item_id", *reversed(tiles)))
-    best = paired.applyInArrow(
+    user_tiles = tiled(factors.users, "user_id", own="user_tile", other="item_tile")
+    item_tiles = tiled(factors.items, "item_id", own="item_tile", other="user_tile")
+    best = user_tiles.cogroup(item_tiles).applyInArrow(
         lambda users, items: _best_in_tile(users, items, n), "user_id bigint, item_id bigint, score double"
     )
     position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))

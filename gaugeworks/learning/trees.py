@@ -10,7 +10,7 @@ from gaugeworks.learning.classification import with_class_count
 from gaugeworks.learning.fitting import fit_seeded, load_model, save_model
 from gaugeworks.plans.workspace import scratch_path
 from gaugeworks.reporting import report
-from gaugeworks.sources.versions import Storage
+from gaugeworks.sources.storage import Storage
 
 
 def _grow(

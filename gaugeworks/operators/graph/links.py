@@ -57,7 +57,8 @@ class Links:
 def laid_out(edges: DataFrame) -> Iterator[Links]:
     """Keep edges, one row per pair of vertices, ready for a loop; lost ones come back from a checkpoint."""
     stored = freeze(edges)
-    lanes, partitions = Lanes.of(stored, "src"), partitions_for(stored, _EDGES_PER_TASK)
+    lanes = Lanes(stored, "src")
+    partitions = partitions_for(stored, _EDGES_PER_TASK)
     placed = lanes.deal(stored).repartition(partitions, *lanes.join_keys).sortWithinPartitions(*lanes.join_keys)
     with cached(placed):
         # Spark relies on the layout of a cache only once the cache is filled.

@@ -78,7 +78,8 @@ def _two_means_cut(scores: DataFrame, low: float, high: float) -> float:
     bins = np.array(sorted(scores.groupBy(slot).agg(F.min(score), F.count("*"), F.sum(score - low)).collect()))
     counts, sums = np.cumsum(bins[:, 2]), np.cumsum(bins[:, 3])
     explained = sums[:-1] ** 2 / counts[:-1] + (sums[-1] - sums[:-1]) ** 2 / (counts[-1] - counts[:-1])
-    cut, sizes_seen = float(bins[explained.argmax() + 1, 1]), set()
+    cut = float(bins[explained.argmax() + 1, 1])
+    sizes_seen = set()
     while True:
         lower = score < cut
         size, below, above = scores.agg(

@@ -29,7 +29,8 @@ def aggregate_neighbors(vertices: DataFrame, edges: DataFrame, where: Column, **
     attributes = F.struct(*vertices.columns)
     sources = vertices.select(F.col("id").alias("src"), attributes.alias("source"))
     targets = vertices.select(F.col("id").alias("dst"), attributes.alias("target"))
-    chosen = edges.join(sources, "src").join(targets, "dst").where(where)
+    # Targets come first: Spark does not split a hub in a join whose partitioning the aggregate reuses.
+    chosen = edges.join(targets, "dst").join(sources, "src").where(where)
     return chosen.groupBy(F.col("dst").alias("id")).agg(*[value.alias(name) for name, value in aggregates.items()])
 
 

@@ -106,7 +106,8 @@ def column_cosine_sampled(
     """
     products = gram(df, vector, width)
     lengths = np.sqrt(np.diag(products))
-    scales, rate = double_array(np.divide(1, lengths, out=np.zeros(width), where=lengths > 0)), 5 / threshold
+    scales = double_array(np.divide(1, lengths, out=np.zeros(width), where=lengths > 0))
+    rate = 5 / threshold
 
     def sampled(entry: Column, slot: Column) -> Column:
         chance = F.least(F.abs(entry) * scales[slot] * rate, F.lit(1.0))
@@ -114,7 +115,8 @@ def column_cosine_sampled(
 
     thinned = evaluate_once(df, "_sample", F.transform(vector, sampled))
     with_a_pair = thinned.where(F.size(F.array_remove("_sample", 0.0)) > 1)
-    exact, estimate = np.nan_to_num(unit_diagonal(products)), gram(with_a_pair, "_sample", width)
+    exact = np.nan_to_num(unit_diagonal(products))
+    estimate = gram(with_a_pair, "_sample", width)
     error = np.abs(exact - estimate)[np.triu_indices(width, 1)].mean()
     return slot_pairs(df.sparkSession, cosine=exact, estimate=estimate).withColumn(
         "mean_abs_error", F.lit(float(error))

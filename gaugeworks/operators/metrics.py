@@ -44,7 +44,8 @@ def _threshold_counts(df: DataFrame, score: str, label: str) -> DataFrame:
 
 
 def _area_under_roc() -> Column:
-    positives, negatives = F.sum("new_tp").cast("double"), F.sum("new_fp")
+    positives = F.sum("new_tp").cast("double")
+    negatives = F.sum("new_fp")
     area = F.sum(F.col("new_fp") * (F.col("tp") - F.col("new_tp") / 2))
     return F.when(negatives == 0, 1.0).when(positives == 0, 0.0).otherwise(F.try_divide(area, positives * negatives))
 
@@ -62,7 +63,8 @@ def binary_metrics(df: DataFrame, score: str, label: str, betas: Mapping[str, fl
     areas under the ROC and precision-recall curves. Scores are not binned.
     """
     tp, fp = F.col("tp"), F.col("fp")
-    earlier_tp, earlier_fp = tp - F.col("new_tp"), fp - F.col("new_fp")
+    earlier_tp = tp - F.col("new_tp")
+    earlier_fp = fp - F.col("new_fp")
     precision = ratio(tp, tp + fp)
     earlier_precision = F.coalesce(F.try_divide(earlier_tp, earlier_tp + earlier_fp), F.lit(1.0))
 
@@ -134,7 +136,8 @@ def _pooled_scores(name: str, both: Column, predicted: Column, true: Column) ->
 
 def multilabel_metrics(df: DataFrame, prediction: str, truth: str, labels: Sequence[object]) -> DataFrame:
     """Rows ``(metric, value)`` for two columns of label sets: per-row means, micro and per-label scores."""
-    n_predicted, n_true = F.size(F.array_distinct(prediction)), F.size(F.array_distinct(truth))
+    n_predicted = F.size(F.array_distinct(prediction))
+    n_true = F.size(F.array_distinct(truth))
     n_both = F.size(F.array_intersect(prediction, truth))
     n_wrong = n_predicted + n_true - 2 * n_both
     per_row = _pooled_scores("{}", n_both, n_predicted, n_true) | {
@@ -145,7 +148,8 @@ def multilabel_metrics(df: DataFrame, prediction: str, truth: str, labels: Seque
     metrics = {name: F.coalesce(F.avg(value), F.lit(0.0)) for name, value in per_row.items()}
     metrics |= _pooled_scores("micro_{}", F.sum(n_both), F.sum(n_predicted), F.sum(n_true))
     for label in labels:
-        predicted, true = F.array_contains(prediction, label), F.array_contains(truth, label)
+        predicted = F.array_contains(prediction, label)
+        true = F.array_contains(truth, label)
         metrics |= _pooled_scores(
             f"{{}}_{label}", F.count_if(predicted & true), F.count_if(predicted), F.count_if(true)
         )
@@ -191,7 +195,8 @@ def regression_metrics(df: DataFrame, prediction: str, label: str) -> DataFrame:
 
     ``explained_variance`` is the mean squared distance of the predictions from the mean label.
     """
-    predicted, true = F.col(prediction).cast("double"), F.col(label).cast("double")
+    predicted = F.col(prediction).cast("double")
+    true = F.col(label).cast("double")
     mse = F.avg(F.pow(predicted - true, 2))
     return df.dropna(subset=[prediction, label]).agg(
         F.count("*").alias("n"),

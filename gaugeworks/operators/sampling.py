@@ -3,7 +3,7 @@
 A sample holds each drawn row once, with the number of draws in ``times_drawn``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ def _times_drawn(key: str, fraction: float, replace: bool, seed: Seed) -> Column
     return (uniform(key, seed=seed) < fraction).cast("int")
 
 
-def _per_stratum(stratum: str, fractions: Fractions, expression) -> Column:
+def _per_stratum(stratum: str, fractions: Fractions, expression: Callable[[float], Column]) -> Column:
     """``expression(fraction)`` for the fraction of each row's stratum; 0 for strata without one."""
     if not isinstance(fractions, Mapping):
         return expression(fractions)

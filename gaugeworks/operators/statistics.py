@@ -18,7 +18,8 @@ from gaugeworks.plans.workspace import freeze
 
 def vector_summary(df: DataFrame, vector: ColumnOrName) -> DataFrame:
     """One row per ``slot``: count, mean, sample variance (0 for one row), non-zeros and range."""
-    return df.select(F.posexplode(vector).alias("slot", "value")).groupBy("slot").agg(
+    values = df.select(F.posexplode(vector).alias("slot", "value"))
+    return values.groupBy("slot").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.coalesce(F.var_samp("value"), F.lit(0.0)).alias("variance"),

@@ -15,7 +15,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def partitions_for(df: DataFrame, rows_per_task: int) -> int:
     """The session's shuffle partitions, or as few as one per core if the rows cannot fill them."""
-    most, cores = shuffle_partitions(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism
+    most = shuffle_partitions(df.sparkSession)
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if most <= cores:
         return most
     return min(most, max(cores, math.ceil(df.count() / rows_per_task)))
@@ -29,7 +30,8 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores, busy = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    busy = df.rdd.getNumPartitions()
     if busy == cores and 0 < len(df.inputFiles()) < cores:
         # Spark cuts a file into a split per core even if it is a single row group, which one task reads.
         busy = df.select(F.spark_partition_id()).distinct().count()

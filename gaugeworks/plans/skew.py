@@ -5,11 +5,11 @@ shuffle, and it judges by input size. The joins here cover the other two cases:
 aggregate, as in every graph loop, or a bucket of modest size produces a great many pairs.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gaugeworks.plans.shaping import shuffle_partitions
 from gaugeworks.plans.workspace import freeze
@@ -19,8 +19,8 @@ HOT_KEY_ROWS = 100_000
 ROWS_PER_TILE = 1_000
 
 _ROW_OVERHEAD_BYTES = 64
-# Lanes reach partitions by a hash, so it takes several per partition to fill them evenly.
-_LANES_PER_PARTITION = 8
+# Lanes reach partitions by a hash, so they have to be small to fill the partitions evenly.
+_FEWEST_LANES = 32
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:
@@ -52,48 +52,33 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return broadcast_within_limit(table, table.agg(F.sum(row_bytes(*table.columns))).first()[0])
 
 
-@dataclass(frozen=True)
 class Lanes:
-    """Salt for a join: the rows with a ``hot`` value of ``key`` travel in ``count`` lanes instead of one.
+    """Salt for a join: the rows with a ``hot`` value of ``key`` travel in several lanes instead of one.
 
-    Join ``deal(many)`` to ``copy(one)`` by ``join_keys``.
+    Join ``deal(many)`` to ``copy(one)`` by ``join_keys``. At most one key per shuffle partition is
+    hot: a key that is not among that many most frequent ones cannot outweigh an average partition.
     """
 
-    key: str
-    hot: Sequence
-    count: int
-
-    @classmethod
-    def of(cls, df: DataFrame, key: str) -> "Lanes":
-        """Find the values of ``key`` that should not go to a single task.
-
-        There is at most one per shuffle partition: a key that is not among that many most frequent
-        ones cannot hold more rows than an average partition.
-        """
-        partitions = shuffle_partitions(df.sparkSession)
-        counts = df.dropna(subset=[key]).groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
-        hottest = counts.orderBy(F.desc("count"), key).take(partitions)
-        return cls(key, [row[key] for row in hottest], partitions * _LANES_PER_PARTITION)
-
-    @property
-    def join_keys(self) -> list[str]:
-        """The key, and the lane if any key needs one."""
-        return [self.key, "_lane"] if self.hot else [self.key]
-
-    def _lanes_of_key(self) -> Column:
-        return F.when(F.col(self.key).isin(list(self.hot)), self.count).otherwise(1)
+    def __init__(self, many: DataFrame, key: str):
+        counts = many.dropna(subset=[key]).groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
+        hottest = counts.orderBy(F.desc("count"), key).take(shuffle_partitions(many.sparkSession))
+        self.hot = [row[key] for row in hottest]
+        self.join_keys = [key, "_lane"] if self.hot else [key]
+        lanes = [math.ceil(_FEWEST_LANES * row["count"] / HOT_KEY_ROWS) for row in hottest]
+        lanes_if_hot = F.map_from_arrays(F.lit(self.hot).cast(ArrayType(many.schema[key].dataType)), F.lit(lanes))
+        self._n_lanes = F.when(F.col(key).isin(self.hot), lanes_if_hot[F.col(key)]).otherwise(1)
 
     def deal(self, many: DataFrame) -> DataFrame:
         """Put each row in one lane of its key."""
         if not self.hot:
             return many
-        return many.withColumn("_lane", F.pmod(F.hash(*many.columns), self._lanes_of_key()))
+        return many.withColumn("_lane", F.pmod(F.hash(*many.columns), self._n_lanes))
 
     def copy(self, one: DataFrame) -> DataFrame:
         """Put each row in every lane of its key."""
         if not self.hot:
             return one
-        return one.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes_of_key() - 1)))
+        return one.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._n_lanes - 1)))
 
 
 def crowded_keys(df: DataFrame, key: str) -> DataFrame | None:
@@ -125,5 +110,6 @@ def tiled_join(
         on += ["_row", "_column"]
     # A fixed partition count: the work lies in the pairs, which coalescing by input size cannot see.
     partitions = shuffle_partitions(left.sparkSession)
-    left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
+    left = left.repartition(partitions, *on)
+    right = right.repartition(partitions, *on)
     return left.hint("merge").join(right, on).where(keep).drop(*on)

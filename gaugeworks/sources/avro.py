@@ -78,7 +78,8 @@ class _Payloads:
 
     def integers(self, rows: np.ndarray) -> np.ndarray:
         """Variable-length zigzag integers; 0 for damaged payloads."""
-        bits, unfinished = np.zeros(len(rows), np.uint64), np.arange(len(rows))
+        bits = np.zeros(len(rows), np.uint64)
+        unfinished = np.arange(len(rows))
         for shift in range(0, 64, 7):
             byte = self.data[self.advance(rows[unfinished], 1)]
             bits[unfinished] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
@@ -97,7 +98,8 @@ class _Payloads:
 
     def items(self, rows: np.ndarray, schema: dict) -> tuple[np.ndarray, pa.Array]:
         """The items of one collection per row, in order, and the place in ``rows`` of each."""
-        left, block_end = np.zeros(len(rows), np.int64), np.full(len(rows), -1)
+        left = np.zeros(len(rows), np.int64)
+        block_end = np.full(len(rows), -1)
         active, owners, values = np.arange(len(rows)), [], []
         while not values or len(active):
             fresh = active[left[active] == 0]

@@ -36,9 +36,8 @@ def pick_fields(lines: DataFrame, width: int, fields: Mapping[str, int], separat
     else:
         split = non_blank_runs(line) if separator is None else F.split(line, re.escape(separator))
     checked = evaluate_once(lines, "_parts", split).withColumn("well_formed", well_formed)
-    return checked.withColumns({name: F.when(F.col("well_formed"), value) for name, value in values.items()}).drop(
-        "_parts"
-    )
+    picked = {name: F.when(F.col("well_formed"), value) for name, value in values.items()}
+    return checked.withColumns(picked).drop("_parts")
 
 
 def parse_delimited(

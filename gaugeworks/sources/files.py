@@ -37,6 +37,11 @@ def read_text(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.text(_listed(paths)).withColumnRenamed("value", "line")
 
 
+def read_numbered_lines(spark: SparkSession, paths: Paths, name: str = "id") -> DataFrame:
+    """Like :func:`read_text`, with a unique number per line. A retried task gives its lines the same ones."""
+    return read_text(spark, paths).select(F.monotonically_increasing_id().alias(name), "line")
+
+
 def read_whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per file: its ``file_name``, a ``file_id`` hashed from that, and its ``content``."""
     path = F.col("_metadata.file_path")
@@ -79,9 +84,8 @@ def read_json(spark: SparkSession, paths: Paths, schema: Schema | None = None) -
     """JSON lines; a line that is not one object gives nulls. Without a schema, one is inferred."""
     struct = infer_json_schema(spark, paths) if schema is None else as_struct(schema)
     lines = read_text(spark, paths).where(F.col("line").rlike(r"\S"))
-    return evaluate_once(
-        lines, "record", parse_object("line", struct).cast(with_distinct_names(struct))
-    ).select("record.*")
+    record = parse_object("line", struct).cast(with_distinct_names(struct))
+    return evaluate_once(lines, "record", record).select("record.*")
 
 
 def read_xml(spark: SparkSession, paths: Paths, row_tag: str, schema: Schema) -> DataFrame:

@@ -4,11 +4,9 @@ A table may be one file or a folder of files. Schemas are declared, so opening a
 data, and timestamps stored without a zone are taken as UTC instants in any session.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.sources.versions import Storage
+from gaugeworks.sources.storage import Storage, escape_glob
 
 SCHEMAS = {
     "airport_lines": "line_id bigint, line string",
@@ -37,7 +35,7 @@ SCHEMAS = {
 
 
 def _location(folder: str, name: str) -> str:
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", f"{str(folder).rstrip('/')}/{name}")
+    return escape_glob(f"{str(folder).rstrip('/')}/{name}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

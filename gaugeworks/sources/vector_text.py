@@ -1,18 +1,25 @@
-"""Labelled vectors written as text: sparse LIBSVM lines and three dense layouts."""
+"""Labelled vectors written as text: sparse LIBSVM lines and four dense layouts."""
 
+from dataclasses import dataclass
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gaugeworks.functions.numbers import PLAIN_DECIMAL
+from gaugeworks.functions.numbers import PLAIN_DECIMAL, is_finite
+from gaugeworks.functions.vectors import is_complete
 from gaugeworks.plans.shaping import evaluate_once
-from gaugeworks.sources.files import Paths, read_text
+from gaugeworks.plans.workspace import freeze, scratch_path
+from gaugeworks.reporting import report
+from gaugeworks.sources.files import Paths, read_numbered_lines, read_text
 
 _LIBSVM_LINE = rf"\A *+{PLAIN_DECIMAL}(?: ++[0-9]++:{PLAIN_DECIMAL})*+ *+\z"
 
 # Per dense layout: a pattern whose groups are the label and the values, and what separates the values.
 DENSE_LAYOUTS = {
+    "unlabelled": (r"\A()\s*(.*\S)\s*\z", r"\s+"),
     "spaces": (r"\A\s*(\S+)\s+(.*\S)\s*\z", r"\s+"),
     "comma": (r"\A([^,]+),\s*(.*\S)\s*\z", r"\s+"),
     "brackets": (r"\A\s*\(([^,]+),\s*\[(.+)\]\)\s*\z", ","),
@@ -45,6 +52,11 @@ def read_libsvm(spark: SparkSession, paths: Paths) -> DataFrame:
     return parse_libsvm(read_text(spark, paths))
 
 
+def highest_index() -> Column:
+    """An aggregate over parsed LIBSVM lines: the width of their vectors, 0 without any entry."""
+    return F.coalesce(F.max(F.array_max("slots")) + 1, F.lit(0))
+
+
 def write_sparse_vectors(df: DataFrame, width: int, path: str) -> DataFrame:
     """Store ``slots`` and ``values`` as Parquet and read them back as sparse ``features`` vectors.
 
@@ -62,7 +74,8 @@ def write_sparse_vectors(df: DataFrame, width: int, path: str) -> DataFrame:
 def parse_labeled_vectors(lines: DataFrame, layout: str) -> DataFrame:
     """Replace each dense ``line`` by its ``label`` and ``features``; unreadable parts are null.
 
-    The layouts are ``spaces`` (``y x0 x1``), ``comma`` (``y,x0 x1``) and ``brackets`` (``(y,[x0,x1])``).
+    The layouts are ``spaces`` (``y x0 x1``), ``comma`` (``y,x0 x1``), ``brackets`` (``(y,[x0,x1])``)
+    and ``unlabelled`` (``x0 x1``).
     """
     if layout not in DENSE_LAYOUTS:
         raise ValueError(f"layout must be one of {sorted(DENSE_LAYOUTS)}, not {layout!r}")
@@ -70,3 +83,43 @@ def parse_labeled_vectors(lines: DataFrame, layout: str) -> DataFrame:
     label, values = (F.nullif(F.regexp_extract("line", pattern, group), F.lit("")) for group in (1, 2))
     parsed = {"label": label.try_cast("double"), "features": F.split(values, separator).try_cast("array<double>")}
     return lines.withColumns(parsed).drop("line")
+
+
+def is_readable(layout: str, width: int) -> Column:
+    """Whether a line parsed by :func:`parse_labeled_vectors` has all the finite numbers that it should."""
+    return is_complete("features", width) & (is_finite("label") | F.lit(layout == "unlabelled"))
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """Rows of ``id``, ``label`` and ``features``, the last being sparse vectors or arrays of ``width`` slots."""
+
+    rows: DataFrame
+    width: int
+
+    def dense(self) -> DataFrame:
+        """The rows with ``features`` as arrays."""
+        if isinstance(self.rows.schema["features"].dataType, VectorUDT):
+            return self.rows.withColumn("features", vector_to_array(F.col("features")))
+        return self.rows
+
+
+def read_vectors(spark: SparkSession, paths: Paths, layout: str, width: int | None = None) -> Vectors:
+    """The vectors in files of the ``libsvm`` or a dense layout; the number of unusable lines is reported.
+
+    Without a ``width``, it is the highest sparse index or the commonest dense length.
+    """
+    lines = read_numbered_lines(spark, paths)
+    if layout == "libsvm":
+        parsed = freeze(parse_libsvm(lines))
+        width = width or parsed.agg(highest_index()).first()[0]
+        usable = F.col("valid") & F.forall("slots", lambda slot: slot < width)
+        rows = write_sparse_vectors(parsed.where(usable).drop("valid"), width, scratch_path(spark, "vectors"))
+    else:
+        parsed = freeze(parse_labeled_vectors(lines, layout))
+        width = width or parsed.agg(F.mode(F.array_size("features"), deterministic=True)).first()[0] or 0
+        usable = is_readable(layout, width)
+        rows = parsed.where(usable)
+    n_usable, n_lines = parsed.agg(F.count_if(usable), F.count("*")).first()
+    report("vector_lines", n_usable=n_usable, n_unusable=n_lines - n_usable, width=width)
+    return Vectors(rows, width)

@@ -8,50 +8,24 @@ is left to the retention rules of the storage.
 
 import uuid
 from collections.abc import Callable
-from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-_MARKER = "_COMMITTED"
-
-
-class Storage:
-    """The few file-system calls the jobs need, on whatever store Hadoop maps a path to."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def glob(self, pattern: str) -> list[str]:
-        """The matching paths, in order."""
-        return sorted(status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or [])
+from gaugeworks.sources.storage import Storage, escape_glob
 
-    def write(self, path: str, text: str) -> None:
-        """Create a small text file, and the folders above it. The file must not exist yet."""
-        with closing(self._files.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
-
-    def read(self, path: str) -> str:
-        """The content of a small text file."""
-        with closing(self._files.open(self._path(path))) as stream:
-            return stream.readAllBytes().decode()
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder."""
-        self._files.mkdirs(self._path(target).getParent())
-        if not self._files.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+_MARKER = "_COMMITTED"
 
 
 class VersionedFolder:
-    """The complete versions of one output. It expects one writer at a time."""
+    """The complete versions of one output, numbered without gaps. It expects one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self.storage = Storage(spark, self.root)
+        self._last_seen: int | None = None
 
     def _complete(self, number_pattern: str) -> dict[int, str]:
-        markers = self.storage.glob(f"{self.root}/{number_pattern}/*/{_MARKER}")
+        markers = self.storage.glob(f"{escape_glob(self.root)}/{number_pattern}/*/{_MARKER}")
         return {int(marker.split("/")[-3]): marker.removesuffix(f"/{_MARKER}") for marker in markers}
 
     def versions(self) -> dict[int, str]:
@@ -63,12 +37,14 @@ class VersionedFolder:
         return self._complete(f"{number:010d}").get(number)
 
     def latest(self) -> str | None:
-        """The folder of the current version, if there is one."""
-        return next(reversed(self.versions().values()), None)
-
-    def before(self, number: int) -> str | None:
-        """The folder that version ``number`` follows on. Consecutive numbers need no listing of the history."""
-        return self.find(number - 1) or self.latest()
+        """The folder of the current version, if there is one. A long history is listed only once."""
+        if self._last_seen is None:
+            self._last_seen = max(self.versions(), default=None)
+        if self._last_seen is None:
+            return None
+        while self.find(self._last_seen + 1):
+            self._last_seen += 1
+        return self.find(self._last_seen)
 
     def commit(self, number: int, write: Callable[[str], object]) -> str:
         """Let ``write`` fill a new folder, then make that folder version ``number``."""

@@ -40,9 +40,8 @@ def error_rate(
 
     def with_rate(counts: DataFrame) -> DataFrame:
         errors, total = F.col("n_errors"), F.col("n_views")
-        return counts.withColumns(
-            {"error_rate": errors / total, "alert": errors > total * F.lit(Decimal(str(alert_above)))}
-        )
+        alert = errors > total * F.lit(Decimal(str(alert_above)))
+        return counts.withColumns({"error_rate": errors / total, "alert": alert})
 
     answered = views.dropna(subset=["status"])
     return stream_window_count(

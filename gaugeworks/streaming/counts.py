@@ -110,7 +110,9 @@ def stream_window_distinct(stream: DataFrame, run: StreamRun, windows: Windows,
     """
     offsets = range(0, _WINDOWS_PER_STATE_ROW * windows.step, windows.step)
     spans = replace(windows, length=offsets[-1] + windows.length, slide=offsets.stop)
-    batch_time, span_start, second = F.current_timestamp(), F.unix_seconds("window.start"), F.col("second")
+    batch_time = F.current_timestamp()
+    span_start = F.unix_seconds("window.start")
+    second = F.col("second")
     sightings = spans.assign(stream.dropna(subset=[column]), run.max_delay).withColumns(
         {"seen": batch_time, "second": F.unix_seconds(windows.time) - span_start}
     )

@@ -55,7 +55,8 @@ def _accumulate(moments: DataFrame, experiment: Experiment) -> tuple[DataFrame,
     origins = {group: mean or 0.0 for group, mean in zip(GROUPS, moments.agg(*earliest).first())}
     steps = {"position": F.lit(1)}
     for group, origin in origins.items():
-        n, offset = F.col(f"count_{group}"), F.col(f"mean_{group}") - origin
+        n = F.col(f"count_{group}")
+        offset = F.col(f"mean_{group}") - origin
         steps |= {
             f"n_{group}": n,
             f"sum_{group}": n * offset,

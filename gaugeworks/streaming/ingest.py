@@ -40,7 +40,9 @@ class NewestRows:
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], version: str, part: Column
     ):
-        self._spark, self._folder, self._schema = spark, VersionedFolder(spark, root), schema
+        self._spark = spark
+        self._folder = VersionedFolder(spark, root)
+        self._schema = schema
         self._keys, self._version, self._part = keys, version, part
 
     def _parts_of(self, version: str | None) -> dict[int, str]:
@@ -59,7 +61,8 @@ class NewestRows:
         """Merge batch ``number`` into the table, unless that has been done before."""
         if self._folder.find(number):
             return
-        arrived, parts = freeze(rows), self._parts_of(self._folder.before(number))
+        arrived = freeze(rows)
+        parts = self._parts_of(self._folder.latest())
         touched = arrived.agg(F.collect_set(self._part)).first()[0]
         candidates = arrived.unionByName(self._rows_in([parts[part] for part in touched if part in parts]))
         newest = candidates.groupBy(*self._keys).agg(F.max_by(F.struct(*rows.columns), self._version).alias("row"))

@@ -22,12 +22,15 @@ from gaugeworks.streaming.runs import StreamRun
 
 State = dict[str, np.ndarray]
 
+_LOTS_PER_CENTRE = 100
+
 
 class OnlineModel(ABC):
-    """A model of ``features`` with ``width`` slots, kept in the output folder of its training run."""
+    """A model of ``features`` with ``width`` slots, kept in a folder that one job trains and any may read."""
 
-    def __init__(self, spark: SparkSession, run: StreamRun, width: int):
-        self.width, self._run, self._states = width, run, VersionedFolder(spark, run.output)
+    def __init__(self, spark: SparkSession, folder: str, width: int):
+        self.width = width
+        self._states = VersionedFolder(spark, folder)
 
     @abstractmethod
     def _initial(self) -> State:
@@ -41,35 +44,33 @@ class OnlineModel(ABC):
     def _prediction(self, state: State) -> Column:
         """The prediction for a row."""
 
-    def _saved(self, folder: str | None) -> State:
+    def state(self) -> State:
+        """The state after the last batch that was learned."""
+        folder = self._states.latest()
         if folder is None:
             return self._initial()
         saved = json.loads(self._states.storage.read(f"{folder}/state.json"))
         return {name: np.array(values) for name, values in saved.items()}
 
-    def state(self) -> State:
-        """The state after the last batch that was learned."""
-        return self._saved(self._states.latest())
-
     def learn(self, batch: DataFrame, number: int) -> None:
         """Learn from batch ``number``, unless that has been done before."""
         if self._states.find(number):
             return
-        updated = self._updated(self._saved(self._states.before(number)), batch)
+        updated = self._updated(self.state(), batch)
         text = json.dumps({name: values.tolist() for name, values in updated.items()})
         self._states.commit(number, lambda folder: self._states.storage.write(f"{folder}/state.json", text))
 
-    def train_on(self, stream: DataFrame) -> None:
-        """Learn from every batch of the stream."""
-        self._run.each_batch(stream, self.learn)
+    def train_on(self, stream: DataFrame, run: StreamRun) -> None:
+        """Learn from every batch of the stream. A model has to be trained by the same run throughout."""
+        run.each_batch(stream, self.learn)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``prediction`` of the current model."""
         return df.withColumn("prediction", self._prediction(self.state()))
 
     def predict_on(self, stream: DataFrame, run: StreamRun) -> DataFrame:
-        """Save each batch of a second stream with the model's prediction at that moment in place of ``features``."""
-        return run.deliver(stream, lambda batch: self.predict(batch).drop("features"))
+        """Save each batch of a second stream with the ``prediction`` of the model at that moment."""
+        return run.deliver(stream, self.predict)
 
 
 class StreamingKMeans(OnlineModel):
@@ -79,19 +80,27 @@ class StreamingKMeans(OnlineModel):
     multiplied by ``decay``; 1 forgets nothing.
     """
 
-    def __init__(self, spark: SparkSession, run: StreamRun, width: int, k: int, decay: float = 1.0):
-        super().__init__(spark, run, width)
-        self.k, self.decay = k, decay
+    def __init__(self, spark: SparkSession, folder: str, width: int, k: int = 2, decay: float = 1.0):
+        super().__init__(spark, folder, width)
+        self.k = k
+        self.decay = decay
 
     def _initial(self) -> State:
         return {"centres": np.zeros((self.k, self.width)), "weights": np.zeros(self.k)}
 
+    def _starting_points(self, batch: DataFrame) -> list[list[float]]:
+        """Up to ``k`` different random points. Copies fall in one lot, and only each lot's winner is shuffled."""
+        luck = random_bits("features", seed="centres")
+        lot = F.pmod(luck, F.lit(_LOTS_PER_CENTRE * self.k))
+        winners = batch.groupBy(lot).agg(F.min_by("features", luck).alias("features"))
+        return [row["features"] for row in winners.orderBy(luck).take(self.k)]
+
     def _updated(self, state: State, batch: DataFrame) -> State:
-        centres, kept = state["centres"].copy(), state["weights"] * self.decay
+        centres = state["centres"].copy()
         if not state["weights"].any():
-            starts = batch.select("features").distinct().orderBy(random_bits("features", seed="centres")).take(self.k)
-            for index, start in enumerate(starts):
-                centres[index] = start["features"]
+            for index, start in enumerate(self._starting_points(batch)):
+                centres[index] = start
+        kept = state["weights"] * self.decay
         sums, sizes = cluster_sums(batch, centres)
         weights = kept + sizes
         np.divide(centres * kept[:, None] + sums, weights[:, None], out=centres, where=sizes[:, None] > 0)
@@ -156,7 +165,8 @@ class StreamingLogisticRegression(OnlineModel):
                 if loss > lowest:
                     step = step / 2
                     continue
-                best, lowest = {"weights": weights, "curvature": state["curvature"] + curvature}, loss
+                best = {"weights": weights, "curvature": state["curvature"] + curvature}
+                lowest = loss
                 step = solve_normal_equations(best["curvature"], gradient + pull)
                 if step @ (gradient + pull) <= self.tolerance * loss:
                     return {**best, "weights": weights - step}

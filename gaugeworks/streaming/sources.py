@@ -10,7 +10,7 @@ from gaugeworks.functions.draws import uniform
 from gaugeworks.functions.text import utf8_text
 from gaugeworks.plans.workspace import scratch_path
 from gaugeworks.sources.files import Schema
-from gaugeworks.sources.versions import Storage
+from gaugeworks.sources.storage import Storage
 
 SUBSCRIPTIONS = ("subscribe", "subscribePattern", "assign")
 

@@ -95,8 +95,10 @@ def decode_name(payload: bytes | None) -> tuple:
 
 def decode_account(payload: bytes | None) -> tuple:
     reader = Reader(payload)
-    holder, email = reader.text(), reader.text() if reader.number(range(2)) else None
-    tier, tags = ["FREE", "PLUS", "PRO"][reader.number(range(3))], reader.items(reader.text)
+    holder = reader.text()
+    email = reader.text() if reader.number(range(2)) else None
+    tier = ["FREE", "PLUS", "PRO"][reader.number(range(3))]
+    tags = reader.items(reader.text)
     scores = dict(reader.items(lambda: (reader.text(), *struct.unpack("<d", reader.fixed(8)))))
     keys = sorted(scores)
     rest = reader.text(), reader.integer(), reader.fixed(4).hex(), reader.fixed(reader.number()).hex()

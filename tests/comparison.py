@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import threading
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from gaugeworks.sources.tables import SCHEMAS
 
+_STANDARD_OUTPUT = threading.Lock()
+
 
 def run_sql(tables: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables in a folder."""
@@ -64,7 +67,7 @@ def assert_matches_sql(result: DataFrame, tables: str, statement: str) -> None:
 
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark would run."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _STANDARD_OUTPUT, contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain()
     return printed.getvalue()
 

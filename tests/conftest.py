@@ -21,7 +21,7 @@ from tests.odd_rows import ODD_ROWS
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is not UTC, to show that no result depends on it."""
+    """A session that retries a failed task once, and whose time zone is not UTC: no result may depend on it."""
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("gaugeworks tests", "local[*]", settings)
+    session = build_session("gaugeworks tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -42,7 +42,8 @@ def usable(records, label: str | None = None) -> Points:
 
 
 def area_under_roc(scores, labels) -> float:
-    ranks, positive = pd.Series(np.asarray(scores)).rank().to_numpy(), np.asarray(labels) == 1
+    ranks = pd.Series(np.asarray(scores)).rank().to_numpy()
+    positive = np.asarray(labels) == 1
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 

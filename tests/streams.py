@@ -14,7 +14,9 @@ class Inbox:
     """A folder that is read as a stream, one file per batch."""
 
     def __init__(self, spark: SparkSession, parent: Path, schema: str):
-        self.spark, self.folder, self.schema = spark, parent / "inbox", schema
+        self.spark = spark
+        self.folder = parent / "inbox"
+        self.schema = schema
         self.folder.mkdir(parents=True)
 
     def stream(self) -> DataFrame:

@@ -21,8 +21,12 @@ class LogisticObjective:
     """Mean log loss plus an elastic net on standardised coefficients; rows are classes, column 0 the intercept."""
 
     def __init__(self, points: Points, l1: float, l2: float):
-        self.mean, self.deviation = points.x.mean(axis=0), points.x.std(axis=0, ddof=1)
-        self.x, self.y, self.l1, self.l2 = with_ones((points.x - self.mean) / self.deviation), points.y, l1, l2
+        self.mean = points.x.mean(axis=0)
+        self.deviation = points.x.std(axis=0, ddof=1)
+        self.x = with_ones((points.x - self.mean) / self.deviation)
+        self.y = points.y
+        self.l1 = l1
+        self.l2 = l2
 
     def standardised(self, weights: np.ndarray) -> np.ndarray:
         return np.column_stack([weights[:, 0] + weights[:, 1:] @ self.mean, weights[:, 1:] * self.deviation])
@@ -65,7 +69,8 @@ def test_multinomial_elastic_net(spark, tables, records):
 def test_the_chosen_threshold_has_the_best_training_f1(spark, tables, records):
     points = usable(records, "label")
     found = points.aligned(classifiers.logistic_best_threshold(spark, tables), 0.4)
-    scores, labels = found.probability[~found.held_out].to_numpy(), points.y[~found.held_out]
+    scores = found.probability[~found.held_out].to_numpy()
+    labels = points.y[~found.held_out]
 
     def f1(threshold: float) -> float:
         return 2 * labels[scores >= threshold].sum() / (labels.sum() + (scores >= threshold).sum())
@@ -84,9 +89,11 @@ def test_held_out_scores_of_the_softmax_model(spark, tables, records):
 
 
 def test_overrides(spark, tables, records):
-    points, both = usable(records, "label"), classifiers.logistic_refit_overrides(spark, tables)
+    points = usable(records, "label")
+    both = classifiers.logistic_refit_overrides(spark, tables)
     for model, penalty, threshold in (("base", 0.01, 0.5), ("override", 0.1, 0.55)):
-        found, objective = points.aligned(both.where(both.model == model)), LogisticObjective(points, 0, penalty / 2)
+        found = points.aligned(both.where(both.model == model))
+        objective = LogisticObjective(points, 0, penalty / 2)
         np.testing.assert_allclose(found.probability, objective.probabilities(objective.minimiser(1))[:, 1], atol=0.005)
         assert (found.prediction == (found.probability > threshold)).all()
         assert set(zip(found.penalty, found.threshold)) == {(penalty, threshold)}
@@ -109,9 +116,8 @@ def test_gradient_descent(spark, tables, records):
 def test_svm(spark, tables, records, reports):
     points = usable(records, "label")
     found = points.aligned(classifiers.linear_svm(spark, tables), 0.2)
-    assert (
-        np.linalg.lstsq(with_ones(points.x), found.score)[1] < 1e-12 and (found.prediction == (found.score > 0)).all()
-    )
+    assert np.linalg.lstsq(with_ones(points.x), found.score)[1] < 1e-12
+    assert (found.prediction == (found.score > 0)).all()
     assert (found.prediction == points.y)[found.held_out].mean() >= 0.82
     area = area_under_roc(found.score[found.held_out], points.y[found.held_out])
     assert reports["linear_svm"] == [{"held_out_area_under_roc": pytest.approx(area)}]

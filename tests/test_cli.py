@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from gaugeworks.cli import main
+from gaugeworks.learning.fitting import load_model, predict
 from gaugeworks.sources.jdbc import embedded_database, read_jdbc
 from tests.comparison import assert_rows, text_lines
 from tests.odd_rows import counter_file, usage_block
@@ -115,7 +117,95 @@ def test_classify_text(command, make_tables):
 
 def test_predict_ratings(command, tmp_path):
     lines = "\n".join(f"{user}::{movie}::3::0" for user in range(4) for movie in range(4))
-    assert len(_rows(command("predict-ratings", lines, more=("--model", tmp_path / "model")))) == 16
+    assert len(_rows(command("predict-ratings --set rank=2", lines, more=("--model", tmp_path / "model")))) == 16
+
+
+def test_predict_likes(command):
+    lines = "\n".join(f"{user}::{movie}::{5 if movie < 3 else 1}::0" for user in range(9) for movie in range(6))
+    found = _rows(command("predict-likes --set rank=1 iterations=3 penalty=0.01", lines))
+    assert len(found) == 54 and all((row.score > 0.1) == row.liked for row in found)
+
+
+def test_train_a_classifier_on_signed_labels(spark, frame, reports, tmp_path):
+    (tmp_path / "points").write_text("\n".join(["-1 1:1", "1 3:2.5"] * 20 + ["junk"]))
+    main(["train", "tree-classifier", "--input", f"{tmp_path}/points", "--model", f"{tmp_path}/model"], spark)
+    assert reports["vector_lines"] == [{"n_usable": 40, "n_unusable": 1, "width": 3}]
+    assert reports["trained_model"][0]["test"] == {"accuracy": 1.0}
+    unlabelled = frame("features array<double>", [1.0, 0.0, 0.0])
+    assert predict(load_model(spark, PipelineModel, f"{tmp_path}/model"), unlabelled).first().prediction == -1
+
+
+def test_train_a_regressor_with_settings_and_test_files(spark, reports, tmp_path):
+    (tmp_path / "train").write_text("2,1\n4,2\n6,3\n8,4 4")
+    (tmp_path / "test").write_text("23,10")
+    files = f"--input {tmp_path}/train --test-input {tmp_path}/test --model {tmp_path}/model"
+    main(f"train linear --layout comma --set fitIntercept=false {files}".split(), spark)
+    assert reports["trained_model"][0]["test"]["rmse"] == pytest.approx(3)
+
+
+def test_cluster(command, reports, tmp_path):
+    found = _rows(command("cluster -k 2", "0 0\n0 2\n9 9\n9 11", more=("--model", tmp_path / "model")))
+    assert reports["kmeans"][0]["cost"] == pytest.approx(4)
+    assert len({(row.features["values"][0], row.cluster) for row in found}) == 2
+
+
+@pytest.mark.parametrize(
+    ("analysis", "column", "expected"),
+    [
+        ("summary", "mean", [0, 0]),
+        ("correlations", "correlation", [1]),
+        ("correlations --layout spaces", "slot_a", [-1]),
+        ("cosines", "cosine", [1]),
+        ("pca -k 1", "projection", [-5, 5]),
+        ("svd", "projection", [-(0.5**0.5), 0.5**0.5]),
+    ],
+)
+def test_analyse_vectors(command, analysis, column, expected):
+    found = pd.read_parquet(command(f"analyse-vectors {analysis}", "3 4\n-3 -4"))
+    assert sorted(found[column].explode()) == pytest.approx(expected)
+
+
+def test_sparse_vectors_are_summarised_with_their_zeros(command):
+    found = _rows(command("analyse-vectors summary --layout libsvm", "0 1:4\n1 2:6"))
+    assert_rows([(row.slot, row.mean) for row in found], [(0, 2.0), (1, 3.0)])
+
+
+def test_mine_baskets(command):
+    rules = _rows(command("mine-baskets --min-support 0.5", "tea milk\nmilk tea tea\nmilk"), "rules")
+    assert [(list(rule.antecedent), rule.consequent) for rule in rules] == [(["tea"], "milk")]
+
+
+def test_topics(command):
+    folder = command("topics -k 2 --iterations 2 --stop-words cod", "the oak elm\ncod eel eel")
+    assert {row.term for row in _rows(folder, "terms")} == {"oak", "elm", "eel"}
+    assert {row.id for row in _rows(folder, "mixtures")} == {row.id for row in _rows(folder, "documents")}
+
+
+def test_graph(command):
+    assert_rows(_rows(command("graph triangles", "1 2\n2 3\n3 1\n3 4")), [(1, 1), (2, 1), (3, 1), (4, 0)])
+
+
+def test_access_log(command):
+    # The log line is made up for the test.
+    line = '10.0.0.1 - al [01/Jul/2024:00:00:00 +0000] "GET /" 200 7 "r" "a"\n'
+    assert_rows(_rows(command("access-log", line * 2)), [("10.0.0.1", "al", "GET /", 2, 14)])
+
+
+def test_ab_test(command):
+    (test,) = _rows(command("ab-test --once", "true,9\ntrue,10\nfalse,1\nfalse,2\njunk"), "*/*/rows")
+    assert (test.n_control, test.n_treated, test.is_stop) == (2, 2, True)
+
+
+def test_one_stream_scores_with_what_another_learned(spark, command, tmp_path):
+    model = command("learn-online linear --width 2 --once", "(2,[1,0])\n(3,[0,1])\n(9,[1])")
+    folders = f"--source {tmp_path}/in --checkpoint {tmp_path}/scoring --output {tmp_path}/scores --model {model}"
+    main(f"score-online linear --width 2 --once {folders}".split(), spark)
+    assert sorted(row.prediction for row in _rows(tmp_path / "scores", "*/*/rows")) == pytest.approx([2, 3])
+
+
+def test_stream_sql(command):
+    answers = command("stream-sql --once", "b a", more=("SELECT max(word) AS last FROM words",))
+    assert_rows(_rows(answers, "*/*/rows"), [("b",)])
 
 
 def test_stream_words(command):

@@ -34,9 +34,8 @@ def test_lloyd(spark, tables, points):
     centres = points.x[:6]
     for iterations in range(1, 31):
         nearest = np.square(points.x[:, None] - centres).sum(axis=2).argmin(axis=1)
-        earlier, centres = centres, np.array(
-            [points.x[nearest == n].mean(axis=0) if n in nearest else centres[n] for n in range(6)]
-        )
+        earlier = centres
+        centres = np.array([points.x[nearest == n].mean(axis=0) if n in nearest else centres[n] for n in range(6)])
         if np.square(centres - earlier).sum() <= 0.1:
             break
     expected = [(n, slot, value, int((nearest == n).sum()), iterations) for (n, slot), value in np.ndenumerate(centres)]
@@ -49,7 +48,8 @@ def test_ties_go_to_the_lower_centre_and_an_empty_one_stays(frame):
 
 
 def test_gaussian_mixture(spark, tables, points):
-    x, found = points.x[:, :8], clusters.gaussian_mixture(spark, tables).collect()
+    x = points.x[:, :8]
+    found = clusters.gaussian_mixture(spark, tables).collect()
 
     def density(mean, covariance) -> np.ndarray:
         covariance = np.reshape(covariance, (8, 8))

@@ -79,11 +79,8 @@ def test_grouping_inside_an_array(check, frame):
     check("array<int>", arrays.first_of_runs("x", lambda item: item > 1), ([0, 1, 2, 3], [0, 2]))
     pairs = frame("k array<string>, v array<int>", (["a", "b"], [1]), (["c"], [2, 3]), (None, [4]))
     assert_rows(pairs.select(arrays.zip_explode("k", "v")), [("a", 1), ("c", 2)])
-    assert (
-        frame("name string, age int", ("A", None))
-        .select(arrays.row_to_map("name", "age"))
-        .first()[0] == {"name": "A", "age": None}
-    )
+    person = frame("name string, age int", ("A", None))
+    assert person.select(arrays.row_to_map("name", "age")).first()[0] == {"name": "A", "age": None}
 
 
 def test_complete_vectors(check):
@@ -94,7 +91,7 @@ def test_complete_vectors(check):
 def test_vector_arithmetic(check, frame):
     check(
         "array<double>",
-        vectors.normalize("x", 2, 3),
+        vectors.normalize("x", 3),
         ([3.0, -4.0], [3 / 91 ** (1 / 3), -4 / 91 ** (1 / 3)]),
         ([0.0] * 2,) * 2,
     )
@@ -107,6 +104,14 @@ def test_vector_arithmetic(check, frame):
     assert_rows(there.select(vectors.dct("x", 3, inverse=True)), [([1.0, -2.0, 7.0],)])
 
 
+@pytest.mark.parametrize("width", [vectors.WIDEST_SPELLED_OUT, 2000])
+def test_narrow_and_wide_vectors(frame, width):
+    a, b = np.random.default_rng(0).normal(size=(2, width))
+    pair = frame("a array<double>, b array<double>", (a.tolist(), b.tolist()))
+    sums = vectors.dot("a", b, 1.0), vectors.dot_product("a", "b", width), vectors.squared_distance("a", "b", width)
+    assert pair.select(*sums).first() == pytest.approx((a @ b + 1, a @ b, (a - b) @ (a - b)))
+
+
 def test_tail_probabilities_against_closed_forms(check):
     points = [0.0, 0.3, 1.0, 2.5, 40.0]
     check("double", distributions.normal_cdf("x"), *[(x, math.erfc(-x / 2**0.5) / 2) for x in [-9.0, *points]])

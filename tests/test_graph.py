@@ -41,7 +41,9 @@ def _ranks(edges: list[tuple], vertices: list[int], iterations: int = 300) -> di
 
 
 def _distances(links: list[tuple], source: int) -> dict[int, float]:
-    outgoing, settled, queue = defaultdict(list), {}, [(0.0, source)]
+    outgoing = defaultdict(list)
+    settled = {}
+    queue = [(0.0, source)]
     for src, dst, weight in links:
         outgoing[src].append((dst, weight))
     while queue:
@@ -71,7 +73,8 @@ def test_top_ranked(spark, tables, edges, people):
 
 
 def test_components(spark, tables, edges, people, reports):
-    undirected, component = [(a, b, 0.0) for src, dst, _ in edges for a, b in ((src, dst), (dst, src))], {}
+    undirected = [(a, b, 0.0) for src, dst, _ in edges for a, b in ((src, dst), (dst, src))]
+    component = {}
     for vertex in _vertices(edges):
         if vertex not in component:
             component |= dict.fromkeys(_distances(undirected, vertex), vertex)
@@ -90,7 +93,8 @@ def test_shortest_paths(spark, tables, edges):
 
 def test_power_iteration(spark, tables, edges):
     usable = [edge for edge in edges if edge[0] != edge[1] and edge[2] is not None and 0 < edge[2] < math.inf]
-    vertices, both = _vertices(usable), usable + [(dst, src, weight) for src, dst, weight in usable]
+    vertices = _vertices(usable)
+    both = usable + [(dst, src, weight) for src, dst, weight in usable]
     sources, targets = (np.searchsorted(vertices, [edge[end] for edge in both]) for end in (0, 1))
     weights = np.array([edge[2] for edge in both])
     scores = totals = np.bincount(targets, weights)

@@ -49,7 +49,7 @@ def test_adaptive_execution_can_split_the_hot_side(hot_rows, settings):
 @pytest.mark.usefixtures("like_a_cluster")
 def test_salting_evens_out_a_join(hot_rows, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
-    lanes = skew.Lanes.of(hot_rows, "key")
+    lanes = skew.Lanes(hot_rows, "key")
     joined = lanes.deal(hot_rows).join(lanes.copy(hot_rows.groupBy("key").count()), lanes.join_keys)
     assert lanes.hot == [0] and joined.count() == 90_000 and largest_partition(joined) < 20_000
 
@@ -78,7 +78,8 @@ def test_only_small_inputs_are_spread(spark):
 def test_a_file_of_one_row_group_is_spread(spark, settings, tmp_path):
     settings({"spark.sql.files.openCostInBytes": "1024"})
     pq.write_table(pa.table({"n": range(100_000)}), tmp_path / "numbers.parquet")
-    rows, cores = spark.read.parquet(str(tmp_path)), spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(str(tmp_path))
+    cores = spark.sparkContext.defaultParallelism
     assert largest_partition(rows) == 100_000
     assert largest_partition(shaping.spread(rows)) <= 100_000 // cores + 1
 

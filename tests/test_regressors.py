@@ -21,9 +21,9 @@ def points(records):
 
 def test_elastic_net(spark, tables, points):
     deviation, n = points.x.std(axis=0, ddof=1), len(points.y)
-    x, y, ridge = (
-        points.x - points.x.mean(axis=0)
-    ) / deviation, points.y - points.y.mean(), 0.06 / points.y.std(ddof=1)
+    x = (points.x - points.x.mean(axis=0)) / deviation
+    y = points.y - points.y.mean()
+    ridge = 0.06 / points.y.std(ddof=1)
     best = np.zeros(12)
     for slot in list(range(12)) * 200:
         pull = x[:, slot] @ (y - x @ best + x[:, slot] * best[slot]) / n
@@ -101,10 +101,11 @@ def test_isotonic_curve(spark, tables, records, tmp_path):
         while len(pools) > 1 and pools[-2][0] / pools[-2][1] > pools[-1][0] / pools[-1][1]:
             pools[-2:] = [pools[-2] + pools[-1]]
     fitted = [total / count for total, count, sizes in pools for _ in range(int(sizes))]
-    assert_rows(
-        housing.isotonic_price_curve(spark, tables, str(tmp_path)), zip(map(int, levels.index), levels["count"], fitted)
-    )
-    model = load_model(spark, IsotonicRegressionModel, str(tmp_path))
+    curve = housing.isotonic_price_curve(spark, tables, str(tmp_path))
+    assert_rows(curve, zip(map(int, levels.index), levels["count"], fitted))
+    corners = pd.read_parquet(tmp_path / "boundaries").sort_values("size")
+    np.testing.assert_allclose(np.interp(levels.index, corners["size"], corners.price), fitted)
+    model = load_model(spark, IsotonicRegressionModel, f"{tmp_path}/model")
     for size in (-1e9, 1500.5, 1e9):
         assert model.predict(size) == pytest.approx(np.interp(size, levels.index, fitted))
 
@@ -116,9 +117,9 @@ def test_time_to_sale_maximises_the_likelihood(spark, tables, records, reports):
         .query("days_listed > 0")
     )
     found = housing.survival_time_to_sale(spark, tables).toPandas().set_index("mls").loc[listings.mls]
-    x, sold, sigma = with_ones(
-        listings[["bedrooms", "bathrooms"]].to_numpy()
-    ), listings.sold.to_numpy(float), found.sigma.iloc[0]
+    x = with_ones(listings[["bedrooms", "bathrooms"]].to_numpy())
+    sold = listings.sold.to_numpy(float)
+    sigma = found.sigma.iloc[0]
     (fit,) = reports["time_to_sale"]
     np.testing.assert_allclose(np.log(found.predicted_days), x @ [fit["intercept"], fit["bedrooms"], fit["bathrooms"]])
     np.testing.assert_allclose(found.days_q60, found.predicted_days * (-math.log(0.4)) ** sigma)

@@ -28,7 +28,8 @@ def test_conform_schema(frame):
 
 
 def test_intersection_is_that_of_sql(frame):
-    left, right = frame("x int", 1, 1, 2, None), frame("x int", 1, 3, 3, None)
+    left = frame("x int", 1, 1, 2, None)
+    right = frame("x int", 1, 3, 3, None)
     assert_rows(relational.intersect_distinct(left, right), left.intersect(right))
 
 
@@ -43,9 +44,8 @@ def test_joins_are_those_of_sql(frame, how):
 @pytest.mark.parametrize(("limit", "join"), [(0, "SortMergeJoin"), (10_000, "BroadcastHashJoin")])
 def test_lookups_broadcast_only_small_tables(frame, monkeypatch, limit, join):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
-    codes, table = frame("code string", "N12", "N1 2 3", "X", None), frame(
-        "key string, to string", ("N1", "a"), ("N12", None), ("N1 2", "b")
-    )
+    codes = frame("code string", "N12", "N1 2 3", "X", None)
+    table = frame("key string, to string", ("N1", "a"), ("N12", None), ("N1 2", "b"))
     expected = {
         joins.broadcast_lookup: [None, "Unknown", "Unknown", "Unknown"],
         joins.shortest_prefix_lookup: ["a", "a", "Unknown", "Unknown"],
@@ -65,9 +65,11 @@ def test_lookups_refuse_repeated_keys(frame, lookup):
 
 def test_positions_and_running_sums_across_partitions(frame):
     rows = [(n, None if n % 50 == 0 else min(n % 7, 2)) for n in range(500)]
-    df, order = frame("id int, x int", *rows), [F.desc_nulls_last("x"), "id"]
+    df = frame("id int, x int", *rows)
+    order = [F.desc_nulls_last("x"), "id"]
     ranked = sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))
-    numbered, summed = ordering.with_position(df, order), ordering.with_running_sums(df, order, total="x")
+    numbered = ordering.with_position(df, order)
+    summed = ordering.with_running_sums(df, order, total="x")
     assert_rows(numbered, [(*row, place) for place, row in enumerate(ranked, 1)])
     assert_rows(summed, [(*row, total) for row, total in zip(ranked, itertools.accumulate(x or 0 for _, x in ranked))])
     assert numbered.rdd.getNumPartitions() > 4 and "SinglePartition" not in physical_plan(summed)

@@ -29,7 +29,8 @@ def test_log_sample(spark, tables, records, tmp_path):
 
 def test_fixed_size(spark, tables, records):
     ids = sorted(row["point_id"] for row in records("labeled_points"))
-    size, drawn = len(ids) // 10, samples.sample_fixed_size(spark, tables).toPandas()
+    size = len(ids) // 10
+    drawn = samples.sample_fixed_size(spark, tables).toPandas()
     for mode, sample in drawn.groupby("mode"):
         assert sample.times_drawn.sum() == size and sample.point_id.is_unique and sample.point_id.isin(ids).all()
         assert abs(sample.times_drawn[sample.point_id < ids[len(ids) // 2]].sum() - size / 2) <= 2.5 * math.sqrt(size)
@@ -37,7 +38,8 @@ def test_fixed_size(spark, tables, records):
 
 
 def test_stratified(spark, tables, records, tmp_path):
-    sizes, draws = Counter(row["category"] for row in records("labeled_points")), Counter()
+    sizes = Counter(row["category"] for row in records("labeled_points"))
+    draws = Counter()
     for row in samples.sample_stratified(spark, tables, str(tmp_path / "shares")).collect():
         draws[row.method, row.category] += row.times_drawn
     for category, n in sizes.items():

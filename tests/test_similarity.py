@@ -14,7 +14,8 @@ from gaugeworks.plans import skew
 from tests.comparison import assert_rows
 from tests.points import usable
 
-VECTORS, SETS = "id bigint, value array<double>", "id bigint, value array<string>"
+VECTORS = "id bigint, value array<double>"
+SETS = "id bigint, value array<string>"
 
 
 def _near_vectors(ids, vectors: np.ndarray, limit: float) -> dict[tuple, float]:
@@ -75,9 +76,8 @@ def test_crowded_buckets_and_copies_lose_no_pair(frame, monkeypatch):
     random = np.random.default_rng(2)
     on_walls = np.array(list(itertools.product([-1.5, -0.0, 0.5, 1.5], repeat=3)))
     vectors = np.vstack([random.normal(0, 2, (150, 3)), on_walls, np.full((60, 3), 0.25), np.full((2, 3), 1e300)])
-    points, true = frame(VECTORS, *enumerate(vectors.tolist())), _near_vectors(
-        range(len(vectors)), np.minimum(vectors, 1e100), 1 + 1e-12
-    )
+    points = frame(VECTORS, *enumerate(vectors.tolist()))
+    true = _near_vectors(range(len(vectors)), np.minimum(vectors, 1e100), 1 + 1e-12)
     assert_rows(similarity.radius_join(points, 3, 1.0), [(*pair, distance) for pair, distance in true.items()])
     _check_found(similarity.euclidean_lsh_join(points, None, 3, 1 + 1e-12).collect(), true, 0.95)
 

@@ -54,7 +54,8 @@ def test_partitions_with_different_columns(spark, frame, tmp_path):
 
 
 def test_delimited_lines_fail_unless_lenient(frame):
-    schema, lines = "name string, n int", frame("line string", "name,n", '"a,b",1', ",", "c,x", "d")
+    schema = "name string, n int"
+    lines = frame("line string", "name,n", '"a,b",1', ",", "c,x", "d")
     assert_rows(
         delimited.parse_delimited(lines, schema, header="name,n", strict=False),
         [("a,b", 1), (None, None), ("c", None), (None, None)],
@@ -94,12 +95,8 @@ def test_dense_vectors(frame, layout, line):
 
 
 def test_database_round_trip(spark, frame):
-    database, rows = jdbc.embedded_database(spark), [
-        (2**40, " É ", True),
-        (2**40, " É ", True),
-        (-1, None, None),
-        (None, "", False),
-    ]
+    database = jdbc.embedded_database(spark)
+    rows = [(2**40, " É ", True), (2**40, " É ", True), (-1, None, None), (None, "", False)]
     df = frame("id bigint, `a name` string, flag boolean", *rows)
     jdbc.write_jdbc(df, database, "things", must_be_new=True)
     assert_rows(jdbc.read_jdbc(spark, database, "things", split_by="id"), rows)

@@ -1,17 +1,35 @@
 """Every job that has a statement of its result in SQL returns exactly that."""
 
+import re
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gaugeworks.jobs.catalogue import all_jobs
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 STATEMENTS = {
-    name: getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None) for name, job in all_jobs().items()
+    name: statement
+    for name, job in all_jobs().items()
+    if (statement := getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None))
 }
 
 
-@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_job_matches_its_sql(spark, tables, name):
-    assert_matches_sql(all_jobs()[name](spark, tables), tables, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The comparison of each selected job. They run side by side, as one alone leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        result = all_jobs()[name](spark, tables)
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+        assert_matches_sql(result, tables, STATEMENTS[name])
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -71,27 +71,15 @@ def test_kolmogorov_smirnov(spark, tables, records):
         for name, cdf in cdfs.items():
             gaps = cdf(x[:, slot]) - np.arange(n) / n
             distance = float(max(gaps.max(), (1 / n - gaps).max()))
-            expected.append(
-                (
-                    slot,
-                    name,
-                    n,
-                    distance,
-                    -2 * sum((-1) ** k * math.exp(-2 * n * (k * distance) ** 2) for k in range(1, 99)),
-                )
-            )
+            p_value = -2 * sum((-1) ** k * math.exp(-2 * n * (k * distance) ** 2) for k in range(1, 99))
+            expected.append((slot, name, n, distance, p_value))
     assert_rows(statistics.ks_distribution_test(spark, tables), expected)
 
 
 def _chi_square_tail(statistic: float, dof: int) -> float:
-    tail = math.erfc(math.sqrt(statistic / 2)) if dof % 2 else 0.0
-    return (
-        tail
-        + sum(
-            math.exp(k / 2 * math.log(statistic / 2) - statistic / 2 - math.lgamma(k / 2 + 1))
-            for k in range(dof % 2, dof, 2)
-        )
-    )
+    half = statistic / 2
+    series = sum(math.exp(k / 2 * math.log(half) - half - math.lgamma(k / 2 + 1)) for k in range(dof % 2, dof, 2))
+    return series + (math.erfc(math.sqrt(half)) if dof % 2 else 0.0)
 
 
 def test_chi_square(spark, tables, records):
@@ -100,9 +88,8 @@ def test_chi_square(spark, tables, records):
     cases = {"uniform": (counts, counts.mean(), len(counts) - 1)}
     for name in housing.TESTED_AGAINST_STATUS:
         table = pd.crosstab(listings.status, listings[name]).to_numpy()
-        cases[name] = table, np.outer(
-            table.sum(axis=1), table.sum(axis=0)
-        ) / table.sum(), math.prod(n - 1 for n in table.shape)
+        if_independent = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+        cases[name] = table, if_independent, math.prod(n - 1 for n in table.shape)
     rows = []
     for name, (observed, expected, dof) in cases.items():
         statistic = float(((observed - expected) ** 2 / expected).sum())
@@ -143,7 +130,8 @@ def test_formulas_with_empty_and_constant_text(frame):
 
 def test_selected_slots_are_written(spark, tables, records, tmp_path):
     ranking = features.chi_square_feature_selection(spark, tables, str(tmp_path / "points"), keep=2)
-    points, slots = usable(records, "category"), sorted(row.slot for row in ranking.where("selected").collect())
+    points = usable(records, "category")
+    slots = sorted(row.slot for row in ranking.where("selected").collect())
     assert np.array_equal(
         np.stack(points.aligned(spark.read.parquet(str(tmp_path / "points"))).features), points.x[:, slots]
     )
@@ -174,9 +162,8 @@ def test_a_given_vocabulary_and_the_standard_stop_list(spark, make_tables):
 
 def test_curves_with_one_class(frame):
     for label, area in ((1, 1.0), (0, 0.0)):
-        assert metrics.area_under_roc(
-            frame("score double, label int", (0.1, label), (0.2, label)), "score", "label"
-        ) == area
+        alike = frame("score double, label int", (0.1, label), (0.2, label))
+        assert metrics.area_under_roc(alike, "score", "label") == area
     mixed = frame("score double, label int", (0.9, 1), (0.8, 0), (0.7, 0), (0.6, 1))
     assert metrics.best_threshold(mixed, "score", "label") == 0.9
 

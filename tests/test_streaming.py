@@ -110,7 +110,8 @@ def test_exactly_five_percent_is_no_alert(spark, tmp_path, run):
 
 
 def test_a_maximum_delay_closes_old_windows(spark, tmp_path, run):
-    inbox, bounded = Inbox(spark, tmp_path, VIEWS), replace(run, max_delay="10 seconds")
+    inbox = Inbox(spark, tmp_path, VIEWS)
+    bounded = replace(run, max_delay="10 seconds")
     for second, user in ((0, 1), (100, 2), (0, 3)):
         found = clicks.active_users(inbox.put((at(second), 200, 1, user)), bounded, Windows("viewed_at", 2))
     assert_rows(found, [(at(0), at(2), 1), (at(100), at(102), 1)])
@@ -154,7 +155,8 @@ def _welch(control, treated) -> tuple:
 def test_ab_test(spark, tables, records, reports):
     views = pd.DataFrame(records("page_views")).dropna(subset=["treated", "dwell_seconds"])
     starts = views.viewed_at.dt.floor("5s")
-    values, is_treated = views.dwell_seconds.to_numpy(), views.treated.to_numpy(bool)
+    values = views.dwell_seconds.to_numpy()
+    is_treated = views.treated.to_numpy(bool)
     rows = []
     for start in sorted(starts.unique()):
         control, treated = (values[(starts <= start) & (is_treated == group)] for group in (False, True))
@@ -195,7 +197,8 @@ def test_an_endless_ab_test_ends_at_its_stop_row(spark, tmp_path, run):
 
 
 def test_online_kmeans(spark, tables, records):
-    x, found = usable(records).x, online.stream_kmeans(spark, tables).toPandas()
+    x = usable(records).x
+    found = online.stream_kmeans(spark, tables).toPandas()
     centres = np.stack(found.centre)
     distances = np.square(x[:, None] - centres).sum(axis=2)
     assert found.weight.sum() == len(x) and found.n_nearest.tolist() == np.bincount(distances.argmin(axis=1)).tolist()
@@ -205,7 +208,8 @@ def test_online_kmeans(spark, tables, records):
 
 def test_online_linear_regression_is_exact(spark, tables, records):
     points = usable(records, "target")
-    found, x = points.aligned(online.stream_linear_regression(spark, tables), 0.2), points.x[:, :3]
+    found = points.aligned(online.stream_linear_regression(spark, tables), 0.2)
+    x = points.x[:, :3]
     weights = np.linalg.lstsq(x[~found.held_out], points.y[~found.held_out])[0]
     np.testing.assert_allclose(found.loc[0, ["w0", "w1", "w2"]].tolist(), weights)
     np.testing.assert_allclose(found.prediction, x @ weights, atol=1e-9)
@@ -218,22 +222,20 @@ def test_online_logistic_regression(spark, tables, records):
     assert (found.prediction == points.y)[found.held_out].mean() >= 0.8
 
 
-@pytest.mark.parametrize(
-    "kind", [StreamingLinearRegression, StreamingLogisticRegression, lambda *given: StreamingKMeans(*given, k=2)]
-)
+@pytest.mark.parametrize("kind", [StreamingLinearRegression, StreamingLogisticRegression, StreamingKMeans])
 def test_a_replayed_batch_leaves_the_model_unchanged(spark, tmp_path, run, kind):
     inbox = Inbox(spark, tmp_path, "features array<double>, label double")
-    kind(spark, run, 1).train_on(inbox.put(([1e3], 1.0), ([-2e3], 0.0)))
-    before = kind(spark, run, 1).state()
+    kind(spark, run.output, 1).train_on(inbox.put(([1e3], 1.0), ([-2e3], 0.0)), run)
+    before = kind(spark, run.output, 1).state()
     forget_last_commit(run)
-    restarted = kind(spark, run, 1)
-    restarted.train_on(inbox.stream())
+    restarted = kind(spark, run.output, 1)
+    restarted.train_on(inbox.stream(), run)
     np.testing.assert_equal(restarted.state(), before)
     assert (before["weights"] > 0).all()
 
 
 def test_decay_forgets_earlier_points(spark, frame, run):
-    model = StreamingKMeans(spark, run, width=1, k=1, decay=0.5)
+    model = StreamingKMeans(spark, run.output, width=1, k=1, decay=0.5)
     for number, batch in enumerate([([0.0], [0.0]), ([6.0],)]):
         model.learn(frame("features array<double>", *batch), number)
     np.testing.assert_equal(model.state(), {"centres": [[3.0]], "weights": [2.0]})

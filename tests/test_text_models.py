@@ -36,9 +36,8 @@ def test_cross_validation(spark, tables, records, reports):
 
 
 def test_the_saved_model_scores_raw_text(spark, tables, records, frame, tmp_path):
-    assert _training_area(
-        documents.text_classifier_saved_model(spark, tables, str(tmp_path)).toPandas(), records
-    ) >= 0.8
+    found = documents.text_classifier_saved_model(spark, tables, str(tmp_path)).toPandas()
+    assert _training_area(found, records) >= 0.8
     assert len(load_model(spark, Pipeline, f"{tmp_path}/definition").getStages()) == 3
     texts = frame("id int, text string", (1, "The cat, the"), (2, " cat,\tTHE the"))
     first, second = text_models.classify_text(load_model(spark, PipelineModel, f"{tmp_path}/trained"), texts).collect()
@@ -49,7 +48,8 @@ def test_words_of_a_theme_are_neighbours(spark, make_tables, themed_texts):
     folder = make_tables(documents=[*themed_texts, {"doc_id": -1, "text": ""}, {"doc_id": -2}])
     found = dict(list(documents.word_embeddings(spark, folder, word="oak").toPandas().groupby("kind")))
     assert set(found["neighbour"].word) == set(THEMES[0]) - {"oak"}
-    words, texts = found["word"].set_index("word").vector, found["document"].set_index("doc_id").vector
+    words = found["word"].set_index("word").vector
+    texts = found["document"].set_index("doc_id").vector
     np.testing.assert_allclose(
         texts[0], np.mean([words[word] for word in themed_texts[0]["text"].lower().split()], axis=0), atol=1e-6
     )
