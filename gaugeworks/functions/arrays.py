@@ -18,38 +18,49 @@ def _itself(item: Column) -> Column:
     return item
 
 
-def _differs(items: Column, position: Column, neighbour: Column, key: Key) -> Column:
-    outside = (neighbour < 0) | (neighbour >= F.size(items))
-    return outside | ~key(items[position]).eqNullSafe(key(F.get(items, neighbour)))
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _map_runs(name: str, key: Key, build: Callable[[Column, Column], Column]) -> Column:
-    """Call ``build(first, last)`` with the positions of each run of items with equal keys."""
-    items = F.col(name)
+def _starts_run(items: Column, position: Column, key: Key) -> Column:
+    return (position == 0) | ~key(F.get(items, position)).eqNullSafe(key(F.get(items, position - 1)))
+
+
+def _map_runs(items: Column, key: Key, build: Callable[[Column, Column], Column]) -> Column:
+    """Call ``build(first, length)`` with the first position and the length of each run of equal keys."""
     positions = F.when(F.size(items) > 0, F.sequence(F.lit(0), F.size(items) - 1)).otherwise(F.array())
-    firsts = F.filter(positions, lambda i: _differs(items, i, i - 1, key))
-    lasts = F.filter(positions, lambda i: _differs(items, i, i + 1, key))
-    return F.zip_with(firsts, lasts, build)
+
+    def runs(firsts: Column) -> Column:
+        def run(first: Column, number: Column) -> Column:
+            return build(first, F.coalesce(F.get(firsts, number + 1), F.size(items)) - first)
+
+        return F.transform(firsts, run)
+
+    return _bind(F.filter(positions, lambda position: _starts_run(items, position, key)), runs)
 
 
 def equal_runs(sorted_items: str, key: Key = _itself) -> Column:
     """A sorted array cut into one array per distinct key."""
     items = F.col(sorted_items)
-    return _map_runs(sorted_items, key, lambda first, last: F.transform(F.sequence(first, last), lambda i: items[i]))
+
+    def piece(first: Column, length: Column) -> Column:
+        # Inside a lambda function, slice() would copy the whole array for every piece.
+        return F.transform(F.sequence(first, first + length - 1), lambda position: items[position])
+
+    return _map_runs(items, key, piece)
 
 
 def first_of_runs(sorted_items: str, key: Key) -> Column:
     """The first item for each distinct key of a sorted array."""
     items = F.col(sorted_items)
-    return F.filter(items, lambda _, i: _differs(items, i, i - 1, key))
+    return F.filter(items, lambda _, position: _starts_run(items, position, key))
 
 
 def value_counts(sorted_items: str) -> Column:
     """One ``(value, n)`` struct for each distinct value of a sorted array."""
     items = F.col(sorted_items)
-    return _map_runs(
-        sorted_items, _itself, lambda first, last: F.struct(items[first].alias("value"), (last - first + 1).alias("n"))
-    )
+    return _map_runs(items, _itself, lambda first, length: F.struct(items[first].alias("value"), length.alias("n")))
 
 
 def zip_explode(keys: ColumnOrName, values: ColumnOrName) -> Column:

@@ -37,7 +37,7 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "labels").toDF("id", "label")
+    return read_table(spark, tables, "labels").selectExpr("doc_id AS id", "quality AS label")
 
 
 def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:

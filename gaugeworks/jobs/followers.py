@@ -12,7 +12,7 @@ from gaugeworks.sources.tables import read_table
 
 
 def _edges(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "followers").toDF("src", "dst", "weight")
+    return read_table(spark, tables, "followers").selectExpr("follower_id AS src", "followed_id AS dst", "weight")
 
 
 def _people(spark: SparkSession, tables: str, *columns: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The points that a job can use. A usable point has all of its features, and all are finite."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import is_finite
@@ -35,11 +36,14 @@ def usable_points(spark: SparkSession, tables: str, read: Reader = read_table) -
     return all_points(spark, tables, read).where(is_complete("features", WIDTH))
 
 
+def _for_learning(points: DataFrame, width: int, *more: Column) -> DataFrame:
+    features = F.col("features") if width == WIDTH else F.slice("features", 1, width)
+    return points.select(F.col("point_id").alias("id"), features.alias("features"), *more)
+
+
 def feature_rows(spark: SparkSession, tables: str, width: int = WIDTH, read: Reader = read_table) -> DataFrame:
     """The usable points as ``id`` and their first ``width`` slots as ``features``."""
-    return usable_points(spark, tables, read).select(
-        F.col("point_id").alias("id"), F.slice("features", 1, width).alias("features")
-    )
+    return _for_learning(usable_points(spark, tables, read), width)
 
 
 def labelled_rows(
@@ -47,19 +51,23 @@ def labelled_rows(
 ) -> DataFrame:
     """Like :func:`feature_rows`, for the points where the named column is a valid ``label``."""
     valid = F.col(label).isin(*CLASSES[label]) if label in CLASSES else is_finite(label)
-    return usable_points(spark, tables, read).where(valid).select(
-        F.col("point_id").alias("id"),
-        F.slice("features", 1, width).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
+    labelled = usable_points(spark, tables, read).where(valid)
+    return _for_learning(labelled, width, F.col(label).cast("double").alias("label"))
+
+
+class Split(NamedTuple):
+    """All points with a ``held_out`` flag, and those that are left for training."""
+
+    points: DataFrame
+    train: DataFrame
 
 
-def hold_out(rows: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
-    """The rows with a repeatable random ``held_out`` flag, and the rows left for training."""
+def hold_out(rows: DataFrame, share: float) -> Split:
+    """Set a repeatable random share of the rows aside."""
     flagged = split_train_test(rows, "id", test_share=share)
-    return flagged, flagged.where("NOT held_out").drop("held_out")
+    return Split(flagged, flagged.where("NOT held_out").drop("held_out"))
 
 
-def per_point(rows: DataFrame, *columns) -> DataFrame:
+def per_point(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns after ``point_id``."""
     return rows.select(F.col("id").alias("point_id"), *columns)

@@ -1,13 +1,26 @@
-"""Online learning, with the stored points replayed as a stream."""
+"""Online learning, with the stored points read as a stream."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.jobs.points.inputs import UNIT_SCALE_SLOTS, WIDTH, feature_rows, hold_out, labelled_rows, per_point
+from gaugeworks.jobs.points.inputs import (
+    UNIT_SCALE_SLOTS,
+    WIDTH,
+    Reader,
+    Split,
+    all_points,
+    feature_rows,
+    hold_out,
+    labelled_rows,
+    per_point,
+)
 from gaugeworks.operators.aggregates import count_by
 from gaugeworks.plans.workspace import scratch_path
 from gaugeworks.sources.files import from_rows
-from gaugeworks.sources.tables import stream_table
+from gaugeworks.sources.tables import read_table, stream_table
 from gaugeworks.streaming.online import (
     OnlineModel,
     StreamingKMeans,
@@ -17,20 +30,31 @@ from gaugeworks.streaming.online import (
 from gaugeworks.streaming.runs import StreamRun
 from gaugeworks.streaming.sources import replay
 
+Rows = Callable[[Reader], DataFrame]
+
 HELD_OUT_SHARE = 0.2
 
 
-def _train(model: OnlineModel, rows: DataFrame, batches: int) -> None:
-    run = StreamRun.fresh(rows.sparkSession)
-    for stream in replay(rows, "id", batches):
+def _train(model: OnlineModel, spark: SparkSession, tables: str, rows: Rows, batches: int) -> None:
+    """Stream the rows to the model in at least that many batches.
+
+    A table with enough files is streamed where it lies. Only one with fewer has to be dealt out anew.
+    """
+    run = StreamRun.fresh(spark)
+    if files_per_batch := len(all_points(spark, tables).inputFiles()) // batches:
+        streams = [rows(partial(stream_table, files_per_batch=files_per_batch))]
+    else:
+        streams = replay(rows(read_table), "id", batches)
+    for stream in streams:
         model.train_on(stream, run)
 
 
 def stream_kmeans(spark: SparkSession, tables: str, k: int = 3, batches: int = 3) -> DataFrame:
     """Centres kept up to date over the stream, and how many points of a second stream are nearest to each."""
     model = StreamingKMeans(spark, scratch_path(spark, "centres"), WIDTH, k)
-    _train(model, feature_rows(spark, tables), batches)
-    assigned = model.predict_on(feature_rows(spark, tables, read=stream_table), StreamRun.fresh(spark))
+    points = partial(feature_rows, spark, tables, WIDTH)
+    _train(model, spark, tables, points, batches)
+    assigned = model.predict_on(points(stream_table), StreamRun.fresh(spark))
     sizes = dict(count_by(assigned, "prediction").collect())
     state = model.state()
     clusters = enumerate(zip(state["centres"].tolist(), state["weights"]))
@@ -40,11 +64,14 @@ def stream_kmeans(spark: SparkSession, tables: str, k: int = 3, batches: int = 3
 
 def _learn_and_score(spark: SparkSession, tables: str, kind: type[OnlineModel], label: str, batches: int) -> DataFrame:
     model = kind(spark, scratch_path(spark, "weights"), UNIT_SCALE_SLOTS)
-    _, train = hold_out(labelled_rows(spark, tables, label, model.width), HELD_OUT_SHARE)
-    _train(model, train, batches)
-    arriving, _ = hold_out(labelled_rows(spark, tables, label, model.width, read=stream_table), HELD_OUT_SHARE)
+
+    def split(read: Reader) -> Split:
+        return hold_out(labelled_rows(spark, tables, label, model.width, read), HELD_OUT_SHARE)
+
+    _train(model, spark, tables, lambda read: split(read).train, batches)
+    scored = model.predict_on(split(stream_table).points, StreamRun.fresh(spark))
     weights = [F.lit(weight).alias(f"w{slot}") for slot, weight in enumerate(model.state()["weights"].tolist())]
-    return per_point(model.predict_on(arriving, StreamRun.fresh(spark)), "held_out", *weights, "prediction")
+    return per_point(scored, "held_out", *weights, "prediction")
 
 
 def stream_linear_regression(spark: SparkSession, tables: str, batches: int = 3) -> DataFrame:

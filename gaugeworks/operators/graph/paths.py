@@ -89,15 +89,17 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 40) -> DataFrame:
     """Every ``(src, dst)`` joined by a directed path of one or more edges.
 
     Each iteration doubles the path length covered. Only the pairs at exactly the longest distance
-    so far are extended, so each shortest path is put together once.
+    so far are extended, and only the pairs that are new are written.
     """
-    paths = store(edges.select("src", "dst", F.lit(1).cast("bigint").alias("hops")).distinct(), "paths")
+    known = newest = store(edges.select("src", "dst", F.lit(1).cast("bigint").alias("hops")).distinct(), "paths")
     for iteration in range(max_iterations + 1):
-        longest = paths.where(F.col("hops") == 2**iteration)
+        longest = newest.where(F.col("hops") == 2**iteration)
         if longest.isEmpty():
-            return paths.drop("hops")
+            return known.drop("hops")
         if iteration < max_iterations:
-            longer = longest.toDF("src", "via", "first").join(paths.toDF("via", "dst", "rest"), "via")
-            known = paths.union(longer.select("src", "dst", F.col("first") + F.col("rest")))
-            paths = store(known.groupBy("src", "dst").agg(F.min("hops").alias("hops")), "paths")
+            longer = longest.toDF("src", "via", "first").join(known.toDF("via", "dst", "rest"), "via")
+            routes = known.union(longer.select("src", "dst", F.col("first") + F.col("rest")))
+            shortest = routes.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+            newest = store(shortest.where(F.col("hops") > 2**iteration), "paths")
+            known = known.union(newest)
     raise NotConverged("transitive closure", max_iterations)

@@ -22,6 +22,10 @@ class Storage:
         """The matching paths, in order."""
         return sorted(status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or [])
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
+        return self._files.isDirectory(self._path(path))
+
     def write(self, path: str, text: str) -> None:
         """Create a small text file, and the folders above it. The file must not exist yet."""
         with closing(self._files.create(self._path(path), False)) as stream:
@@ -31,9 +35,3 @@ class Storage:
         """The content of a small text file."""
         with closing(self._files.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder."""
-        self._files.mkdirs(self._path(target).getParent())
-        if not self._files.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")

@@ -1,13 +1,15 @@
 """The Parquet tables that the jobs read, stored as ``<folder>/<name>.parquet``.
 
-A table may be one file or a folder of files. Schemas are declared, so opening a table reads no
-data, and timestamps stored without a zone are taken as UTC instants in any session.
+A table may be one file or a folder of files, partitioned or not. Schemas are declared, so opening a
+table reads no data, and timestamps stored without a zone are UTC instants in any session.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.sources.storage import Storage, escape_glob
 
+BYTES_PER_BATCH = 64 << 30
+
 SCHEMAS = {
     "airport_lines": "line_id bigint, line string",
     "documents": "doc_id bigint, text string",
@@ -34,19 +36,18 @@ SCHEMAS = {
 }
 
 
-def _location(folder: str, name: str) -> str:
-    return escape_glob(f"{str(folder).rstrip('/')}/{name}")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The whole table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{_location(folder, name)}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{folder}/{name}.parquet"))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream: the files it has now, then those that are added."""
+    path = f"{folder}/{name}.parquet"
+    storage = Storage(spark, path)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
-    pattern = f"{_location(folder, name)}.{{parquet}}"
-    if not Storage(spark, pattern).glob(pattern):
+    pattern = escape_glob(path) if storage.is_folder(path) else escape_glob(f"{folder}/{name}") + ".{parquet}"
+    if not storage.glob(pattern):
         raise FileNotFoundError(f"there is no table {name} in {folder}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern)

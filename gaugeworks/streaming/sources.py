@@ -10,7 +10,6 @@ from gaugeworks.functions.draws import uniform
 from gaugeworks.functions.text import utf8_text
 from gaugeworks.plans.workspace import scratch_path
 from gaugeworks.sources.files import Schema
-from gaugeworks.sources.storage import Storage
 
 SUBSCRIPTIONS = ("subscribe", "subscribePattern", "assign")
 
@@ -87,11 +86,8 @@ def replay(df: DataFrame, key: str, deliveries: int) -> Iterator[DataFrame]:
     Every row falls into one delivery by a hash of its key. The same stream is yielded after each
     delivery has arrived; process what is available before asking for the next.
     """
-    spark = df.sparkSession
-    folder = scratch_path(spark, "replay")
-    dealt = df.withColumn("delivery", F.floor(uniform(key, seed="delivery") * deliveries))
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    storage = Storage(spark, folder)
-    for number, delivery in enumerate(storage.glob(f"{folder}/waiting/delivery=*")):
-        storage.move(delivery, f"{folder}/arrived/{number}")
-        yield stream_files(spark, f"{folder}/arrived/*", df.schema)
+    folder = scratch_path(df.sparkSession, "replay")
+    delivery = F.floor(uniform(key, seed="delivery") * deliveries)
+    for number in range(deliveries):
+        df.where(delivery == number).write.mode("append").parquet(folder)
+        yield stream_files(df.sparkSession, folder, df.schema)

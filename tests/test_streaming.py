@@ -10,8 +10,10 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeworks.jobs import clickstream
+from gaugeworks.jobs.messages import stream_message_counts
 from gaugeworks.jobs.points import online
 from gaugeworks.operators.aggregates import explode_words
 from gaugeworks.session import CLUSTER_SETTINGS
@@ -117,6 +119,12 @@ def test_a_maximum_delay_closes_old_windows(spark, tmp_path, run):
     assert_rows(found, [(at(0), at(2), 1), (at(100), at(102), 1)])
 
 
+def test_a_partitioned_table_is_streamed_with_its_partition_column(spark, frame, tmp_path):
+    messages = frame("topic string, sent_at timestamp", ("a", at(0)), ("b", at(1)))
+    messages.write.partitionBy("topic").parquet(f"{tmp_path}/topic_messages.parquet")
+    assert_rows(stream_message_counts(spark, str(tmp_path)), [(at(0), "a", 1), (at(0), "b", 1)])
+
+
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="page_views"):
         clickstream.stream_page_counts(spark, str(tmp_path))
@@ -206,6 +214,14 @@ def test_online_kmeans(spark, tables, records):
     assert distances.min(axis=1).mean() < 0.9 * x.var(axis=0).sum()
 
 
+def test_a_table_of_many_files_is_learned_from_without_a_copy(spark, monkeypatch, tmp_path):
+    monkeypatch.delattr(online, "replay")
+    features = F.array_repeat(F.col("id").cast("double"), 12).alias("features")
+    points = spark.range(0, 70, numPartitions=7).select(F.col("id").alias("point_id"), features)
+    points.write.parquet(f"{tmp_path}/labeled_points.parquet")
+    assert_rows(online.stream_kmeans(spark, str(tmp_path), k=1), [(0, [34.5] * 12, 70.0, 70)])
+
+
 def test_online_linear_regression_is_exact(spark, tables, records):
     points = usable(records, "target")
     found = points.aligned(online.stream_linear_regression(spark, tables), 0.2)
