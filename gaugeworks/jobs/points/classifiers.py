@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.jobs.points.inputs import CLASSES, N_CATEGORIES, WIDTH, all_points, hold_out, labelled_rows, per_point
 from gaugeworks.jobs.support import empty_without_training_data
-from gaugeworks.learning import classification, trees
+from gaugeworks.learning import classification, descent, trees
 from gaugeworks.learning.fitting import coefficient_rows, fit_with_params, predict, saved_and_loaded
 from gaugeworks.learning.tuning import side_by_side
 from gaugeworks.operators.metrics import accuracy, area_under_roc, best_threshold, multiclass_metrics
@@ -116,7 +116,7 @@ def logistic_gradient_descent(
 ) -> DataFrame:
     """The weights of the leading slots, one per starting weight, after plain gradient steps."""
     points = labelled_rows(spark, tables, "label", len(start))
-    weights = classification.logistic_gradient_descent(points, start, iterations)
+    weights = descent.logistic_gradient_descent(points, start, iterations)
     return from_rows(spark, enumerate(weights), "slot int, weight double")
 
 

@@ -1,5 +1,6 @@
 """Distances between the points, and decompositions of the matrix whose rows they are."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,8 +19,13 @@ def _vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def euclidean_similarity_join(spark: SparkSession, tables: str, threshold: float = 2.5) -> DataFrame:
-    """Pairs of points closer than a threshold, found by hashing."""
-    return similarity.euclidean_lsh_join(_vectors(spark, tables), None, WIDTH, threshold)
+    """All pairs of points closer than a threshold."""
+    return similarity.radius_join(_vectors(spark, tables), None, WIDTH, math.nextafter(threshold, 0))
+
+
+def euclidean_hashed_join(spark: SparkSession, tables: str, threshold: float = 2.5, recall: float = 0.95) -> DataFrame:
+    """Nearly all pairs of points closer than a threshold, found by hashing all slots at once."""
+    return similarity.euclidean_lsh_join(_vectors(spark, tables), None, WIDTH, threshold, recall)
 
 
 def euclidean_nearest_points(
@@ -84,12 +90,19 @@ distances AS (
 SELECT row_number() OVER (ORDER BY distance, point_id)::INT AS position, point_id, distance
 FROM distances QUALIFY position <= 2"""
 
-GAUSSIAN_AFFINITY_PAIRS_SQL = f"""
-WITH {USABLE_SQL}
-SELECT a.point_id AS id_a, b.point_id AS id_b,
-       exp(-({" + ".join(f"(a.features[{i}] - b.features[{i}]) ** 2" for i in range(1, WIDTH + 1))}) / 2) AS affinity
-FROM usable a JOIN usable b ON b.features[4] BETWEEN a.features[4] - 4 AND a.features[4] + 4
-WHERE a.point_id < b.point_id AND affinity >= 0.001"""
+_CLOSE_PAIRS_SQL = f"""
+WITH {USABLE_SQL},
+pairs AS (
+    SELECT a.point_id AS id_a, b.point_id AS id_b,
+           {" + ".join(f"(a.features[{i}] - b.features[{i}]) ** 2" for i in range(1, WIDTH + 1))} AS squared
+    FROM usable a JOIN usable b ON b.features[4] BETWEEN a.features[4] - 4 AND a.features[4] + 4
+    WHERE a.point_id < b.point_id)"""
+
+EUCLIDEAN_SIMILARITY_JOIN_SQL = f"""{_CLOSE_PAIRS_SQL}
+SELECT id_a, id_b, sqrt(squared) AS distance FROM pairs WHERE distance < 2.5"""
+
+GAUSSIAN_AFFINITY_PAIRS_SQL = f"""{_CLOSE_PAIRS_SQL}
+SELECT id_a, id_b, exp(-squared / 2) AS affinity FROM pairs WHERE affinity >= 0.001"""
 
 COLUMN_COSINE_SIMILARITY_SQL = f"""
 WITH {SLOTS_SQL}

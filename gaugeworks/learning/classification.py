@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LinearSVC,
@@ -16,18 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.vectors import dot
-from gaugeworks.learning.fitting import NoTrainingData, fit, fit_seeded, training_rows
+from gaugeworks.learning.descent import sparse_svm
+from gaugeworks.learning.fitting import NoTrainingData, fit, fit_seeded
 from gaugeworks.learning.stages import LinearScorerModel
 from gaugeworks.learning.tuning import side_by_side
-from gaugeworks.operators.matrix import moments, sum_over_rows
-from gaugeworks.plans.workspace import cached
-
-_HINGE_SMOOTHING = 0.1
-
-
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow for huge margins."""
-    return np.exp(-np.logaddexp(0, -margins))
 
 
 def logistic_regression(
@@ -56,55 +47,12 @@ def with_class_count(df: DataFrame, n_classes: int) -> DataFrame:
     return df.withColumn("label", F.col("label").cast("double")).withMetadata("label", classes)
 
 
-def _signed_rows(train: DataFrame) -> DataFrame:
-    """The features followed by the label as -1 or +1, in one ``row`` vector."""
-    return train.select(F.concat("features", F.array(2.0 * F.col("label") - 1)).alias("row"))
-
-
-def logistic_gradient_descent(train: DataFrame, start: Sequence[float], iterations: int = 5) -> np.ndarray:
-    """The weights after plain steps against the summed logistic gradient; no intercept or penalty."""
-    weights = np.array(start, dtype=float)
-
-    def gradient(block: np.ndarray) -> np.ndarray:
-        x, y = block[:, :-1], block[:, -1]
-        return x.T @ (-y * sigmoid(-y * (x @ weights)))
-
-    with cached(_signed_rows(train)) as rows:
-        for _ in range(iterations):
-            weights = weights - sum_over_rows(rows, "row", gradient, len(weights) + 1)
-    return weights
-
-
-def _sparse_svm(train: DataFrame, width: int, penalty: float, iterations: int) -> tuple[np.ndarray, float]:
-    """Hinge loss with an L1 penalty, which Spark lacks: accelerated proximal steps on a smoothed hinge."""
-    with training_rows(train) as rows:
-        summary = moments(rows, "features", width)
-        deviations = np.sqrt(np.diag(summary.scatter) / summary.n)
-        scale = np.divide(1, deviations, out=np.zeros(width), where=deviations > 0)
-        curvature = max(np.linalg.eigvalsh(summary.scatter * np.outer(scale, scale))[-1] / summary.n, 1)
-        step = _HINGE_SMOOTHING / curvature
-        shrink = np.append(np.full(width, penalty), 0)
-        weights = ahead = np.zeros(width + 1)
-
-        def gradient(block: np.ndarray) -> np.ndarray:
-            x = np.column_stack([(block[:, :-1] - summary.mean) * scale, np.ones(len(block))])
-            y = block[:, -1]
-            return x.T @ (-y * np.clip((1 - y * (x @ ahead)) / _HINGE_SMOOTHING, 0, 1))
-
-        for done in range(iterations):
-            moved = ahead - step * sum_over_rows(_signed_rows(rows), "row", gradient, width + 1) / summary.n
-            shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * shrink, 0)
-            weights, ahead = shrunk, shrunk + done / (done + 3) * (shrunk - weights)
-    coefficients = weights[:-1] * scale
-    return coefficients, float(weights[-1] - coefficients @ summary.mean)
-
-
 def linear_svm(
     train: DataFrame, width: int, penalty: float = 0.01, norm: str = "l2", max_iterations: int = 100
 ) -> LinearScorerModel:
     """A hinge-loss classifier with a squared (``l2``) or absolute (``l1``) penalty on standardised features."""
     if norm == "l1":
-        coefficients, intercept = _sparse_svm(train, width, penalty, max_iterations)
+        coefficients, intercept = sparse_svm(train, width, penalty, max_iterations)
     elif norm == "l2":
         model = fit(LinearSVC(regParam=penalty, maxIter=max_iterations), with_class_count(train, 2))
         coefficients = model.coefficients.toArray()

@@ -18,8 +18,13 @@ from gaugeworks.plans.workspace import freeze, shared_folder
 USERS_PER_TILE = 50_000
 ITEMS_PER_TILE = 50_000
 _SCORES_AT_ONCE = 1 << 21
-_RATINGS_PER_ROW = 5
+_SCORED = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
+
 _KEYS = ("user_id", "item_id")
+# This many ratings weigh as much as one row of features.
+_RATINGS_PER_ROW = 5
+# Every task of ALS keeps a buffer for each pair of a user block and an item block.
+_MOST_BLOCKS = 2_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +67,7 @@ def _factorise(ratings: DataFrame, learner: ALS) -> Factors:
     }
     for key, serial in serials.items():
         ratings = ratings.join(serial, key).withColumn(key, F.col("id")).drop("id")
-    blocks = tasks_for(spark, n // _RATINGS_PER_ROW)
+    blocks = min(tasks_for(spark, n // _RATINGS_PER_ROW), _MOST_BLOCKS)
     learner.setParams(userCol="user_id", itemCol="item_id", numUserBlocks=blocks, numItemBlocks=blocks)
     model = learner.fit(ratings)
 
@@ -99,26 +104,34 @@ def als_implicit(
     return Factors(learned.users.union(users), learned.items.union(items))
 
 
+def _as_matrix(factors: pa.ChunkedArray) -> np.ndarray:
+    return factors.combine_chunks().flatten().to_numpy().reshape(len(factors), -1).astype(float)
+
+
+def _highest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the ``n`` highest scores in each row, ties going to the earlier column."""
+    nth_highest = np.partition(scores, -n, axis=1)[:, [-n]]
+    rows, columns = np.nonzero(scores >= nth_highest)
+    by_row_and_score = np.lexsort((-scores[rows, columns], rows))
+    place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    kept = by_row_and_score[place_in_row < n]
+    return rows[kept], columns[kept]
+
+
 def _best_in_tile(users: pa.Table, items: pa.Table, n: int) -> pa.Table:
     """The ``n`` highest scores of each user among these items, ties going to the lower item."""
-    best = [pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()}).empty_table()]
     if not len(users) or not len(items):
-        return best[0]
-    left, right = (
-        table[column].combine_chunks().flatten().to_numpy().reshape(len(table), -1).astype(float)
-        for table, column in ((users, "user_factors"), (items, "item_factors"))
-    )
-    user_ids = users["user_id"].to_numpy()
-    item_ids = items["item_id"].to_numpy()
-    n = min(n, len(items))
-    stride = max(_SCORES_AT_ONCE // len(items), 1)
-    for first in range(0, len(users), stride):
-        scores = left[first : first + stride] @ right.T
-        rows, columns = np.nonzero(scores >= np.partition(scores, -n, axis=1)[:, [-n]])
-        order = np.lexsort((item_ids[columns], -scores[rows, columns], rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < n]
-        rows, columns = rows[kept], columns[kept]
-        best.append(pa.table([user_ids[first + rows], item_ids[columns], scores[rows, columns]], schema=best[0].schema))
+        return _SCORED.empty_table()
+    items = items.sort_by("item_id")
+    item_matrix = _as_matrix(items["item_factors"])
+    users_at_once = max(_SCORES_AT_ONCE // len(items), 1)
+    best = []
+    for first in range(0, len(users), users_at_once):
+        some = users.slice(first, users_at_once)
+        scores = _as_matrix(some["user_factors"]) @ item_matrix.T
+        rows, columns = _highest(scores, min(n, len(items)))
+        found = [some["user_id"].take(rows), items["item_id"].take(columns), scores[rows, columns]]
+        best.append(pa.table(found, schema=_SCORED))
     return pa.concat_tables(best)
 
 

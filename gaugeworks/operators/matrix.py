@@ -73,6 +73,11 @@ def moments(df: DataFrame, vector: ColumnOrName, width: int) -> Moments:
     return Moments(int(n), origin + offset, sums[:-1, :-1] - n * np.outer(offset, offset))
 
 
+def reciprocal(sizes: np.ndarray) -> np.ndarray:
+    """One over each size, and 0 for a size of 0."""
+    return np.divide(1, sizes, out=np.zeros(len(sizes)), where=sizes > 0)
+
+
 def unit_diagonal(products: np.ndarray) -> np.ndarray:
     """Dot products divided by both lengths; NaN for a column of length zero."""
     lengths = np.sqrt(np.maximum(np.diag(products), 0))
@@ -105,8 +110,7 @@ def column_cosine_sampled(
     ``1 / rate``, here a fifth of ``threshold``, however many rows there are.
     """
     products = gram(df, vector, width)
-    lengths = np.sqrt(np.diag(products))
-    scales = double_array(np.divide(1, lengths, out=np.zeros(width), where=lengths > 0))
+    scales = double_array(reciprocal(np.sqrt(np.diag(products))))
     rate = 5 / threshold
 
     def sampled(entry: Column, slot: Column) -> Column:
@@ -117,10 +121,8 @@ def column_cosine_sampled(
     with_a_pair = thinned.where(F.size(F.array_remove("_sample", 0.0)) > 1)
     exact = np.nan_to_num(unit_diagonal(products))
     estimate = gram(with_a_pair, "_sample", width)
-    error = np.abs(exact - estimate)[np.triu_indices(width, 1)].mean()
-    return slot_pairs(df.sparkSession, cosine=exact, estimate=estimate).withColumn(
-        "mean_abs_error", F.lit(float(error))
-    )
+    error = float(np.abs(exact - estimate)[np.triu_indices(width, 1)].mean())
+    return slot_pairs(df.sparkSession, cosine=exact, estimate=estimate).withColumn("mean_abs_error", F.lit(error))
 
 
 def _leading_eigenpairs(symmetric: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,6 +156,5 @@ def svd(df: DataFrame, vector: str, width: int, k: int, cutoff: float = 1e-6) ->
 
 def solve_normal_equations(products: np.ndarray, right_side: np.ndarray) -> np.ndarray:
     """A solution of ``products @ w = right_side`` that tolerates badly scaled and dependent columns."""
-    lengths = np.sqrt(np.maximum(np.diag(products), 0))
-    scale = np.divide(1, lengths, out=np.zeros(len(lengths)), where=lengths > 0)
+    scale = reciprocal(np.sqrt(np.maximum(np.diag(products), 0)))
     return scale * np.linalg.lstsq(products * np.outer(scale, scale), right_side * scale, rcond=None)[0]

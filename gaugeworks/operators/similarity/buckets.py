@@ -35,6 +35,11 @@ class Sides:
 
         return renamed(self.left, "_a"), renamed(self.left if self.right is None else self.right, "_b")
 
+    def together(self, *columns: str) -> DataFrame:
+        """These columns of all inputs in one table."""
+        chosen = self.map(lambda df: df.select(*columns))
+        return chosen.left if chosen.right is None else chosen.left.union(chosen.right)
+
     def each_pair_once(self) -> Column:
         """The condition that keeps a self-join from giving a pair in both orders."""
         return F.col("id_a") < F.col("id_b") if self.right is None else F.lit(True)
@@ -66,9 +71,25 @@ def bundle_copies(df: DataFrame) -> DataFrame:
 
 def meet(sides: Sides, keep: Column) -> DataFrame:
     """The pairs of rows that share a ``bucket`` and satisfy ``keep``, with suffixed columns."""
-    buckets = sides.map(lambda df: df.select("bucket"))
-    occupants = buckets.left if buckets.right is None else buckets.left.union(buckets.right)
-    return tiled_join(*sides.suffixed(), "bucket", ("id_a", "id_b"), keep, crowded_keys(occupants, "bucket"))
+    crowded = crowded_keys(sides.together("bucket"), "bucket")
+    return tiled_join(*sides.suffixed(), "bucket", ("id_a", "id_b"), keep, crowded)
+
+
+def meet_in_any_table(sides: Sides, keep: Column, *more: Column | str) -> DataFrame:
+    """Like :func:`meet`, for rows whose ``keys`` name one bucket in each of several hash tables.
+
+    Each pair comes once, as its two ids and ``more``. Near copies would meet in almost every table,
+    so a meeting is skipped if the pair also met in the table before. That never skips a first
+    meeting, and leaves few repeats to shuffle.
+    """
+
+    def per_table(df: DataFrame) -> DataFrame:
+        placed = df.select("*", F.posexplode("keys").alias("table", "bucket"))
+        return placed.withColumn("before", F.get("keys", F.col("table") - 1)).drop("keys", "table")
+
+    is_fresh = F.col("before_a").isNull() | (F.col("before_a") != F.col("before_b"))
+    met = meet(sides.map(per_table), is_fresh & keep).select("id_a", "id_b", *more)
+    return met.repartition(shuffle_partitions(met.sparkSession), "id_a", "id_b").distinct()
 
 
 def expand(pairs: DataFrame, bundles: Sides) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.ordering import top_k
-from gaugeworks.operators.similarity.buckets import Sides, bundle_copies, expand, meet, tries_needed
+from gaugeworks.operators.similarity.buckets import Sides, bundle_copies, expand, meet_in_any_table, tries_needed
 from gaugeworks.plans.shaping import evaluate_once
+from gaugeworks.plans.skew import lookup_side
 from gaugeworks.plans.workspace import freeze
 
 _SKETCH_WORDS = 3
@@ -21,8 +22,9 @@ _MEMBERS_PER_BLOCK = 1 << 15
 
 
 def _jaccard_distance(a: Column, b: Column) -> Column:
-    common = F.size(F.array_intersect(a, b))
-    return 1 - common / (F.size(a) + F.size(b) - common)
+    """The distance between two arrays without repeats."""
+    only_in_a = F.size(F.array_except(a, b))
+    return 1 - (F.size(a) - only_in_a) / (F.size(b) + only_in_a)
 
 
 def jaccard_neighbors(sets: DataFrame, probe: Sequence[str], k: int = 2) -> DataFrame:
@@ -75,11 +77,11 @@ def _signer(bands: int, length: int, seed: int) -> Callable[[str], Column]:
     return F.arrow_udf(sign, "array<bigint>")
 
 
-def _in_bands(bundles: DataFrame) -> DataFrame:
-    """One row per bundle and band, with just what is needed to dismiss a chance meeting."""
+def _outlines(bundles: DataFrame) -> DataFrame:
+    """Each bundle's band ``keys``, with just what is needed to dismiss a chance meeting."""
     sketch = [F.col("signature")[word].alias(f"sketch{word}") for word in range(_SKETCH_WORDS)]
     keys = F.slice("signature", _SKETCH_WORDS + 1, F.size("signature"))
-    return bundles.select("id", F.size("value").alias("size"), *sketch, F.explode(keys).alias("bucket"))
+    return bundles.select("id", F.size("value").alias("size"), *sketch, keys.alias("keys"))
 
 
 def _may_reach(similarity: float) -> Column:
@@ -100,6 +102,14 @@ def _hashed_members(df: DataFrame) -> DataFrame:
     return freeze(df.select("id", members.alias("value"))).where(F.size("value") > 0)
 
 
+def _with_sets(pairs: DataFrame, bundles: Sides) -> DataFrame:
+    """The pairs with both their sets. A few sets that occur in many pairs are broadcast."""
+    involved = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    needed = bundles.map(lambda df: lookup_side(df.drop("signature").join(involved, "id", "left_semi")))
+    sets_a, sets_b = needed.suffixed()
+    return pairs.join(sets_a, "id_a").join(sets_b, "id_b")
+
+
 def minhash_join(
     left: DataFrame, right: DataFrame | None, threshold: float = 0.6, recall: float = 0.85, seed: int = 0
 ) -> DataFrame:
@@ -114,9 +124,7 @@ def minhash_join(
     sets = Sides(left, right).map(_hashed_members)
     sign = _signer(*_band_shape(sets.left.count(), 1 - threshold, recall), seed)
     bundles = sets.map(lambda df: freeze(bundle_copies(df).withColumn("signature", sign("value"))))
-    met = meet(bundles.map(_in_bands), bundles.each_pair_once() & _may_reach(1 - threshold))
-    sets_a, sets_b = bundles.suffixed()
-    # Spark still takes the sets for as small as their compressed source, and might broadcast them.
-    pairs = met.select("id_a", "id_b").distinct().join(sets_a.hint("merge"), "id_a").join(sets_b.hint("merge"), "id_b")
+    met = meet_in_any_table(bundles.map(_outlines), bundles.each_pair_once() & _may_reach(1 - threshold))
+    pairs = _with_sets(freeze(met), bundles)
     measured = evaluate_once(pairs, "distance", _jaccard_distance(F.col("value_a"), F.col("value_b")))
     return expand(measured.where(F.col("distance") < threshold), bundles)

@@ -4,13 +4,13 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import double_array
 from gaugeworks.functions.vectors import squared_distance
 from gaugeworks.operators.ordering import top_k
-from gaugeworks.operators.similarity.buckets import Sides, bundle_copies, expand, meet, tries_needed
+from gaugeworks.operators.similarity.buckets import Sides, bundle_copies, expand, meet, meet_in_any_table, tries_needed
 from gaugeworks.operators.statistics import vector_summary
 from gaugeworks.plans.shaping import evaluate_once
 from gaugeworks.plans.workspace import freeze
@@ -31,62 +31,70 @@ def euclidean_lsh_join(
     side = threshold * max(2.0, 0.6 * math.sqrt(width))
     n_tables = tries_needed((1 - threshold / (side * math.sqrt(width))) ** width, recall)
     offsets = np.random.default_rng(seed).random((width, n_tables))
-    table = F.col("_table")
-    cell = [F.rint(F.col("value")[axis] / side + double_array(offsets[axis])[table]) for axis in range(width)]
 
-    def hashed(bundles: DataFrame) -> DataFrame:
-        copies = bundles.withColumn("_table", F.explode(F.sequence(F.lit(0), F.lit(n_tables - 1))))
-        return copies.select(*bundles.columns, F.xxhash64(table, *cell).alias("bucket"))
+    def key_in(table: Column) -> Column:
+        cell = [F.rint(F.col("value")[axis] / side + double_array(offsets[axis])[table]) for axis in range(width)]
+        return F.xxhash64(table, *cell)
 
-    bundles = Sides(left, right).map(bundle_copies).map(freeze)
+    keys = F.transform(F.sequence(F.lit(0), F.lit(n_tables - 1)), key_in)
+    bundles = Sides(left, right).map(lambda df: freeze(bundle_copies(df).withColumn("keys", keys)))
     distance = F.sqrt(squared_distance("value_a", "value_b", width))
-    near = meet(bundles.map(hashed), bundles.each_pair_once() & (distance < threshold))
-    return expand(near.select("ids_a", "ids_b", distance.alias("distance")).distinct(), bundles)
+    is_near = bundles.each_pair_once() & (distance < threshold)
+    return expand(meet_in_any_table(bundles, is_near, "ids_a", "ids_b", distance.alias("distance")), bundles)
 
 
-def _grid(bundles: DataFrame, axes: Sequence[int], radius: float) -> Sides:
-    """On the right, each vector in its own cell. On the left, in that and the higher cells its ball reaches."""
-    places = [F.col("value")[axis] / (_CELL_IN_RADII * radius) for axis in axes]
-    own_cell = [F.rint(place) for place in places]
-    off_centre = {f"_off{bit}": place - F.rint(place) for bit, place in enumerate(places)}
+def _places(axes: Sequence[int], radius: float) -> list[Column]:
+    """A vector's position on each axis, measured in cells; the nearest whole number is its cell."""
+    return [F.col("value")[axis] / (_CELL_IN_RADII * radius) for axis in axes]
+
+
+def _at_home(bundles: DataFrame, places: Sequence[Column]) -> DataFrame:
+    return bundles.withColumn("bucket", F.xxhash64(*map(F.rint, places)))
 
+
+def _visiting(bundles: DataFrame, places: Sequence[Column], upward_only: bool) -> DataFrame:
+    """Each vector in its own cell and in the neighbouring ones that its ball reaches."""
+    off_centre = {f"_off{bit}": place - F.rint(place) for bit, place in enumerate(places)}
     # Bit i of _moves says whether a visit crosses the nearer wall of axis i.
-    every_move = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1)))
+    every_move = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(places) - 1)))
     crosses = {name: F.getbit("_moves", F.lit(bit)) for bit, name in enumerate(off_centre)}
     steps = [crossing * F.signum(name) for name, crossing in crosses.items()]
     to_walls = [crossing * (0.5 - F.abs(name)) for name, crossing in crosses.items()]
-    in_reach = sum(gap * gap for gap in to_walls) <= _CELL_IN_RADII**-2 + _ROUNDING_MARGIN
-    upward = sum(step * 2**bit for bit, step in enumerate(steps)) >= 0
-    visited_cell = [index + step for index, step in zip(own_cell, steps)]
-    visitors = (
+    wanted = sum(gap * gap for gap in to_walls) <= _CELL_IN_RADII**-2 + _ROUNDING_MARGIN
+    if upward_only:
+        wanted &= sum(step * 2**bit for bit, step in enumerate(steps)) >= 0
+    visited_cell = [F.rint(place) + step for place, step in zip(places, steps)]
+    return (
         bundles.withColumns(off_centre)
         .withColumn("_moves", every_move)
-        .where(in_reach & upward)
+        .where(wanted)
         .select(*bundles.columns, "_moves", F.xxhash64(*visited_cell).alias("bucket"))
     )
-    return Sides(visitors, bundles.withColumn("bucket", F.xxhash64(*own_cell)))
 
 
-def radius_join(points: DataFrame, width: int, radius: float) -> DataFrame:
+def radius_join(left: DataFrame, right: DataFrame | None, width: int, radius: float) -> DataFrame:
     """Every pair of vectors at most ``radius`` apart; none is missed.
 
-    The most widely spread axes are cut into cells. Each vector stays in its own cell and visits
-    those neighbouring cells that its ball reaches. Of two neighbouring cells only the lower visits
-    the higher, so each pair meets once.
+    The most widely spread axes are cut into cells. The vectors of one side stay in their own cell,
+    and those of the other visit each cell that their ball reaches. In a self-join only the lower of
+    two cells visits the higher, so each pair meets once. This beats hashing as long as a few axes
+    are enough to keep most vectors apart.
     """
-    bundles = Sides(freeze(bundle_copies(points)))
+    bundles = Sides(left, right).map(bundle_copies).map(freeze)
     widest = vector_summary(bundles.left, "value").orderBy(F.desc("variance"), "slot").take(_GRID_AXES)
-    axes = [each.slot for each in widest if each.variance > radius * radius / 4] or [0]
+    places = _places([each.slot for each in widest if each.variance > radius * radius / 4] or [0], radius)
+    visitors = _visiting(bundles.left, places, upward_only=right is None)
+    hosts = _at_home(bundles.left if right is None else bundles.right, places)
     distance = F.sqrt(squared_distance("value_a", "value_b", width))
     once = (F.col("_moves_a") > 0) | bundles.each_pair_once()
-    near = meet(_grid(bundles.left, axes, radius), once & (distance <= radius))
+    near = meet(Sides(visitors, hosts), once & (distance <= radius))
     return expand(near.withColumn("distance", distance), bundles)
 
 
 def pairwise_affinity(points: DataFrame, width: int, min_affinity: float = 0.001) -> DataFrame:
     """Every pair of vectors whose Gaussian ``affinity``, ``exp(-distance² / 2)``, reaches the minimum."""
     radius = math.sqrt(-2 * math.log(min_affinity)) + _ROUNDING_MARGIN
-    pairs = evaluate_once(radius_join(points, width, radius), "affinity", F.exp(-F.pow("distance", 2) / 2))
+    pairs = evaluate_once(radius_join(points, None, width, radius), "affinity", F.exp(-F.pow("distance", 2) / 2))
     return pairs.where(F.col("affinity") >= min_affinity).drop("distance")
 
 

@@ -38,8 +38,8 @@ def row_bytes(*columns: str) -> Column:
 
 
 def broadcast_within_limit(table: DataFrame, measured_bytes: int | None) -> DataFrame:
-    """The table marked for broadcast if its size allows; a larger one is left to a shuffle join."""
-    return F.broadcast(table) if (measured_bytes or 0) <= BROADCAST_BYTES else table
+    """The table marked for broadcast if its measured size allows, and else for a shuffle join."""
+    return F.broadcast(table) if (measured_bytes or 0) <= BROADCAST_BYTES else table.hint("merge")
 
 
 def lookup_side(df: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.draws import random_bits
 from gaugeworks.functions.vectors import dot
-from gaugeworks.learning.classification import sigmoid
 from gaugeworks.learning.clustering import cluster_sums, nearest_centre
+from gaugeworks.learning.descent import sigmoid
 from gaugeworks.operators.matrix import gram, solve_normal_equations, sum_over_rows
 from gaugeworks.plans.workspace import cached
 from gaugeworks.sources.versions import VersionedFolder

@@ -13,6 +13,9 @@ from gaugeworks.sources.files import Schema
 
 SUBSCRIPTIONS = ("subscribe", "subscribePattern", "assign")
 
+# A long backlog is worked off in several batches, and a busy partition of a topic by several tasks.
+KAFKA_LIMITS = {"maxOffsetsPerTrigger": 1_000_000_000, "maxRecordsPerPartition": 1_000_000}
+
 
 def stream_files(
     spark: SparkSession, folder: str, schema: Schema, file_format: str = "parquet", **options: object
@@ -61,8 +64,8 @@ def stream_kafka(
     spark: SparkSession, servers: str, topics: str, subscription: str = "subscribe", **options: object
 ) -> DataFrame:
     """The messages of broker topics. This needs the ``spark-sql-kafka`` connector on the class path."""
-    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics, subscription) | options)
-    return as_messages(reader.load())
+    chosen = KAFKA_LIMITS | kafka_options(servers, topics, subscription) | options
+    return as_messages(spark.readStream.format("kafka").options(**chosen).load())
 
 
 def message_lines(messages: DataFrame) -> DataFrame:

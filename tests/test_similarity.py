@@ -10,6 +10,7 @@ import pytest
 from gaugeworks.jobs import documents
 from gaugeworks.jobs.points import geometry
 from gaugeworks.operators import similarity
+from gaugeworks.operators.similarity.buckets import Sides, meet_in_any_table
 from gaugeworks.plans import skew
 from tests.comparison import assert_rows
 from tests.points import usable
@@ -37,9 +38,20 @@ def _check_found(rows: list, true: dict[tuple, float], recall: float) -> None:
 
 def test_near_vectors(spark, tables, records):
     points = usable(records)
-    _check_found(
-        geometry.euclidean_similarity_join(spark, tables).collect(), _near_vectors(points.ids, points.x, 2.5), 0.95
-    )
+    found = geometry.euclidean_hashed_join(spark, tables).collect()
+    _check_found(found, _near_vectors(points.ids, points.x, 2.5), 0.95)
+
+
+def test_two_sets_of_vectors_with_the_same_ids(frame):
+    left, right = np.random.default_rng(3).normal(0, 2, (2, 80, 3)).round()
+    distances = np.linalg.norm(left[:, None] - right, axis=2)
+    found = similarity.radius_join(*[frame(VECTORS, *enumerate(side.tolist())) for side in (left, right)], 3, 1.0)
+    assert_rows(found, [(a, b, distance) for (a, b), distance in np.ndenumerate(distances) if distance <= 1])
+
+
+def test_a_pair_that_shares_every_bucket_meets_once(frame):
+    rows = Sides(frame("id int, keys array<bigint>", (1, [10, 20, 30]), (2, [10, 20, 30]), (3, [11, 21, 30])))
+    assert_rows(meet_in_any_table(rows, rows.each_pair_once()).select("id_a", "id_b"), [(1, 2), (1, 3), (2, 3)])
 
 
 def test_similar_documents(spark, tables, records):
@@ -78,7 +90,7 @@ def test_crowded_buckets_and_copies_lose_no_pair(frame, monkeypatch):
     vectors = np.vstack([random.normal(0, 2, (150, 3)), on_walls, np.full((60, 3), 0.25), np.full((2, 3), 1e300)])
     points = frame(VECTORS, *enumerate(vectors.tolist()))
     true = _near_vectors(range(len(vectors)), np.minimum(vectors, 1e100), 1 + 1e-12)
-    assert_rows(similarity.radius_join(points, 3, 1.0), [(*pair, distance) for pair, distance in true.items()])
+    assert_rows(similarity.radius_join(points, None, 3, 1.0), [(*pair, distance) for pair, distance in true.items()])
     _check_found(similarity.euclidean_lsh_join(points, None, 3, 1 + 1e-12).collect(), true, 0.95)
 
     copies = frame(SETS, *[(n, ["a", "b", "c"] + ["d"] * (n % 2)) for n in range(100)], (100, []), (101, None))
