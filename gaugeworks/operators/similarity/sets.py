@@ -1,6 +1,5 @@
 """Jaccard neighbours among sets, given as arrays in which order and repeats do not matter."""
 
-import json
 import math
 from collections.abc import Callable, Sequence
 
@@ -14,6 +13,7 @@ from gaugeworks.operators.similarity.buckets import Sides, bundle_copies, expand
 from gaugeworks.plans.shaping import evaluate_once
 from gaugeworks.plans.skew import lookup_side
 from gaugeworks.plans.workspace import freeze
+from gaugeworks.sources.files import from_rows
 
 _SKETCH_WORDS = 3
 _SKETCH_BITS = 64 * _SKETCH_WORDS
@@ -29,9 +29,15 @@ def _jaccard_distance(a: Column, b: Column) -> Column:
 
 def jaccard_neighbors(sets: DataFrame, probe: Sequence[str], k: int = 2) -> DataFrame:
     """The ``k`` non-empty sets of text nearest to the probe by Jaccard distance, from an exact scan."""
-    members = F.from_json(F.lit(json.dumps(sorted(set(probe)))), "array<string>")
-    filled = evaluate_once(sets, "members", F.array_distinct("value")).where(F.size("members") > 0)
-    measured = filled.select("id", _jaccard_distance(F.col("members"), members).alias("distance"))
+    wanted = [(member, True) for member in set(probe)]
+    marks = lookup_side(from_rows(sets.sparkSession, wanted, "member string, shared boolean"))
+    n_shared = F.count("shared")
+    measured = (
+        sets.select("id", F.explode(F.array_distinct("value")).alias("member"))
+        .join(marks, "member", "left")
+        .groupBy("id")
+        .agg((1 - n_shared / (F.count("*") + len(wanted) - n_shared)).alias("distance"))
+    )
     return top_k(measured, ["distance", "id"], k)
 
 

@@ -1,8 +1,8 @@
 """Joins that stay balanced when a few keys hold much of the data.
 
 Adaptive execution splits a hot partition only when both sides of the join come straight from a
-shuffle, and it judges by input size. The joins here cover the other two cases: one side is an
-aggregate, as in every graph loop, or a bucket of modest size produces a great many pairs.
+shuffle, and it judges by input size. The helpers here cover the other cases: one side is an
+aggregate, one side is partitioned in advance, or a bucket of modest size produces a great many pairs.
 """
 
 import math

@@ -2,10 +2,10 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugeworks.plans.workspace import freeze
 from gaugeworks.sources.avro import decode_avro
@@ -13,6 +13,8 @@ from gaugeworks.sources.files import from_rows
 from gaugeworks.sources.versions import VersionedFolder
 from gaugeworks.streaming.runs import StreamRun, Transform
 
+_PART_LIST = "_parts.json"
+
 
 def stream_avro_ingest(messages: DataFrame, run: StreamRun, schema: str | Mapping) -> dict[str, DataFrame]:
     """Save the fields of each ``payload`` as ``decoded``, and undecodable messages as ``rejected``.
@@ -29,57 +31,63 @@ def stream_avro_ingest(messages: DataFrame, run: StreamRun, schema: str | Mappin
     return run.deliver_all(decoded, outputs)
 
 
-class NewestRows:
-    """A stored table with one row per key: the one with the highest ``version`` seen so far.
+@dataclass(frozen=True)
+class Upsert:
+    """A table keeps one row for each value of ``keys``: the one with the highest ``version``.
 
-    The table is divided by ``part``, a whole number computed from the key columns. A batch reads
-    and rewrites only the parts it touches, into a version of its own, so its cost does not grow
-    with the table and a failed batch changes nothing. Each version lists the folders of all parts.
+    It is stored in parts, and ``part`` is a whole number, never null, computed from the key columns.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], version: str, part: Column
-    ):
-        self._spark = spark
-        self._folder = VersionedFolder(spark, root)
-        self._schema = schema
-        self._keys, self._version, self._part = keys, version, part
-
-    def _parts_of(self, version: str | None) -> dict[int, str]:
-        return dict(json.loads(self._folder.storage.read(f"{version}/_parts.json"))) if version else {}
-
-    def _rows_in(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return from_rows(self._spark, [], self._schema)
-        return self._spark.read.load(folders, "parquet", self._schema)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._rows_in(list(self._parts_of(self._folder.latest()).values()))
-
-    def merge(self, rows: DataFrame, number: int) -> None:
-        """Merge batch ``number`` into the table, unless that has been done before."""
-        if self._folder.find(number):
-            return
-        arrived = freeze(rows)
-        parts = self._parts_of(self._folder.latest())
-        touched = arrived.agg(F.collect_set(self._part)).first()[0]
-        candidates = arrived.unionByName(self._rows_in([parts[part] for part in touched if part in parts]))
-        newest = candidates.groupBy(*self._keys).agg(F.max_by(F.struct(*rows.columns), self._version).alias("row"))
-        merged = newest.select("row.*").withColumn("part", self._part).hint("rebalance", "part")
-
-        def write(version: str) -> None:
-            merged.write.partitionBy("part").parquet(version)
-            current = parts | {part: f"{version}/part={part}" for part in touched}
-            self._folder.storage.write(f"{version}/_parts.json", json.dumps(sorted(current.items())))
-
-        self._folder.commit(number, write)
-
-
-def stream_upsert(
-    stream: DataFrame, run: StreamRun, transform: Transform, keys: Sequence[str], version: str, part: Column
-) -> DataFrame:
-    """Merge the transform of each batch into the :class:`NewestRows` table at the run's output."""
-    table = NewestRows(stream.sparkSession, run.output, transform(stream).schema, keys, version, part)
-    run.each_batch(stream, lambda batch, number: table.merge(transform(batch), number))
-    return table.read()
+    keys: Sequence[str]
+    version: str
+    part: Column
+
+
+def _current_parts(table: VersionedFolder) -> dict[int, str]:
+    """The folder of each part, relative to the table's own."""
+    version = table.latest()
+    return dict(json.loads(table.storage.read(f"{version}/{_PART_LIST}"))) if version else {}
+
+
+def read_newest(spark: SparkSession, output: str) -> DataFrame:
+    """The current rows of a table that :func:`stream_upsert` maintains, even while that is running."""
+    folders = [f"{output}/{path}" for path in _current_parts(VersionedFolder(spark, output)).values()]
+    if not folders:
+        raise FileNotFoundError(f"no row has been saved in {output}")
+    return spark.read.parquet(*folders)
+
+
+def _merge(table: VersionedFolder, rows: DataFrame, number: int, upsert: Upsert) -> None:
+    """Rewrite the parts that the rows touch as version ``number``, which also lists the untouched ones."""
+    candidates = freeze(rows)
+    touched = candidates.agg(F.collect_set(upsert.part)).first()[0]
+    parts = _current_parts(table)
+    if stored := [f"{table.root}/{parts[part]}" for part in touched if part in parts]:
+        candidates = candidates.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(*stored))
+    newest = candidates.groupBy(*upsert.keys).agg(F.max_by(F.struct(*rows.columns), upsert.version).alias("row"))
+    merged = newest.select("row.*").withColumn("part", upsert.part).hint("rebalance", "part")
+
+    def write(folder: str) -> None:
+        merged.write.partitionBy("part").parquet(folder)
+        relative = folder.removeprefix(f"{table.root}/")
+        current = parts | {part: f"{relative}/part={part}" for part in touched}
+        table.storage.write(f"{folder}/{_PART_LIST}", json.dumps(sorted(current.items())))
+
+    table.commit(number, write)
+
+
+def stream_upsert(stream: DataFrame, run: StreamRun, transform: Transform, upsert: Upsert) -> DataFrame:
+    """Merge the transform of each batch into a table at the run's output, and return it when the stream ends.
+
+    A batch reads and rewrites only the parts it touches, into a version of its own. So its cost
+    does not grow with the table, a failed batch changes nothing, and a replayed one is skipped.
+    """
+    spark = stream.sparkSession
+    table = VersionedFolder(spark, run.output)
+
+    def merge_once(batch: DataFrame, number: int) -> None:
+        if not table.find(number):
+            _merge(table, transform(batch), number, upsert)
+
+    run.each_batch(stream, merge_once)
+    return read_newest(spark, run.output) if _current_parts(table) else from_rows(spark, [], transform(stream).schema)

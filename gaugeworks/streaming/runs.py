@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks.plans.workspace import cached, scratch_path
 from gaugeworks.sources.files import from_rows
+from gaugeworks.sources.storage import Storage
 from gaugeworks.sources.versions import VersionedFolder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -45,6 +47,12 @@ class StreamRun:
         """A run that starts from nothing, in the shared folder."""
         return cls.under(scratch_path(spark, "stream"))
 
+    def _check_folders(self, spark: SparkSession) -> None:
+        """Batches are known by number, so a new checkpoint would take old output for its own and skip input."""
+        has_started = Storage(spark, self.checkpoint).is_folder(f"{self.checkpoint}/offsets")
+        if not has_started and VersionedFolder(spark, self.output).latest():
+            raise ValueError(f"{self.output} holds the batches of a run with another checkpoint than {self.checkpoint}")
+
     def each_batch(
         self,
         stream: DataFrame,
@@ -53,6 +61,7 @@ class StreamRun:
         stop: Event | None = None,
     ) -> None:
         """Call ``handle(batch, number)`` for every batch. After a failure the last may come again."""
+        self._check_folders(stream.sparkSession)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         query = writer.foreachBatch(handle).trigger(**trigger).start()
@@ -75,7 +84,9 @@ class StreamRun:
         ``complete`` mode, those of the last batch. ``watch`` sees what each batch saved and ends
         the stream by returning true.
         """
-        spark, schemas, stop = stream.sparkSession, {}, Event()
+        spark = stream.sparkSession
+        schemas = {}
+        stop = Event()
         batches = VersionedFolder(spark, self.output)
 
         def write(batch: DataFrame, folder: str) -> None:
@@ -111,3 +122,12 @@ class StreamRun:
     ) -> DataFrame:
         """:meth:`deliver_all` for a single output, which is named ``rows``."""
         return self.deliver_all(stream, {"rows": transform}, mode, watch)["rows"]
+
+
+def read_batches(spark: SparkSession, output: str, name: str = "rows") -> DataFrame:
+    """What a run, even one that is still going, has saved so far, with the number of each row's ``batch``."""
+    folders = [f"{folder}/{name}" for folder in VersionedFolder(spark, output).versions().values()]
+    if not folders:
+        raise FileNotFoundError(f"no batch has been saved in {output}")
+    number = F.regexp_extract("_metadata.file_path", "/([0-9]+)(?:/[^/]+){3}$", 1)
+    return spark.read.parquet(*folders).withColumn("batch", number.cast("bigint"))

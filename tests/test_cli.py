@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from gaugeworks.cli import main
+from gaugeworks.cli import COMMANDS, main
 from gaugeworks.learning.fitting import load_model, predict
 from gaugeworks.sources.jdbc import embedded_database, read_jdbc
+from gaugeworks.streaming.ingest import read_newest
 from tests.comparison import assert_rows, text_lines
 from tests.odd_rows import counter_file, usage_block
 
@@ -43,6 +44,13 @@ def test_list(capsys):
     assert "bandwidth=3.0" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", COMMANDS)
+def test_every_command_explains_itself(capsys, name):
+    with pytest.raises(SystemExit, match="0"):
+        main([name, "--help"])
+    assert f"usage: gaugeworks {name}" in capsys.readouterr().out
+
+
 def test_run(command, tables):
     assert len(_rows(command("run kernel_density", more=("--tables", tables)))) == 3
 
@@ -63,9 +71,9 @@ def test_a_streaming_job_resumes_from_its_state(spark, tables, tmp_path):
     assert len(list((tmp_path / "output").iterdir())) == 1
 
 
-def test_watch_counters(command):
+def test_watch_counters(spark, command):
     table = command("watch-counters --once", counter_file(usage_block('<r p="2">37</r>')), "<cut")
-    assert [row.file_sys_usage for row in _rows(table, "*/*/part=*")] == [37.0]
+    assert [row.file_sys_usage for row in read_newest(spark, str(table)).collect()] == [37.0]
 
 
 def test_load_counters(spark, command, tmp_path):

@@ -22,7 +22,7 @@ from gaugeworks.streaming import clicks, sources, words
 from gaugeworks.streaming.counts import Windows, stream_running_count
 from gaugeworks.streaming.experiments import Experiment, interval_moments, stream_ab_test, welch_by_interval
 from gaugeworks.streaming.online import StreamingKMeans, StreamingLinearRegression, StreamingLogisticRegression
-from gaugeworks.streaming.runs import StreamRun
+from gaugeworks.streaming.runs import StreamRun, read_batches
 from tests.comparison import assert_rows
 from tests.points import student_two_sided, usable
 from tests.streams import Inbox, forget_last_commit
@@ -119,6 +119,21 @@ def test_a_maximum_delay_closes_old_windows(spark, tmp_path, run):
     assert_rows(found, [(at(0), at(2), 1), (at(100), at(102), 1)])
 
 
+def test_a_new_checkpoint_may_not_take_over_old_output(spark, tmp_path, run):
+    stream = Inbox(spark, tmp_path, "n int").put((1,))
+    run.deliver(stream)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        replace(run, checkpoint=str(tmp_path / "other")).deliver(stream)
+
+
+def test_readers_see_only_complete_batches(spark, tmp_path, run, frame):
+    inbox = Inbox(spark, tmp_path, "n int")
+    for n in (10, 20):
+        run.deliver(inbox.put((n,)))
+    frame("n int", 30).write.parquet(f"{run.output}/0000000002/unfinished/rows")
+    assert_rows(read_batches(spark, run.output), [(10, 0), (20, 1)])
+
+
 def test_a_partitioned_table_is_streamed_with_its_partition_column(spark, frame, tmp_path):
     messages = frame("topic string, sent_at timestamp", ("a", at(0)), ("b", at(1)))
     messages.write.partitionBy("topic").parquet(f"{tmp_path}/topic_messages.parquet")
