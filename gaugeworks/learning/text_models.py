@@ -8,7 +8,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, StopWordsRemover, Word2Vec, Word2VecModel
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    HashingTF,
+    RegexTokenizer,
+    StopWordsRemover,
+    Word2Vec,
+    Word2VecModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +26,7 @@ from gaugeworks.learning.fitting import NoTrainingData, training_rows
 from gaugeworks.learning.tuning import cross_validate, settings_grid
 from gaugeworks.operators.aggregates import count_by
 from gaugeworks.plans.skew import lookup_side
-from gaugeworks.plans.workspace import freeze, store
+from gaugeworks.plans.workspace import freeze
 from gaugeworks.sources.files import from_rows
 
 _WORDS_PER_TASK = 100_000
@@ -91,6 +98,11 @@ def classify_text(model: PipelineModel, texts: DataFrame) -> DataFrame:
     return model.transform(texts).select("id", probability.alias("probability"), F.col("prediction").cast("int"))
 
 
+def _by_frequency(tokenised: DataFrame) -> DataFrame:
+    """Each ``term`` of the arrays of ``terms`` with its occurrences ``n``, the commonest first."""
+    return count_by(tokenised.select(F.explode("terms").alias("term")), "term").orderBy(F.desc("n"), "term")
+
+
 @dataclass(frozen=True)
 class Embeddings:
     """Word vectors, the most frequent word, and each text's mean word ``vector``."""
@@ -110,10 +122,11 @@ def word2vec(
     """Skip-gram vectors for the terms that occur at least ``min_count`` times.
 
     Every task holds the whole model, so ``min_count`` is raised until at most ``max_words`` remain.
+    The vectors differ between runs even with the same seed, because Spark's learner depends on the
+    order in which its own shuffles deliver rows.
     """
-    sentences = store(_tokenizer().transform(texts).select("id", "terms"), "sentences")
-    counts = count_by(sentences.select(F.explode("terms").alias("term")), "term").where(F.col("n") >= min_count)
-    leading = counts.orderBy(F.desc("n"), "term").limit(max_words + 1)
+    sentences = freeze(_tokenizer().transform(texts).select("id", "terms"))
+    leading = _by_frequency(sentences).limit(max_words + 1).where(F.col("n") >= min_count)
     n_words, rarest, occurrences, commonest = leading.agg(
         F.count("*"), F.min("n"), F.sum("n"), F.min(F.struct(-F.col("n"), "term"))["term"]
     ).first()
@@ -146,6 +159,21 @@ class Topics:
     perplexity: float
 
 
+def _term_vectors(texts: DataFrame, stop_words: Iterable[str], size: int) -> tuple[DataFrame, list[str]]:
+    """Each text's term counts as ``features``, and the terms that the slots stand for.
+
+    The vocabulary is chosen here because Spark's own choice among equally frequent terms varies from run to run.
+    """
+    letters = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False)
+    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=list(stop_words), locale="en_US")
+    kept = freeze(remover.transform(letters.transform(texts)).select("id", "terms"))
+    vocabulary = [row["term"] for row in _by_frequency(kept).take(size)]
+    if not vocabulary:
+        raise NoTrainingData("the texts have no terms")
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+    return freeze(vectorizer.transform(kept).select("id", "features").sortWithinPartitions("id")), vocabulary
+
+
 def _likelihood(mixed: DataFrame, model: LDAModel) -> tuple[float, float]:
     """The log likelihood and the perplexity of rows with term counts and a ``mixture``.
 
@@ -171,17 +199,10 @@ def lda_topics(
     seed: int = 0,
 ) -> Topics:
     """Latent Dirichlet allocation, ``online`` or by ``em``, over the most frequent runs of letters."""
-    letters = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False)
-    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=list(stop_words), locale="en_US")
-    kept = store(remover.transform(letters.transform(texts)).select("id", "terms"), "terms")
-    if kept.where(F.size("terms") > 0).isEmpty():
-        raise NoTrainingData("the texts have no terms")
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size).fit(kept)
-    counts = freeze(vectorizer.transform(kept).select("id", "features"))
+    counts, vocabulary = _term_vectors(texts, stop_words, vocabulary_size)
     # The online optimizer sees a fresh sample in each iteration; together they cover the texts twice.
     learner = LDA(k=k, maxIter=iterations, optimizer=optimizer, subsamplingRate=min(2 / iterations, 1.0), seed=seed)
     model = learner.fit(counts)
-    vocabulary = vectorizer.vocabulary
     leading = [
         (topic.topic, position, vocabulary[index], weight)
         for topic in model.describeTopics(terms_per_topic).collect()

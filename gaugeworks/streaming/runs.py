@@ -77,9 +77,12 @@ class StreamRun:
         outputs: Mapping[str, Transform],
         mode: str = "append",
         watch: Watcher | None = None,
+        shared: Transform = _unchanged,
     ) -> dict[str, DataFrame]:
         """Save the named transforms of each batch as Parquet, all or none, and never twice.
 
+        The transforms start from ``shared(batch)``, which is computed once for all of them.
+
         When the stream ends, returns the rows saved under each name by this and earlier runs; in
         ``complete`` mode, those of the last batch. ``watch`` sees what each batch saved and ends
         the stream by returning true.
@@ -90,9 +93,10 @@ class StreamRun:
         batches = VersionedFolder(spark, self.output)
 
         def write(batch: DataFrame, folder: str) -> None:
-            with cached(batch) if len(outputs) > 1 else nullcontext():
+            prepared = shared(batch)
+            with cached(prepared) if len(outputs) > 1 else nullcontext():
                 for name, transform in outputs.items():
-                    rows = transform(batch)
+                    rows = transform(prepared)
                     rows.write.parquet(f"{folder}/{name}")
                     schemas[name] = rows.schema
 
@@ -112,10 +116,11 @@ class StreamRun:
                 stop.set()
 
         self.each_batch(stream, save, mode, stop)
-        folders = list(batches.versions().values())[-1 if mode == "complete" else 0 :]
+        folders = list(batches.versions().values())
         if not folders:
-            return {name: transform(from_rows(spark, [], stream.schema)) for name, transform in outputs.items()}
-        return read(*folders)
+            nothing = shared(from_rows(spark, [], stream.schema))
+            return {name: transform(nothing) for name, transform in outputs.items()}
+        return read(folders[-1]) if mode == "complete" else read(*folders)
 
     def deliver(
         self, stream: DataFrame, transform: Transform = _unchanged, mode: str = "append", watch: Watcher | None = None

@@ -49,11 +49,11 @@ def stream_blocklist_count(lines: DataFrame, run: StreamRun, blocked: Sequence[s
     """
     is_blocked = F.col("word").isin(list(blocked))
     outputs = {
-        "counts": lambda batch: _words_per_second(batch).where(~is_blocked),
-        "dropped": lambda batch: explode_words(batch).agg(F.count_if(is_blocked).alias("n")),
+        "counts": lambda counts: counts.where(~is_blocked),
+        "dropped": lambda counts: counts.where(is_blocked),
     }
-    saved = run.deliver_all(lines.select("sent_at", "line"), outputs)
-    dropped_total = saved["dropped"].agg(F.sum("n")).first()[0]
+    saved = run.deliver_all(lines.select("sent_at", "line"), outputs, shared=_words_per_second)
+    dropped_total = saved["dropped"].agg(F.sum("n")).first()[0] or 0
     return add_up(saved["counts"], "n").withColumn("dropped_total", F.lit(dropped_total).cast("bigint"))
 
 

@@ -18,7 +18,7 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, tables):
-    """The comparison of each selected job. They run side by side, as one alone leaves most cores idle."""
+    """The finished comparison of each selected job. They run side by side, as one alone leaves most cores idle."""
 
     def compare(name: str) -> None:
         result = all_jobs()[name](spark, tables)
@@ -27,7 +27,7 @@ def comparisons(request, spark, tables):
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(compare, name) for name in selected}
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
