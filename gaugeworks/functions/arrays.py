@@ -18,7 +18,7 @@ def _itself(item: Column) -> Column:
     return item
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 
@@ -37,7 +37,7 @@ def _map_runs(items: Column, key: Key, build: Callable[[Column, Column], Column]
 
         return F.transform(firsts, run)
 
-    return _bind(F.filter(positions, lambda position: _starts_run(items, position, key)), runs)
+    return bind(F.filter(positions, lambda position: _starts_run(items, position, key)), runs)
 
 
 def equal_runs(sorted_items: str, key: Key = _itself) -> Column:

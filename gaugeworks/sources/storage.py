@@ -22,6 +22,10 @@ class Storage:
         """The matching paths, in order."""
         return sorted(status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or [])
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, so that a program other than Hadoop finds the same place."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_folder(self, path: str) -> bool:
         """Whether there is a folder at the path."""
         return self._files.isDirectory(self._path(path))
