@@ -21,4 +21,4 @@ def unwrapped(df: DataFrame, results: dict[str, ColumnOrName]) -> DataFrame:
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, as_column(value))
-    return df.select(F.inline(F.array(row)))
+    return df.select(row.alias("row")).select("row.*")
