@@ -29,7 +29,7 @@ ONLINE_MODELS = {
 }
 
 SOURCE = option("--source", "socket://host:port, kafka://servers/topics, or a folder of text files", required=True)
-MAX_DELAY = option("--max-delay", "close windows after this long, such as '1 hour'; without it, all are kept")
+MAX_DELAY = option("--max-delay", "close windows after this long, such as '1 hour'; else late rows always count")
 ONLINE_MODEL = (
     option("kind", "the kind of model", choices=ONLINE_MODELS),
     option("--width", "the number of features", type=int, required=True),

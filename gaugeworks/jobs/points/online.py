@@ -1,6 +1,5 @@
 """Online learning, with the stored points read as a stream."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,6 @@ from gaugeworks.jobs.points.inputs import (
     WIDTH,
     Reader,
     Split,
-    all_points,
     feature_rows,
     hold_out,
     labelled_rows,
@@ -30,22 +28,13 @@ from gaugeworks.streaming.online import (
 from gaugeworks.streaming.runs import StreamRun
 from gaugeworks.streaming.sources import replay
 
-Rows = Callable[[Reader], DataFrame]
-
 HELD_OUT_SHARE = 0.2
 
 
-def _train(model: OnlineModel, spark: SparkSession, tables: str, rows: Rows, batches: int) -> None:
-    """Stream the rows to the model in at least that many batches.
-
-    A table with enough files is streamed where it lies. Only one with fewer has to be dealt out anew.
-    """
-    run = StreamRun.fresh(spark)
-    if files_per_batch := len(all_points(spark, tables).inputFiles()) // batches:
-        streams = [rows(partial(stream_table, files_per_batch=files_per_batch))]
-    else:
-        streams = replay(rows(read_table), "id", batches)
-    for stream in streams:
+def _train(model: OnlineModel, rows: DataFrame, batches: int) -> None:
+    """Stream the rows to the model in batches that depend on their ids alone, not on the files they lie in."""
+    run = StreamRun.fresh(rows.sparkSession)
+    for stream in replay(rows, "id", batches):
         model.train_on(stream, run)
 
 
@@ -53,7 +42,7 @@ def stream_kmeans(spark: SparkSession, tables: str, k: int = 3, batches: int = 3
     """Centres kept up to date over the stream, and how many points of a second stream are nearest to each."""
     model = StreamingKMeans(spark, scratch_path(spark, "centres"), WIDTH, k)
     points = partial(feature_rows, spark, tables, WIDTH)
-    _train(model, spark, tables, points, batches)
+    _train(model, points(read_table), batches)
     assigned = model.predict_on(points(stream_table), StreamRun.fresh(spark))
     sizes = dict(count_by(assigned, "prediction").collect())
     state = model.state()
@@ -68,7 +57,7 @@ def _learn_and_score(spark: SparkSession, tables: str, kind: type[OnlineModel],
     def split(read: Reader) -> Split:
         return hold_out(labelled_rows(spark, tables, label, model.width, read), HELD_OUT_SHARE)
 
-    _train(model, spark, tables, lambda read: split(read).train, batches)
+    _train(model, split(read_table).train, batches)
     scored = model.predict_on(split(stream_table).points, StreamRun.fresh(spark))
     weights = [F.lit(weight).alias(f"w{slot}") for slot, weight in enumerate(model.state()["weights"].tolist())]
     return per_point(scored, "held_out", *weights, "prediction")

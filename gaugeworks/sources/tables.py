@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks.sources.storage import Storage, escape_glob
 
 BYTES_PER_BATCH = 64 << 30
+# By default, a file stream ignores a file that is a week older than the newest it has seen, such as a backfill.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500000d"}
 
 SCHEMAS = {
     "airport_lines": "line_id bigint, line string",
@@ -28,6 +30,7 @@ SCHEMAS = {
     "people": "person_id bigint, username string, full_name string, age int, profile string",
     "pm_files": "file_id bigint, file_name string, received_at timestamp, content string",
     "postcode_districts": "postcode string, latitude double, longitude double, town string, region string",
+    "ring_points": "point_id bigint, x double, y double",
     "survey_lines": "line_id bigint, survey string, line string",
     "topic_messages": """
         message_id bigint, topic string, partition_no int, message_offset bigint, sent_at timestamp,
@@ -50,4 +53,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     if not storage.glob(pattern):
         raise FileNotFoundError(f"there is no table {name} in {folder}")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**FILES_OF_ANY_AGE, **limit).parquet(pattern)

@@ -7,10 +7,12 @@ is left to the retention rules of the storage.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from gaugeworks.sources.files import from_rows
 from gaugeworks.sources.storage import Storage, escape_glob
 
 _MARKER = "_COMMITTED"
@@ -36,15 +38,27 @@ class VersionedFolder:
         """The folder of that version, if it is complete."""
         return self._complete(f"{number:010d}").get(number)
 
-    def latest(self) -> str | None:
-        """The folder of the current version, if there is one. A long history is listed only once."""
-        if self._last_seen is None:
-            self._last_seen = max(self.versions(), default=None)
-        if self._last_seen is None:
+    def last_number(self) -> int | None:
+        """The number of the current version, found in logarithmically many look-ups.
+
+        The folder is listed only if it has no version, or if its first ones have expired.
+        """
+        last = next((n for n in (self._last_seen, 0, 1) if n is not None and self.find(n)), None)
+        if last is None and (last := max(self.versions(), default=None)) is None:
             return None
-        while self.find(self._last_seen + 1):
-            self._last_seen += 1
-        return self.find(self._last_seen)
+        step = 1
+        while self.find(last + step):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            if self.find(last + step):
+                last += step
+        self._last_seen = last
+        return last
+
+    def latest(self) -> str | None:
+        """The folder of the current version, if there is one."""
+        last = self.last_number()
+        return None if last is None else self.find(last)
 
     def commit(self, number: int, write: Callable[[str], object]) -> str:
         """Let ``write`` fill a new folder, then make that folder version ``number``."""
@@ -55,4 +69,42 @@ class VersionedFolder:
 
     def publish(self, write: Callable[[str], object]) -> str:
         """Write the next version, which replaces the current one at the moment it is complete."""
-        return self.commit(max(self.versions(), default=0) + 1, write)
+        return self.commit((self.last_number() or 0) + 1, write)
+
+
+class PartedTable:
+    """A table in numbered parts, of which each version of a :class:`VersionedFolder` replaces some.
+
+    An empty file ``_parts/<part>/<number>-<attempt>`` records each write of a part, and counts once
+    that attempt is committed. Finding a part thus costs the same however many others there are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.versions = VersionedFolder(spark, root)
+        self._spark, self._index = spark, f"{self.versions.root}/_parts"
+
+    def _names(self, folder: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in self.versions.storage.glob(f"{escape_glob(folder)}/*")]
+
+    def _current(self, part: int) -> str | None:
+        for write in reversed(self._names(f"{self._index}/{part}")):
+            number, attempt = write.split("-")
+            if (version := self.versions.find(int(number))) and version.endswith(attempt):
+                return f"{version}/parts/part={part}"
+        return None
+
+    def folders(self, parts: Iterable[int] | None = None) -> list[str]:
+        """Where the current rows of these parts, or of all, lie."""
+        wanted = map(int, self._names(self._index)) if parts is None else parts
+        return list(filter(None, map(self._current, wanted)))
+
+    def read(self, schema: StructType, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of these parts, or of all."""
+        folders = self.folders(parts)
+        return self._spark.read.schema(schema).parquet(*folders) if folders else from_rows(self._spark, [], schema)
+
+    def write(self, version: str, rows: DataFrame, parts: Iterable[int]) -> None:
+        """Put the whole new content of some ``parts``, named by the column ``part``, in a version being committed."""
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{version}/parts")
+        for part in parts:
+            self.versions.storage.write(f"{self._index}/{part}/{'-'.join(version.split('/')[-2:])}", "")

@@ -2,8 +2,13 @@
 
 Each job saves its result after every batch and, once the stream ends, returns the totals. Rows
 count by their own timestamps, so the totals do not depend on how the stream was cut into batches.
+
+The jobs with windows keep no state in Spark. What they must remember lies beside their output, in
+parts of a few minutes, and a batch reads and rewrites only the parts that its rows fall in. A row
+therefore counts however late it comes, and neither memory nor work per batch grows with the past.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -12,11 +17,17 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import interval_start
 from gaugeworks.operators.aggregates import count_by
+from gaugeworks.plans.workspace import freeze
+from gaugeworks.sources.files import from_rows
+from gaugeworks.sources.storage import escape_glob
+from gaugeworks.sources.versions import PartedTable, VersionedFolder
 from gaugeworks.streaming.runs import StreamRun, Transform
 
 BOUNDS = ("window_start", "window_end")
+SECONDS_PER_PART = 300
 
-_WINDOWS_PER_STATE_ROW = 16
+# The windows of a span are the bits of one whole number.
+_WINDOWS_PER_SPAN = 62
 
 
 @dataclass(frozen=True)
@@ -39,16 +50,14 @@ class Windows:
         """The seconds from one window to the next."""
         return self.slide or self.length
 
-    def assign(self, stream: DataFrame, max_delay: str | None) -> DataFrame:
-        """Each row once for every ``window`` that it falls in."""
-        durations = [f"{seconds} seconds" for seconds in (self.length, self.step, -self.length % self.step)]
-        watched = stream.withWatermark(self.time, max_delay) if max_delay else stream
-        return watched.withColumn("window", F.window(self.time, *durations))
-
+    def ends(self, second: Column) -> Column:
+        """A generator of the ends, in epoch seconds, of the windows that hold a second."""
+        first = second - F.pmod(second, F.lit(self.step)) + self.step
+        return F.explode(F.sequence(first, second + self.length, F.lit(self.step)))
 
-def _with_bounds(df: DataFrame) -> DataFrame:
-    bounds = [F.col(f"window.{side}").alias(name) for side, name in zip(("start", "end"), BOUNDS)]
-    return df.select(*bounds, *[name for name in df.columns if name != "window"])
+    def bounds(self, end: Column) -> list[Column]:
+        """The ``BOUNDS`` of the window with that end."""
+        return [F.timestamp_seconds(bound).alias(name) for name, bound in zip(BOUNDS, (end - self.length, end))]
 
 
 def _counts(conditions: dict[str, Column]) -> list[Column]:
@@ -83,6 +92,60 @@ def stream_running_count(stream: DataFrame, run: StreamRun, key: str) -> DataFra
     return run.deliver(count_by(stream, key), mode="complete")
 
 
+@dataclass(frozen=True)
+class _Memory:
+    """How a job with windows remembers its input.
+
+    ``summarise`` turns a batch into rows that are placed at a ``second``, and ``combine`` merges
+    such rows. ``changes`` makes the batch's output from its own rows, marked ``is_new``, and the
+    remembered ones up to ``reach`` seconds away.
+    """
+
+    summarise: Transform
+    combine: Transform
+    changes: Transform
+    reach: int
+
+
+def _open_windows(batches: VersionedFolder, number: int, version: str, times: DataFrame, delay: str | None) -> Column:
+    """Whether a window is still open to a batch. With a ``delay``, its version also notes the newest time so far."""
+    if not delay:
+        return F.lit(True)
+    before = batches.find(number - 1)
+    notes = batches.storage.glob(f"{escape_glob(before)}/newest") if before else []
+    earlier = F.lit("".join(map(batches.storage.read, notes))).try_cast("bigint")
+    newest = times.agg(F.greatest(F.max(F.unix_micros(times[0])), earlier)).first()[0]
+    batches.storage.write(f"{version}/newest", str(newest))
+    return F.coalesce(F.col("window_end") > F.timestamp_micros(earlier) - F.lit(delay).cast("interval"), F.lit(True))
+
+
+def _deliver_changes(stream: DataFrame, run: StreamRun, time: str, memory: _Memory) -> DataFrame:
+    """Save the changes of each batch together with the new memory, and return those of all batches."""
+    spark = stream.sparkSession
+    table, part = PartedTable(spark, run.output), F.floor(F.col("second") / SECONDS_PER_PART)
+    nearby = math.ceil(memory.reach / SECONDS_PER_PART)
+
+    def write(batch: DataFrame, number: int, version: str) -> None:
+        new = freeze(memory.summarise(batch))
+        touched, first, last = new.agg(F.collect_set(part), F.min("second"), F.max("second")).first()
+        stored = table.read(new.schema, {each + step for each in touched for step in range(-nearby, nearby + 1)})
+        merged = memory.combine(new.union(stored.where(part.isin(touched))))
+        table.write(version, merged.withColumn("part", part), touched)
+        in_reach = stored.where(F.col("second").between(F.lit(first) - memory.reach, F.lit(last) + memory.reach))
+        marked = new.withColumn("is_new", F.lit(True)).union(in_reach.withColumn("is_new", F.lit(False)))
+        is_open = _open_windows(table.versions, number, version, batch.select(time), run.max_delay)
+        memory.changes(marked).where(is_open).write.parquet(f"{version}/rows")
+
+    def save_once(batch: DataFrame, number: int) -> None:
+        if not table.versions.find(number):
+            table.versions.commit(number, lambda version: write(batch, number, version))
+
+    run.each_batch(stream.dropna(subset=[time]), save_once)
+    nothing = memory.changes(memory.summarise(from_rows(spark, [], stream.schema)).withColumn("is_new", F.lit(True)))
+    folders = [f"{version}/rows" for version in table.versions.versions().values()]
+    return spark.read.schema(nothing.schema).parquet(*folders) if folders else nothing
+
+
 def stream_window_count(
     stream: DataFrame,
     run: StreamRun,
@@ -93,33 +156,56 @@ def stream_window_count(
 ) -> DataFrame:
     """Per window and key, count the rows that satisfy each named condition.
 
+    A row is counted once, in the pane that no window boundary cuts, and windows are sums of panes.
     Each batch saves the new totals of the windows it changed, after passing them through ``derive``.
     """
-    totals = _with_bounds(windows.assign(stream, run.max_delay).groupBy("window", key).agg(*_counts(conditions)))
-    updates = run.deliver(derive(totals), mode="update")
+    pane = math.gcd(windows.length, windows.step)
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        panes = batch.groupBy(F.unix_seconds(interval_start(windows.time, pane)).alias("second"), key)
+        return panes.agg(*[F.count_if(name).alias(name) for name in conditions])
+
+    def changes(panes: DataFrame) -> DataFrame:
+        placed = panes.withColumn("end", windows.ends(F.col("second"))).groupBy("end", key)
+        totals = placed.agg(F.bool_or("is_new").alias("is_new"), *[F.sum(name).alias(name) for name in conditions])
+        return derive(totals.where("is_new").select(*windows.bounds(F.col("end")), key, *conditions))
+
+    narrow = stream.withColumns(conditions).select(windows.time, key, *conditions)
+    memory = _Memory(summarise, lambda panes: add_up(panes, *conditions), changes, windows.length - pane)
+    updates = _deliver_changes(narrow, run, windows.time, memory)
     return derive(updates.groupBy(*BOUNDS, key).agg(*[F.max(name).alias(name) for name in conditions]))
 
 
 def stream_window_distinct(stream: DataFrame, run: StreamRun, windows: Windows, column: str, name: str) -> DataFrame:
     """Per window, the exact number of distinct non-null values. Each batch saves how many it added.
 
-    ``dropDuplicates`` would send every row of a very active value to the same few tasks. An
-    aggregate combines them first, and by keeping the time of the batch that first saw a value in a
-    window it also tells which values are new. One row of state covers a value in a span of
-    consecutive windows, so overlapping windows do not multiply the state.
+    One remembered row covers a value in a span of consecutive windows, with a bit for each window
+    that has seen it. Overlapping windows thus do not multiply the rows, and those of a very active
+    value are combined before they are shuffled.
     """
-    offsets = range(0, _WINDOWS_PER_STATE_ROW * windows.step, windows.step)
-    spans = replace(windows, length=offsets[-1] + windows.length, slide=offsets.stop)
-    batch_time = F.current_timestamp()
-    span_start = F.unix_seconds("window.start")
-    second = F.col("second")
-    sightings = spans.assign(stream.dropna(subset=[column]), run.max_delay).withColumns(
-        {"seen": batch_time, "second": F.unix_seconds(windows.time) - span_start}
-    )
-    first_seen = [F.min(F.when(second.between(at, at + windows.length - 1), F.col("seen"))) for at in offsets]
-    state = sightings.groupBy("window", column).agg(F.array(*first_seen).alias("first_seen"))
-    per_window = state.select("window", F.posexplode("first_seen").alias("index", "seen"))
-    start = span_start + F.col("index") * windows.step
-    bounds = [F.timestamp_seconds(bound).alias(side) for side, bound in zip(BOUNDS, (start, start + windows.length))]
-    new = per_window.where(F.col("seen") == batch_time).select(*bounds)
-    return add_up(run.deliver(new, lambda batch: count_by(batch, *BOUNDS, name=name), mode="update"), name)
+    step, stretch = windows.step, (_WINDOWS_PER_SPAN - 1) * windows.step
+    spans = replace(windows, length=stretch + windows.length, slide=stretch + step)
+
+    def combine(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy("second", column).agg(F.bit_or("seen").alias("seen"))
+
+    def ending_after(ahead: Column) -> Column:
+        """The bits of the windows that end less than ``ahead`` seconds before their span does."""
+        n_windows = F.least(F.greatest(F.ceil(ahead / step), F.lit(0)), F.lit(_WINDOWS_PER_SPAN))
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), n_windows.cast("int")) - 1
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        moment = F.unix_seconds(windows.time)
+        ahead = F.col("second") - moment
+        seen = ending_after(ahead) - ending_after(ahead - windows.length)
+        return combine(batch.withColumn("second", spans.ends(moment)).withColumn("seen", seen))
+
+    def changes(sightings: DataFrame) -> DataFrame:
+        added = F.expr("bit_or(seen) ^ bit_or(if(is_new, 0, seen)) AS added")
+        patterns = count_by(sightings.groupBy("second", column).agg(added), "second", "added", name=name)
+        bits = patterns.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WINDOWS_PER_SPAN - 1))))
+        bounds = windows.bounds(F.col("second") - F.col("bit") * step)
+        return add_up(bits.where(F.getbit("added", "bit") == 1).select(*bounds, name), name)
+
+    narrow = stream.select(windows.time, column).dropna()
+    return add_up(_deliver_changes(narrow, run, windows.time, _Memory(summarise, combine, changes, 0)), name)

@@ -1,7 +1,6 @@
 """Landing a stream in storage: decoded Avro messages, and a table that keeps the newest row per key."""
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +8,9 @@ from pyspark.sql import functions as F
 
 from gaugeworks.plans.workspace import freeze
 from gaugeworks.sources.avro import decode_avro
-from gaugeworks.sources.files import from_rows
-from gaugeworks.sources.versions import VersionedFolder
+from gaugeworks.sources.versions import PartedTable
 from gaugeworks.streaming.runs import StreamRun, Transform
 
-_PART_LIST = "_parts.json"
-
 
 def stream_avro_ingest(messages: DataFrame, run: StreamRun, schema: str | Mapping) -> dict[str, DataFrame]:
     """Save the fields of each ``payload`` as ``decoded``, and undecodable messages as ``rejected``.
@@ -35,45 +31,37 @@ def stream_avro_ingest(messages: DataFrame, run: StreamRun, schema: str | Mappin
 class Upsert:
     """A table keeps one row for each value of ``keys``: the one with the highest ``version``.
 
-    It is stored in parts, and ``part`` is a whole number, never null, computed from the key columns.
+    Of equal versions the later batch wins, and within a batch the highest values of ``ties``. The
+    table is stored in parts, and ``part`` is a whole number computed from the key columns. Rows
+    for which it is null are left out and shown to ``on_unplaced``.
     """
 
     keys: Sequence[str]
     version: str
     part: Column
-
-
-def _current_parts(table: VersionedFolder) -> dict[int, str]:
-    """The folder of each part, relative to the table's own."""
-    version = table.latest()
-    return dict(json.loads(table.storage.read(f"{version}/{_PART_LIST}"))) if version else {}
+    ties: Sequence[str] = ()
+    on_unplaced: Callable[[DataFrame], None] | None = None
 
 
 def read_newest(spark: SparkSession, output: str) -> DataFrame:
     """The current rows of a table that :func:`stream_upsert` maintains, even while that is running."""
-    folders = [f"{output}/{path}" for path in _current_parts(VersionedFolder(spark, output)).values()]
+    folders = PartedTable(spark, output).folders()
     if not folders:
         raise FileNotFoundError(f"no row has been saved in {output}")
     return spark.read.parquet(*folders)
 
 
-def _merge(table: VersionedFolder, rows: DataFrame, number: int, upsert: Upsert) -> None:
-    """Rewrite the parts that the rows touch as version ``number``, which also lists the untouched ones."""
-    candidates = freeze(rows)
-    touched = candidates.agg(F.collect_set(upsert.part)).first()[0]
-    parts = _current_parts(table)
-    if stored := [f"{table.root}/{parts[part]}" for part in touched if part in parts]:
-        candidates = candidates.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(*stored))
-    newest = candidates.groupBy(*upsert.keys).agg(F.max_by(F.struct(*rows.columns), upsert.version).alias("row"))
-    merged = newest.select("row.*").withColumn("part", upsert.part).hint("rebalance", "part")
-
-    def write(folder: str) -> None:
-        merged.write.partitionBy("part").parquet(folder)
-        relative = folder.removeprefix(f"{table.root}/")
-        current = parts | {part: f"{relative}/part={part}" for part in touched}
-        table.storage.write(f"{folder}/{_PART_LIST}", json.dumps(sorted(current.items())))
-
-    table.commit(number, write)
+def _merge(table: PartedTable, rows: DataFrame, number: int, upsert: Upsert) -> None:
+    """Rewrite the parts that the rows touch as version ``number``."""
+    arrived = freeze(rows)
+    touched, n_unplaced = arrived.agg(F.collect_set(upsert.part), F.count_if(upsert.part.isNull())).first()
+    if n_unplaced and upsert.on_unplaced:
+        upsert.on_unplaced(arrived.where(upsert.part.isNull()))
+    placed, stored = arrived.where(upsert.part.isNotNull()), table.read(rows.schema, touched)
+    candidates = placed.withColumn("_is_new", F.lit(True)).unionByName(stored.withColumn("_is_new", F.lit(False)))
+    winner = F.max_by(F.struct(*rows.columns), F.struct(upsert.version, "_is_new", *upsert.ties))
+    merged = candidates.groupBy(*upsert.keys).agg(winner.alias("row")).select("row.*").withColumn("part", upsert.part)
+    table.versions.commit(number, lambda version: table.write(version, merged, touched))
 
 
 def stream_upsert(stream: DataFrame, run: StreamRun, transform: Transform, upsert: Upsert) -> DataFrame:
@@ -82,12 +70,11 @@ def stream_upsert(stream: DataFrame, run: StreamRun, transform: Transform, upser
     A batch reads and rewrites only the parts it touches, into a version of its own. So its cost
     does not grow with the table, a failed batch changes nothing, and a replayed one is skipped.
     """
-    spark = stream.sparkSession
-    table = VersionedFolder(spark, run.output)
+    table = PartedTable(stream.sparkSession, run.output)
 
     def merge_once(batch: DataFrame, number: int) -> None:
-        if not table.find(number):
+        if not table.versions.find(number):
             _merge(table, transform(batch), number, upsert)
 
     run.each_batch(stream, merge_once)
-    return read_newest(spark, run.output) if _current_parts(table) else from_rows(spark, [], transform(stream).schema)
+    return table.read(transform(stream).schema)

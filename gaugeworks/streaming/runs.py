@@ -28,8 +28,8 @@ class StreamRun:
     With an ``interval`` such as ``"20 seconds"`` the job runs until it is stopped. Without one it
     processes what has arrived and ends; starting it again continues from there.
 
-    Without ``max_delay`` every late row counts, so a job with time windows keeps all of them in its
-    state. With one, such as ``"1 hour"``, older windows are closed and forgotten.
+    Without ``max_delay`` every late row counts. With one, such as ``"1 hour"``, a time window is
+    final once a row that much newer has been seen, and later rows no longer change it.
     """
 
     checkpoint: str
@@ -116,11 +116,10 @@ class StreamRun:
                 stop.set()
 
         self.each_batch(stream, save, mode, stop)
-        folders = list(batches.versions().values())
-        if not folders:
+        if not batches.latest():
             nothing = shared(from_rows(spark, [], stream.schema))
             return {name: transform(nothing) for name, transform in outputs.items()}
-        return read(folders[-1]) if mode == "complete" else read(*folders)
+        return read(batches.latest()) if mode == "complete" else read(*batches.versions().values())
 
     def deliver(
         self, stream: DataFrame, transform: Transform = _unchanged, mode: str = "append", watch: Watcher | None = None
@@ -129,9 +128,14 @@ class StreamRun:
         return self.deliver_all(stream, {"rows": transform}, mode, watch)["rows"]
 
 
-def read_batches(spark: SparkSession, output: str, name: str = "rows") -> DataFrame:
-    """What a run, even one that is still going, has saved so far, with the number of each row's ``batch``."""
-    folders = [f"{folder}/{name}" for folder in VersionedFolder(spark, output).versions().values()]
+def read_batches(spark: SparkSession, output: str, name: str = "rows", numbers: range | None = None) -> DataFrame:
+    """What a run, even one that is still going, has saved so far, with the number of each row's ``batch``.
+
+    A reader that follows a long run asks for the ``numbers`` that it has not seen, and no others are listed.
+    """
+    batches = VersionedFolder(spark, output)
+    versions = batches.versions().values() if numbers is None else filter(None, map(batches.find, numbers))
+    folders = [f"{version}/{name}" for version in versions]
     if not folders:
         raise FileNotFoundError(f"no batch has been saved in {output}")
     number = F.regexp_extract("_metadata.file_path", "/([0-9]+)(?:/[^/]+){3}$", 1)

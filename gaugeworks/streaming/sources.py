@@ -10,6 +10,7 @@ from gaugeworks.functions.draws import uniform
 from gaugeworks.functions.text import utf8_text
 from gaugeworks.plans.workspace import scratch_path
 from gaugeworks.sources.files import Schema
+from gaugeworks.sources.tables import FILES_OF_ANY_AGE
 
 SUBSCRIPTIONS = ("subscribe", "subscribePattern", "assign")
 
@@ -20,20 +21,21 @@ KAFKA_LIMITS = {"maxOffsetsPerTrigger": 1_000_000_000, "maxRecordsPerPartition":
 def stream_files(
     spark: SparkSession, folder: str, schema: Schema, file_format: str = "parquet", **options: object
 ) -> DataFrame:
-    """The records of the files in a folder, and of those that appear later."""
-    return spark.readStream.load(folder, file_format, schema, **options)
+    """The records of the files in a folder, and of those that appear later, however long ago they were written."""
+    return spark.readStream.load(folder, file_format, schema, **FILES_OF_ANY_AGE | options)
 
 
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that appear in a folder, timed by when each file was written."""
-    files = spark.readStream.text(folder)
+    files = stream_files(spark, folder, "value string", "text")
     return files.select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("sent_at"))
 
 
 def stream_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``content`` of each file that appears in a folder, with the time it was written as a rising ``file_id``."""
-    written = F.unix_micros("_metadata.file_modification_time").alias("file_id")
-    return spark.readStream.text(folder, wholetext=True).select(written, F.col("value").alias("content"))
+    """Each file that appears in a folder: the time it was written as ``file_id``, ``file_name`` and ``content``."""
+    files = stream_files(spark, folder, "value string", "text", wholetext=True)
+    about = [F.unix_micros("_metadata.file_modification_time"), F.col("_metadata.file_path")]
+    return files.select(*about, "value").toDF("file_id", "file_name", "content")
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:

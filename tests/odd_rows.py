@@ -1,6 +1,7 @@
 """Rows at the edges of what the tables allow. All of them, the damaged ones too, are made up for the tests."""
 
 import math
+import re
 from datetime import date, datetime
 
 from tests.avro_records import encode_account, encode_long, encode_name
@@ -29,6 +30,7 @@ def usage_block(results: str, name: str = "FileSystem=/var", end: str = "t1") ->
 
 
 _USAGE = usage_block('<r p="1">1</r><r p="2">37.5</r>')
+_PREFIXED = re.sub(r"<(/?)(?=\w)", r"<\1m:", counter_file(_USAGE, "Node=e,")).replace("xmlns=", "xmlns:m=")
 _COUNTER_FILES = [
     counter_file(_USAGE),
     counter_file(usage_block('<r p="2">NIL</r><r p="2">5</r>') + usage_block('<r p="2">6</r><r p="1">-0.5</r>')),
@@ -47,7 +49,20 @@ _COUNTER_FILES = [
     counter_file(_USAGE)[:-1],
     counter_file(_USAGE + "<other><open></other>"),
     counter_file(""),
+    _PREFIXED,
+    _PREFIXED + "<cut",
+    _PREFIXED + _PREFIXED.partition("?>")[2],
+    counter_file(_USAGE + "<!-- </measCollecFile> --><note><![CDATA[</measCollecFile><!--]]></note>", "Node=f,"),
+    counter_file(usage_block('<r p="2">3<!--c-->7</r><r p="1">1<?note a?>2<![CDATA[.5]]></r>'), "Node=g,"),
+    counter_file(_USAGE + "<measCollecFile><measCollecFile/></measCollecFile>", "Node=h,") + "<?end?> ",
+    counter_file(usage_block('<r <!--c--> p="2">1</r>')),
+    counter_file(usage_block('<r p="2">1<!-- a -- b --></r>')),
+    counter_file(_USAGE) + "<![CDATA[]]>",
+    "<!-- too early -->" + counter_file(_USAGE),
     "<measCollecFile/>",
+    "<measCollecFile/>junk",
+    "<measCollecFile/>junk<measCollecFile/>",
+    '<other a=">"/>\n',
     " ",
     None,
 ]
@@ -203,6 +218,9 @@ ODD_ROWS = {
         ],
         {"features": _FEATURES, "label": 2, "category": -1, "target": math.nan},
     ]),
+    "ring_points": _numbered("point_id", [
+        {"x": x, "y": y} for x, y in [(None, 0.0), (math.nan, 0.0), (0.0, math.inf), (9e5, 0.0), *[(-9e5, -0.0)] * 3]
+    ]),
     "documents": _numbered(
         "doc_id", [{"text": text} for text in (None, "", " \n", "a\r\n\rb \n", "Same two", "two SAME two")]
     ),

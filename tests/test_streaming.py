@@ -1,7 +1,9 @@
 """Streams give the same result in several batches, across restarts and replays, as in one."""
 
 import math
+import os
 import random
+import time
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -9,8 +11,9 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from gaugeworks.jobs import clickstream
 from gaugeworks.jobs.messages import stream_message_counts
@@ -18,8 +21,10 @@ from gaugeworks.jobs.points import online
 from gaugeworks.operators.aggregates import explode_words
 from gaugeworks.session import CLUSTER_SETTINGS
 from gaugeworks.sources.files import from_rows
+from gaugeworks.sources.tables import stream_table
+from gaugeworks.sources.versions import PartedTable
 from gaugeworks.streaming import clicks, sources, words
-from gaugeworks.streaming.counts import Windows, stream_running_count
+from gaugeworks.streaming.counts import SECONDS_PER_PART, Windows, stream_running_count
 from gaugeworks.streaming.experiments import Experiment, interval_moments, stream_ab_test, welch_by_interval
 from gaugeworks.streaming.online import StreamingKMeans, StreamingLinearRegression, StreamingLogisticRegression
 from gaugeworks.streaming.runs import StreamRun, read_batches
@@ -90,7 +95,7 @@ def test_users_count_once_across_batches(spark, tmp_path, run):
     assert_rows(found, [(at(-1), at(2), 2), (at(1), at(4), 1)])
 
 
-def test_active_users_in_any_order_with_state_on_disk(spark, tmp_path, run, settings):
+def test_active_users_in_any_order_under_the_settings_of_a_cluster(spark, tmp_path, run, settings):
     settings(CLUSTER_SETTINGS)
     draw = random.Random(0)
     views = [(draw.randrange(400) / 4, draw.randrange(12)) for _ in range(90)]
@@ -119,6 +124,46 @@ def test_a_maximum_delay_closes_old_windows(spark, tmp_path, run):
     assert_rows(found, [(at(0), at(2), 1), (at(100), at(102), 1)])
 
 
+@pytest.mark.parametrize("job", [clicks.error_rate, clicks.active_users])
+def test_a_batch_touches_only_its_own_parts_however_long_the_history(spark, tmp_path, run, monkeypatch, job):
+    folders, n_read = PartedTable.folders, []
+    monkeypatch.setattr(PartedTable, "folders", lambda *given: n_read.append(len(folders(*given))) or folders(*given))
+    inbox = Inbox(spark, tmp_path, VIEWS)
+    batches = [[(at(n * SECONDS_PER_PART + step), 200 + n, 1, n % 3) for step in (-9, -1, 0, 7)] for n in range(7)]
+    batches.append([(at(SECONDS_PER_PART - 3), 200, 1, 5), (at(SECONDS_PER_PART), 200, 1, 1)])
+    for batch in batches:
+        inbox.put(*batch)
+    in_steps = job(inbox.stream(), run)
+    n_written = [len(list(version.glob("*/parts/part=*"))) for version in Path(run.output).glob("0*")]
+    assert len(n_written) == 8 and max(n_written) <= 2 and max(n_read) <= 4
+    assert not Path(run.checkpoint, "state").exists()
+    at_once = Inbox(spark, tmp_path / "at once", VIEWS).put(*sum(batches, []))
+    assert_rows(in_steps, job(at_once, StreamRun.fresh(spark)))
+
+
+OLD_FILE_SOURCES = {
+    "table": lambda spark, folder: stream_table(spark, str(folder.parent), "documents"),
+    "records": lambda spark, folder: sources.stream_files(spark, str(folder), "text string"),
+    "lines": lambda spark, folder: sources.stream_text_files(spark, str(folder)),
+    "whole": lambda spark, folder: sources.stream_whole_files(spark, str(folder)),
+}
+
+
+@pytest.mark.parametrize("source", OLD_FILE_SOURCES)
+def test_a_file_written_a_month_ago_is_read_when_it_arrives(spark, tmp_path, run, source):
+    folder = tmp_path / "documents.parquet"
+    folder.mkdir()
+    for days in (0, 31):
+        path = folder / str(days)
+        if source in ("lines", "whole"):
+            path.write_text("text")
+        else:
+            pq.write_table(pa.table({"text": ["text"]}), path)
+        os.utime(path, (time.time() - 86_400 * days,) * 2)
+        delivered = run.deliver(OLD_FILE_SOURCES[source](spark, folder))
+    assert delivered.count() == 2
+
+
 def test_a_new_checkpoint_may_not_take_over_old_output(spark, tmp_path, run):
     stream = Inbox(spark, tmp_path, "n int").put((1,))
     run.deliver(stream)
@@ -132,6 +177,7 @@ def test_readers_see_only_complete_batches(spark, tmp_path, run, frame):
         run.deliver(inbox.put((n,)))
     frame("n int", 30).write.parquet(f"{run.output}/0000000002/unfinished/rows")
     assert_rows(read_batches(spark, run.output), [(10, 0), (20, 1)])
+    assert_rows(read_batches(spark, run.output, numbers=range(1, 5)), [(20, 1)])
 
 
 def test_a_partitioned_table_is_streamed_with_its_partition_column(spark, frame, tmp_path):
@@ -229,12 +275,18 @@ def test_online_kmeans(spark, tables, records):
     assert distances.min(axis=1).mean() < 0.9 * x.var(axis=0).sum()
 
 
-def test_a_table_of_many_files_is_learned_from_without_a_copy(spark, monkeypatch, tmp_path):
-    monkeypatch.delattr(online, "replay")
-    features = F.array_repeat(F.col("id").cast("double"), 12).alias("features")
-    points = spark.range(0, 70, numPartitions=7).select(F.col("id").alias("point_id"), features)
-    points.write.parquet(f"{tmp_path}/labeled_points.parquet")
-    assert_rows(online.stream_kmeans(spark, str(tmp_path), k=1), [(0, [34.5] * 12, 70.0, 70)])
+def test_an_online_model_does_not_depend_on_the_files_of_its_table(spark, tmp_path, monkeypatch):
+    points = pa.table({"point_id": range(90), "features": np.random.default_rng(0).normal(size=(90, 12)).tolist()})
+    learn, sizes, models = StreamingKMeans.learn, [], []
+    monkeypatch.setattr(StreamingKMeans, "learn", lambda *given: (sizes.append(given[1].count()), learn(*given)))
+    for ends in ([90], [0, 90, 90], [0, 5, 5, 40, 41, 80, 90]):
+        table = tmp_path / str(len(ends)) / "labeled_points.parquet"
+        table.mkdir(parents=True)
+        for number, (start, end) in enumerate(zip([0, *ends], ends)):
+            pq.write_table(points[start:end], table / f"{number}.parquet")
+        models.append(online.stream_kmeans(spark, str(table.parent)).collect())
+        assert_rows(models[-1], models[0])
+    assert sizes == sizes[:3] * 3 and all(sizes)
 
 
 def test_online_linear_regression_is_exact(spark, tables, records):
