@@ -1,6 +1,7 @@
 """Each command from raw input to its output."""
 
 import json
+import os
 from pathlib import Path
 
 import pandas as pd
@@ -76,6 +77,17 @@ def test_watch_counters(spark, command):
     assert [row.file_sys_usage for row in read_newest(spark, str(table)).collect()] == [37.0]
 
 
+def test_a_correction_written_at_the_same_time_wins(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    places = [f"--source={tmp_path}/in", f"--checkpoint={tmp_path}/checkpoint", f"--output={tmp_path}/out"]
+    for arrivals in ({"b": 1, "c": 2}, {"a": 3}):
+        for name, usage in arrivals.items():
+            (tmp_path / "in" / name).write_text(counter_file(usage_block(f'<r p="2">{usage}</r>')))
+            os.utime(tmp_path / "in" / name, (10**9, 10**9))
+        main(["watch-counters", "--once", *places], spark)
+        assert [row.file_sys_usage for row in read_newest(spark, f"{tmp_path}/out").collect()] == [usage]
+
+
 def test_load_counters(spark, command, tmp_path):
     database = embedded_database(spark)
     (tmp_path / "login.json").write_text(json.dumps(database.properties))
