@@ -1,25 +1,47 @@
 """Distribution functions and tail probabilities.
 
-The special functions come from Apache Commons Math, which every Spark executor has on its class path.
+Those that are applied to whole tables are plain arithmetic. The tails of test statistics, of which
+there are few, come from Apache Commons Math, which every Spark executor has on its class path.
 """
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import ColumnOrName, as_column
 from gaugeworks.functions.numbers import clamp
 
+# Beyond this, erfc is below the smallest normal double.
+_ERFC_RANGE = 26.5
+_ERFC_DEGREE = 26
+
 
 def _special(family: str, function: str, *arguments: Column) -> Column:
     owner = F.lit(f"org.apache.commons.math3.special.{family}")
     return F.try_reflect(owner, F.lit(function), *[value.cast("double") for value in arguments]).try_cast("double")
 
 
+def _erfc_of_magnitude(z: Column) -> Column:
+    """``erfc(z)`` for ``z >= 0`` as ``t * exp(p(t) - z²)``, with ``t = 2 / (2 + z)`` and an interpolated ``p``."""
+
+    def exact(t: float) -> float:
+        return math.log(math.erfc(2 / t - 2) / t) + (2 / t - 2) ** 2
+
+    fitted = np.polynomial.Chebyshev.interpolate(np.vectorize(exact), _ERFC_DEGREE, [2 / (2 + _ERFC_RANGE), 1])
+    offset, scale = map(float, fitted.mapparms())
+    t, polynomial = 2 / (2 + z), F.lit(0.0)
+    for coefficient in np.polynomial.chebyshev.cheb2poly(fitted.coef)[::-1]:
+        polynomial = polynomial * (offset + scale * t) + float(coefficient)
+    return t * F.exp(polynomial - z * z)
+
+
 def normal_cdf(value: ColumnOrName, mean: float = 0.0, deviation: float = 1.0) -> Column:
-    """The probability that a normal variable is at most ``value``."""
-    return _special("Erf", "erfc", (mean - as_column(value)) / (deviation * math.sqrt(2))) / 2
+    """The probability that a normal variable is at most ``value``, to twelve digits also far out in the tail."""
+    distance = as_column(value) - mean
+    tail = _erfc_of_magnitude(F.abs(distance) / (deviation * math.sqrt(2))) / 2
+    return F.abs((distance > 0).cast("double") - tail)
 
 
 def uniform_cdf(value: ColumnOrName, low: float, high: float) -> Column:

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gaugeworks.functions import ColumnOrName, as_column
+from gaugeworks.functions.arrays import bind
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _LAST_ITEM = "end of text"
-_SCIENTIFIC = r"\A(-?)([0-9])\.([0-9]*?)0*E(-?[0-9]{1,3})\z"
+_NUMBER = r"(-?)([0-9]++)(?:\.([0-9]++))?+(?:[eE]([-+]?[0-9]++))?+"
+_STRING_OR_NUMBER = rf'"((?:[^"\\]++|\\.)*+)"|({_NUMBER})'
+_PRINTED_DOUBLE = r'\A(?:-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")\z'
+# Beyond this exponent, a few characters would turn into an enormous text.
+_LARGEST_EXPONENT = 9999
 
 
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
@@ -26,27 +31,31 @@ def parse_object(text: ColumnOrName, schema: StructType) -> Column:
 
 
 def _plain_notation(number: Column) -> Column:
-    """Rewrite a double printed like ``1.25E7`` with its digits only."""
-    sign, whole, fraction, exponent = (F.regexp_extract(number, _SCIENTIFIC, group) for group in (1, 2, 3, 4))
-    digits = F.concat(whole, fraction)
-    point = exponent.try_cast("int") + 1
-    padded = F.rpad(digits, F.greatest(F.length(digits), point + 1), "0")
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    large = F.concat(F.left(padded, point), F.lit("."), F.substr(padded, point + 1))
-    return F.concat(sign, F.when(point <= 0, small).otherwise(large))
+    """Rewrite a number such as ``1.250e7`` with a point, no exponent and no needless zeros, keeping every digit."""
+    sign, whole, fraction, written = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2, 3, 4))
+    exponent = F.when(written == "", 0).otherwise(written.try_cast("int"))
+    zeros = F.repeat(F.lit("0"), F.abs(exponent) + 1)
+    digits, point = F.concat(zeros, whole, fraction, zeros), F.length(zeros) + F.length(whole) + exponent
+    before, after = F.ltrim(F.left(digits, point), F.lit("0")), F.rtrim(F.substr(digits, point + 1), F.lit("0"))
+    sides = [F.when(side == "", "0").otherwise(side) for side in (before, after)]
+    plain = F.concat(sign, F.concat_ws(".", *sides))
+    return F.when(exponent.between(-_LARGEST_EXPONENT, _LARGEST_EXPONENT), plain).otherwise(number)
 
 
 def json_fields(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """A generator of one row with the values of top-level keys, as text columns named after the keys.
 
-    Strings are unquoted and unescaped, and numbers are in plain notation. A missing key, a JSON
-    null and text that is not one complete object all give null. The text is parsed once for all keys.
+    Strings are unquoted and unescaped, and numbers are in plain notation with all their digits. A
+    missing key, a JSON null and text that is not one complete object all give null.
     """
+    # Spark reads a fraction as a double, so its digits are taken from a copy in which numbers are strings.
+    quoted = F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
 
     def field(record: Column, key: str) -> Column:
         value = record[key]
         is_number = F.from_json(text, StructType().add(key, "double"), STRICT_JSON)[key].isNotNull()
-        return F.when(value.rlike(_SCIENTIFIC) & is_number, _plain_notation(value)).otherwise(value).alias(key)
+        exact = bind(F.from_json(quoted, StructType().add(key, "string"), STRICT_JSON)[key], _plain_notation)
+        return F.when(value.rlike(_PRINTED_DOUBLE) & is_number, exact).otherwise(value).alias(key)
 
     parsed = parse_object(text, StructType([StructField(key, StringType()) for key in keys]))
     return F.inline(F.transform(F.array(parsed), lambda record: F.struct(*[field(record, key) for key in keys])))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions import arrays, distributions, numbers, text, times, vectors
 from gaugeworks.functions.json_text import json_fields
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -65,10 +65,14 @@ def test_instants(check):
 
 def test_json_numbers_are_in_plain_notation(check):
     plain = ["1.0", "3", "27.75", "12345678.5", "-100000000.0", "0.00001", "-0.000125", "1" * 30]
+    plain += ["12345678901234567890.5", "0.1000000000000000055511", "-0.0"]
+    rewritten = {"1.250e3": "1250.0", "-12E-4": "-0.0012", "2.50": "2.5", "1e+400": f"1{'0' * 400}.0"}
     check(
         "string",
         json_fields("x", ["v"]),
         *[(f'{{"v": {value}}}', value) for value in plain],
+        *[(f'{{"a\\"1": [0.5, "2\\\\"], "v": {value}}}', result) for value, result in rewritten.items()],
+        ('{"v": 1e999999999}', "1e999999999"),
         ('{"v": "1.0E5"}', "1.0E5"),
     )
 
@@ -112,6 +116,13 @@ def test_narrow_and_wide_vectors(frame, width):
     assert pair.select(*sums).first() == pytest.approx((a @ b + 1, a @ b, (a - b) @ (a - b)))
 
 
+def test_the_normal_distribution_is_precise_in_its_tail_without_reflection(frame):
+    values = frame("x double", *np.linspace(-37, 9, 461).tolist(), math.inf, -math.inf).repartition(2)
+    found = values.select("x", distributions.normal_cdf("x"))
+    assert all(math.isclose(p, math.erfc(-x / 2**0.5) / 2, rel_tol=2e-12) for x, p in found.collect())
+    assert "reflect" not in physical_plan(found)
+
+
 def test_tail_probabilities_against_closed_forms(check):
     points = [0.0, 0.3, 1.0, 2.5, 40.0]
     check("double", distributions.normal_cdf("x"), *[(x, math.erfc(-x / 2**0.5) / 2) for x in [-9.0, *points]])
