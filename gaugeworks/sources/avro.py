@@ -2,9 +2,11 @@
 
 Spark's optional Avro connector accepts surplus bytes and invalid UTF-8, so it cannot tell a damaged
 message from a good one. Here each task decodes its Arrow batches one field at a time, moving a
-NumPy array of read positions through all payloads of the batch together.
+NumPy array of read positions through all payloads of the batch together. The items of a long
+collection are first located one by one, and then decoded together as if each were a payload.
 """
 
+import copy
 import json
 from collections.abc import Iterator, Mapping
 
@@ -17,6 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 _PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
+_FIXED_BYTES = {"null": 0, "boolean": 1, "float": 4, "double": 8}
+
+# Collections take a pass per item up to this many; longer ones take a single further pass.
+_ITEMS_IN_STEP = 32
 
 # The well-formed UTF-8 byte sequences of RFC 3629.
 _UTF8 = (
@@ -52,10 +58,69 @@ def _resolve(schema: str | list | Mapping, named: dict[str, dict]) -> dict:
     return resolved
 
 
+def _map_entry(value_schema: dict) -> dict:
+    return {"type": "record", "fields": {"key": {"type": "string"}, "value": value_schema}}
+
+
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
 
 
+class _Walker:
+    """Steps over the values of one payload without decoding them. Running off its end raises IndexError."""
+
+    def __init__(self, data: bytes):
+        self.data, self.position = data, 0
+
+    def advance(self, size: int) -> None:
+        if not 0 <= size <= len(self.data) - self.position:
+            raise IndexError("the value does not fit the payload")
+        self.position += size
+
+    def integer(self) -> int:
+        bits = 0
+        for shift in range(0, 64, 7):
+            byte = self.data[self.position]
+            self.position += 1
+            bits |= (byte & 0x7F) << shift
+            if byte <= (1 if shift == 63 else 0x7F):
+                return (bits >> 1) ^ -(bits & 1)
+        raise IndexError("the number does not fit 64 bits")
+
+    def item_starts(self, schema: dict) -> list[int]:
+        """Step over a collection, and return where each of its items starts."""
+        starts = []
+        while count := self.integer():
+            size, first = self.integer() if count < 0 else None, self.position
+            if abs(count) > len(self.data) - first:
+                raise IndexError("the items do not fit the payload")
+            for _ in range(abs(count)):
+                starts.append(self.position)
+                self.skip(schema)
+            if size not in (None, self.position - first):
+                raise IndexError("the items do not fill their block")
+        return starts
+
+    def skip(self, schema: dict) -> None:
+        match schema["type"]:
+            case "bytes" | "string":
+                self.advance(self.integer())
+            case "int" | "long" | "enum":
+                self.integer()
+            case "optional":
+                if self.integer() == schema["branch"]:
+                    self.skip(schema["of"])
+            case "record":
+                for field in schema["fields"].values():
+                    self.skip(field)
+            case "array":
+                self.item_starts(schema["of"])
+            case "map":
+                self.item_starts(_map_entry(schema["of"]))
+            case kind:
+                self.advance(schema["size"] if kind == "fixed" else _FIXED_BYTES[kind])
+
+
 class _Payloads:
     """A batch of payloads with one read position each. ``rows`` arguments index into the batch."""
 
@@ -96,12 +161,30 @@ class _Payloads:
         content = self.data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
         return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
+    def long_items(self, rows: np.ndarray, starts: np.ndarray, schema: dict) -> tuple[np.ndarray, pa.Array]:
+        """Like :meth:`items`, for collections at ``starts``: all their items are decoded in one pass."""
+        places = []
+        for row, start in zip(rows, starts):
+            walker = _Walker(self.data[start : self.end[row]].tobytes())
+            try:
+                places.append(start + np.array(walker.item_starts(schema), np.int64))
+                self.position[row] = start + walker.position
+            except IndexError:
+                places.append(np.zeros(0, np.int64))
+                self.good[row] = False
+        owner = np.repeat(np.arange(len(rows)), list(map(len, places)))
+        items = copy.copy(self)
+        items.position, items.end, items.good = np.concatenate(places), self.end[rows[owner]], np.ones(len(owner), bool)
+        values = items.read(np.arange(len(owner)), schema)
+        self.require(rows[owner], items.good)
+        return owner, values
+
     def items(self, rows: np.ndarray, schema: dict) -> tuple[np.ndarray, pa.Array]:
         """The items of one collection per row, in order, and the place in ``rows`` of each."""
         left = np.zeros(len(rows), np.int64)
         block_end = np.full(len(rows), -1)
-        active, owners, values = np.arange(len(rows)), [], []
-        while not values or len(active):
+        active, starts, owners, values = np.arange(len(rows)), self.position[rows], [], []
+        while not values or (len(active) and len(values) < _ITEMS_IN_STEP):
             fresh = active[left[active] == 0]
             self.require(rows[fresh], (block_end[fresh] == -1) | (block_end[fresh] == self.position[rows[fresh]]))
             counts = self.integers(rows[fresh])
@@ -116,9 +199,14 @@ class _Payloads:
             owners.append(active)
             values.append(self.read(rows[active], schema))
             left[active] -= 1
-        owner = np.concatenate(owners)
+        owner, found = np.concatenate(owners), pa.concat_arrays(values)
+        if len(active):
+            finished = ~np.isin(owner, active)
+            long_owner, long_values = self.long_items(rows[active], starts[active], schema)
+            owner = np.concatenate([owner[finished], active[long_owner]])
+            found = pa.concat_arrays([found.filter(finished), long_values])
         order = np.argsort(owner, kind="stable")
-        return owner[order], pa.concat_arrays(values).take(order)
+        return owner[order], found.take(order)
 
     def read(self, rows: np.ndarray, schema: dict) -> pa.Array:
         """One value of the schema per row. The value of a damaged payload is arbitrary."""
@@ -136,7 +224,7 @@ class _Payloads:
             case "long":
                 return pa.array(self.integers(rows))
             case "float" | "double" as kind:
-                size = 4 if kind == "float" else 8
+                size = _FIXED_BYTES[kind]
                 return pa.array(
                     self.data[self.advance(rows, size)[:, None] + np.arange(size)].view(f"<f{size}").ravel()
                 )
@@ -169,8 +257,7 @@ class _Payloads:
 
     def maps(self, rows: np.ndarray, value_schema: dict) -> pa.Array:
         """One map per row; the last value of a repeated key wins."""
-        entry = {"type": "record", "fields": {"key": {"type": "string"}, "value": value_schema}}
-        owner, entries = self.items(rows, entry)
+        owner, entries = self.items(rows, _map_entry(value_schema))
         places = pa.table({"owner": owner, "key": entries.field("key"), "place": np.arange(len(owner))})
         last = places.group_by(["owner", "key"], use_threads=False).aggregate([("place", "max")])
         kept = np.sort(last["place_max"].to_numpy())

@@ -3,15 +3,17 @@
 import struct
 from contextlib import suppress
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugeworks.jobs import messages
+from gaugeworks.sources import avro
 from gaugeworks.sources.avro import decode_avro
 from gaugeworks.sources.files import from_rows
 from gaugeworks.streaming.ingest import stream_avro_ingest
-from tests.avro_records import decode_account, decode_name, encode_blocks, encode_long, encode_name
+from tests.avro_records import decode_account, decode_name, encode_account, encode_blocks, encode_long, encode_name
 from tests.comparison import assert_rows
 from tests.streams import Inbox, forget_last_commit
 
@@ -66,6 +68,27 @@ def test_every_type_and_reused_names(frame):
     assert_rows(decoded.select("record"), [((True, -(2**63), (0.5,), [[(0.5,), None], []]),), (None,), (None,)])
 
 
+def test_long_collections_are_decoded_and_checked_like_short_ones(spark, make_tables):
+    tags, scores = [f"tag {n}" for n in range(500)], [(str(n % 70), n / 2) for n in range(90)]
+    sized = encode_account(tags=tags, scores=scores, per_block=40, sized=True)
+    payloads = [sized, *[encode_account(tags=tags[:n], scores=scores[:n], per_block=7) for n in (0, 31, 32, 33, 500)]]
+    # These are damaged on purpose: cut off, not UTF-8, and with a block that is longer than it says.
+    payloads += [sized[:2000], encode_account(tags=[*tags, b"\xff"]), sized.replace(b"\x0etag 300", b"\x10tag 3000")]
+    rows = [{"message_id": n, "topic": "accounts", "payload": payload} for n, payload in enumerate(payloads)]
+    expected = _decodable(dict(enumerate(payloads[:6])), decode_account)
+    assert_rows(messages.avro_nested_decode(spark, make_tables(topic_messages=rows)), expected)
+    assert len(expected) == 6
+
+
+def test_a_long_collection_takes_few_passes(monkeypatch):
+    read, passes = avro._Payloads.read, []
+    monkeypatch.setattr(avro._Payloads, "read", lambda *given: passes.append(1) or read(*given))
+    payload = encode_blocks([encode_blocks([encode_long(n)]) for n in range(20_000)])
+    schema = avro._resolve({"type": "array", "items": {"type": "array", "items": "long"}}, {})
+    assert avro._decode(pa.array([payload]), schema).to_pylist() == [[[n] for n in range(20_000)]]
+    assert len(passes) < 150
+
+
 @pytest.mark.parametrize("union", [["int", "string"], ["null", "int", "string"], ["null"], "self"])
 def test_other_unions_and_recursion_are_refused(frame, union):
     with pytest.raises(ValueError):
