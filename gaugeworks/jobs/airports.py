@@ -74,12 +74,13 @@ def airports_country_pairs(spark: SparkSession, tables: str, output: str | None
 
 def airport_pages_by_country(spark: SparkSession, tables: str, page_size: int = 1000) -> DataFrame:
     """The sorted airport names of each country, in pages of bounded size."""
-    return group_collect(_airports(spark, tables), "country", "name", page_size).withColumnRenamed("values", "names")
+    pages = group_collect(_airports(spark, tables), "country", "name", page_size, row_id="line_id")
+    return pages.withColumnRenamed("values", "names")
 
 
 def airports_by_country(spark: SparkSession, tables: str) -> DataFrame:
     """The sorted airport names of each country in one row; for lists too long for that, use the pages."""
-    lists = join_pages(group_collect(_airports(spark, tables), "country", "name"), "country")
+    lists = join_pages(group_collect(_airports(spark, tables), "country", "name", row_id="line_id"), "country")
     return lists.select("country", F.col("values").alias("names"), F.size("values").cast("bigint").alias("n_airports"))
 
 

@@ -74,13 +74,17 @@ def group_avg_sorted(df: DataFrame, column: str, key: str, by_mean: bool = True)
     return with_position(group_avg(df, column, key), [F.round("mean", 6), key] if by_mean else [key])
 
 
-def group_collect(df: DataFrame, key: str, column: str, page_size: int = 100_000) -> DataFrame:
+def group_collect(
+    df: DataFrame, key: str, column: str, page_size: int = 100_000, row_id: str | None = None
+) -> DataFrame:
     """The sorted values of each key, repeats kept, as rows ``(key, page, values)``.
 
     A key with more than ``page_size`` values continues on further pages, counted from 0. The sort
-    is shared out by value as well as by key, so no task holds more than a page of any key.
+    is shared out by value as well as by key, so no task holds more than a page of any key. With a
+    ``row_id``, the repeats of one very frequent value are shared out too.
     """
-    numbered = with_position_per(df.select(key, column).dropna(subset=[column]), key, [column], "_place")
+    order = [column] if row_id is None else [column, row_id]
+    numbered = with_position_per(df.select(key, *order).dropna(subset=[column]), key, order, "_place")
     page = F.expr(f"(_place - 1) div {int(page_size)}").alias("page")
     return numbered.groupBy(key, page).agg(F.sort_array(F.collect_list(column)).alias("values"))
 

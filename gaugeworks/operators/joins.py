@@ -41,17 +41,25 @@ def equi_join(left: DataFrame, right: DataFrame, on: Mapping[str, str], how: str
     return union_all(parts[side].withColumn("matched", F.lit(side)) for side in JOIN_KINDS[how])
 
 
-def _prepare_lookup(table: DataFrame, key: str, value: str) -> tuple[DataFrame, list[int]]:
-    """The table as ``(_key, _hit)``, broadcast if it measures small enough, and its key lengths."""
-    size = F.sum(row_bytes(key, value)).alias("size")
+def _measure(table: DataFrame, key: str, value: str) -> tuple[object, int | None, list[int]]:
+    """A repeated key if the table has one, the size of the table, and the lengths of its keys."""
+    size = F.sum(row_bytes(table.select(key, value))).alias("size")
     per_key = table.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("n"), size)
-    repeated, total_size, lengths = per_key.agg(
-        F.min(F.when(F.col("n") > 1, F.col(key))), F.sum("size"), F.collect_set(F.length(key))
-    ).first()
+    lengths = F.sort_array(F.collect_set(F.length(key)))
+    return per_key.agg(F.min(F.when(F.col("n") > 1, F.col(key))), F.sum("size"), lengths).first()
+
+
+def _as_lookup(table: DataFrame, key: str, value: str, size: int | None) -> DataFrame:
+    """The table as ``(_key, _hit)``, broadcast if its size allows."""
+    return broadcast_within_limit(table.select(F.col(key).alias("_key"), F.struct(value).alias("_hit")), size)
+
+
+def _prepare_lookup(table: DataFrame, key: str, value: str) -> tuple[DataFrame, list[int]]:
+    """A table without repeated keys as a lookup, and the lengths of its keys."""
+    repeated, size, lengths = _measure(table, key, value)
     if repeated is not None:
         raise ValueError(f"the lookup table has repeated values of {key}, such as {repeated!r}")
-    lookup = table.select(F.col(key).alias("_key"), F.struct(value).alias("_hit"))
-    return broadcast_within_limit(lookup, total_size), sorted(lengths)
+    return _as_lookup(table, key, value, size), lengths
 
 
 def _value_or(default: object, hit: Column, value: str) -> Column:
@@ -97,11 +105,18 @@ def shortest_prefix_lookup(
 
 
 def prefix_join(df: DataFrame, code: ColumnOrName, table: DataFrame, key: str, value: str) -> DataFrame:
-    """Left-join each row to every table row whose ``key``, followed by a space, starts the code."""
-    lookup, lengths = _prepare_lookup(table, key, value)
+    """Left-join each row to every table row whose ``key``, followed by a space, starts the code. Keys may repeat."""
+    repeated, size, lengths = _measure(table, key, value)
 
     def before_space(length: int) -> Column:
         return F.when(F.substring(code, length + 1, 1) == " ", F.substring(code, 1, length))
 
-    found = _with_prefix_hits(df, lookup, lengths, before_space)
-    return found.select(*df.columns, F.explode_outer(F.col("_hits")[value]).alias(value))
+    def matches(unique: DataFrame, column: str, name: str) -> DataFrame:
+        found = _with_prefix_hits(df, _as_lookup(unique, key, column, size), lengths, before_space)
+        return found.select(*df.columns, F.explode_outer(F.col("_hits")[column]).alias(name))
+
+    if repeated is None:
+        return matches(table, value, value)
+    keyed = matches(table.select(key).distinct(), key, "_key")
+    joined = keyed.join(_as_lookup(table, key, value, size), "_key", "left")
+    return joined.select(*df.columns, F.col("_hit")[value].alias(value))

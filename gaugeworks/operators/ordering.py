@@ -6,9 +6,11 @@ their bounds come from a sample, and both steps must see the same ones.
 """
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import ColumnOrName
@@ -47,16 +49,23 @@ def with_position_per(df: DataFrame, key: str, order: Order, name: str = "positi
 
 
 def with_running_sums(df: DataFrame, order: Order, **columns: str) -> DataFrame:
-    """For each ``name=column``, add the total of that column up to and including each row."""
-    ranged = freeze(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    """For each ``name=column`` of integers or floats, add the total of that column up to and including each row."""
+    ranged = freeze(df.orderBy(*order).withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(*[F.sum(column).alias(name) for name, column in columns.items()])
     ranges, types = sorted(totals.collect()), dict(totals.dtypes)
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {
-        name: F.coalesce(F.sum(column).over(so_far), F.lit(0)) + _per_range(_earlier_totals(ranges, name), types[name])
-        for name, column in columns.items()
-    }
-    return ranged.withColumns(sums).drop("_range")
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(columns, 0)
+        for batch in filter(len, batches):
+            for name in columns:
+                sums = pc.cumulative_sum_checked(batch[name].fill_null(0), carried[name])
+                batch, carried[name] = batch.set_column(batch.schema.get_field_index(name), name, sums), sums[-1]
+            yield batch
+
+    # A window over each range would shuffle the sorted rows once more.
+    steps = ranged.withColumns({name: F.col(column).try_cast(types[name]) for name, column in columns.items()})
+    sums = {name: F.col(name) + _per_range(_earlier_totals(ranges, name), types[name]) for name in columns}
+    return steps.mapInArrow(accumulate, steps.schema).withColumns(sums).drop("_range")
 
 
 def top_k(df: DataFrame, order: Order, k: int, name: str = "position") -> DataFrame:

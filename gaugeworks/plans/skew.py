@@ -9,7 +9,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from gaugeworks.plans.shaping import shuffle_partitions
 from gaugeworks.plans.workspace import freeze
@@ -32,9 +32,26 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def row_bytes(*columns: str) -> Column:
-    """About how much memory these columns of a row take in a broadcast table."""
-    return F.octet_length(F.struct(*columns).cast("string")) + _ROW_OVERHEAD_BYTES
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The bytes that a value takes beyond its slot of eight."""
+    if isinstance(kind, StructType):
+        return sum((8 + _bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
+    if not isinstance(kind, ArrayType):
+        size = F.octet_length(value) if isinstance(kind, StringType | BinaryType) else F.lit(0)
+    elif isinstance(kind.elementType, NumericType):
+        size = 8 * F.array_size(value).cast("bigint")
+    else:
+        nothing = F.lit(0).cast("bigint")
+        size = F.aggregate(value, nothing, lambda total, item: total + 8 + _bytes_of(item, kind.elementType))
+    return F.coalesce(size.cast("bigint"), F.lit(0))
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes in a broadcast table."""
+    return sum((8 + _bytes_of(F.col(field.name), field.dataType) for field in df.schema), F.lit(_ROW_OVERHEAD_BYTES))
 
 
 def broadcast_within_limit(table: DataFrame, measured_bytes: int | None) -> DataFrame:
@@ -49,7 +66,7 @@ def lookup_side(df: DataFrame) -> DataFrame:
     join before finding out that it need not.
     """
     table = freeze(df)
-    return broadcast_within_limit(table, table.agg(F.sum(row_bytes(*table.columns))).first()[0])
+    return broadcast_within_limit(table, table.agg(F.sum(row_bytes(table))).first()[0])
 
 
 class Lanes:
@@ -81,13 +98,18 @@ class Lanes:
         return one.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._n_lanes - 1)))
 
 
-def crowded_keys(df: DataFrame, key: str) -> DataFrame | None:
-    """Each key with more rows than fit a tile, and the ``_parts`` it needs; None if there is none."""
-    sizes = df.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_TILE).cast("int").alias("_parts"))
-    crowded = freeze(sizes.where(F.col("_parts") > 1))
+def crowded_among(sizes: DataFrame) -> DataFrame | None:
+    """Each key whose ``count`` of rows does not fit a tile, and the ``_parts`` it needs; None if there is none."""
+    parts = sizes.withColumn("_parts", F.ceil(F.col("count") / ROWS_PER_TILE).cast("int")).drop("count")
+    crowded = freeze(parts.where(F.col("_parts") > 1))
     return None if crowded.isEmpty() else crowded
 
 
+def crowded_keys(df: DataFrame, key: str) -> DataFrame | None:
+    """:func:`crowded_among` the keys of a table."""
+    return crowded_among(df.groupBy(key).count())
+
+
 def with_part(df: DataFrame, key: str, crowded: DataFrame, row_id: str, name: str) -> DataFrame:
     """Add the ``_parts`` of each row's key and, as ``name``, the one part that the row falls in."""
     sized = df.join(crowded, key, "left").fillna({"_parts": 1})

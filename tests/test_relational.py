@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.operators import aggregates, joins, ordering, relational
 from gaugeworks.plans import skew
-from tests.comparison import assert_rows, physical_plan
+from tests.comparison import assert_rows, largest_partition, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -63,6 +63,27 @@ def test_lookups_refuse_repeated_keys(frame, lookup):
         lookup(frame("code string"), "code", frame("key string, to string", ("a", "x"), ("a", "y")), "key", "to")
 
 
+def test_a_prefix_join_gives_a_row_for_each_repeat_of_a_key(frame):
+    table = frame("key string, to string", ("a", "x"), ("a", "y"), ("a b", "z"), ("a b", "z"), ("a b", None))
+    joined = joins.prefix_join(frame("code string", "a b c", "q", None), "code", table, "key", "to")
+    assert_rows(joined, [*[("a b c", to) for to in ("x", "y", "z", "z", None)], ("q", None), (None, None)])
+
+
+def test_running_sums_need_no_shuffle_after_the_sort(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    summed = ordering.with_running_sums(spark.range(300), ["id"], total="id")
+    assert "Exchange" not in physical_plan(summed) and summed.where("2 * total = id * (id + 1)").count() == 300
+
+
+def test_the_repeats_of_one_value_are_sorted_by_many_tasks(spark, monkeypatch):
+    freeze, sorted_tables = ordering.freeze, []
+    monkeypatch.setattr(ordering, "freeze", lambda df: sorted_tables.append(freeze(df)) or sorted_tables[-1])
+    rows = spark.range(4000).selectExpr("id", "'key' AS key", "'value' AS value")
+    pages = aggregates.group_collect(rows, "key", "value", page_size=1500, row_id="id")
+    assert_rows(pages.select("page", F.size("values")), [(0, 1500), (1, 1500), (2, 1000)])
+    assert largest_partition(sorted_tables[0]) < 1000
+
+
 def test_positions_and_running_sums_across_partitions(frame):
     rows = [(n, None if n % 50 == 0 else min(n % 7, 2)) for n in range(500)]
     df = frame("id int, x int", *rows)
