@@ -124,15 +124,21 @@ def mine_baskets(spark: SparkSession, args: Namespace) -> None:
     option("-k", "the number of topics", type=int, default=20),
     option("--iterations", "the number of refinements", type=int, default=10),
     option("--vocabulary", "the number of terms to model", type=int, default=10_000),
-    option("--optimizer", "how to learn", choices=["online", "em"], default="online"),
+    option("--optimizer", "how to learn", choices=["em", "online"], default="em"),
+    option("--document-prior", "the concentration of a document's topics", type=float),
+    option("--topic-prior", "the concentration of a topic's terms", type=float),
+    option("--bound", "also report the variational bound on the likelihood", action="store_true"),
     option("--stop-words", "words to leave out beside the English ones", nargs="+", default=[]),
 )
 def topics(spark: SparkSession, args: Namespace) -> None:
-    """Write the leading terms of each topic and the topic mixture of each document, given as one line each."""
+    """Write a topic model, its leading terms and the topic mixture of each document, given as one line each."""
     texts = write_parquet(read_numbered_lines(spark, args.input).toDF("id", "text"), f"{args.output}/documents")
-    stop_words = english_stop_words(args.stop_words)
-    found = text_models.lda_topics(texts, stop_words, args.k, args.iterations, args.vocabulary, args.optimizer)
-    report("topics", log_likelihood=found.log_likelihood, perplexity=found.perplexity)
+    shape = (args.k, args.iterations, args.vocabulary, args.optimizer)
+    priors = {"document_prior": args.document_prior, "topic_prior": args.topic_prior}
+    found = text_models.lda_topics(texts, english_stop_words(args.stop_words), *shape, **priors)
+    bound = text_models.likelihood_bound(found.model, texts) if args.bound else None
+    report("topics", log_likelihood=found.log_likelihood, perplexity=found.perplexity, bound=bound)
+    save_model(spark, found.model, f"{args.output}/model")
     write_parquet(found.terms, f"{args.output}/terms")
     write_parquet(found.mixtures, f"{args.output}/mixtures")
 

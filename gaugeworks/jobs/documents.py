@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import non_blank_runs, split_lines, terms
 from gaugeworks.jobs.support import NON_BLANK_SQL, WORDS_OF_LINE_SQL, empty_without_training_data
 from gaugeworks.learning import text_models
 from gaugeworks.learning.fitting import save_model, saved_and_loaded
+from gaugeworks.learning.word_vectors import count_words, learn_word_vectors
 from gaugeworks.operators.aggregates import sorted_word_count
 from gaugeworks.operators.relational import union_tagged
 from gaugeworks.operators.similarity import jaccard_neighbors, minhash_join
@@ -74,10 +75,11 @@ def text_export_check(spark: SparkSession, tables: str, output: str | None = Non
 
 def vocabulary_tf_idf(spark: SparkSession, tables: str, vocabulary: Sequence[str] | None = None) -> DataFrame:
     """TF-IDF weights over a given vocabulary, or the 10,000 commonest terms of two or more documents."""
-    texts = _documents(spark, tables)
-    counts = store(term_counts(spread(texts), "id", terms("text")), "term-counts")
+    seen = Observation()
+    texts = spread(_documents(spark, tables)).observe(seen, F.count("*").alias("n_texts"))
+    counts = store(term_counts(texts, "id", terms("text")), "term-counts")
     return count_vectorize(counts, size=10_000, min_texts=2, vocabulary=vocabulary).select(
-        F.col("id").alias("doc_id"), "term", "term_index", "tf", tf_idf("tf", texts.count()).alias("tf_idf")
+        F.col("id").alias("doc_id"), "term", "term_index", "tf", tf_idf("tf", seen.get["n_texts"]).alias("tf_idf")
     )
 
 
@@ -117,41 +119,58 @@ def text_classifier_saved_model(spark: SparkSession, tables: str, output: str |
 
 
 @empty_without_training_data(_EMBEDDINGS)
-def word_embeddings(spark: SparkSession, tables: str, word: str | None = None, n_nearest: int = 5) -> DataFrame:
+def word_embeddings(
+    spark: SparkSession,
+    tables: str,
+    word: str | None = None,
+    n_nearest: int = 5,
+    min_count: int = 5,
+    output: str | None = None,
+) -> DataFrame:
     """Learned vectors in rows of three kinds: each ``word``, each ``document``, and each ``neighbour``.
 
-    The neighbours are the words nearest by cosine to the given word, by default the commonest.
+    Every word that occurs ``min_count`` times has a vector, and the table of them is published in
+    ``output``. The neighbours are the words nearest by cosine to the given word, by default the commonest.
     """
-    embeddings = text_models.word2vec(spread(_documents(spark, tables)))
-    word = word or embeddings.commonest_word
-    report("word_embeddings", neighbours_of=word)
-    synonyms = embeddings.model.findSynonymsArray(word, n_nearest)
-    nearest = [(place, *found) for place, found in enumerate(synonyms, start=1)]
-    return _stack(
-        spark,
-        _EMBEDDINGS,
-        word=embeddings.words(),
-        document=embeddings.texts.withColumnRenamed("id", "doc_id"),
-        neighbour=from_rows(spark, nearest, "position int, word string, similarity double"),
-    )
+    texts = spread(_documents(spark, tables))
+    vocabulary = count_words(texts, min_count)
+    wanted = vocabulary if word is None else vocabulary.where(F.col("word") == F.lower(F.lit(word)))
+    probe = wanted.orderBy(F.desc("n"), "word").first()
+    if probe is None:
+        raise ValueError(f"{word!r} occurs fewer than {min_count} times")
+    report("word_embeddings", neighbours_of=probe.word)
+    model = saved_and_loaded(spark, learn_word_vectors(texts, vocabulary), output or scratch_path(spark, "words"))
+    means = model.text_means(texts).withColumnRenamed("id", "doc_id")
+    return _stack(spark, _EMBEDDINGS, word=model.words, document=means, neighbour=model.nearest(probe.word, n_nearest))
 
 
 @empty_without_training_data(f"{_TOPICS}, log_likelihood double, perplexity double")
 def topic_model(
-    spark: SparkSession, tables: str, extra_stop_words: Iterable[str] = (), optimizer: str = "online"
+    spark: SparkSession,
+    tables: str,
+    extra_stop_words: Iterable[str] = (),
+    optimizer: str = "em",
+    output: str | None = None,
 ) -> DataFrame:
-    """Twenty topics in rows of two kinds: each topic's leading ``term``, and its weight in each ``document``."""
+    """Twenty topics in rows of two kinds: each topic's leading ``term``, and its weight in each ``document``.
+
+    With an ``output``, the model is published there.
+    """
     texts = spread(_documents(spark, tables))
     topics = text_models.lda_topics(texts, english_stop_words(extra_stop_words), optimizer=optimizer)
+    if output:
+        save_model(spark, topics.model, output)
     mixtures = topics.mixtures.select(F.col("id").alias("doc_id"), F.posexplode("mixture").alias("topic", "weight"))
     return _stack(spark, _TOPICS, term=topics.terms, document=mixtures).withColumns(
         {"log_likelihood": F.lit(topics.log_likelihood), "perplexity": F.lit(topics.perplexity)}
     )
 
 
-def jaccard_similarity_join(spark: SparkSession, tables: str, threshold: float = 0.6) -> DataFrame:
-    """Pairs of documents whose sets of terms lie within a Jaccard distance."""
-    return minhash_join(_term_sets(_documents(spark, tables)), None, threshold)
+def jaccard_similarity_join(
+    spark: SparkSession, tables: str, threshold: float = 0.6, band_length: int = 4
+) -> DataFrame:
+    """Pairs of documents whose sets of terms lie within a Jaccard distance. Use longer bands for a large corpus."""
+    return minhash_join(_term_sets(_documents(spark, tables)), None, threshold, band_length=band_length)
 
 
 def jaccard_nearest_documents(

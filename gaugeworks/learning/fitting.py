@@ -17,6 +17,8 @@ from gaugeworks.sources.versions import VersionedFolder
 # Below the first size a further task costs more than it saves; above the second a task is too large.
 _FEWEST_ROWS_PER_TASK = 8_000
 _MOST_ROWS_PER_TASK = 1_000_000
+# Tasks start to grow beyond the first size once there are this many.
+_SMALL_TASKS = 64
 
 
 class NoTrainingData(ValueError):
@@ -42,24 +44,24 @@ def as_vectors(df: DataFrame) -> DataFrame:
     return df
 
 
-def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """A partition count for rows that a solver passes over many times."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
-    return max(busy_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK), 1)
+def tasks_for(n_rows: int) -> int:
+    """A partition count for rows that a solver passes over many times. It is the same on every cluster."""
+    small = min(_SMALL_TASKS, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
+    return max(small, math.ceil(n_rows / _MOST_ROWS_PER_TASK), 1)
 
 
 @contextmanager
-def training_rows(df: DataFrame) -> Iterator[DataFrame]:
-    """The rows, cached in a layout that depends only on their ids.
+def training_rows(df: DataFrame, weight: int = 1) -> Iterator[DataFrame]:
+    """The rows, cached in a layout that depends only on their ids; each is as much work as ``weight`` plain ones.
 
-    Seeded learners draw by partition and position. With a fixed layout a rerun, or a partition
-    recomputed after losing an executor, makes the same draws.
+    Seeded learners draw by partition and position. With a fixed layout a rerun, a run on another
+    cluster, or a partition recomputed after losing an executor, makes the same draws.
     """
     shared_folder(df.sparkSession)
     n_rows = df.count()
     if not n_rows:
         raise NoTrainingData("there are no rows to learn from")
-    with cached(df.repartition(tasks_for(df.sparkSession, n_rows), "id").sortWithinPartitions("id")) as rows:
+    with cached(df.repartition(tasks_for(n_rows * weight), "id").sortWithinPartitions("id")) as rows:
         yield rows
 
 

@@ -6,18 +6,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.numbers import double_array
 from gaugeworks.functions.vectors import array_sum
 from gaugeworks.learning.fitting import NoTrainingData, tasks_for
 from gaugeworks.operators.ordering import with_position
 from gaugeworks.plans.shaping import shuffle_partitions
+from gaugeworks.plans.skew import lookup_side
 from gaugeworks.plans.workspace import freeze, shared_folder
 
 USERS_PER_TILE = 50_000
-ITEMS_PER_TILE = 50_000
+ITEMS_PER_TILE = 8_192
+_FEWEST_LOTS = 16
 _SCORES_AT_ONCE = 1 << 21
+_ROUNDING_MARGIN = 1e-9
 _SCORED = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
 
 _KEYS = ("user_id", "item_id")
@@ -56,8 +60,7 @@ class Factors:
 
 def _factorise(ratings: DataFrame, learner: ALS) -> Factors:
     """Run ALS, which takes 32-bit ids only; wider ids are replaced by serial numbers meanwhile."""
-    spark = ratings.sparkSession
-    shared_folder(spark)
+    shared_folder(ratings.sparkSession)
     beyond_32_bits = [F.bool_or(~F.col(key).between(-(2**31), 2**31 - 1)) for key in _KEYS]
     n, *too_wide = ratings.agg(F.count("*"), *beyond_32_bits).first()
     if not n:
@@ -67,7 +70,7 @@ def _factorise(ratings: DataFrame, learner: ALS) -> Factors:
     }
     for key, serial in serials.items():
         ratings = ratings.join(serial, key).withColumn(key, F.col("id")).drop("id")
-    blocks = min(tasks_for(spark, n // _RATINGS_PER_ROW), _MOST_BLOCKS)
+    blocks = min(tasks_for(n // _RATINGS_PER_ROW), _MOST_BLOCKS)
     learner.setParams(userCol="user_id", itemCol="item_id", numUserBlocks=blocks, numItemBlocks=blocks)
     model = learner.fit(ratings)
 
@@ -97,10 +100,15 @@ def als_implicit(
     liking = [freeze(ratings.groupBy(key).agg(F.bool_or(F.col("rating") > 0).alias("positive"))) for key in _KEYS]
     for key, ids in zip(_KEYS, liking):
         ratings = ratings.join(ids.where("NOT positive"), key, "left_anti")
-    learner = ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed, implicitPrefs=True)
-    learned = _factorise(freeze(ratings), learner)
     zeros = F.array_repeat(F.lit(0).cast("float"), rank)
-    users, items = (ids.where("NOT positive").select(key, zeros) for key, ids in zip(_KEYS, liking))
+    users, items = (
+        ids.where("NOT positive").select(key, zeros.alias(key.replace("_id", "_factors")))
+        for key, ids in zip(_KEYS, liking)
+    )
+    ratings = freeze(ratings)
+    if ratings.isEmpty():
+        return Factors(users, items)
+    learned = _factorise(ratings, ALS(rank=rank, maxIter=iterations, regParam=penalty, seed=seed, implicitPrefs=True))
     return Factors(learned.users.union(users), learned.items.union(items))
 
 
@@ -135,27 +143,46 @@ def _best_in_tile(users: pa.Table, items: pa.Table, n: int) -> pa.Table:
     return pa.concat_tables(best)
 
 
+def _length(factors: str) -> Column:
+    return F.sqrt(array_sum(F.transform(factors, lambda value: value.cast("double") * value)))
+
+
+def _best_in_tiles(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """Each user's best ``n`` in the row's ``item_tile``. A tile meets its users in lots of bounded size."""
+    partitions, tiles = shuffle_partitions(users.sparkSession), ("item_tile", "lot")
+    n_lots = F.greatest(F.ceil(F.count("*") / USERS_PER_TILE), F.least(F.count("*"), F.lit(_FEWEST_LOTS)))
+    lots = lookup_side(users.groupBy("item_tile").agg(n_lots.cast("int").alias("n_lots")))
+    dealt = users.join(lots, "item_tile").withColumn("lot", F.pmod(F.hash("user_id"), F.col("n_lots")))
+    copied = items.join(lots, "item_tile").withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("n_lots") - 1)))
+    sides = [dealt.select(*tiles, "user_id", "user_factors"), copied.select(*tiles, "item_id", "item_factors")]
+    user_tiles, item_tiles = (side.repartition(partitions, *tiles).groupBy(*tiles) for side in sides)
+    return user_tiles.cogroup(item_tiles).applyInArrow(
+        lambda some, tile: _best_in_tile(some, tile, n), "user_id bigint, item_id bigint, score double"
+    )
+
+
+def promising_tiles(users: DataFrame, best_so_far: DataFrame, longest: list[float], n: int) -> DataFrame:
+    """The users once for each further ``item_tile`` whose ``longest`` vector could still enter their best ``n``."""
+    to_beat = best_so_far.groupBy("user_id").agg(F.when(F.count("*") == n, F.min("score")).alias("to_beat"))
+    reach = users.join(to_beat, "user_id").withColumn("length", _length("user_factors") * (1 + _ROUNDING_MARGIN))
+    bounds = reach.select("*", F.posexplode(double_array(longest)).alias("item_tile", "longest"))
+    promising = bounds.where("item_tile > 0 AND (to_beat IS NULL OR length * longest >= to_beat)")
+    return promising.select(*users.columns, "item_tile")
+
+
 def recommend_top_n(factors: Factors, n: int = 10) -> DataFrame:
     """Each user's ``n`` best items, with ``score`` and ``position``; ties go to the lower item id.
 
-    The product of the two factor matrices is worked off in tiles of bounded size. A tile passes on
-    only each user's best ``n``, so the full table of scores never exists.
+    The items are cut into tiles by falling length of their vectors. All users meet the first tile.
+    A score cannot exceed the product of the two lengths, so after that a user meets only the tiles
+    that could beat the n-th score so far. The result is exact, and the full table of scores never exists.
     """
-    partitions = shuffle_partitions(factors.users.sparkSession)
-    tiles = {
-        "user_tile": max(math.ceil(factors.users.count() / USERS_PER_TILE), partitions),
-        "item_tile": max(math.ceil(factors.items.count() / ITEMS_PER_TILE), 1),
-    }
-
-    def tiled(df: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        placed = df.withColumn(own, F.pmod(F.hash(key), F.lit(tiles[own])))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(tiles[other] - 1))))
-        return copied.repartition(partitions, *tiles).groupBy(*tiles)
-
-    user_tiles = tiled(factors.users, "user_id", own="user_tile", other="item_tile")
-    item_tiles = tiled(factors.items, "item_id", own="item_tile", other="user_tile")
-    best = user_tiles.cogroup(item_tiles).applyInArrow(
-        lambda users, items: _best_in_tile(users, items, n), "user_id bigint, item_id bigint, score double"
-    )
+    ranked = with_position(factors.items.withColumn("length", _length("item_factors")), [F.desc("length"), "item_id"])
+    items = ranked.withColumn("item_tile", F.expr(f"int((position - 1) div {ITEMS_PER_TILE})"))
+    longest = [length for _, length in sorted(items.groupBy("item_tile").agg(F.max("length")).collect())]
+    best = _best_in_tiles(factors.users.withColumn("item_tile", F.lit(0)), items, n)
+    if len(longest) > 1:
+        best = freeze(best)
+        best = best.union(_best_in_tiles(promising_tiles(factors.users, best, longest, n), items, n))
     position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
     return best.withColumn("position", position).where(F.col("position") <= n)

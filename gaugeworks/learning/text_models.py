@@ -4,32 +4,26 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    HashingTF,
-    RegexTokenizer,
-    StopWordsRemover,
-    Word2Vec,
-    Word2VecModel,
-)
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.vectors import dot_product, sparse_entries
 from gaugeworks.learning.classification import with_class_count
-from gaugeworks.learning.fitting import NoTrainingData, training_rows
+from gaugeworks.learning.fitting import NoTrainingData, training_rows, with_settings
 from gaugeworks.learning.tuning import cross_validate, settings_grid
 from gaugeworks.operators.aggregates import count_by
 from gaugeworks.plans.skew import lookup_side
 from gaugeworks.plans.workspace import freeze
 from gaugeworks.sources.files import from_rows
 
-_WORDS_PER_TASK = 100_000
+# Inferring the topics of a text is as much work as this many rows are for a linear learner.
+_ROWS_PER_TEXT = 12
 
 
 def _tokenizer() -> RegexTokenizer:
@@ -103,64 +97,23 @@ def _by_frequency(tokenised: DataFrame) -> DataFrame:
     return count_by(tokenised.select(F.explode("terms").alias("term")), "term").orderBy(F.desc("n"), "term")
 
 
-@dataclass(frozen=True)
-class Embeddings:
-    """Word vectors, the most frequent word, and each text's mean word ``vector``."""
-
-    model: Word2VecModel
-    commonest_word: str
-    texts: DataFrame
-
-    def words(self) -> DataFrame:
-        """Each ``word`` with its ``vector``."""
-        return self.model.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
-
-
-def word2vec(
-    texts: DataFrame, size: int = 32, min_count: int = 5, max_words: int = 250_000, seed: int = 0
-) -> Embeddings:
-    """Skip-gram vectors for the terms that occur at least ``min_count`` times.
-
-    Every task holds the whole model, so ``min_count`` is raised until at most ``max_words`` remain.
-    The vectors differ between runs even with the same seed, because Spark's learner depends on the
-    order in which its own shuffles deliver rows.
-    """
-    sentences = freeze(_tokenizer().transform(texts).select("id", "terms"))
-    leading = _by_frequency(sentences).limit(max_words + 1).where(F.col("n") >= min_count)
-    n_words, rarest, occurrences, commonest = leading.agg(
-        F.count("*"), F.min("n"), F.sum("n"), F.min(F.struct(-F.col("n"), "term"))["term"]
-    ).first()
-    if n_words < 2:
-        raise NoTrainingData(f"fewer than two terms occur {min_count} times")
-    learner = Word2Vec(
-        inputCol="terms",
-        outputCol="vector",
-        vectorSize=size,
-        minCount=rarest + 1 if n_words > max_words else min_count,
-        numPartitions=min(math.ceil(occurrences / _WORDS_PER_TASK), texts.sparkSession.sparkContext.defaultParallelism),
-        seed=seed,
-    )
-    model = learner.fit(sentences)
-    means = model.transform(sentences).select("id", vector_to_array(F.col("vector")).alias("vector"))
-    return Embeddings(model, commonest, means)
-
-
 @dataclass(frozen=True)
 class Topics:
-    """Each topic's leading terms, each text's ``mixture`` of topics, and the fit of the model.
+    """A ``model`` of raw text, each topic's leading terms, each text's ``mixture`` of topics, and the fit.
 
     ``log_likelihood`` is that of all counted terms under their texts' mixtures of the topics, and
     ``perplexity`` the number of equally likely terms that would be as hard to predict.
     """
 
+    model: PipelineModel
     terms: DataFrame
     mixtures: DataFrame
     log_likelihood: float
     perplexity: float
 
 
-def _term_vectors(texts: DataFrame, stop_words: Iterable[str], size: int) -> tuple[DataFrame, list[str]]:
-    """Each text's term counts as ``features``, and the terms that the slots stand for.
+def _term_vectors(texts: DataFrame, stop_words: Iterable[str], size: int) -> tuple[DataFrame, list[Transformer]]:
+    """Each text's term counts as ``features``, and the stages that make them; the last has the ``vocabulary``.
 
     The vocabulary is chosen here because Spark's own choice among equally frequent terms varies from run to run.
     """
@@ -171,7 +124,11 @@ def _term_vectors(texts: DataFrame, stop_words: Iterable[str], size: int) -> tup
     if not vocabulary:
         raise NoTrainingData("the texts have no terms")
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    return freeze(vectorizer.transform(kept).select("id", "features").sortWithinPartitions("id")), vocabulary
+    return freeze(vectorizer.transform(kept).select("id", "features")), [letters, remover, vectorizer]
+
+
+def _mixture() -> Column:
+    return vector_to_array(F.col("topicDistribution")).alias("mixture")
 
 
 def _likelihood(mixed: DataFrame, model: LDAModel) -> tuple[float, float]:
@@ -183,7 +140,7 @@ def _likelihood(mixed: DataFrame, model: LDAModel) -> tuple[float, float]:
     per_term = enumerate((matrix / matrix.sum(axis=0)).tolist())
     chances = from_rows(mixed.sparkSession, per_term, "slot int, in_topics array<double>")
     occurrences = mixed.select("mixture", F.inline(sparse_entries("features"))).join(lookup_side(chances), "slot")
-    chance = dot_product("mixture", "in_topics", model.getK())
+    chance = dot_product("mixture", "in_topics", matrix.shape[1])
     log_likelihood, n_terms = occurrences.agg(F.sum(F.col("value") * F.log(chance)), F.sum("value")).first()
     return log_likelihood, math.exp(-log_likelihood / n_terms)
 
@@ -194,21 +151,45 @@ def lda_topics(
     k: int = 20,
     iterations: int = 10,
     vocabulary_size: int = 10_000,
-    optimizer: str = "online",
+    optimizer: str = "em",
     terms_per_topic: int = 10,
+    document_prior: float | None = None,
+    topic_prior: float | None = None,
     seed: int = 0,
 ) -> Topics:
-    """Latent Dirichlet allocation, ``online`` or by ``em``, over the most frequent runs of letters."""
-    counts, vocabulary = _term_vectors(texts, stop_words, vocabulary_size)
-    # The online optimizer sees a fresh sample in each iteration; together they cover the texts twice.
-    learner = LDA(k=k, maxIter=iterations, optimizer=optimizer, subsamplingRate=min(2 / iterations, 1.0), seed=seed)
-    model = learner.fit(counts)
+    """Latent Dirichlet allocation over the most frequent runs of letters.
+
+    With ``em``, every text takes part in every iteration. The ``online`` optimizer draws as many
+    texts as there are, but with replacement. The priors are the Dirichlet concentrations of a
+    text's topics and of a topic's terms; ``em`` needs them above 1, and Spark chooses those left out.
+    """
+    counts, preparation = _term_vectors(texts, stop_words, vocabulary_size)
+    # An online step over that many texts needs little damping, hence the small offset.
+    learner = LDA(k=k, maxIter=iterations, optimizer=optimizer, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    priors = {"docConcentration": document_prior and [document_prior], "topicConcentration": topic_prior}
+    with training_rows(counts, _ROWS_PER_TEXT) as rows:
+        fitted = with_settings(learner, {name: prior for name, prior in priors.items() if prior}).fit(rows)
+        model = fitted.toLocal() if fitted.isDistributed() else fitted
+    vocabulary = preparation[-1].vocabulary
     leading = [
         (topic.topic, position, vocabulary[index], weight)
         for topic in model.describeTopics(terms_per_topic).collect()
         for position, (index, weight) in enumerate(zip(topic.termIndices, topic.termWeights), start=1)
     ]
-    mixture = vector_to_array(F.col("topicDistribution")).alias("mixture")
-    mixed = freeze(model.transform(counts).select("id", "features", mixture))
+    mixed = freeze(model.transform(counts).select("id", "features", _mixture()))
     terms = from_rows(texts.sparkSession, leading, "topic int, position int, term string, weight double")
-    return Topics(terms, mixed.drop("features"), *_likelihood(mixed, model))
+    return Topics(PipelineModel([*preparation, model]), terms, mixed.drop("features"), *_likelihood(mixed, model))
+
+
+def topic_mixtures(model: PipelineModel, texts: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``mixture`` of the topics of a model, which need not have seen the text."""
+    return model.transform(texts).select("id", _mixture())
+
+
+def likelihood_bound(model: PipelineModel, texts: DataFrame) -> float:
+    """The variational lower bound on the log likelihood of texts under a topic model.
+
+    It costs more than a fit, and is tight only for the ``online`` optimizer, which maximises it.
+    """
+    *preparation, topics = model.stages
+    return topics.logLikelihood(PipelineModel(preparation).transform(texts))

@@ -20,11 +20,16 @@ from gaugeworks.functions.numbers import double_array
 from gaugeworks.plans.shaping import evaluate_once
 from gaugeworks.sources.files import from_rows
 
+# A square matrix of this width takes 128 MiB, in every task and once more when it is collected.
+WIDEST = 4096
+
 
 def sum_over_rows(
     df: DataFrame, vector: ColumnOrName, summarise: Callable[[np.ndarray], np.ndarray], width: int
 ) -> np.ndarray:
     """The sum of ``summarise(block)`` over blocks of rows that together make up the matrix."""
+    if width > WIDEST:
+        raise ValueError(f"rows of {width} numbers are too wide to summarise densely; select or hash down to {WIDEST}")
     zero = np.asarray(summarise(np.zeros((0, width))), dtype=float)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,10 +37,10 @@ def sum_over_rows(
         total = sum(map(summarise, blocks), zero)
         yield pa.record_batch({"cell": np.arange(zero.size), "value": total.ravel()})
 
-    cells = df.select(vector).mapInArrow(per_task, "cell long, value double").groupBy("cell").sum("value")
-    totals = np.zeros(zero.size)
-    for cell, value in cells.collect():
-        totals[cell] = value
+    rows = df.select(vector).toDF("vector")
+    cells = rows.mapInArrow(per_task, "cell long, value double").groupBy("cell").sum("value")
+    totals, summed = np.zeros(zero.size), cells.toArrow()
+    totals[summed[0].to_numpy()] = summed[1].to_numpy()
     return totals.reshape(zero.shape)
 
 

@@ -62,3 +62,16 @@ def test_top_lists_across_tiles_with_ties(frame, monkeypatch):
         for place, item in enumerate(np.argsort(-scores, kind="stable")[:5], 1)
     ]
     assert_rows(recommendation.recommend_top_n(factors, 5), expected)
+
+
+def test_items_too_short_to_compete_are_never_scored(frame):
+    users = frame("user_id bigint, user_factors array<float>", (1, [3.0, 4.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0]))
+    best = frame("user_id bigint, score double", (1, 20.0), (1, 10.0), (2, 9.0), (2, 8.0), (3, 9.0))
+    tiles = recommendation.promising_tiles(users, best, longest=[9.0, 2.0, 1.9], n=2)
+    assert_rows(tiles.select("user_id", "item_tile"), [(1, 1), (3, 1), (3, 2)])
+
+
+def test_without_a_liked_movie_every_pair_is_still_scored(spark, make_tables):
+    rows = [{"user_id": user, "movie_id": movie, "rating": 2.0} for user in range(5) for movie in range(5)]
+    found = ratings.implicit_preference_prediction(spark, make_tables(movie_ratings=rows))
+    assert_rows(found.select("liked", "score"), [(0, 0.0)] * 25)

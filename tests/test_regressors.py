@@ -5,10 +5,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import IsotonicRegressionModel
 
 from gaugeworks.jobs import housing
 from gaugeworks.jobs.points import regressors
+from gaugeworks.learning import fitting
 from gaugeworks.learning.fitting import load_model
 from tests.comparison import assert_rows
 from tests.points import student_two_sided, usable, with_ones
@@ -122,7 +124,17 @@ def test_time_to_sale_maximises_the_likelihood(spark, tables, records, reports):
     sigma = found.sigma.iloc[0]
     (fit,) = reports["time_to_sale"]
     np.testing.assert_allclose(np.log(found.predicted_days), x @ [fit["intercept"], fit["bedrooms"], fit["bathrooms"]])
+    np.testing.assert_allclose(found.days_q30, found.predicted_days * (-math.log(0.7)) ** sigma)
     np.testing.assert_allclose(found.days_q60, found.predicted_days * (-math.log(0.4)) ** sigma)
     z = np.log(listings.days_listed.to_numpy() / found.predicted_days.to_numpy()) / sigma
     gradient = [*(x.T @ (np.exp(z) - sold)), z @ (np.exp(z) - sold) - sold.sum()]
     assert np.abs(gradient).max() / len(x) < 1e-4
+
+
+def test_a_seeded_forest_is_the_same_on_any_number_of_cores(spark, tables, monkeypatch):
+    monkeypatch.setattr(fitting, "_FEWEST_ROWS_PER_TASK", 400)
+    predictions = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        predictions.append(regressors.forest_regressor(spark, tables).collect())
+    assert_rows(*predictions)

@@ -9,7 +9,10 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from gaugeworks.jobs import documents
 from gaugeworks.learning import text_models
-from gaugeworks.learning.fitting import load_model
+from gaugeworks.learning.fitting import load_model, saved_and_loaded
+from gaugeworks.learning.word_vectors import WordVectors, count_words, learn_word_vectors
+from gaugeworks.plans import skew
+from tests.comparison import assert_rows
 from tests.points import area_under_roc
 
 THEMES = ["ash beech birch elm oak pine".split(), "bass carp cod eel pike trout".split()]
@@ -44,9 +47,10 @@ def test_the_saved_model_scores_raw_text(spark, tables, records, frame, tmp_path
     assert first.probability == second.probability
 
 
-def test_words_of_a_theme_are_neighbours(spark, make_tables, themed_texts):
+def test_words_of_a_theme_are_neighbours(spark, make_tables, themed_texts, frame, tmp_path):
     folder = make_tables(documents=[*themed_texts, {"doc_id": -1, "text": ""}, {"doc_id": -2}])
-    found = dict(list(documents.word_embeddings(spark, folder, word="oak").toPandas().groupby("kind")))
+    result = documents.word_embeddings(spark, folder, word="Oak", output=f"{tmp_path}/words")
+    found = dict(list(result.toPandas().groupby("kind")))
     assert set(found["neighbour"].word) == set(THEMES[0]) - {"oak"}
     words = found["word"].set_index("word").vector
     texts = found["document"].set_index("doc_id").vector
@@ -54,16 +58,43 @@ def test_words_of_a_theme_are_neighbours(spark, make_tables, themed_texts):
         texts[0], np.mean([words[word] for word in themed_texts[0]["text"].lower().split()], axis=0), atol=1e-6
     )
     assert len(texts) == 401 and not any(texts[-1])
+    reloaded = load_model(spark, WordVectors, f"{tmp_path}/words")
+    unseen = reloaded.text_means(frame("id int, text string", (1, "COD unheard")))
+    assert_rows(unseen, [(1, [value / 2 for value in words["cod"]])])
 
 
-@pytest.mark.parametrize("optimizer", ["online", "em"])
-def test_topics_recover_the_themes(frame, themed_texts, optimizer):
+def test_a_probe_without_a_vector_is_refused_before_any_learning(spark, make_tables, themed_texts, monkeypatch):
+    monkeypatch.delattr(documents, "learn_word_vectors")
+    with pytest.raises(ValueError, match="fewer than 5 times"):
+        documents.word_embeddings(spark, make_tables(documents=themed_texts), word="unheard")
+
+
+def test_a_vocabulary_of_any_size_gets_vectors_without_a_broadcast(spark, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    texts = spark.range(0, 130_000, 1, 8).selectExpr("id", "format_string('a%d b%d', id, id) AS text")
+    vectors = learn_word_vectors(texts, count_words(texts, min_count=1), size=4)
+    assert vectors.words.where("size(vector) = 4").count() == 260_000
+
+
+@pytest.mark.parametrize(("optimizer", "prior"), [("online", None), ("em", 1.1)])
+def test_topics_recover_the_themes_and_score_new_texts_once_saved(frame, themed_texts, tmp_path, optimizer, prior):
     texts = frame("id bigint, text string", *[tuple(row.values()) for row in themed_texts])
-    topics = text_models.lda_topics(texts, ["the"], k=2, iterations=30, optimizer=optimizer, terms_per_topic=6)
+    topics = text_models.lda_topics(texts, ["the"], 2, 30, optimizer=optimizer, terms_per_topic=6, document_prior=prior)
     terms = topics.terms.toPandas()
-    assert "the" not in set(terms.term) and len(terms) == 12
-    if optimizer == "online":
-        assert sorted(terms.groupby("topic").term.apply(sorted)) == THEMES and 6 < topics.perplexity < 8
+    assert sorted(terms.groupby("topic").term.apply(sorted)) == THEMES and 6 < topics.perplexity < 8
+    unseen = frame("id bigint, text string", (1, "Oak, elm and pine. " * 9))
+    reloaded = saved_and_loaded(texts.sparkSession, topics.model, str(tmp_path))
+    assert_rows(text_models.topic_mixtures(reloaded, unseen), text_models.topic_mixtures(topics.model, unseen))
+    assert text_models.topic_mixtures(reloaded, unseen).first().mixture[terms.set_index("term").topic["oak"]] > 0.9
+    bound = text_models.likelihood_bound(reloaded, texts)
+    assert bound < topics.log_likelihood and (optimizer == "em" or bound > 1.2 * topics.log_likelihood)
+
+
+def test_every_text_takes_part_in_the_topics(frame):
+    words = [first + second for first in "bcdfg" for second in "qxzjkw"]
+    texts = frame("id bigint, text string", *[(n, f"{word} " * 200) for n, word in enumerate(words)])
+    weights = text_models.lda_topics(texts, [], k=2, terms_per_topic=30).terms.toPandas().groupby("term").weight.max()
+    assert len(weights) == 30 and weights.min() > 0.02
 
 
 def test_topic_job(spark, make_tables, themed_texts):
