@@ -5,8 +5,10 @@ Inputs have a unique ``id`` and a ``value``. With one input, a join gives each p
 of a pair is always exact.
 """
 
-from gaugeworks.operators.similarity.sets import jaccard_neighbors, minhash_join
+from gaugeworks.operators.similarity.index import SignatureIndex
+from gaugeworks.operators.similarity.sets import MinHashing, jaccard_neighbors, minhash_join
 from gaugeworks.operators.similarity.vectors import (
+    GridHashing,
     euclidean_lsh_join,
     euclidean_neighbors,
     pairwise_affinity,
@@ -14,6 +16,9 @@ from gaugeworks.operators.similarity.vectors import (
 )
 
 __all__ = [
+    "GridHashing",
+    "MinHashing",
+    "SignatureIndex",
     "euclidean_lsh_join",
     "euclidean_neighbors",
     "jaccard_neighbors",

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.plans.shaping import shuffle_partitions
-from gaugeworks.plans.skew import crowded_keys, tiled_join, with_part
+from gaugeworks.plans.skew import crowded_among, crowded_keys, lookup_side, tiled_join, with_part
+from gaugeworks.plans.workspace import freeze
 
 
 @dataclass(frozen=True)
@@ -80,16 +81,22 @@ def meet_in_any_table(sides: Sides, keep: Column, *more: Column | str) -> DataFr
 
     Each pair comes once, as its two ids and ``more``. Near copies would meet in almost every table,
     so a meeting is skipped if the pair also met in the table before. That never skips a first
-    meeting, and leaves few repeats to shuffle.
+    meeting, and leaves few repeats to shuffle. Most buckets hold one row; they are found by
+    counting bare keys, and their rows never enter the join.
     """
 
     def per_table(df: DataFrame) -> DataFrame:
         placed = df.select("*", F.posexplode("keys").alias("table", "bucket"))
         return placed.withColumn("before", F.get("keys", F.col("table") - 1)).drop("keys", "table")
 
+    entries = sides.map(per_table)
+    sizes = freeze(entries.together("bucket").groupBy("bucket").count().where("count > 1"))
+    shared = lookup_side(sizes.select("bucket"))
+    left, right = entries.map(lambda df: df.join(shared, "bucket", "left_semi")).suffixed()
     is_fresh = F.col("before_a").isNull() | (F.col("before_a") != F.col("before_b"))
-    met = meet(sides.map(per_table), is_fresh & keep).select("id_a", "id_b", *more)
-    return met.repartition(shuffle_partitions(met.sparkSession), "id_a", "id_b").distinct()
+    met = tiled_join(left, right, "bucket", ("id_a", "id_b"), is_fresh & keep, crowded_among(sizes))
+    pairs = met.select("id_a", "id_b", *more)
+    return pairs.repartition(shuffle_partitions(met.sparkSession), "id_a", "id_b").distinct()
 
 
 def expand(pairs: DataFrame, bundles: Sides) -> DataFrame:

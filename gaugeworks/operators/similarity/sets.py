@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -41,17 +42,6 @@ def jaccard_neighbors(sets: DataFrame, probe: Sequence[str], k: int = 2) -> Data
     return top_k(measured, ["distance", "id"], k)
 
 
-def _band_shape(n_sets: int, similarity: float, recall: float) -> tuple[int, int]:
-    """The number of bands and of hashes per band.
-
-    Longer bands let fewer dissimilar pairs meet but need more bands for the same recall. Chance
-    meetings grow with the square of the collection, so a larger one is allowed more bands.
-    """
-    allowed = min(max(5 * n_sets**0.3, 32), 4096)
-    length = max((n for n in range(1, 13) if tries_needed(similarity**n, recall) <= allowed), default=1)
-    return tries_needed(similarity**length, recall), length
-
-
 def _min_hashes(sets: pa.ListArray, multipliers: np.ndarray) -> np.ndarray:
     """Per non-empty set of hashes and per odd multiplier: the least product, modulo 2³²."""
     members = sets.flatten().to_numpy().astype(np.uint32) | np.uint32(1)
@@ -90,14 +80,21 @@ def _outlines(bundles: DataFrame) -> DataFrame:
     return bundles.select("id", F.size("value").alias("size"), *sketch, keys.alias("keys"))
 
 
-def _may_reach(similarity: float) -> Column:
-    """Whether the sizes and sketches of two sets leave room for that similarity.
+def _sketch_test(similarity: float) -> tuple[int, float]:
+    """The most bits in which two sketches may differ, and the chance that sets of that similarity pass.
 
     A sketch holds one bit of each MinHash value (Li and König, 2010), and two such bits differ with
     probability ``(1 - similarity) / 2``. Three and a half standard deviations more are allowed.
     """
     chance = (1 - similarity) / 2
-    most_differing = _SKETCH_BITS * chance + 3.5 * math.sqrt(_SKETCH_BITS * chance * (1 - chance))
+    most = math.floor(_SKETCH_BITS * chance + 3.5 * math.sqrt(_SKETCH_BITS * chance * (1 - chance)))
+    outcomes = (math.comb(_SKETCH_BITS, n) * chance**n * (1 - chance) ** (_SKETCH_BITS - n) for n in range(most + 1))
+    return most, sum(outcomes)
+
+
+def _may_reach(similarity: float) -> Column:
+    """Whether the sizes and sketches of two sets leave room for that similarity."""
+    most_differing, _ = _sketch_test(similarity)
     differing = sum(F.expr(f"bit_count(sketch{word}_a ^ sketch{word}_b)") for word in range(_SKETCH_WORDS))
     sizes_allow = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
     return sizes_allow & (differing <= most_differing)
@@ -116,21 +113,56 @@ def _with_sets(pairs: DataFrame, bundles: Sides) -> DataFrame:
     return pairs.join(sets_a, "id_a").join(sets_b, "id_b")
 
 
-def minhash_join(
-    left: DataFrame, right: DataFrame | None, threshold: float = 0.6, recall: float = 0.85, seed: int = 0
-) -> DataFrame:
-    """Pairs of non-empty sets at a Jaccard distance below ``threshold``.
+@dataclass(frozen=True)
+class MinHashing:
+    """Finds non-empty sets at a Jaccard distance below ``threshold``.
 
-    A pair right at the threshold is found with probability ``recall``, closer ones more surely and
-    equal sets always. Members are compared by their 64-bit hashes. Only ids, sizes and short
-    sketches travel to the buckets; the sets themselves are fetched once for each promising pair.
+    A pair right at the threshold is found with probability ``recall``, the test of the sketches
+    included; closer ones more surely, and equal sets always. Whether a pair is found depends on its
+    two sets and these settings alone. Members are compared by their 64-bit hashes.
+
+    Sets of similarity ``s`` meet in a band with probability ``s ** band_length``. A large collection
+    needs longer bands to keep chance meetings rare, and then more of them for the same recall.
     """
-    if not 0 < threshold < 1:
-        raise ValueError(f"threshold must lie strictly between 0 and 1, not {threshold}")
-    sets = Sides(left, right).map(_hashed_members)
-    sign = _signer(*_band_shape(sets.left.count(), 1 - threshold, recall), seed)
-    bundles = sets.map(lambda df: freeze(bundle_copies(df).withColumn("signature", sign("value"))))
-    met = meet_in_any_table(bundles.map(_outlines), bundles.each_pair_once() & _may_reach(1 - threshold))
-    pairs = _with_sets(freeze(met), bundles)
-    measured = evaluate_once(pairs, "distance", _jaccard_distance(F.col("value_a"), F.col("value_b")))
-    return expand(measured.where(F.col("distance") < threshold), bundles)
+
+    threshold: float = 0.6
+    recall: float = 0.85
+    band_length: int = 4
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold < 1:
+            raise ValueError(f"threshold must lie strictly between 0 and 1, not {self.threshold}")
+        if not 0 < self.recall < (highest := _sketch_test(1 - self.threshold)[1]):
+            raise ValueError(f"recall must lie strictly between 0 and {highest:.4f}, not {self.recall}")
+
+    def sign(self, sets: DataFrame) -> DataFrame:
+        """The bundles of equal sets, each with its ``signature``."""
+        similarity = 1 - self.threshold
+        bands = tries_needed(similarity**self.band_length, self.recall / _sketch_test(similarity)[1])
+        signature = _signer(bands, self.band_length, self.seed)("value")
+        return bundle_copies(_hashed_members(sets)).withColumn("signature", signature)
+
+    def close_pairs(self, bundles: Sides) -> DataFrame:
+        """The pairs of signed bundles that are found, with their ``distance``.
+
+        Only ids, sizes and short sketches travel to the buckets; the sets are fetched for promising pairs.
+        """
+        met = meet_in_any_table(bundles.map(_outlines), bundles.each_pair_once() & _may_reach(1 - self.threshold))
+        pairs = _with_sets(freeze(met), bundles)
+        measured = evaluate_once(pairs, "distance", _jaccard_distance(F.col("value_a"), F.col("value_b")))
+        return measured.where(F.col("distance") < self.threshold)
+
+
+def minhash_join(
+    left: DataFrame,
+    right: DataFrame | None,
+    threshold: float = 0.6,
+    recall: float = 0.85,
+    band_length: int = 4,
+    seed: int = 0,
+) -> DataFrame:
+    """The pairs of sets that :class:`MinHashing` finds."""
+    hashing = MinHashing(threshold, recall, band_length, seed)
+    bundles = Sides(left, right).map(hashing.sign).map(freeze)
+    return expand(hashing.close_pairs(bundles), bundles)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,27 +21,45 @@ _CELL_IN_RADII = 3.0
 _ROUNDING_MARGIN = 1e-6
 
 
-def euclidean_lsh_join(
-    left: DataFrame, right: DataFrame | None, width: int, threshold: float, recall: float = 0.95, seed: int = 0
-) -> DataFrame:
-    """Pairs of vectors closer than ``threshold``; each is found with probability ``recall`` or more.
+@dataclass(frozen=True)
+class GridHashing:
+    """Finds vectors closer than ``threshold``, each pair with probability ``recall`` or more.
 
     A hash table is a grid with a random offset on every axis. Two vectors share a cell least often
     when their distance is spread evenly over the axes, and that case sets the number of tables.
     """
-    side = threshold * max(2.0, 0.6 * math.sqrt(width))
-    n_tables = tries_needed((1 - threshold / (side * math.sqrt(width))) ** width, recall)
-    offsets = np.random.default_rng(seed).random((width, n_tables))
 
-    def key_in(table: Column) -> Column:
-        cell = [F.rint(F.col("value")[axis] / side + double_array(offsets[axis])[table]) for axis in range(width)]
-        return F.xxhash64(table, *cell)
+    width: int
+    threshold: float
+    recall: float = 0.95
+    seed: int = 0
 
-    keys = F.transform(F.sequence(F.lit(0), F.lit(n_tables - 1)), key_in)
-    bundles = Sides(left, right).map(lambda df: freeze(bundle_copies(df).withColumn("keys", keys)))
-    distance = F.sqrt(squared_distance("value_a", "value_b", width))
-    is_near = bundles.each_pair_once() & (distance < threshold)
-    return expand(meet_in_any_table(bundles, is_near, "ids_a", "ids_b", distance.alias("distance")), bundles)
+    def sign(self, vectors: DataFrame) -> DataFrame:
+        """The bundles of equal vectors, each with the ``keys`` of its cells."""
+        side, axes = self.threshold * max(2.0, 0.6 * math.sqrt(self.width)), range(self.width)
+        n_tables = tries_needed((1 - self.threshold / (side * math.sqrt(self.width))) ** self.width, self.recall)
+        offsets = np.random.default_rng(self.seed).random((self.width, n_tables))
+
+        def key_in(table: Column) -> Column:
+            cell = [F.rint(F.col("value")[axis] / side + double_array(offsets[axis])[table]) for axis in axes]
+            return F.xxhash64(table, *cell)
+
+        return bundle_copies(vectors).withColumn("keys", F.transform(F.sequence(F.lit(0), F.lit(n_tables - 1)), key_in))
+
+    def close_pairs(self, bundles: Sides) -> DataFrame:
+        """The pairs of signed bundles that are found, with their ``distance``."""
+        distance = F.sqrt(squared_distance("value_a", "value_b", self.width))
+        is_near = bundles.each_pair_once() & (distance < self.threshold)
+        return meet_in_any_table(bundles, is_near, "ids_a", "ids_b", distance.alias("distance"))
+
+
+def euclidean_lsh_join(
+    left: DataFrame, right: DataFrame | None, width: int, threshold: float, recall: float = 0.95, seed: int = 0
+) -> DataFrame:
+    """The pairs of vectors that :class:`GridHashing` finds."""
+    hashing = GridHashing(width, threshold, recall, seed)
+    bundles = Sides(left, right).map(hashing.sign).map(freeze)
+    return expand(hashing.close_pairs(bundles), bundles)
 
 
 def _places(axes: Sequence[int], radius: float) -> list[Column]:

@@ -7,9 +7,10 @@ import re
 import numpy as np
 import pytest
 
-from gaugeworks.jobs import documents
+from gaugeworks.jobs import documents, search
 from gaugeworks.jobs.points import geometry
 from gaugeworks.operators import similarity
+from gaugeworks.operators.similarity import GridHashing, MinHashing, SignatureIndex, buckets
 from gaugeworks.operators.similarity.buckets import Sides, meet_in_any_table
 from gaugeworks.plans import skew
 from tests.comparison import assert_rows
@@ -40,6 +41,7 @@ def test_near_vectors(spark, tables, records):
     points = usable(records)
     found = geometry.euclidean_hashed_join(spark, tables).collect()
     _check_found(found, _near_vectors(points.ids, points.x, 2.5), 0.95)
+    assert_rows(geometry.euclidean_hashed_join(spark, tables), found)
 
 
 def test_two_sets_of_vectors_with_the_same_ids(frame):
@@ -49,12 +51,16 @@ def test_two_sets_of_vectors_with_the_same_ids(frame):
     assert_rows(found, [(a, b, distance) for (a, b), distance in np.ndenumerate(distances) if distance <= 1])
 
 
-def test_a_pair_that_shares_every_bucket_meets_once(frame):
+def test_a_pair_that_shares_every_bucket_meets_once_and_lone_rows_stay_out(frame, monkeypatch):
+    entered = []
+    monkeypatch.setattr(buckets, "tiled_join", lambda *given: entered.append(given[0]) or skew.tiled_join(*given))
     rows = Sides(frame("id int, keys array<bigint>", (1, [10, 20, 30]), (2, [10, 20, 30]), (3, [11, 21, 30])))
     assert_rows(meet_in_any_table(rows, rows.each_pair_once()).select("id_a", "id_b"), [(1, 2), (1, 3), (2, 3)])
+    assert {row.bucket for row in entered[0].collect()} == {10, 20, 30}
 
 
-def test_similar_documents(spark, tables, records):
+@pytest.fixture(scope="module")
+def similar_documents(records) -> dict[tuple, float]:
     sets = {
         row["doc_id"]: set(re.findall(r"\S+", (row["text"] or "").lower(), re.ASCII)) for row in records("documents")
     }
@@ -63,7 +69,56 @@ def test_similar_documents(spark, tables, records):
         common = len(sets[a] & sets[b])
         if (distance := 1 - common / (len(sets[a]) + len(sets[b]) - common)) < 0.6:
             true[a, b] = distance
-    _check_found(documents.jaccard_similarity_join(spark, tables).collect(), true, 0.9)
+    return true
+
+
+def test_similar_documents(spark, tables, similar_documents):
+    _check_found(documents.jaccard_similarity_join(spark, tables).collect(), similar_documents, 0.9)
+
+
+def test_neither_a_rerun_nor_unrelated_sets_change_the_pairs_found(spark, frame):
+    borderline = frame(SETS, *[(n, [f"{n // 2}/{k + n % 2 * 30}" for k in range(71)]) for n in range(200)])
+    unrelated = spark.range(1000, 31_000).selectExpr("id", "array(string(id)) AS value")
+    found = similarity.minhash_join(borderline, None).collect()
+    assert 75 < len(found) < 100
+    assert_rows(similarity.minhash_join(unrelated.union(borderline), None), found)
+
+
+def test_every_item_finds_its_nearest_in_the_stored_index(spark, tables, records, similar_documents):
+    points, found = usable(records), search.stored_signature_search(spark, tables).collect()
+    for name, true in (("documents", similar_documents), ("points", _near_vectors(points.ids, points.x, 2.5))):
+        rows = {(row.probe_id, row.position): row for row in found if row.collection == name}
+        assert len({(row.probe_id, row.neighbour_id) for row in rows.values()}) == len(rows)
+        for row in rows.values():
+            assert row.distance == pytest.approx(true[tuple(sorted((row.probe_id, row.neighbour_id)))])
+        ordered = sorted((probe, distance) for pair, distance in true.items() for probe in pair)
+        best = {
+            (probe, position): distance
+            for probe, own in itertools.groupby(ordered, lambda entry: entry[0])
+            for position, (_, distance) in zip((1, 2), own)
+        }
+        filled = {place for place, row in rows.items() if row.distance == pytest.approx(best[place])}
+        assert len(filled) >= 0.9 * len(best) and filled >= {place for place in best if best[place] == 0}
+
+
+@pytest.mark.parametrize(
+    ("hashing", "schema", "values", "distance"),
+    [
+        (MinHashing(), SETS, [list("abcdefgh"), list("abcdefg"), list("xyz")], 1 / 8),
+        (GridHashing(2, 1.0, recall=0.999), VECTORS, [[0.0, 0.0], [0.0, 0.25], [9.0, 9.0]], 0.25),
+    ],
+)
+def test_stored_collections_are_probed_and_joined_without_hashing_them_again(
+    spark, frame, tmp_path, monkeypatch, hashing, schema, values, distance
+):
+    SignatureIndex.build(frame(schema, *enumerate(values)), hashing, f"{tmp_path}/a")
+    SignatureIndex.build(frame(schema, (7, values[1])), hashing, f"{tmp_path}/b")
+    sign, n_signed = type(hashing).sign, []
+    monkeypatch.setattr(type(hashing), "sign", lambda self, rows: n_signed.append(rows.count()) or sign(self, rows))
+    first, second = (SignatureIndex.load(spark, f"{tmp_path}/{name}") for name in "ab")
+    assert_rows(first.join(second), [(0, 7, distance), (1, 7, 0.0)])
+    assert_rows(first.nearest(frame(schema, (0, values[0]))), [(0, 1, 0, 0.0), (0, 2, 1, distance)])
+    assert n_signed == [1]
 
 
 def test_recall_holds_right_at_the_threshold(frame):
