@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.graph import paths, ranking, structure
+from gaugeworks.operators.graph import paths, ranking, spectral, structure
 from gaugeworks.operators.ordering import top_k
 from gaugeworks.plans.workspace import freeze, scratch_path
 from gaugeworks.reporting import report
@@ -103,9 +103,9 @@ def degree_histogram(spark: SparkSession, tables: str) -> DataFrame:
     return histogram
 
 
-def power_iteration_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """The weighted graph split into two clusters."""
-    return ranking.power_iteration_clustering(_edges(spark, tables)).withColumnRenamed("id", "vertex_id")
+def power_iteration_clusters(spark: SparkSession, tables: str, k: int = 2) -> DataFrame:
+    """The weighted graph split into ``k`` clusters."""
+    return spectral.power_iteration_clustering(_edges(spark, tables), k).withColumnRenamed("id", "vertex_id")
 
 
 _VERTICES_SQL = "vertices AS (SELECT follower_id AS id FROM followers UNION SELECT followed_id FROM followers)"

@@ -13,11 +13,12 @@ from gaugeworks.operators.graph.links import (
     is_loop,
     laid_out,
     repeat,
-    repeat_while,
+    vertices_of,
     with_self_loops,
 )
-from gaugeworks.plans.skew import splittable
-from gaugeworks.plans.workspace import freeze, store
+from gaugeworks.plans.skew import broadcast_within_limit, crowded_keys, lookup_side, row_bytes, splittable, tiled_join
+from gaugeworks.plans.workspace import cached, freeze, store
+from gaugeworks.sources.files import from_rows
 
 _CONTRACTION_RADIUS = 4
 
@@ -63,33 +64,42 @@ def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFram
 def shortest_paths(edges: DataFrame, source: int, max_iterations: int = 10_000) -> DataFrame:
     """Each vertex with its least total ``weight`` from the source, as ``distance``; else infinity.
 
-    Edges whose weight is negative or not finite cannot be travelled. In each step only the vertices
-    that have just come closer send to their neighbours.
+    Edges whose weight is negative or not finite cannot be travelled. In each step only the frontier,
+    the vertices that have just come closer, is joined to the edges. It is broadcast while it is
+    small, so the edges stay where they are, and only the vertices reached so far are shuffled.
     """
-    length = F.when(is_finite("weight") & (F.col("weight") >= 0), F.col("weight"))
-    usable = with_self_loops(edges.withColumn("weight", length)).dropna(subset=["weight"])
-    distance = F.col("distance")
-    came_closer = distance < F.col("previous")
-    with laid_out(usable.groupBy("src", "dst").agg(F.min("weight").alias("weight"))) as links:
-
-        def relax(state: DataFrame) -> DataFrame:
-            return links.gather(
-                state,
-                where=came_closer | is_loop(),
-                distance=F.min(distance + F.col("weight")),
-                previous=F.min(F.when(is_loop(), distance)),
-            )
-
-        initial = {"distance": F.when(F.col("id") == source, 0.0).otherwise(math.inf), "previous": F.lit(math.inf)}
-        start = links.looped_vertices().withColumns(initial)
-        return repeat_while(start, relax, came_closer, max_iterations, "shortest paths").drop("previous")
+    usable = edges.where(is_finite("weight") & (F.col("weight") >= 0) & ~is_loop())
+    distance = F.min("distance")
+    came_closer = ~distance.eqNullSafe(F.min(F.when(F.col("is_known"), F.col("distance"))))
+    reached = from_rows(edges.sparkSession, [(source, 0.0, True)], "id bigint, distance double, came_closer boolean")
+    with cached(freeze(usable.select("src", "dst", "weight"))) as links:
+        for iteration in range(max_iterations + 1):
+            frontier = reached.where("came_closer").select(F.col("id").alias("src"), "distance")
+            size = frontier.agg(F.sum(row_bytes(frontier))).first()[0]
+            if size is None:
+                return vertices_of(edges).join(reached.drop("came_closer"), "id", "left").fillna({"distance": math.inf})
+            if iteration < max_iterations:
+                sent = links.join(broadcast_within_limit(frontier, size), "src")
+                offers = sent.selectExpr("dst AS id", "distance + weight AS distance", "false AS is_known")
+                routes = offers.union(reached.select("id", "distance", F.lit(True))).groupBy("id")
+                reached = store(routes.agg(distance.alias("distance"), came_closer.alias("came_closer")), "distances")
+    raise NotConverged("shortest paths", max_iterations)
+
+
+def extend_paths(first: DataFrame, rest: DataFrame) -> DataFrame:
+    """Each path ``(src, dst, hops)`` of one table continued by each of the other; a hub's pairs are cut into tiles."""
+    arriving, leaving = first.toDF("src", "via", "first"), rest.toDF("via", "dst", "rest")
+    hubs = crowded_keys(arriving.select("via").union(leaving.select("via")), "via")
+    joined = tiled_join(arriving, leaving, "via", ("src", "dst"), F.lit(True), hubs)
+    return joined.selectExpr("src", "dst", "first + rest AS hops")
 
 
 def transitive_closure(edges: DataFrame, max_iterations: int = 40) -> DataFrame:
     """Every ``(src, dst)`` joined by a directed path of one or more edges.
 
     Each iteration doubles the path length covered. Only the pairs at exactly the longest distance
-    so far are extended, and only the pairs that are new are written.
+    so far are extended. The results are compared with the known pairs of their sources alone, and
+    only the new ones are written.
     """
     known = newest = store(edges.select("src", "dst", F.lit(1).cast("bigint").alias("hops")).distinct(), "paths")
     for iteration in range(max_iterations + 1):
@@ -97,9 +107,8 @@ def transitive_closure(edges: DataFrame, max_iterations: int = 40) -> DataFrame:
         if longest.isEmpty():
             return known.drop("hops")
         if iteration < max_iterations:
-            longer = longest.toDF("src", "via", "first").join(known.toDF("via", "dst", "rest"), "via")
-            routes = known.union(longer.select("src", "dst", F.col("first") + F.col("rest")))
-            shortest = routes.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-            newest = store(shortest.where(F.col("hops") > 2**iteration), "paths")
+            longer = extend_paths(longest, known).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+            rivals = known.join(lookup_side(longest.select("src").distinct()), "src", "left_semi")
+            newest = store(longer.join(rivals, ["src", "dst"], "left_anti"), "paths")
             known = known.union(newest)
     raise NotConverged("transitive closure", max_iterations)

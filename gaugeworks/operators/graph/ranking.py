@@ -1,19 +1,16 @@
-"""PageRank and power iteration. Ranks start at 1, are lost at dead ends and are never rescaled."""
+"""PageRank. Ranks start at 1, are lost at dead ends and are never rescaled."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numbers import is_finite, ratio
-from gaugeworks.operators.graph.links import both_directions, is_loop, laid_out, repeat, repeat_while, with_self_loops
+from gaugeworks.functions.numbers import ratio
+from gaugeworks.operators.graph.links import is_loop, laid_out, repeat, repeat_while, with_self_loops
 from gaugeworks.plans.skew import splittable
 
 # The share of its rank that a vertex passes on, and the rank it gets regardless.
 DAMPING = 0.85
 RESET = 0.15
 
-_CUT_CANDIDATES = 4096
-
 
 def _outgoing_shares(edges: DataFrame) -> DataFrame:
     """One edge per pair of vertices, with the ``share`` it has of its source's outgoing weight."""
@@ -66,47 +63,3 @@ def pagerank_converged(
 
         start = links.looped_vertices().withColumn("rank", F.lit(1.0))
         return repeat_while(start, step, moving, max_iterations, "PageRank").drop("previous")
-
-
-def _two_means_cut(scores: DataFrame, low: float, high: float) -> float:
-    """A cut in ``(low, high]`` that lies midway between the mean scores on its two sides.
-
-    A histogram finds the best region for it; exact passes then settle it.
-    """
-    score = F.col("score")
-    slot = F.floor((score - low) / (high - low) * _CUT_CANDIDATES).alias("slot")
-    bins = np.array(sorted(scores.groupBy(slot).agg(F.min(score), F.count("*"), F.sum(score - low)).collect()))
-    counts, sums = np.cumsum(bins[:, 2]), np.cumsum(bins[:, 3])
-    explained = sums[:-1] ** 2 / counts[:-1] + (sums[-1] - sums[:-1]) ** 2 / (counts[-1] - counts[:-1])
-    cut = float(bins[explained.argmax() + 1, 1])
-    sizes_seen = set()
-    while True:
-        lower = score < cut
-        size, below, above = scores.agg(
-            F.count_if(lower), F.avg(F.when(lower, score)), F.avg(F.when(~lower, score))
-        ).first()
-        middle = (below + above) / 2
-        if size in sizes_seen or not low < middle <= high:
-            return cut
-        cut = middle
-        sizes_seen.add(size)
-
-
-def power_iteration_clustering(edges: DataFrame, iterations: int = 15) -> DataFrame:
-    """Split a weighted graph in two (Lin and Cohen, 2010), ignoring the direction of edges.
-
-    A vertex's ``score`` starts as its total affinity and becomes, step by step, the weighted mean
-    of its neighbours' scores. The scores are scaled to add up to 1, and ``cluster`` is 1 for the
-    higher ones. Loops and weights that are not positive and finite are left out.
-    """
-    usable = edges.where(~is_loop() & is_finite("weight") & (F.col("weight") > 0))
-    mean = F.sum(F.col("score") * F.col("weight")) / F.sum("weight")
-    with laid_out(both_directions(usable).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))) as links:
-        start = links.edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("score"))
-        scores = repeat(start, lambda state: links.gather(state, score=mean), iterations)
-    low, high, total = scores.agg(F.min("score"), F.max("score"), F.sum("score")).first()
-    scaled = scores.withColumn("score", F.col("score") / F.lit(total))
-    if total is None or low / total == high / total:
-        return scaled.withColumn("cluster", F.lit(0))
-    cut = _two_means_cut(scaled, low / total, high / total)
-    return scaled.withColumn("cluster", (F.col("score") >= cut).cast("int"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs import followers
-from gaugeworks.operators.graph import paths, ranking, structure
+from gaugeworks.operators.graph import paths, ranking, spectral, structure
 from gaugeworks.operators.graph.links import NotConverged, laid_out
 from gaugeworks.plans import skew
 from tests.comparison import assert_rows, largest_partition, physical_plan
@@ -108,7 +108,31 @@ def test_power_iteration(spark, tables, edges):
 
 
 def test_equal_scores_are_one_cluster(frame):
-    assert_rows(ranking.power_iteration_clustering(frame(EDGES, (1, 2, 0.3)), iterations=2), [(1, 0.5, 0), (2, 0.5, 0)])
+    found = spectral.power_iteration_clustering(frame(EDGES, (1, 2, 0.3)), iterations=2)
+    assert_rows(found, [(1, 0.5, 0), (2, 0.5, 0)])
+
+
+def test_three_planted_groups_are_recovered(frame):
+    groups = [range(0, 5), range(5, 15), range(15, 35)]
+    inside = [(a, b, 1.0) for group in groups for a in group for b in group if a < b]
+    found = spectral.power_iteration_clustering(frame(EDGES, *inside, (0, 5, 0.05), (6, 15, 0.05)), k=3)
+    assert_rows(found.drop("score"), [(vertex, n) for n, group in enumerate(groups) for vertex in group])
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_paths_through_a_hub_are_made_by_many_tasks(frame, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TILE", 10)
+    star = frame("src int, dst int, hops int", *[edge for n in range(1, 61) for edge in ((n, 0, 1), (0, -n, 1))])
+    assert largest_partition(paths.extend_paths(star, star)) < 3600 / 4
+    assert paths.transitive_closure(star).count() == 3600 + 120
+
+
+def test_only_the_frontier_meets_the_edges(frame, monkeypatch):
+    frontiers = []
+    monkeypatch.setattr(paths, "broadcast_within_limit", lambda rows, _: frontiers.append(rows.count()) or rows)
+    edges = [(0, 1, 5.0), (0, 2, 1.0), (2, 1, 1.0), (1, 3, 1.0), *[(n, n + 1, 1.0) for n in range(10, 60)]]
+    assert paths.shortest_paths(frame(EDGES, *edges), 0).where("id = 3").first().distance == 3
+    assert frontiers == [1, 2, 2, 1]
 
 
 def test_long_chains_take_few_iterations(frame):
