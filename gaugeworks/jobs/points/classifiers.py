@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeworks.jobs.points.inputs import CLASSES, N_CATEGORIES, WIDTH, all_points, hold_out, labelled_rows, per_point
 from gaugeworks.jobs.support import empty_without_training_data
 from gaugeworks.learning import classification, descent, trees
-from gaugeworks.learning.fitting import coefficient_rows, fit_with_params, predict, saved_and_loaded
+from gaugeworks.learning.fitting import coefficient_rows, fit_with_params, predict, save_model, saved_and_loaded
 from gaugeworks.learning.tuning import side_by_side
 from gaugeworks.operators.metrics import accuracy, area_under_roc, best_threshold, multiclass_metrics
 from gaugeworks.operators.relational import union_tagged
@@ -52,10 +52,17 @@ def _write_predictions(model: Model, points: DataFrame, output: str | None) -> N
 
 
 @empty_without_training_data(_COEFFICIENTS)
-def logistic_elastic_net(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The coefficients of a sparse binary logistic model; its predictions are written to ``output``."""
+def logistic_elastic_net(
+    spark: SparkSession, tables: str, output: str | None = None, model_folder: str | None = None
+) -> DataFrame:
+    """The coefficients of a sparse binary logistic model; its predictions are written to ``output``.
+
+    With a ``model_folder``, the model is published there.
+    """
     points = labelled_rows(spark, tables, "label")
     model = classification.logistic_regression(points, penalty=0.3, l1_share=0.8)
+    if model_folder:
+        save_model(spark, model, model_folder)
     report("logistic_elastic_net", objective_history=model.summary.objectiveHistory)
     _write_predictions(model, points, output)
     return from_rows(spark, coefficient_rows(model.coefficients.toArray(), model.intercept), _COEFFICIENTS)

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.jobs.points.inputs import feature_rows
+from gaugeworks.functions.vectors import is_complete
+from gaugeworks.jobs.points.inputs import CONTINUOUS_SLOTS, feature_rows
 from gaugeworks.jobs.support import empty_without_training_data
 from gaugeworks.learning import clustering
-from gaugeworks.learning.fitting import NoTrainingData, saved_and_loaded
+from gaugeworks.learning.fitting import NoTrainingData, save_model, saved_and_loaded
+from gaugeworks.operators.aggregates import count_by
+from gaugeworks.operators.graph.spectral import affinity_clusters
 from gaugeworks.plans.workspace import scratch_path
 from gaugeworks.reporting import report
 from gaugeworks.sources.files import from_rows
-
-_CONTINUOUS_SLOTS = 8
+from gaugeworks.sources.tables import read_table
 
 _ASSIGNED = "point_id bigint, cluster int, centre array<double>, squared_distance double"
 _CENTRES = "cluster int, slot int, value double, n_points bigint, rounds int"
@@ -51,18 +53,30 @@ def kmeans_lloyd(
 @empty_without_training_data(_ASSIGNED)
 def bisecting_kmeans(spark: SparkSession, tables: str, k: int = 6) -> DataFrame:
     """Each point's cluster from splitting clusters in two until there are ``k``. The cost is reported."""
-    points = feature_rows(spark, tables)
-    assigned = clustering.assign_clusters(clustering.bisecting_kmeans(points, k), points)
+    assigned = clustering.bisecting_kmeans(feature_rows(spark, tables), k)
     report("bisecting_kmeans", cost=assigned.agg(F.sum("squared_distance")).first()[0])
     return assigned.withColumnRenamed("id", "point_id")
 
 
 @empty_without_training_data(_MIXTURE)
-def gaussian_mixture(spark: SparkSession, tables: str, k: int = 2) -> DataFrame:
-    """The continuous slots described as a mixture of ``k`` Gaussians."""
-    mixture = clustering.gaussian_mixture(feature_rows(spark, tables, _CONTINUOUS_SLOTS), k)
+def gaussian_mixture(spark: SparkSession, tables: str, k: int = 2, output: str | None = None) -> DataFrame:
+    """The continuous slots described as a mixture of ``k`` Gaussians. With an ``output``, it is published there."""
+    mixture = clustering.gaussian_mixture(feature_rows(spark, tables, CONTINUOUS_SLOTS), k)
+    if output:
+        save_model(spark, mixture, output)
     rows = [
         (component, weight, mean.tolist(), covariance.ravel().tolist(), mixture.log_likelihood)
         for component, (weight, mean, covariance) in enumerate(zip(mixture.weights, mixture.means, mixture.covariances))
     ]
     return from_rows(spark, rows, _MIXTURE)
+
+
+def affinity_graph_clusters(spark: SparkSession, tables: str, k: int = 3, iterations: int = 15) -> DataFrame:
+    """Points in a plane clustered by power iteration on their affinities, which tells concentric rings apart.
+
+    A point without neighbours has neither a score nor a cluster. The size of each cluster is reported.
+    """
+    points = read_table(spark, tables, "ring_points").select("point_id", F.array("x", "y")).toDF("id", "value")
+    clustered = affinity_clusters(points.where(is_complete("value", 2)), 2, k, iterations)
+    report("affinity_graph_clusters", sizes=dict(sorted(count_by(clustered.dropna(), "cluster").collect())))
+    return clustered.withColumnRenamed("id", "point_id")

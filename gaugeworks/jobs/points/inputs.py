@@ -13,9 +13,10 @@ from gaugeworks.sources.tables import read_table
 
 Reader = Callable[[SparkSession, str, str], DataFrame]
 
-# A point has this many features, of which the first few have unit scale.
+# A point has this many features, of which the first few have unit scale and a few more are continuous.
 WIDTH = 12
 UNIT_SCALE_SLOTS = 3
+CONTINUOUS_SLOTS = 8
 
 CLASSES = {"label": (0, 1), "category": (0, 1, 2)}
 N_CATEGORIES = len(CLASSES["category"])

@@ -5,7 +5,6 @@ from decimal import Decimal
 import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from gaugeworks.functions.vectors import dot
 from gaugeworks.jobs.points.inputs import WIDTH, hold_out, labelled_rows, per_point
 from gaugeworks.jobs.support import empty_without_training_data
 from gaugeworks.learning import regression, trees
-from gaugeworks.learning.fitting import NoTrainingData, coefficient_rows, predict
+from gaugeworks.learning.fitting import NoTrainingData, coefficient_rows, predict, save_model
 from gaugeworks.learning.tuning import settings_grid, train_validation_split
 from gaugeworks.operators.features import slot_statistics
 from gaugeworks.operators.matrix import pca
@@ -39,10 +38,17 @@ def _write_residuals(model: Model, points: DataFrame, output: str | None) -> Dat
 
 
 @empty_without_training_data(_LINEAR_FIT)
-def linear_elastic_net(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The coefficients and errors of a sparse linear model; predictions and residuals go to ``output``."""
+def linear_elastic_net(
+    spark: SparkSession, tables: str, output: str | None = None, model_folder: str | None = None
+) -> DataFrame:
+    """The coefficients and errors of a sparse linear model; predictions and residuals go to ``output``.
+
+    With a ``model_folder``, the model is published there.
+    """
     points = labelled_rows(spark, tables, "target")
     model = regression.linear_regression(points, penalty=0.3, l1_share=0.8)
+    if model_folder:
+        save_model(spark, model, model_folder)
     report("linear_elastic_net", objective_history=model.summary.objectiveHistory)
     errors = regression_metrics(_write_residuals(model, points, output), "prediction", "target").first()
     coefficients = coefficient_rows(model.coefficients.toArray(), model.intercept)
@@ -103,20 +109,23 @@ def boosted_regressor(spark: SparkSession, tables: str, output: str | None = Non
     return _tree_predictions("boosted_regressor", trees.gbt_regressor(train), points, output)
 
 
-@empty_without_training_data(_GRID)
 def regression_grid_search(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Twelve elastic nets compared on a validation split; the winner's test predictions go to ``output``."""
+    """Twelve elastic nets compared on a validation split; the winner's test predictions go to ``output``.
+
+    With too few points to compare them, the errors are null and the first setting wins.
+    """
     points, train = hold_out(labelled_rows(spark, tables, "target"), 0.1)
-    if not train.agg(F.min("label") < F.max("label")).first()[0]:
-        raise NoTrainingData("a penalised regression needs a target that varies")
     grid = settings_grid(regParam=(0.1, 0.01), elasticNetParam=(0.0, 0.5, 1.0), fitIntercept=(True, False))
-    selection = train_validation_split(train, LinearRegression(), grid, RegressionEvaluator(metricName="rmse"))
-    tested = _write_residuals(selection.model, points.where("held_out"), output)
-    test_rmse = regression_metrics(tested, "prediction", "target").first()["rmse"]
+    scores, best, test_rmse = [None] * len(grid), 0, None
+    if not train.isEmpty():
+        selection = train_validation_split(train, regression.ElasticNet(), grid, RegressionEvaluator(metricName="rmse"))
+        tested = _write_residuals(selection.model, points.where("held_out"), output)
+        scores, best = selection.scores, selection.best
+        test_rmse = regression_metrics(tested, "prediction", "target").first()["rmse"]
     rows = []
-    for index, (settings, score) in enumerate(zip(grid, selection.scores)):
+    for index, (settings, score) in enumerate(zip(grid, scores)):
         penalty, l1_share = (Decimal(str(settings[name])) for name in ("regParam", "elasticNetParam"))
-        is_best = index == selection.best
+        is_best = index == best
         rows.append((penalty, l1_share, settings["fitIntercept"], score, is_best, test_rmse if is_best else None))
     return from_rows(spark, rows, _GRID)
 

@@ -1,20 +1,23 @@
 """Clustering of dense vectors."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, GaussianMixture, KMeans, KMeansModel
+from pyspark.ml import Model
+from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import double_array
-from gaugeworks.functions.vectors import array_sum, squared_distance
+from gaugeworks.functions.vectors import array_sum, dot, squared_distance
 from gaugeworks.learning.fitting import as_vectors, fit_seeded, predict, training_rows
 from gaugeworks.operators.matrix import sum_over_rows
 from gaugeworks.plans.workspace import cached
+from gaugeworks.sources.storage import Storage
 
 
 def kmeans(points: DataFrame, k: int, max_iterations: int = 20, start: str = "k-means||", seed: int = 0) -> KMeansModel:
@@ -24,23 +27,52 @@ def kmeans(points: DataFrame, k: int, max_iterations: int = 20, start: str = "k-
     return fit_seeded(learner, points)
 
 
-def bisecting_kmeans(points: DataFrame, k: int, max_iterations: int = 20, seed: int = 0) -> BisectingKMeansModel:
-    """Up to ``k`` clusters, made by splitting clusters in two."""
-    return fit_seeded(BisectingKMeans(k=k, maxIter=max_iterations, seed=seed, predictionCol="cluster"), points)
-
-
 def _centre_table(centres: Sequence[Sequence[float]]) -> Column:
     return F.array(*map(double_array, centres))
 
 
-def assign_clusters(model: KMeansModel | BisectingKMeansModel, points: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``cluster``, that cluster's ``centre`` and the ``squared_distance`` to it."""
-    centres = model.clusterCenters()
-    placed = predict(model, points).withColumns(
-        {"features": vector_to_array(F.col("features")), "centre": _centre_table(centres)[F.col("cluster")]}
-    )
+def _placed(model: Model, points: DataFrame) -> DataFrame:
+    return predict(model, points).select("id", vector_to_array(F.col("features")).alias("features"), "cluster")
+
+
+def _with_centres(placed: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    centred = placed.withColumn("centre", _centre_table(centres)[F.col("cluster")])
     distance = squared_distance("features", "centre", len(centres[0]))
-    return placed.select("id", "cluster", "centre", distance.alias("squared_distance"))
+    return centred.select("id", "cluster", "centre", distance.alias("squared_distance"))
+
+
+def assign_clusters(model: KMeansModel, points: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``cluster``, that cluster's ``centre`` and the ``squared_distance`` to it."""
+    return _with_centres(_placed(model, points), model.clusterCenters())
+
+
+def _extents(placed: DataFrame) -> list[Row]:
+    """Per cluster and slot, in that order: the ``low``, ``mean`` and ``high`` of the values, and their ``scatter``."""
+    values = placed.select("cluster", F.posexplode("features").alias("slot", "x")).groupBy("cluster", "slot")
+    figures = values.agg(F.min("x"), F.avg("x"), F.max("x"), F.var_pop("x") * F.count("*"))
+    return sorted(figures.toDF("cluster", "slot", "low", "mean", "high", "scatter").collect())
+
+
+def bisecting_kmeans(points: DataFrame, k: int, max_iterations: int = 20, seed: int = 0) -> DataFrame:
+    """Like :func:`assign_clusters`, for clusters that are split in two until there are ``k`` or none can be.
+
+    Spark's learner gives up on a cluster whose first split leaves one half empty. The splits that
+    are then missing are made here, each at the mean of the slot in which a cluster scatters most.
+    """
+    learner = BisectingKMeans(k=k, maxIter=max_iterations, seed=seed, predictionCol="cluster")
+    placed = _placed(fit_seeded(learner, points), points)
+    while True:
+        extents = _extents(placed)
+        clusters = sorted({each.cluster for each in extents})
+        divisible = [each for each in extents if each.low < each.high]
+        if len(clusters) >= k or not divisible:
+            break
+        widest = max(divisible, key=lambda each: float(f"{each.scatter:.9g}"))
+        cut = widest.mean if widest.low < widest.mean <= widest.high else widest.high
+        leaves = (F.col("cluster") == widest.cluster) & (F.col("features")[widest.slot] >= cut)
+        placed = placed.withColumn("cluster", F.when(leaves, clusters[-1] + 1).otherwise(F.col("cluster")))
+    renumbered = placed.withColumn("cluster", F.array_position(F.lit(clusters), F.col("cluster")).cast("int") - 1)
+    return _with_centres(renumbered, np.reshape([each.mean for each in extents], (len(clusters), -1)))
 
 
 def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
@@ -104,6 +136,31 @@ class Mixture:
     covariances: Sequence[np.ndarray]
     log_likelihood: float
 
+    def score(self, points: DataFrame) -> DataFrame:
+        """Add each point's likeliest ``component``, and the natural ``log_density`` of the mixture there."""
+
+        def weighted_log_density(weight: float, mean: np.ndarray, covariance: np.ndarray) -> Column:
+            whiten = np.linalg.inv(np.linalg.cholesky(covariance))
+            peak = math.log(weight) + np.log(np.diag(whiten)).sum() - len(mean) * math.log(math.tau) / 2
+            return float(peak) - sum(F.pow(dot("features", row, -row @ mean), 2) for row in whiten) / 2
+
+        highest = F.array_max("_parts")
+        total = highest + F.log(array_sum(F.transform("_parts", lambda part: F.exp(part - highest))))
+        parts = F.array(*map(weighted_log_density, self.weights, self.means, self.covariances))
+        results = {"component": F.array_position("_parts", highest).cast("int") - 1, "log_density": total}
+        return points.withColumn("_parts", parts).withColumns(results).drop("_parts")
+
+    def save(self, path: str) -> None:
+        """Write the parameters as one JSON file."""
+        parameters = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        Storage(SparkSession.active(), path).write(path, json.dumps(parameters))
+
+    @classmethod
+    def load(cls, path: str) -> "Mixture":
+        """Read what :meth:`save` wrote."""
+        saved = json.loads(Storage(SparkSession.active(), path).read(path))
+        return cls(saved["weights"], np.array(saved["means"]), np.array(saved["covariances"]), saved["log_likelihood"])
+
 
 def _positive_definite(covariance: np.ndarray) -> np.ndarray:
     """The matrix with enough extra variance that neither equal points nor rounding leave it singular."""

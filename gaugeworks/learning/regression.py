@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.regression import (
     AFTSurvivalRegression,
     AFTSurvivalRegressionModel,
@@ -21,6 +22,22 @@ from gaugeworks.learning.fitting import NoTrainingData, as_vectors, fit
 from gaugeworks.operators.matrix import gram, solve_normal_equations
 
 
+class ElasticNet(LinearRegression):
+    """Spark's linear regression, also for a constant label.
+
+    Spark measures the penalty in deviations of the label and refuses a label that has none. Such a
+    label is fitted without a penalty.
+    """
+
+    def _fit(self, dataset: DataFrame) -> LinearRegressionModel:
+        try:
+            return super()._fit(dataset)
+        except IllegalArgumentException as refusal:
+            if "standard deviation of the label is zero" not in str(refusal):
+                raise
+            return self.copy({self.regParam: 0.0}).fit(dataset)
+
+
 def linear_regression(
     train: DataFrame, penalty: float = 0.0, l1_share: float = 0.0, max_iterations: int = 100
 ) -> LinearRegressionModel:

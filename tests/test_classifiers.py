@@ -164,18 +164,37 @@ def test_tree(spark, tables, records, tmp_path):
     assert 10 in load_model(spark, PipelineModel, str(tmp_path)).stages[0].categoryMaps
 
 
+def _confidence_foretells_hits(found, points: Points) -> None:
+    right = found.prediction == points.y
+    assert found.confidence.between(1 / 3, 1).all() and area_under_roc(found.confidence, right) > 0.65
+    assert abs(found.confidence.mean() - right.mean()) < 0.15
+
+
+def _probability_is_that_of_label_one(found, points: Points) -> None:
+    assert (found.prediction == (found.probability > 0.5)).all() and found.probability.nunique() > 50
+    assert np.square(found.probability - points.y)[found.held_out].mean() < 0.14
+
+
+def _scores_are_the_best_log_odds(found, points: Points) -> None:
+    scores, train = found[["score_0", "score_1", "score_2"]].to_numpy(), ~found.held_out.to_numpy()
+    errors = (np.exp(-np.logaddexp(0, -scores)) - np.eye(3)[points.y])[train]
+    gradients = with_ones(points.x / points.x.std(axis=0))[train].T @ errors / train.sum()
+    assert (found.prediction == scores.argmax(axis=1)).all() and np.abs(gradients).max() < 1e-3
+
+
 @pytest.mark.parametrize(
-    ("job", "label", "share", "accuracy"),
+    ("job", "label", "share", "accuracy", "check"),
     [
-        (classifiers.forest_classifier, "category", 0.3, 0.93),
-        (classifiers.boosted_classifier, "label", 0.3, 0.8),
-        (classifiers.perceptron_classifier, "category", 0.4, 0.9),
-        (classifiers.one_vs_rest_classifier, "category", 0.2, 0.93),
+        (classifiers.forest_classifier, "category", 0.3, 0.93, _confidence_foretells_hits),
+        (classifiers.boosted_classifier, "label", 0.3, 0.8, _probability_is_that_of_label_one),
+        (classifiers.perceptron_classifier, "category", 0.4, 0.9, _confidence_foretells_hits),
+        (classifiers.one_vs_rest_classifier, "category", 0.2, 0.93, _scores_are_the_best_log_odds),
     ],
 )
-def test_held_out_accuracy(spark, tables, records, reports, job, label, share, accuracy):
+def test_held_out_accuracy(spark, tables, records, reports, job, label, share, accuracy, check):
     points = usable(records, label)
     found = points.aligned(job(spark, tables), share)
+    check(found, points)
     measured = (found.prediction == points.y)[found.held_out].mean()
     assert measured >= accuracy and list(reports.values())[-1] == [{"held_out_accuracy": pytest.approx(measured)}]
 

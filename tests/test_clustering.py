@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from gaugeworks.jobs.points import clusters
-from gaugeworks.learning.clustering import kmeans_lloyd
+from gaugeworks.jobs.points.inputs import feature_rows
+from gaugeworks.learning.clustering import bisecting_kmeans, kmeans, kmeans_lloyd
 from tests.comparison import assert_rows
 from tests.points import usable
 
@@ -30,6 +31,54 @@ def test_cost(spark, tables, points, reports, job, k, slack, share):
     assert list(reports.values()) == [[{"cost": pytest.approx(cost, rel=1e-6)}]]
 
 
+def test_kmeans_states_the_iterations_that_it_needed(spark, tables):
+    found = clusters.kmeans_clusters(spark, tables, k=5).select("centre", "rounds").distinct().collect()
+    (needed,) = {row.rounds for row in found}
+    points, centres = feature_rows(spark, tables), sorted(row.centre for row in found)
+    enough, too_few = (sorted(map(list, kmeans(points, 5, n).clusterCenters())) for n in (needed, needed - 2))
+    assert needed < 20 and np.allclose(enough, centres) and not np.allclose(too_few, centres)
+
+
+SPLIT_CASES = {
+    "a heap of copies": ([[1.0, 1.0]] * 1000 + np.random.default_rng(0).normal(50, 1, (60, 2)).tolist(), 6),
+    "symmetric about zero": ([[sign * n, sign * n * n] for n in np.arange(1.0, 11).tolist() for sign in (1, -1)], 6),
+    "three values": ([[0.1, 0.0], [0.1, 1e-300], [math.nextafter(0.1, 1), 0.0]] * 7, 3),
+}
+
+
+@pytest.mark.parametrize("case", SPLIT_CASES)
+def test_clusters_are_split_until_there_are_enough_or_none_can_be(frame, case):
+    vectors, expected = SPLIT_CASES[case]
+    rows = frame("id bigint, features array<double>", *enumerate(vectors))
+    found = bisecting_kmeans(rows, 6).sort("id").collect()
+    assert {row.cluster for row in found} == set(range(expected))
+    assert len({(*vector, row.cluster) for vector, row in zip(vectors, found)}) == len(set(map(tuple, vectors)))
+    assert_rows(bisecting_kmeans(rows.repartition(3), 6), found)
+
+
+def test_rings_come_apart_by_their_affinities(spark, tables, records, reports):
+    rows = [row for row in records("ring_points") if np.isfinite(np.array([row["x"], row["y"]], float)).all()]
+    places = np.array([complex(row["x"], row["y"]) for row in rows])
+    affinity = np.exp(-np.abs(places[:, None] - places) ** 2 / 2) - np.eye(len(rows))
+    affinity[affinity < 0.001] = 0
+    scores = totals = affinity.sum(axis=1)
+    for _ in range(15):
+        scores = affinity @ scores / totals.clip(1e-9)
+    found = clusters.affinity_graph_clusters(spark, tables).toPandas().set_index("point_id")
+    found = found.loc[[row["point_id"] for row in rows]]
+    np.testing.assert_allclose(found.score, np.where(totals > 0, scores / scores.sum(), np.nan), rtol=1e-9)
+    scored = found.dropna()
+    means = scored.groupby("cluster").score.mean().to_numpy()
+    assert len(scored) == (totals > 0).sum() == found.cluster.count()
+    assert (np.abs(scored.score.to_numpy()[:, None] - means).argmin(axis=1) == scored.cluster).all()
+    sums, n = np.cumsum([0, *np.sort(scored.score)]), len(scored)
+    a, b = (cut + 1 for cut in np.triu_indices(n - 1, 1))
+    explained = sums[a] ** 2 / a + (sums[b] - sums[a]) ** 2 / (b - a) + (sums[n] - sums[b]) ** 2 / (n - b)
+    least = np.square(scored.score).sum() - explained.max()
+    assert np.square(scored.score - means[scored.cluster.astype(int)]).sum() <= 1.001 * least
+    assert reports["affinity_graph_clusters"] == [{"sizes": scored.cluster.value_counts().to_dict()}]
+
+
 def test_lloyd(spark, tables, points):
     centres = points.x[:6]
     for iterations in range(1, 31):

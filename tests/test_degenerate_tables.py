@@ -19,6 +19,7 @@ FIXED_ROWS = {
     "kernel_density": 3,
     "logistic_gradient_descent": 10,
     "number_token_sum": 1,
+    "regression_grid_search": 12,
     "stream_kmeans": 3,
     "survey_scan_audit": 1,
 }
@@ -47,6 +48,7 @@ def test_a_mixture_of_equal_points_has_positive_definite_covariances(spark, equa
     assert [np.linalg.eigvalsh(np.reshape(each.covariance, (8, 8)))[0] > 0 for each in components] == [True, True]
 
 
-def test_a_constant_target_is_reported_instead_of_tuned(spark, equal_points, reports):
-    assert regressors.regression_grid_search(spark, equal_points).isEmpty()
-    assert "varies" in reports["regression_grid_search"][0]["skipped"]
+def test_a_constant_target_still_gives_every_setting(spark, equal_points):
+    found = regressors.regression_grid_search(spark, equal_points).toPandas()
+    assert len(found) == 12 and found.is_best.sum() == 1
+    assert (found.validation_rmse[found.has_intercept].dropna() == 0).all()
