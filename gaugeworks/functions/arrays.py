@@ -63,10 +63,15 @@ def value_counts(sorted_items: str) -> Column:
     return _map_runs(items, _itself, lambda first, length: F.struct(items[first].alias("value"), length.alias("n")))
 
 
-def zip_explode(keys: ColumnOrName, values: ColumnOrName) -> Column:
-    """A generator of ``(key, value)`` rows, pairing by position up to the end of the shorter array."""
+def zip_shortest(keys: ColumnOrName, values: ColumnOrName) -> Column:
+    """An array of ``(key, value)`` structs, pairing by position up to the end of the shorter array."""
     length = F.greatest(F.least(F.size(keys), F.size(values)), F.lit(0))
-    return F.inline(F.arrays_zip(F.slice(keys, 1, length).alias("key"), F.slice(values, 1, length).alias("value")))
+    return F.arrays_zip(F.slice(keys, 1, length).alias("key"), F.slice(values, 1, length).alias("value"))
+
+
+def zip_explode(keys: ColumnOrName, values: ColumnOrName) -> Column:
+    """A generator of the pairs of :func:`zip_shortest`, one row each."""
+    return F.inline(zip_shortest(keys, values))
 
 
 def row_to_map(*names: str) -> Column:

@@ -1,5 +1,9 @@
 """Jobs on the accounts of people and the JSON profiles they carry."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +11,7 @@ from pyspark.sql.types import StructType
 from gaugeworks.functions.arrays import row_to_map
 from gaugeworks.functions.json_text import json_fields, parse_object
 from gaugeworks.operators.joins import JOIN_KINDS, equi_join
+from gaugeworks.operators.mapping import map_batches, map_records
 from gaugeworks.operators.relational import union_tagged
 from gaugeworks.plans.workspace import freeze, scratch_path
 from gaugeworks.sources.catalog import sql_query
@@ -25,6 +30,27 @@ def json_field_extract(spark: SparkSession, tables: str, keys: tuple[str, ...] =
     return read_table(spark, tables, "people").select("person_id", "username", json_fields("profile", keys))
 
 
+def caption_people(people: pa.RecordBatch) -> dict[str, pa.Array]:
+    """A caption and next year's age for each person in a batch."""
+    caption = pc.binary_join_element_wise("Name: ", people["full_name"], "")
+    return {"person_id": people["person_id"], "caption": caption, "next_age": pc.add(people["age"].cast(pa.int64()), 1)}
+
+
+def record_function_map(
+    spark: SparkSession,
+    tables: str,
+    function: Callable = caption_people,
+    schema: str = "person_id bigint, caption string, next_age bigint",
+    batched: bool = True,
+) -> DataFrame:
+    """The results of the caller's function of each person's id, name and age; by default, captions.
+
+    The function takes an Arrow batch of people or, with ``batched`` off, one person as a dictionary.
+    """
+    people = read_table(spark, tables, "people").select("person_id", "full_name", "age")
+    return (map_batches if batched else map_records)(people, function, schema)
+
+
 def people_follow_joins(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """People joined to the edges that follow them in all four ways, each also written to ``output/<kind>``.
 
@@ -69,6 +95,8 @@ JSON_FIELD_EXTRACT_SQL = f"""{_PROFILES_SQL}
 SELECT person_id, username, json_extract_string(body, '$.k') AS k, json_extract_string(body, '$.v') AS v
 FROM profiles"""
 
+RECORD_FUNCTION_MAP_SQL = "SELECT person_id, 'Name: ' || full_name AS caption, age::BIGINT + 1 AS next_age FROM people"
+
 PEOPLE_JSON_TO_PARQUET_SQL = f"""{_PROFILES_SQL}
 SELECT person_id, 'Name: ' || full_name AS caption, age, json_extract_string(body, '$.address.city') AS city,
        json_extract_string(body, '$.address.state') AS state

@@ -1,7 +1,7 @@
 """Stages for ``pyspark.ml`` pipelines that are saved and loaded with their parameters."""
 
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType
 
 from gaugeworks.functions.vectors import dot
 from gaugeworks.operators.features import assemble_vector
+from gaugeworks.operators.mapping import map_values
 
 
 class _Stored(DefaultParamsReadable, DefaultParamsWritable):
@@ -38,16 +39,12 @@ class Shift(Transformer, HasInputCol, HasOutputCol, _Stored):
         return dataset.withColumn(self.getOutputCol(), F.col(field.name) + self.getOrDefault(self.shift))
 
 
-def map_rows(df: DataFrame, function: Callable, columns: Sequence[str], output: str, result_type: str) -> DataFrame:
-    """Add the result of the caller's function of each row's values; rows reach it in Arrow batches."""
-    return df.withColumn(output, F.udf(function, result_type, useArrow=True)(*columns))
-
-
 class RowFunction(Transformer, HasInputCols, HasOutputCol, _Stored):
     """Applies the caller's function, named as ``module:function`` so that the stage can be saved."""
 
     function = Param(Params._dummy(), "function", "the function, as module:name", TypeConverters.toString)
     resultType = Param(Params._dummy(), "resultType", "the SQL type of its result", TypeConverters.toString)
+    batched = Param(Params._dummy(), "batched", "whether it works on whole Arrow arrays", TypeConverters.toBoolean)
 
     def __init__(
         self,
@@ -55,13 +52,15 @@ class RowFunction(Transformer, HasInputCols, HasOutputCol, _Stored):
         columns: Sequence[str] | None = None,
         output: str | None = None,
         result_type: str = "double",
+        batched: bool = False,
     ):
         super().__init__()
-        self._set_given(function=function, inputCols=columns, outputCol=output, resultType=result_type)
+        self._set_given(function=function, inputCols=columns, outputCol=output, resultType=result_type, batched=batched)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         function = pkgutil.resolve_name(self.getOrDefault(self.function))
-        return map_rows(dataset, function, self.getInputCols(), self.getOutputCol(), self.getOrDefault(self.resultType))
+        result_type, batched = self.getOrDefault(self.resultType), self.getOrDefault(self.batched)
+        return map_values(dataset, function, self.getInputCols(), self.getOutputCol(), result_type, batched)
 
 
 class _LinearParams(HasInputCols, _Stored):

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.arrays import bind
 from gaugeworks.functions.text import non_blank_runs
 from gaugeworks.plans.shaping import evaluate_once
 from gaugeworks.sources.files import Paths, Schema, as_struct, read_text
@@ -14,11 +15,24 @@ from gaugeworks.sources.files import Paths, Schema, as_struct, read_text
 _CSV_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
 
 
+def _csv_parts(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+
+
 def _unquoted(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def csv_fields(line: str) -> Column:
+    """The unquoted fields of a line; null unless it is exactly one RFC 4180 record."""
+
+    def checked(parts: Column) -> Column:
+        return F.when(F.octet_length(F.concat_ws(",", parts)) == F.octet_length(line), F.transform(parts, _unquoted))
+
+    return bind(_csv_parts(F.col(line)), checked)
+
+
 def pick_fields(lines: DataFrame, width: int, fields: Mapping[str, int], separator: str | None = ",") -> DataFrame:
     """Add the named fields of each ``line`` as text, and whether the line is ``well_formed``.
 
@@ -30,7 +44,7 @@ def pick_fields(lines: DataFrame, width: int, fields: Mapping[str, int], separat
     well_formed = F.size(parts).eqNullSafe(width)
     values = {name: F.get(parts, index) for name, index in fields.items()}
     if separator == ",":
-        split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+        split = _csv_parts(line)
         well_formed &= F.octet_length(F.concat_ws(",", parts)) == F.octet_length(line)
         values = {name: _unquoted(value) for name, value in values.items()}
     else:
@@ -65,10 +79,12 @@ def parse_delimited(
 def read_edge_list(spark: SparkSession, paths: Paths, canonical: bool = False) -> DataFrame:
     """Edges ``(src, dst)`` from lines ``source target``; blank and ``#`` lines are skipped.
 
+    Further fields are ignored, and a line that does not start with two ids fails the job.
     ``canonical`` turns every edge to point from the lower id to the higher.
     """
     lines = read_text(spark, paths).where(~F.col("line").rlike(r"\A\s*(#|\z)"))
-    edges = parse_delimited(lines, "src bigint, dst bigint", separator=None)
+    ends = lines.select(F.concat_ws(" ", F.slice(non_blank_runs("line"), 1, 2)).alias("line"))
+    edges = parse_delimited(ends, "src bigint, dst bigint", separator=None)
     if canonical:
         return edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     return edges

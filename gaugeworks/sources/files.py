@@ -1,7 +1,7 @@
 """Text, CSV, JSON, XML and Parquet files. No writer here touches what is already at its path."""
 
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from gaugeworks.functions.json_text import STRICT_JSON, parse_object
 from gaugeworks.plans.shaping import evaluate_once
+from gaugeworks.reporting import report
 
 Paths = str | Sequence[str]
 Schema = StructType | str
@@ -50,13 +51,19 @@ def read_whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, paths: Paths, schema: Schema | None = None, header: bool = True, infer: bool = True
+    spark: SparkSession,
+    paths: Paths,
+    schema: Schema | None = None,
+    header: bool = True,
+    infer: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """RFC 4180 files; a record that does not fit the schema fails the job.
 
     Without a schema the types are inferred in an extra pass, or left as text if ``infer`` is off.
+    With ``multi_line``, quoted values may hold line breaks, and each file is read by one task.
     """
-    reader = spark.read.options(header=header, escape='"', mode="FAILFAST", inferSchema=infer)
+    reader = spark.read.options(header=header, escape='"', mode="FAILFAST", inferSchema=infer, multiLine=multi_line)
     return reader.csv(_listed(paths), schema=schema)
 
 
@@ -88,13 +95,35 @@ def read_json(spark: SparkSession, paths: Paths, schema: Schema | None = None) -
     return evaluate_once(lines, "record", record).select("record.*")
 
 
-def read_xml(spark: SparkSession, paths: Paths, row_tag: str, schema: Schema) -> DataFrame:
-    """One row per ``row_tag`` element; attributes are fields ``_name`` and text is ``_VALUE``.
+def _with_arrays(data_type: DataType, repeated: Collection[str]) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_arrays(data_type.elementType, repeated))
+    if not isinstance(data_type, StructType):
+        return data_type
+
+    def widened(field: StructField) -> StructField:
+        inner = _with_arrays(field.dataType, repeated)
+        is_lone = field.name in repeated and not isinstance(inner, ArrayType)
+        return StructField(field.name, ArrayType(inner) if is_lone else inner)
+
+    return StructType([widened(field) for field in data_type])
+
+
+def read_xml(
+    spark: SparkSession, paths: Paths, row_tag: str, schema: Schema | None = None, repeated: Collection[str] = ()
+) -> DataFrame:
+    """One row per ``row_tag`` element; attributes are fields ``_name`` and text is ``_VALUE``, as written.
 
-    The schema is required because inference takes a child that happens to occur once for a
-    struct rather than an array.
+    Without a schema, one of text fields is inferred in an extra pass and reported. Inference takes
+    a child that never occurs twice for a single value, unless its tag is listed as ``repeated``.
+    Spark's reader takes a text of nothing but white space for an absent one.
     """
-    return spark.read.format("xml").option("rowTag", row_tag).schema(schema).load(_listed(paths))
+    as_written = {"ignoreSurroundingSpaces": False, "ignoreNamespace": True, "inferSchema": False}
+    reader = spark.read.format("xml").options(rowTag=row_tag, **as_written)
+    if schema is None:
+        schema = _with_arrays(reader.load(_listed(paths)).schema, repeated)
+        report("xml_schema", row_tag=row_tag, schema=schema.simpleString())
+    return reader.schema(schema).load(_listed(paths))
 
 
 def read_merged_partitions(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs import airports, people
-from gaugeworks.sources import catalog, delimited, files, jdbc, vector_text
+from gaugeworks.operators import counter_blocks
+from gaugeworks.sources import catalog, csv_exports, delimited, files, jdbc, vector_text
 from gaugeworks.sources.versions import VersionedFolder
 from tests.comparison import assert_rows, text_lines
 
@@ -44,6 +45,30 @@ def test_csv_json_and_xml(spark, file_with):
     )
 
 
+def test_an_export_gets_the_types_that_all_its_values_allow(spark, file_with):
+    path = file_with(f'id,"a.b","two\nlines",big,odd,odd,\n1,1,"x\ny",{2**63}, 1,1e3,\n-2,2.5,"",1,2,3,\n')
+    export = csv_exports.load_export(spark, path)
+    assert export.table.dtypes[:4] == [("id", "bigint"), ("a.b", "double"), ("two\nlines", "string"), ("big", "double")]
+    assert_rows(export.table, [(1, 1.0, "x\ny", 2.0**63, " 1", "1e3", None), (-2, 2.5, None, 1.0, "2", "3", None)])
+    described = export.columns.sort("position").collect()
+    assert [tuple(described[n]) for n in (0, 5, 6)] == [
+        (0, "id", "whole", 2, 0, -2.0, 1.0, -0.5),
+        (5, "odd", "text", 2, 0, None, None, None),
+        (6, "", "text", 0, 2, None, None, None),
+    ]
+    assert {kind for _, kind in csv_exports.load_export(spark, path, as_text=True).table.dtypes} == {"string"}
+
+
+def test_blocks_are_read_by_tag_with_or_without_a_schema(spark, file_with, reports):
+    results = '<measValue measObjLdn="o"><r p="2">1.50</r><r p="1">surplus</r></measValue>'
+    path = file_with(f'<all><measInfo><granPeriod endTime="t"/><measType p="1">a</measType>{results}</measInfo></all>')
+    blocks = files.read_xml(spark, path, counter_blocks.BLOCK_TAG, counter_blocks.BLOCK_SCHEMA)
+    assert_rows(counter_blocks.block_readings(blocks), [(None, "t", "o", "a", "1.50")])
+    inferred = files.read_xml(spark, path, "measInfo", repeated=["measType"])
+    assert_rows(inferred.select("measType._VALUE", "measValue.r._VALUE"), [(["a"], ["1.50", "surplus"])])
+    assert reports["xml_schema"] == [{"row_tag": "measInfo", "schema": inferred.schema.simpleString()}]
+
+
 def test_partitions_with_different_columns(spark, frame, tmp_path):
     files.write_parquet(frame("id int, a int", (1, 2)), f"{tmp_path}/key=1")
     files.write_parquet(frame("id int, b string", (3, "x")), f"{tmp_path}/key=2")
@@ -66,9 +91,12 @@ def test_delimited_lines_fail_unless_lenient(frame):
 
 def test_edges_and_ratings(spark, file_with):
     assert_rows(
-        delimited.read_edge_list(spark, file_with("# note\n\n 9000000000\t2 \n1 2"), canonical=True),
+        delimited.read_edge_list(spark, file_with("# note\n\n 9000000000\t2 \n1 2 0.5 more"), canonical=True),
         [(2, 9 * 10**9), (1, 2)],
     )
+    for broken in ("1", "1 x 2"):
+        with pytest.raises(PySparkException, match="not a record of 2"):
+            delimited.read_edge_list(spark, file_with(broken, "broken")).count()
     ratings = delimited.read_ratings(spark, file_with("1::2::3.5::60", "ratings"))
     assert_rows(ratings.withColumn("rated_at", F.unix_seconds("rated_at")), [(1, 2, 3.5, 60)])
     with pytest.raises(PySparkException, match="not a record of 4"):
@@ -152,6 +180,24 @@ def test_a_failed_write_leaves_the_current_version(spark, tmp_path):
     assert versions.publish(lambda folder: None) in versions.find(2)
 
 
+def test_the_current_version_is_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(VersionedFolder, "versions")
+    for number in range(70):
+        (tmp_path / f"{number:010d}/attempt").mkdir(parents=True)
+        (tmp_path / f"{number:010d}/attempt/_COMMITTED").touch()
+        assert VersionedFolder(spark, str(tmp_path)).last_number() == number
+
+
+def test_each_join_of_people_is_saved_as_text(spark, make_tables, tmp_path):
+    edges = [{"follower_id": 5, "followed_id": 1}, {"follower_id": 6, "followed_id": 3}]
+    people.people_follow_joins(
+        spark, make_tables(people=[{"person_id": 1, "age": 30}, {"person_id": 2}], followers=edges), f"{tmp_path}/joins"
+    )
+    both, left, right = "1,30,1,5", "2,,,", ",,3,6"
+    expected = {"inner": [both], "left": [both, left], "right": [right, both], "full": [right, both, left]}
+    assert {kind: text_lines(tmp_path / "joins" / kind) for kind in expected} == expected
+
+
 def test_airport_files(spark, tables, tmp_path, reports):
     usa = airports.airports_in_usa(spark, tables, str(tmp_path / "usa")).collect()
     assert text_lines(tmp_path / "usa") == sorted(f"{row.name}, {row.city}" for row in usa)
