@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they were given, with ``n_chars`` kept true.
@@ -7,6 +7,8 @@ Every stage accepts nulls in any column, empty and long texts, repeated rows, fu
 empty tables, with the results that its operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ from gaugeworks.llm.suffix_dedup import remove_repeats
 from gaugeworks.llm.support.rows import unwrapped, wrapped
 from gaugeworks.plans.shaping import spread
 from gaugeworks.plans.workspace import store
+from gaugeworks.session import build_session
 
-# Fifty words of three letters and a space: a repeated passage of over fifty words is hardly ever shorter.
-PASSAGE_BYTES = 200
+# Fifty words of four letters and a space: prose of over fifty words is hardly ever shorter.
+PASSAGE_BYTES = 250
 
 
 def _with_new_text(edited: DataFrame) -> DataFrame:
@@ -60,7 +63,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and return their pieces, ids included, in sequences of 4,096 tokens."""
-    return pack_documents(docs, vocabulary_file(WORD_TOKENIZER), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(docs, vocabulary_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -78,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
