@@ -89,7 +89,7 @@ def _repeated_words(words: Column) -> Column:
 
     def twins(placed: Column) -> Column:
         def has_twin(item: Column, n: Column) -> Column:
-            return (item["window"] == F.get(placed, n - 1)["window"]) | (item["window"] == F.get(placed, n + 1)["window"])
+            return item["window"].isin(F.get(placed, n - 1)["window"], F.get(placed, n + 1)["window"])
 
         return F.sort_array(F.filter(placed, has_twin)["first"])
 
@@ -128,15 +128,18 @@ def _with_quartiles(counted: DataFrame, groups: list[str], policy: Policy) -> Da
         F.percentile_approx(rule.value(), [0.25, 0.5, 0.75], policy.sketch_accuracy).alias(rule.name)
         for rule in policy.rules
     ]
-    depths = range(len(groups), -1, -1)
-    scopes = [F.array(*[F.col(name).cast("string") for name in groups[:depth]]).cast("array<string>") for depth in depths]
-    members = counted.where(~F.col("base_failed")).withColumn("scope", F.explode(F.array(*scopes)))
+    names = F.array(*[F.col(name).cast("string") for name in groups]).cast("array<string>")
+    scopes = {depth: F.slice(names, 1, depth) for depth in range(len(groups), -1, -1)}
+    members = counted.where(~F.col("base_failed")).withColumn("scope", F.explode(F.array(*scopes.values())))
     summaries = members.groupBy("scope").agg(F.count("*").alias("size"), F.struct(*sketches).alias("quartiles"))
-    usable = lookup_side(summaries.where((F.col("size") >= policy.min_group_size) | (F.size("scope") == 0)).drop("size"))
-    joined = counted
-    for depth, scope in zip(depths, scopes):
-        joined = joined.join(usable.toDF(f"scope_{depth}", f"found_{depth}"), scope == F.col(f"scope_{depth}"), "left")
-    return joined.select(*counted.columns, F.coalesce(*[f"found_{depth}" for depth in depths]).alias("quartiles"))
+    is_corpus = F.size("scope") == 0
+    usable = lookup_side(summaries.where((F.col("size") >= policy.min_group_size) | is_corpus).drop("size"))
+    joined, found = counted, []
+    for depth in range(len(groups), 0, -1):
+        found.append(f"found_{depth}")
+        joined = joined.join(usable.toDF("scope", found[-1]), scopes[depth] == F.col("scope"), "left").drop("scope")
+    of_corpus = usable.where(is_corpus).select("quartiles").scalar()
+    return joined.select(*counted.columns, F.coalesce(*found, of_corpus).alias("quartiles"))
 
 
 def _verdicts(docs: DataFrame, key: Column, text: str, groups: Sequence[str], policy: Policy) -> DataFrame:

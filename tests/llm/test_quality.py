@@ -30,6 +30,7 @@ def test_counts_match_plain_python(spark, stored, sample):
     verdicts = quality_verdicts(spark, stored(rows))
     assert_rows(verdicts.drop("kept", "broken_rules"), [(row[0], *base_counts(row[1])) for row in rows])
     assert verdicts.where("kept IS NULL OR kept != (NOT base_failed AND broken_rules = '')").count() == 0
+    assert "NestedLoop" not in physical_plan(verdicts)
 
 
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, sample_dir, sample):
