@@ -1,6 +1,5 @@
 """Matrix factorisation of ratings, given as one row per ``user_id`` and ``item_id`` with its ``rating``."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
