@@ -15,7 +15,9 @@ ROW_BYTES = 32
 Batches = Iterator[pa.RecordBatch]
 
 
-def portions(batches: Iterable[pa.RecordBatch], size: int, text: str | None = "text", key: str | None = None) -> Batches:
+def portions(
+    batches: Iterable[pa.RecordBatch], size: int, text: str | None = "text", key: str | None = None
+) -> Batches:
     """The same rows in batches of about ``size`` bytes, counting ``text`` and a fixed amount per row.
 
     The cuts depend on the rows alone, not on how they arrived. No row is cut, and neighbours that

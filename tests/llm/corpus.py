@@ -4,7 +4,7 @@ import random
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
-_SYLLABLES = ["an", "be", "ci", "do", "eu", "fa", "gé", "hi", "jo", "kü", "la", "mo", "ñe", "or", "pi", "qua", "re", "s"]
+_SYLLABLES = "an be ci do eu fa gé hi jo kü la mo ñe or pi qua re s".split()
 
 # Texts that are easy to get wrong: nothing, blanks, every kind of white space, case beyond ASCII, and repetition.
 ODD_TEXTS = [

@@ -92,7 +92,8 @@ def test_cuts_prefer_documents_to_sentences_and_sentences_to_words(cluttered):
 
 def test_sequences_are_padded_except_at_a_power_of_two(frame):
     pieces = [(0, 2, 1, b"cccc"), (0, 0, 2, b"aaaabbbb"), (1, 0, 2, b"ddddeeee")]
-    sequences = assemble_sequences(frame("sequence_id long, offset long, length long, ids binary", *pieces), 5, 0x2E2E2E2E)
+    placed = frame("sequence_id long, offset long, length long, ids binary", *pieces)
+    sequences = assemble_sequences(placed, capacity=5, pad_id=int.from_bytes(b"...."))
     assert_rows(sequences, [(0, 3, b"aaaabbbbcccc........"), (1, 2, b"ddddeeee")])
 
 

@@ -24,6 +24,10 @@ def with_symbols(text):
     return text.replace(" ", " $")
 
 
+def with_long_words(text):
+    return re.sub(r"(\S+) (\S+) ", r"\1\2 ", text)
+
+
 def test_counts_match_plain_python(spark, stored, sample):
     at_the_limit = [" ".join(["a b c d e", *map(str, range(n)), "a b c d e"]) for n in (39, 40)]
     rows = sample("documents") + odd_documents() + documents([*at_the_limit, "x x x x x", "x x x x x x"], 10**6)
@@ -40,13 +44,13 @@ def test_verdicts_agree_with_labels_that_they_never_saw(spark, sample_dir, sampl
 
 
 def test_cutoffs_follow_the_group_and_small_groups_borrow_those_of_their_language(cluttered):
-    plain, script, glued = prose("plain", 300), with_symbols(prose("script", 300)), prose("x", 900).replace("a ", "a")
-    long_words = re.sub(r"(\S+) (\S+) ", r"\1\2 ", glued)
+    plain = prose("plain", 300)
+    script, compounds = with_symbols(plain), with_long_words(plain)
     rows = documents([prose(n, 200) for n in range(80)], 100, "en", "news")
     rows += documents([with_symbols(prose(n, 200)) for n in range(35)], 200, "en", None)
-    rows += documents([re.sub(r"(\S+) (\S+) ", r"\1\2 ", prose(n, 400)) for n in range(35)], 300, "de", "news")
+    rows += documents([with_long_words(prose(n, 400)) for n in range(35)], 300, "de", "news")
     probes = [(plain, "en", "news"), (script, "en", "news"), (script, "en", None), (script, "en", "tiny")]
-    probes += [(long_words, "en", "news"), (re.sub(r"(\S+) (\S+) ", r"\1\2 ", plain), "de", "tiny"), (plain, None, None)]
+    probes += [(compounds, "en", "news"), (compounds, "de", "tiny"), (plain, None, None)]
     rows += [(n, *probe, 0) for n, probe in enumerate(probes)]
     verdicts = judge_quality(cluttered(rows)).sort("doc_id").collect()
     assert [verdict.kept for verdict in verdicts[:7]] == [True, False, True, False, False, True, True]

@@ -61,13 +61,14 @@ def test_files_are_sorted_rolled_listed_and_the_same_for_any_layout(cluttered, t
     assert files == archives(tmp_path / "b") and len({name.split("-")[1] for name in files}) > 2
     for name, n_records, n_bytes, sha256 in sorted(manifest):
         rest, members = files.pop(name), []
-        assert (len(rest), hashlib.sha256(rest).hexdigest()) == (n_bytes, sha256) and (n_bytes <= 8000 or n_records == 1)
+        assert (len(rest), hashlib.sha256(rest).hexdigest()) == (n_bytes, sha256)
+        assert n_bytes <= 8000 or n_records == 1
         while rest:
             inflater = zlib.decompressobj(31)
             members.append(inflater.decompress(rest))
             rest = inflater.unused_data
         assert len(members) == n_records + 1 and members[0].startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
-        targets += [member.split(b"WARC-Target-URI: ")[1].split()[0].replace(b"about:blank", b"") for member in members[1:]]
+        targets += [member.split(b"WARC-Target-URI: ")[1].split()[0] for member in members[1:]]
     assert targets == sorted(targets) and len(targets) == len(PAGES) and not files
 
 
