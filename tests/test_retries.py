@@ -20,7 +20,7 @@ OPERATIONS = {
 }
 
 
-def _failing_once(df: DataFrame) -> DataFrame:
+def failing_once(df: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt dies after it has delivered them."""
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,7 +34,7 @@ def _failing_once(df: DataFrame) -> DataFrame:
 @pytest.mark.parametrize("name", OPERATIONS)
 def test_a_retry_changes_nothing(spark, name):
     lines = spark.range(0, 100, numPartitions=2).withColumn("line", F.hex("id"))
-    assert_rows(OPERATIONS[name](_failing_once(lines)), OPERATIONS[name](lines))
+    assert_rows(OPERATIONS[name](failing_once(lines)), OPERATIONS[name](lines))
 
 
 def test_a_graph_loop_goes_on_after_its_cached_edges_are_lost(spark, frame):
