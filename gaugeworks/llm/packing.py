@@ -6,9 +6,11 @@ truncates a document costs a penalty: a small one at the end of a sentence, a la
 sentence that is too long to keep whole.
 """
 
+import os
 import re
 from collections import deque
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from gaugeworks.llm.support.arrays import binary_array, list_array, offsets_of, owner, ranges
+from gaugeworks.llm.support.arrays import binary_array, factorize, list_array, offsets_of, owner, ranges
 from gaugeworks.llm.support.blocks import Batches, portions
 from gaugeworks.llm.support.rows import text_or_empty
 from gaugeworks.llm.support.shards import range_sharded
 from gaugeworks.llm.support.word_cache import WordCache
 
 SHARD_BYTES = 128 << 20
-PORTION_BYTES = 6 << 20
+PORTION_BYTES = 2 << 20
 
 _SENTENCE_END = "[.!?…。！？][\"')\\]»”’]*"
 _PIECE = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -97,7 +99,7 @@ class _Stream:
 
     def cuts(self, rules: CutRules) -> np.ndarray:
         between_documents = self.bounds.clip(0)
-        natural = np.union1d(between_documents, self.sentence_ends)
+        natural, _ = factorize(np.concatenate([between_documents, self.sentence_ends]))
         lengths = np.diff(natural)
         n_forced = np.where(lengths > rules.long_sentence, (lengths - 1) // rules.stride, 0)
         forced = np.repeat(natural[:-1], n_forced) + rules.stride * ranges(1, n_forced)
@@ -122,28 +124,34 @@ class _Stream:
         return pa.record_batch({**columns, "ids": binary_array(self.ids, edges)})
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of each word, from a few long calls to a tokenizer that has a token for the line break."""
+    listed = words.to_numpy(zero_copy_only=False)
+    lines = (b"\n".join([*listed[first : first + 256], b""]).decode() for first in range(0, len(listed), 256))
+    ids = np.concatenate([np.array(_ids(tokenizer, text), np.uint32) for text in lines])
+    breaks = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
+    return list_array(np.delete(ids, breaks), offsets_of(np.diff(breaks, prepend=-1) - 1))
+
+
 class _Reader:
     """Turns documents into a stream. A tokenizer that drops white space sees each distinct word only once."""
 
     def __init__(self, definition: str, end_id: int):
+        # A task has one core, and every further thread of the tokenizer would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = " It's one,\ttwo  2.\n\nThree "
-        self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
+        apart = [token for word in probe.split() for token in _ids(self._tokenizer, word)]
+        self._by_word = _ids(self._tokenizer, probe) == apart
         if self._by_word:
             self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-            self._cache = WordCache(self._encode_words)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        listed = words.cast(pa.string()).to_pylist()
-        lines = ("\n".join(listed[first : first + 256]) + "\n" for first in range(0, len(listed), 256))
-        ids = np.concatenate([np.array(self._ids(text), np.uint32) for text in lines])
-        breaks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        return list_array(np.delete(ids, breaks), offsets_of(np.diff(breaks, prepend=-1) - 1))
+            self._cache = WordCache(partial(_encode_words, self._tokenizer))
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)

@@ -5,37 +5,74 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from gaugeworks.llm.support.arrays import flat_lists
+from gaugeworks.llm.support.arrays import binary_array, flat_bytes, flat_lists, list_array
 from gaugeworks.llm.support.blocks import portions
 
 CACHE_BYTES = 48 << 20
 
-_BYTES_PER_CALL = 1 << 20
+_BYTES_PER_CALL = 1 << 19
+
+
+class _Shelf:
+    """Items of varying length in buffers that never move; the part that is not yet used takes no memory."""
+
+    def __init__(self, capacity: int, dtype: type):
+        self._values, self._offsets, self.n_items = np.empty(capacity, dtype), np.zeros(capacity + 2, np.int32), 0
+
+    def items(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._values[: self._offsets[self.n_items]], self._offsets[: self.n_items + 1]
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        used = self._offsets[self.n_items]
+        self._values[used : used + len(values)] = values
+        self._offsets[self.n_items : self.n_items + len(offsets)] = used + offsets
+        self.n_items += len(offsets) - 1
 
 
 class WordCache:
     """Remembers what ``encode``, a function from words to lists of 32-bit ids, has returned.
 
-    A full cache takes no more words. By then it holds the frequent ones, and the rest is encoded
-    again for every portion of text that has it.
+    Words are found by their hash and then compared. A full cache takes no more. By then it holds
+    the frequent ones, and the rest is encoded again for every portion of text that has it.
     """
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = CACHE_BYTES):
-        self._encode, self._capacity = encode, capacity
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._encode, self._room = encode, capacity
+        self._words, self._ids = _Shelf(capacity, np.uint8), _Shelf(capacity, np.uint32)
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def _find(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the words that are remembered, and their rows on the shelves."""
+        by_hash = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[by_hash])
+        likely, rows = by_hash[places < len(self._rows)], self._rows[places[places < len(self._rows)]]
+        stored = binary_array(*flat_lists(list_array(*self._words.items()).take(rows)))
+        same = pc.equal(stored, words.take(likely)).to_numpy(zero_copy_only=False)
+        return likely[same], rows[same]
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, ids: pa.ListArray) -> None:
+        if not len(words) or words.nbytes + ids.nbytes > self._room:
+            return
+        self._room -= words.nbytes + ids.nbytes
+        by_hash = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[by_hash])
+        self._hashes = np.insert(self._hashes, places, hashes[by_hash])
+        self._rows = np.insert(self._rows, places, self._words.n_items + by_hash)
+        self._words.extend(*flat_bytes(words))
+        self._ids.extend(*flat_lists(ids))
 
     def encode(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words, one word after the other, and the offset of each word."""
         distinct = words.dictionary.cast(pa.binary())
-        places = pc.index_in(self._words, value_set=distinct)
-        known = places.drop_null().to_numpy()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)
+        known, rows = self._find(distinct, hashes)
         unknown = np.flatnonzero(np.bincount(known, minlength=len(distinct)) == 0)
         new_words = distinct.take(unknown)
         calls = portions([pa.record_batch({"text": new_words})], _BYTES_PER_CALL)
-        new_ids = [self._encode(call["text"]) for call in calls]
-        found = pa.concat_arrays([self._ids.filter(places.is_valid()), *new_ids])
-        if self._words.nbytes + self._ids.nbytes < self._capacity:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
-        row_of = np.argsort(np.concatenate([known, unknown]))
+        remembered = list_array(*self._ids.items()).take(rows)
+        found = pa.concat_arrays([remembered, *[self._encode(call["text"]) for call in calls]])
+        self._remember(new_words, hashes[unknown], found[len(known) :])
+        row_of = np.argsort(np.concatenate([known, unknown])).astype(np.int32)
         return flat_lists(found.take(row_of[words.indices.to_numpy()]))
