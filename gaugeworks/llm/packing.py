@@ -6,6 +6,8 @@ truncates a document costs a penalty: a small one at the end of a sentence, a la
 sentence that is too long to keep whole.
 """
 
+import bisect
+import itertools
 import os
 import re
 from collections import deque
@@ -52,25 +54,27 @@ class CutRules:
             raise ValueError("the rules need 1 <= stride <= long_sentence <= capacity")
 
 
-def best_cuts(positions: list[int], penalties: list[int], capacity: int) -> list[int]:
+def best_cuts(positions: list[int], penalties: list[int], capacity: int, goes_on: bool = False) -> list[int]:
     """The cheapest choice among rising ``positions``, the first and last included, with gaps up to ``capacity``.
 
     Padding is the slots bought minus the tokens placed, and the tokens are given, so each sequence
     simply costs its capacity. The best predecessor of a cut is then the minimum of a sliding
-    window, which a monotone queue yields in constant time.
+    window, which a monotone queue yields in constant time. If the stream ``goes_on``, the room left
+    in its last sequence will still be filled and is not counted as padding.
     """
-    previous, queue = [0], deque([(0, positions[0], 0)])
+    previous, costs, queue = [0], [0], deque([0])
     for index in range(1, len(positions)):
-        position = positions[index]
-        while position - queue[0][1] > capacity:
+        while positions[index] - positions[queue[0]] > capacity:
             queue.popleft()
-        cheapest, _, predecessor = queue[0]
-        cost = cheapest + capacity + penalties[index]
-        while queue[-1][0] >= cost:
+        previous.append(queue[0])
+        costs.append(cost := costs[queue[0]] + capacity + penalties[index])
+        while costs[queue[-1]] >= cost:
             queue.pop()
-        queue.append((cost, position, index))
-        previous.append(predecessor)
+        queue.append(index)
     chosen = [len(positions) - 1]
+    if goes_on:
+        in_reach = range(bisect.bisect_left(positions, positions[-1] - capacity), chosen[0])
+        chosen.append(min(in_reach, key=lambda index: costs[index] - positions[index]))
     while chosen[-1]:
         chosen.append(previous[chosen[-1]])
     return [positions[index] for index in reversed(chosen)]
@@ -97,7 +101,7 @@ class _Stream:
         first, ends = int(owner(self.bounds, start)), self.sentence_ends[self.sentence_ends > start]
         return _Stream(self.ids[start:].copy(), self.documents[first:], self.bounds[first:] - start, ends - start)
 
-    def cuts(self, rules: CutRules) -> np.ndarray:
+    def cuts(self, rules: CutRules, goes_on: bool) -> np.ndarray:
         between_documents = self.bounds.clip(0)
         natural, _ = factorize(np.concatenate([between_documents, self.sentence_ends]))
         lengths = np.diff(natural)
@@ -107,7 +111,7 @@ class _Stream:
         penalties = np.full(len(positions), rules.mid_sentence_penalty)
         penalties[np.searchsorted(positions, natural)] = rules.sentence_penalty
         penalties[np.searchsorted(positions, between_documents)] = 0
-        return np.array(best_cuts(positions.tolist(), penalties.tolist(), rules.capacity))
+        return np.array(best_cuts(positions.tolist(), penalties.tolist(), rules.capacity, goes_on))
 
     def pieces(self, cuts: np.ndarray, first_sequence: int) -> pa.RecordBatch:
         edges = np.union1d(cuts, self.bounds.clip(0, cuts[-1]))
@@ -207,13 +211,13 @@ def pack_documents(
 
     def pack(batches: Batches) -> Batches:
         reader, still_open, sequence = _Reader(definition, end_id), None, TaskContext.get().partitionId() << 32
-        for rows in portions(batches, portion_bytes):
+        for rows, more in itertools.pairwise(itertools.chain(portions(batches, portion_bytes), [None])):
             stream = reader.read(rows) if still_open is None else still_open + reader.read(rows)
-            cuts = stream.cuts(rules)[:-1]
+            cuts = stream.cuts(rules, goes_on=more is not None)
+            if more is not None:
+                cuts, still_open = cuts[:-1], stream.rest(cuts[-2])
             yield stream.pieces(cuts, sequence)
-            still_open, sequence = stream.rest(cuts[-1]), sequence + len(cuts) - 1
-        if still_open is not None:
-            yield still_open.pieces(np.array([0, len(still_open.ids)]), sequence)
+            sequence += len(cuts) - 1
 
     rows = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
     ordered = range_sharded(rows, [F.col("id"), F.xxhash64("text")], F.octet_length("text"), shard_bytes)

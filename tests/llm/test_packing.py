@@ -38,16 +38,17 @@ def sequence_lengths(pieces):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=9))
-def test_cuts_are_the_cheapest_of_all_choices(steps):
+@given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=9), st.booleans())
+def test_cuts_are_the_cheapest_of_all_choices(steps, goes_on):
     positions = [0, *itertools.accumulate(gap for gap, _ in steps)]
     penalties = dict(zip(positions, [0, *[penalty for _, penalty in steps]]))
 
     def cost(cuts):
-        return sum(10 - (b - a) + penalties[b] if b - a <= 10 else np.inf for a, b in itertools.pairwise(cuts))
+        padding = [10 - (b - a) for a, b in itertools.pairwise(cuts)]
+        return sum(padding[: -1 if goes_on else None]) + sum(map(penalties.get, cuts)) if min(padding) >= 0 else np.inf
 
     choices = (inner for n in range(len(steps)) for inner in itertools.combinations(positions[1:-1], n))
-    chosen = best_cuts(positions, list(penalties.values()), 10)
+    chosen = best_cuts(positions, list(penalties.values()), 10, goes_on)
     assert cost(chosen) == min(cost([0, *inner, positions[-1]]) for inner in choices) and chosen[-1] == positions[-1]
 
 
