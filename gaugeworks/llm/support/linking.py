@@ -5,15 +5,18 @@ neighbours. Tasks compare the two and pass on only a spanning forest of the link
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.graph.paths import connected_components
-from gaugeworks.plans.skew import lookup_side, splittable
+from gaugeworks.functions.draws import random_bits
+from gaugeworks.operators.graph.links import both_directions
+from gaugeworks.plans.skew import lookup_side
 from gaugeworks.plans.workspace import store
 
 TILE = ("bucket", "tile_row", "tile_column")
 
+_CONTRACTIONS_PER_ORDER = 4
+
 
 def tiled(entries: DataFrame, side: int) -> DataFrame:
     """Cut the buckets of ``(bucket, resident, node)`` rows into tiles of about ``side`` residents and visitors.
@@ -52,9 +55,35 @@ class Forest:
                 self.roots = above
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` and its ``leader``: the first of itself and its neighbours, by value if ``seed`` is 0."""
+
+    def ranked(node: str) -> Column:
+        rank = random_bits(node, seed=seed) if seed else F.col(node)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
+
+    neighbours = both_directions(links).groupBy("src").agg(F.min_by("dst", ranked("dst")["rank"]).alias("dst"))
+    return neighbours.select("src", F.least(ranked("src"), ranked("dst"))["node"]).toDF("node", "leader")
+
+
 def component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each linked ``node``, the smallest ``first_id`` among the nodes it reaches, as ``component_id``."""
-    components = connected_components(links).withColumnRenamed("id", "node")
-    members = store(components.join(nodes.select("node", "first_id"), "node"), "components")
-    lowest = splittable(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    return members.join(lowest, "component").select("node", "component_id")
+    """For each linked ``node``, the smallest ``first_id`` among the nodes it reaches, as ``component_id``.
+
+    Nodes with the same leader are merged until no link is left. The tasks' forests are stars around
+    their lowest nodes, so most groups collapse at once. A new random order now and then makes long
+    chains shrink geometrically too. The links of a hub are only ever aggregated, never brought together.
+    """
+    levels = []
+    while not levels or not links.isEmpty():
+        leaders = lookup_side(_leaders(links, seed=len(levels) // _CONTRACTIONS_PER_ORDER))
+        merged = links.join(leaders.toDF("src", "one"), "src").join(leaders.toDF("dst", "other"), "dst")
+        ends = merged.where("one != other").select(F.greatest("one", "other"), F.least("one", "other"))
+        links = store(ends.toDF("src", "dst").distinct(), "links")
+        levels.append(leaders)
+    members = nodes.select("node", "first_id").join(levels[0], "node")
+    for leaders in levels[1:]:
+        above = members.join(leaders.toDF("leader", "next"), "leader", "left")
+        members = above.select("node", "first_id", F.coalesce("next", "leader").alias("leader"))
+    members = store(members, "components")
+    lowest = lookup_side(members.groupBy("leader").agg(F.min("first_id").alias("component_id")))
+    return members.join(lowest, "leader").select("node", "component_id")

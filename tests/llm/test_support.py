@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gaugeworks.llm.support import linking
 from gaugeworks.llm.support.arrays import pack, scramble, unpack
 from gaugeworks.llm.support.blocks import ROW_BYTES, into_blocks, portions
 from gaugeworks.llm.support.counting import corpus_totals, map_with_totals, tally
-from gaugeworks.llm.support.linking import TILE, Forest, tiled
+from gaugeworks.llm.support.linking import TILE, Forest, component_ids, tiled
 from gaugeworks.llm.support.shards import range_sharded
 from gaugeworks.llm.support.word_cache import WordCache
 from gaugeworks.plans.workspace import store
@@ -89,6 +90,14 @@ def test_a_crowded_bucket_becomes_small_tiles_in_which_all_pairs_meet_once(spark
     assert tiles.groupBy(*TILE).count().agg(F.max("count")).first()[0] < 150
 
 
+def test_a_sorted_chain_and_a_star_collapse_in_few_steps(spark, monkeypatch):
+    leaders, steps = linking._leaders, []
+    monkeypatch.setattr(linking, "_leaders", lambda links, seed: steps.append(seed) or leaders(links, seed))
+    links = spark.range(1, 900).where("id != 100").selectExpr("id AS src", "if(id < 100, id - 1, 100) AS dst")
+    found = component_ids(spark.range(901).selectExpr("id AS node", "-id AS first_id"), links)
+    assert dict(found.collect()) == {node: -99 if node < 100 else -899 for node in range(900)} and len(steps) < 14
+
+
 def test_shards_balance_bytes_under_a_hot_key_and_ignore_the_input_layout(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS a", "id", "if(id < 300, 900, 50) AS size")
 
