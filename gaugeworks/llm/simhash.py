@@ -22,6 +22,7 @@ from gaugeworks.llm.support.arrays import factorize, offsets_of, ranges, runs
 from gaugeworks.llm.support.blocks import Batches, portions
 from gaugeworks.llm.support.linking import TILE, Forest, component_ids, tiled
 from gaugeworks.llm.support.rows import text_or_empty, wrapped
+from gaugeworks.plans.shaping import partitions_for
 from gaugeworks.plans.skew import splittable
 from gaugeworks.plans.workspace import store
 
@@ -33,6 +34,7 @@ _HISTOGRAM_BITS = 16
 # A probe is a shuffled row, which costs about as much as verifying this many candidates.
 _PROBE_COST = 50
 _PAIRS_AT_ONCE = 1 << 19
+_FINGERPRINTS_PER_TASK = 20_000
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -182,7 +184,9 @@ def _entries(nodes: DataFrame, max_distance: int) -> DataFrame:
                     chosen = thresholds == radius
                     yield from sent(n, found[chosen], values[n][chosen], radius, resident=False)
 
-    split = nodes.select("node", *[_gathered(part.bits).alias(f"part_{n}") for n, part in enumerate(parts)])
+    # A fingerprint turns into many probes, so a split of the stored ones would be far too much for a task.
+    dealt = nodes.repartition(partitions_for(nodes, _FINGERPRINTS_PER_TASK), "node")
+    split = dealt.select("node", *[_gathered(part.bits).alias(f"part_{n}") for n, part in enumerate(parts)])
     return split.mapInArrow(probe, "bucket bigint, resident boolean, node bigint")
 
 
