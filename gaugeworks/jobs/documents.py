@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import non_blank_runs, split_lines, terms
@@ -75,11 +75,13 @@ def text_export_check(spark: SparkSession, tables: str, output: str | None = Non
 
 def vocabulary_tf_idf(spark: SparkSession, tables: str, vocabulary: Sequence[str] | None = None) -> DataFrame:
     """TF-IDF weights over a given vocabulary, or the 10,000 commonest terms of two or more documents."""
-    seen = Observation()
-    texts = spread(_documents(spark, tables)).observe(seen, F.count("*").alias("n_texts"))
-    counts = store(term_counts(texts, "id", terms("text")), "term-counts")
+    # An extra empty term counts the texts in the same pass. An Observation would too, but it leaves
+    # the session unserialisable, which breaks the models that are applied later.
+    marked = F.array_append(terms("text"), "")
+    stored = store(term_counts(spread(_documents(spark, tables)), "id", marked), "term-counts")
+    counts, n_texts = stored.where("term != ''"), stored.where("term = ''").count()
     return count_vectorize(counts, size=10_000, min_texts=2, vocabulary=vocabulary).select(
-        F.col("id").alias("doc_id"), "term", "term_index", "tf", tf_idf("tf", seen.get["n_texts"]).alias("tf_idf")
+        F.col("id").alias("doc_id"), "term", "term_index", "tf", tf_idf("tf", n_texts).alias("tf_idf")
     )
 
 

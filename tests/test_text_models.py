@@ -47,6 +47,13 @@ def test_the_saved_model_scores_raw_text(spark, tables, records, frame, tmp_path
     assert first.probability == second.probability
 
 
+def test_a_model_can_be_applied_after_weighing_terms_in_the_same_session(spark, make_tables, frame):
+    documents.vocabulary_tf_idf(spark, make_tables(documents=[{"doc_id": 1, "text": "a"}]))
+    texts = frame("id int, text string, label int", (1, "a", 0), (2, "b", 1))
+    model = text_models.train_text_classifier(text_models.text_classifier(max_iterations=3), texts)
+    assert_rows(text_models.classify_text(model, texts).select("id", "prediction"), [(1, 0), (2, 1)])
+
+
 def test_words_of_a_theme_are_neighbours(spark, make_tables, themed_texts, frame, tmp_path):
     folder = make_tables(documents=[*themed_texts, {"doc_id": -1, "text": ""}, {"doc_id": -2}])
     result = documents.word_embeddings(spark, folder, word="Oak", output=f"{tmp_path}/words")
