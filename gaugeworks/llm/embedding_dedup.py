@@ -5,6 +5,10 @@ vector lives in the cell of its nearest pivot. If it has a neighbour in another
 inequality puts that cell's pivot at most ``2r`` farther away than its own, so it is copied only to
 such cells. The cells are then joined independently, and every link is found exactly once.
 
+The vectors within ``r / 2`` of a pivot form its *core*. By the same inequality they all link with
+each other, so they are counted rather than compared, and only vectors within ``3r / 2`` of the pivot
+visit them. A huge group of near copies draws a pivot, and then costs no more than its size.
+
 The copies per vector depend on the data: few where the vectors form clusters, and up to half the
 pivots where they fill a space of many dimensions evenly, in which no exact method can prune much.
 """
@@ -20,8 +24,8 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numbers import is_finite
 from gaugeworks.llm.support.blocks import ROW_BYTES, Batches, portions
 from gaugeworks.llm.support.linking import TILE, Forest, component_ids, tiled
-from gaugeworks.plans.shaping import shuffle_partitions
-from gaugeworks.plans.skew import splittable
+from gaugeworks.plans.shaping import partitions_for, shuffle_partitions
+from gaugeworks.plans.skew import lookup_side, splittable
 from gaugeworks.plans.workspace import store
 
 CELL_SIZE = 4096
@@ -31,6 +35,7 @@ _CANDIDATES_PER_PIVOT = 4
 _ROWS_AT_ONCE = 256
 # Covers the rounding of distances; it can only add copies, never lose a link.
 _SLACK = 1e-6
+_FOUND = "node bigint, copies bigint, n_links bigint, root bigint"
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -69,22 +74,24 @@ def _choose_pivots(nodes: DataFrame, n_pivots: int) -> dict[int, np.ndarray]:
 
 
 def cells_to_visit(directions: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit vector's home cell, and a matrix that says which cells it has to visit, its own included.
+    """Each unit vector's home, and a matrix of the places it has to visit: first all cells, then their cores.
 
     The bound ``2r`` of the triangle inequality shrinks by the ratio of the distance between the two
     pivots to the way via the vector; what is left is the vectors within ``r`` of the boundary
     between the cells. Of two cells only one visits the other, and they take turns to share the load.
     """
     away = _distances(directions, pivots)
-    home, own = away.argmin(axis=1), away.min(axis=1, keepdims=True)
-    shrink = (_distances(pivots[home], pivots) + _SLACK) / np.maximum(away + own - _SLACK, _SLACK)
+    cell, own = away.argmin(axis=1), away.min(axis=1, keepdims=True)
+    shrink = (_distances(pivots[cell], pivots) + _SLACK) / np.maximum(away + own - _SLACK, _SLACK)
     near_boundary = away - own <= 2 * (radius + _SLACK) * np.minimum(shrink, 1) + _SLACK
-    step = np.arange(len(pivots)) - home[:, None]
-    return home, near_boundary & ((step >= 0) == (step % 2 == 0))
+    step, in_core = np.arange(len(pivots)) - cell[:, None], own <= radius / 2 - _SLACK
+    to_cells = ~in_core & near_boundary & ((step >= 0) == (step % 2 == 0))
+    to_cores = (away <= 1.5 * radius + _SLACK) & (~in_core | (step > 0))
+    return cell + len(pivots) * in_core[:, 0], np.hstack([to_cells, to_cores])
 
 
 def _replicated(nodes: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
-    """Each vector as a resident of its home cell and as a visitor to the cells that it is near to."""
+    """Each vector as a resident of its home and as a visitor to the places near it. Cores have negative buckets."""
 
     def entries(rows: pa.RecordBatch, buckets: np.ndarray, resident: bool, at_home: np.ndarray) -> pa.RecordBatch:
         columns = {"bucket": buckets, "resident": np.full(len(rows), resident), "at_home": at_home}
@@ -93,18 +100,24 @@ def _replicated(nodes: DataFrame, pivots: dict[int, np.ndarray], radius: float)
     def replicate(batches: Batches) -> Batches:
         for batch in portions(batches, _ROWS_AT_ONCE * ROW_BYTES, text=None):
             for width, rows in _by_width(batch).items():
-                home, visits = cells_to_visit(_directions(rows["vector"]), pivots.get(width, np.eye(1, width)), radius)
-                yield entries(rows, width << 32 | home, True, np.full(len(rows), True))
+                centres = pivots.get(width, np.eye(1, width))
+                cells = width << 32 | np.arange(len(centres))
+                buckets = np.append(cells, ~cells)
+                home, visits = cells_to_visit(_directions(rows["vector"]), centres, radius)
+                yield entries(rows, buckets[home], True, np.full(len(rows), True))
                 trips = np.argwhere(visits)
-                for row, cell in (some.T for some in np.array_split(trips, 1 + len(trips) // CELL_SIZE)):
-                    yield entries(rows.take(row), width << 32 | cell, False, cell == home[row])
+                for row, place in (some.T for some in np.array_split(trips, 1 + len(trips) // CELL_SIZE)):
+                    yield entries(rows.take(row), buckets[place], False, place == home[row])
 
-    vectors = nodes.select("node", "copies", "vector")
+    vectors = nodes.select("node", "copies", "vector").repartition(partitions_for(nodes, CELL_SIZE), "node")
     return vectors.mapInArrow(replicate, f"bucket bigint, resident boolean, at_home boolean, {vectors.schema.toDDL()}")
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each entry with a link in this tile: the rows it links to, and the root of its tree of links."""
+    """For each entry with a link in this tile: the rows it links to, and the root of its tree of links.
+
+    The residents of a core are also reported once each, with the core's bucket as their root.
+    """
     vectors = _matrix(tile["vector"].combine_chunks())
     nodes, copies, at_home = (tile[name].to_numpy() for name in ("node", "copies", "at_home"))
     resident, norms = tile["resident"].to_numpy(), np.linalg.norm(vectors, axis=1)
@@ -120,8 +133,18 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         forest.link(left, right)
-    linked = n_links > 0
-    return pa.table({"node": nodes[linked], "n_links": n_links[linked], "root": nodes[forest.roots[linked]]})
+    linked, bucket = np.flatnonzero(n_links), tile["bucket"][0].as_py()
+    core = hosts if bucket < 0 and tile["tile_column"][0].as_py() == 0 else hosts[:0]
+    reported, roots = np.append(linked, core), np.append(nodes[forest.roots[linked]], np.full(len(core), bucket))
+    counts = np.pad(n_links[linked], (0, len(core)))
+    return pa.table({"node": nodes[reported], "copies": copies[reported], "n_links": counts, "root": roots})
+
+
+def _links_to_other_vectors(found: DataFrame) -> DataFrame:
+    """Per ``node``, the rows ``outside`` it that it links to: those found in tiles, and the rest of its core."""
+    cores = found.where("root < 0").groupBy("root").agg(F.sum("copies").alias("in_core"))
+    links = F.coalesce(F.col("in_core") - F.col("copies"), F.col("n_links"))
+    return found.join(lookup_side(cores), "root", "left").groupBy("node").agg(F.sum(links).alias("outside"))
 
 
 def embedding_groups(
@@ -155,11 +178,9 @@ def embedding_groups(
     tiles = tiled(_replicated(nodes, pivots, math.sqrt(2 - 2 * threshold)), cell_size)
     # A fixed partition count: the work lies in the pairs, which coalescing by input size cannot see.
     cells = tiles.repartition(shuffle_partitions(nodes.sparkSession), *TILE).groupBy(*TILE)
-    joined = cells.applyInArrow(lambda tile: _join_tile(tile, threshold), "node bigint, n_links bigint, root bigint")
-    found = store(joined, "vector-links")
+    found = store(cells.applyInArrow(lambda tile: _join_tile(tile, threshold), _FOUND), "vector-links")
     components = component_ids(nodes, found.where("node != root").select("node", "root").toDF("src", "dst"))
-    outside = found.groupBy("node").agg(F.sum("n_links").alias("outside"))
-    facts = nodes.join(outside, "node", "left").join(components, "node", "left")
+    facts = nodes.join(_links_to_other_vectors(found), "node", "left").join(components, "node", "left")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("outside", F.lit(0))
     component = F.coalesce("component_id", "first_id", "id")
     described = rows.join(splittable(facts), "vector", "left")

@@ -39,15 +39,22 @@ def test_query_matches_all_pairs_on_the_sample_and_odd_rows(spark, stored, sampl
 @pytest.mark.parametrize("width, threshold", [(3, 0.995), (8, 0.9)])
 def test_links_across_many_cells_and_within_a_hot_one_count_once(cluttered, width, threshold):
     draw = np.random.default_rng(width)
-    vectors = [*draw.normal(size=(600, width)), *draw.normal(1, 0.02, (200, width)), *np.ones((100, width))]
+    vectors = [*draw.normal(size=(600, width)), *draw.normal(1, 0.03 * width - 0.04, (200, width)), *np.ones((100, width))]
     rows = [(n, vector.tolist(), n % 3) for n, vector in enumerate(vectors)]
     groups = embedding_groups(cluttered(rows, EMBEDDING), threshold, cell_size=32)
     assert_rows(groups, expected_groups(rows, threshold))
 
 
-def test_only_vectors_near_a_boundary_are_copied():
-    def on_circle(degrees):
-        return np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))])
+def on_circle(*degrees):
+    return np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))])
+
 
-    home, visits = cells_to_visit(on_circle([5, 44, 46, 54, 56, 85]), on_circle([0, 90]), math.sin(math.radians(10)))
+def test_only_vectors_near_a_boundary_are_copied():
+    home, visits = cells_to_visit(on_circle(20, 44, 46, 54, 56, 70), on_circle(0, 90), math.sin(math.radians(10)))
     assert home.tolist() == [0, 0, 1, 1, 1, 1] and visits.sum(axis=1).tolist() == [1, 1, 2, 2, 1, 1]
+
+
+def test_near_copies_of_a_pivot_are_compared_only_with_vectors_around_them():
+    home, visits = cells_to_visit(on_circle(-4, 0, 4, 6, 14, 16), on_circle(0, 90), math.radians(10))
+    assert home.tolist() == [2, 2, 2, 0, 0, 0]
+    assert [np.flatnonzero(places).tolist() for places in visits] == [[], [], [], [0, 2], [0, 2], [0]]
