@@ -23,7 +23,7 @@ from gaugeworks.llm.support.blocks import Batches, portions
 from gaugeworks.llm.support.linking import TILE, Forest, component_ids, tiled
 from gaugeworks.llm.support.rows import text_or_empty, wrapped
 from gaugeworks.plans.shaping import partitions_for
-from gaugeworks.plans.skew import splittable
+from gaugeworks.plans.skew import lookup_side, splittable
 from gaugeworks.plans.workspace import store
 
 SEED = 42
@@ -260,8 +260,13 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of :func:`simhash_groups`.
 
     The smallest id stays. Null ids come last, and a hash of the text decides between equal ones.
+    The texts are shuffled only if the rows to drop are too many to broadcast.
     """
     key = F.struct(F.isnull(id_column).alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(text).alias("content"))
-    groups = _groups(docs, key, text, shingle, max_distance)
-    firsts = groups.where("id = component_id").select(F.col("id").alias("key")).distinct()
-    return wrapped(docs, key=key).dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")
+    groups = _groups(docs, key, text, shingle, max_distance).selectExpr("id AS key", "id = component_id AS is_first")
+    surplus = lookup_side(groups.groupBy("key", "is_first").count().where("count > 1 OR NOT is_first"))
+    rows, repeated_firsts = wrapped(docs, key=key), surplus.where("is_first")
+    kept = rows.join(surplus, "key", "left_anti")
+    if not repeated_firsts.isEmpty():
+        kept = kept.union(rows.join(repeated_firsts, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
