@@ -39,7 +39,8 @@ def test_query_matches_all_pairs_on_the_sample_and_odd_rows(spark, stored, sampl
 @pytest.mark.parametrize("width, threshold", [(3, 0.995), (8, 0.9)])
 def test_links_across_many_cells_and_within_a_hot_one_count_once(cluttered, width, threshold):
     draw = np.random.default_rng(width)
-    vectors = [*draw.normal(size=(600, width)), *draw.normal(1, 0.03 * width - 0.04, (200, width)), *np.ones((100, width))]
+    near_copies = draw.normal(1, 0.03 * width - 0.04, (200, width))
+    vectors = [*draw.normal(size=(600, width)), *near_copies, *np.ones((100, width))]
     rows = [(n, vector.tolist(), n % 3) for n, vector in enumerate(vectors)]
     groups = embedding_groups(cluttered(rows, EMBEDDING), threshold, cell_size=32)
     assert_rows(groups, expected_groups(rows, threshold))
