@@ -60,6 +60,8 @@ class BackoffAutomaton:
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
             keys = states[waiting] << 32 | words[waiting]
+            in_order = np.argsort(keys)
+            keys, waiting = keys[in_order], waiting[in_order]
             arcs = np.searchsorted(self.arcs, keys)
             found = self.arcs[arcs] == keys
             moving, waiting = waiting[found], waiting[~found]
@@ -119,40 +121,62 @@ def _count(rows: pa.RecordBatch, order: int) -> Iterator[Tally]:
         yield tally(keys, learned[positions])
 
 
+class _Builder:
+    """Makes the automaton of a block from its n-grams, shortest first.
+
+    Words are numbered from 1, and word ``n`` leads from the root to state ``n``. Only the n-grams
+    of the last length are kept: their counts, probabilities and states, and which ends at each position.
+    """
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, order: int, strength: float, mass: int):
+        self._words, self._order, self._strength, self._mass = words, order, strength, mass
+        self._arcs, self._failures = [], [(np.array([_ROOT], np.int32), np.zeros(1))]
+        self._counts, self._chances, self._gram_at = counts, (counts + 1) / mass, words - 1
+        root = np.full(len(counts), _ROOT, np.int32)
+        self._connect(root, np.arange(1, len(counts) + 1, dtype=np.int32), root)
+
+    def _connect(self, sources: np.ndarray, words: np.ndarray, shorter: np.ndarray) -> None:
+        """Add arcs for the n-grams seen in training. The longest n-grams get no state and lead to a shorter one."""
+        self._states = shorter
+        if len(self._failures) < self._order:
+            self._states = sum(len(targets) for targets, _ in self._failures) + np.arange(len(words), dtype=np.int32)
+            self._failures.append((shorter, np.log10(self._strength / (self._counts + self._strength))))
+        seen = np.flatnonzero(self._counts)
+        keys = sources[seen].astype(np.int64) << 32 | words[seen]
+        seen = seen[np.argsort(keys)]
+        keys.sort()
+        starts_afresh = (words[seen] == self._words[0]) & (self._order > 1)
+        targets = np.where(starts_afresh, words[seen], self._states[seen])
+        self._arcs.append((keys, targets, np.log10(self._chances[seen])))
+
+    def extend(self, positions: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
+        """Add the n-grams of the next length, given which of them ends at each of the ``positions``."""
+        example = np.empty(len(counts), np.int32)
+        example[grams] = positions
+        prefix, suffix = self._gram_at[example - 1], self._gram_at[example]
+        self._gram_at[positions] = grams
+        self._chances = self._chances[suffix] * self._strength
+        self._chances += np.minimum(counts, self._counts[prefix])
+        self._chances /= self._counts[prefix] + self._strength
+        self._counts = counts
+        self._connect(self._states[prefix], self._words[example], self._states[suffix])
+
+    def finish(self) -> BackoffAutomaton:
+        del self._counts, self._chances, self._gram_at, self._states
+        self._arcs.append(([np.iinfo(np.int64).max], np.array([_ROOT], np.int32), [0.0]))
+        columns = map(np.concatenate, [*zip(*self._arcs), *zip(*self._failures)])
+        return BackoffAutomaton(*columns, -math.log10(self._mass), self._order - 1)
+
+
 def _automaton(
     stream: _Stream, words: np.ndarray, totals: Callable[[int], np.ndarray], order: int, strength: float, mass: int
 ) -> BackoffAutomaton:
-    """The states and arcs of a block's n-grams. Word ``n`` leads from the root to state ``n``, counting from 1."""
-    keys, targets, weights = [], [], []
-
-    def add_arcs(seen: np.ndarray, source: np.ndarray | int, word: np.ndarray, target: np.ndarray) -> None:
-        keys.append((np.asarray(source, np.int64) << 32 | word)[seen])
-        targets.append(target[seen].astype(np.int32))
-        weights.append(np.log10(chances[seen]))
-
-    counts = totals(0)
-    chances, states = (counts + 1) / mass, np.arange(1, len(counts) + 1)
-    shorter = np.full(len(counts), _ROOT)
-    add_arcs(counts > 0, _ROOT, states, states if order > 1 else shorter)
-    failure_targets, failure_weights, gram_at = [[_ROOT]], [[0.0]], words - 1
-    for length, (positions, gram_keys) in enumerate(stream.long_grams(order), 2):
-        failure_targets.append(shorter.astype(np.int32))
-        failure_weights.append(np.log10(strength / (counts + strength)))
-        history_counts, counts, grams = counts, totals(length - 1), factorize(gram_keys)[1]
-        example = np.empty(len(counts), np.int32)
-        example[grams] = positions
-        prefix, suffix, word = gram_at[example - 1], gram_at[example], words[example]
-        chances = np.minimum(counts, history_counts[prefix]) + strength * chances[suffix]
-        chances /= history_counts[prefix] + strength
-        source, shorter = states[prefix], states[suffix]
-        states = sum(map(len, failure_targets)) + np.arange(len(counts))
-        add_arcs(counts > 0, source, word, np.where(word == words[0], word, states if length < order else shorter))
-        gram_at[positions] = grams
-    arcs = np.concatenate([*keys, [np.iinfo(np.int64).max]])
-    by_key = np.argsort(arcs)
-    arc_columns = [np.concatenate(column)[by_key[:-1]] for column in (targets, weights)]
-    failures = [np.concatenate(column) for column in (failure_targets, failure_weights)]
-    return BackoffAutomaton(arcs[by_key], *arc_columns, *failures, -math.log10(mass), order - 1)
+    # Arrow's allocator would hold on to what splitting the text took, although NumPy cannot use it.
+    pa.default_memory_pool().release_unused()
+    builder = _Builder(words, totals(0), order, strength, mass)
+    for kind, (positions, keys) in enumerate(stream.long_grams(order), 1):
+        builder.extend(positions, factorize(keys)[1], totals(kind))
+    return builder.finish()
 
 
 def score_documents(

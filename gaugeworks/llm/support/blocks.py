@@ -47,8 +47,9 @@ def into_blocks(df: DataFrame, size: int) -> DataFrame:
     """
 
     def compress(batches: Batches) -> Batches:
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
         for number, rows in enumerate(portions(batches, size), TaskContext.get().partitionId() << 32):
-            sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
                 writer.write_batch(rows)
             yield pa.record_batch({"block": [number], "rows": [sink.getvalue().to_pybytes()]})
