@@ -22,8 +22,9 @@ from gaugeworks.plans.shaping import evaluate_once
 from gaugeworks.plans.skew import lookup_side
 from gaugeworks.sources.files import from_rows
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. The other characters are listed one by one:
+# Java looks those up in a table, but works through ranges in a chain of calls that is many times slower.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # For the edit distance, each distinct word of a template becomes one character, and all other words a space.
