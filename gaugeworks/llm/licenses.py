@@ -7,6 +7,7 @@ votes to a neighbouring diagonal, so those are merged. Each span with enough vot
 by its edit distance from the template, counted in words.
 """
 
+import json
 import math
 import re
 import string
@@ -29,7 +30,7 @@ WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # For the edit distance, each distinct word of a template becomes one character, and all other words a space.
 _FIRST_WORD_CHARACTER = 0x10000
-_TEMPLATE = "template int, label string, max_edits int, alphabet map<string, string>, spelling string"
+_FACTS = "array<struct<label: string, max_edits: int, alphabet: map<string, string>, spelling: string>>"
 _MATCH = "struct<start: bigint, length: bigint, template: int, label: string, score: double>"
 _RUN = "template int, size int, max_edits int, min_votes int, offset int, run array<string>"
 
@@ -42,8 +43,11 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def _template_tables(spark: SparkSession, templates: Sequence[Template], k: int) -> tuple[DataFrame, DataFrame, set]:
-    """One row per template, one per run of ``k`` words in it, and the lengths of the runs; a short template is one."""
+def _template_tables(spark: SparkSession, templates: Sequence[Template], k: int) -> tuple[Column, DataFrame, set]:
+    """The templates as a constant array, a row per run of ``k`` words in them, and the lengths of the runs.
+
+    A template of fewer words is one run.
+    """
     facts, grams = [], []
     for number, template in enumerate(templates):
         words = re.findall(WORD, template.text.translate(_ASCII_LOWER))
@@ -53,11 +57,12 @@ def _template_tables(spark: SparkSession, templates: Sequence[Template], k: int)
         if not words or min_votes < 1:
             raise ValueError(f"runs of {k} words cannot find every match of {template}")
         alphabet = {word: chr(_FIRST_WORD_CHARACTER + n) for n, word in enumerate(dict.fromkeys(words))}
-        facts.append((number, template.label, max_edits, list(alphabet.items()), "".join(map(alphabet.get, words))))
+        spelling = "".join(map(alphabet.get, words))
+        facts.append({"label": template.label, "max_edits": max_edits, "alphabet": alphabet, "spelling": spelling})
         shape = (number, len(words), max_edits, min_votes)
         grams += [(*shape, offset, words[offset : offset + size]) for offset in range(len(words) - size + 1)]
     hashed = from_rows(spark, grams, _RUN).withColumn("gram", F.xxhash64(F.size("run"), "run")).drop("run")
-    return from_rows(spark, facts, _TEMPLATE), hashed, {len(gram[-1]) for gram in grams}
+    return F.from_json(F.lit(json.dumps(facts)), _FACTS), hashed, {len(gram[-1]) for gram in grams}
 
 
 def _rolling_grams(texts: DataFrame, sizes: set[int]) -> DataFrame:
@@ -89,17 +94,18 @@ def _candidate_spans(hits: DataFrame) -> DataFrame:
     return peaks.select("key", "template", F.expr("greatest(start, 0) AS start"), F.expr("final + size AS end"))
 
 
-def _verified(span: Column) -> Column:
+def _verified(span: Column, template: Column) -> Column:
     """A candidate as a match with its ``score``, or null if it takes too many edits."""
-    words, size = F.col("words"), F.length(span["spelling"])
+    words, size = F.col("words"), F.length(template["spelling"])
     end = F.least(span["end"], F.size(words))
 
     def letter(position: Column) -> Column:
-        return F.coalesce(F.try_element_at(span["alphabet"], _lower(F.get(words, position))), F.lit(" "))
+        return F.coalesce(F.try_element_at(template["alphabet"], _lower(F.get(words, position))), F.lit(" "))
 
-    edits = F.levenshtein(F.array_join(F.transform(F.sequence(span["start"], end - 1), letter), ""), span["spelling"])
-    fields = [span["start"], end - span["start"], span["template"], span["label"]]
-    return bind(edits, lambda n: F.when(n <= span["max_edits"], F.struct(*fields, 1 - n / size).cast(_MATCH)))
+    spelling = F.array_join(F.transform(F.sequence(span["start"], end - 1), letter), "")
+    edits = F.levenshtein(spelling, template["spelling"])
+    fields = [span["start"], end - span["start"], span["template"], template["label"]]
+    return bind(edits, lambda n: F.when(n <= template["max_edits"], F.struct(*fields, 1 - n / size).cast(_MATCH)))
 
 
 def scan_licenses(
@@ -123,9 +129,9 @@ def scan_licenses(
     rows = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
     texts = rows.withColumn("key", F.struct(F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")))
     hits = _rolling_grams(texts, sizes).join(lookup_side(grams), "gram")
-    spans = _candidate_spans(hits).distinct().join(lookup_side(facts), "template")
-    fields = ("start", "end", "template", "label", "max_edits", "alphabet", "spelling")
-    candidates = lookup_side(spans.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("spans")))
+    spans = F.collect_set(F.struct("start", "end", "template")).alias("spans")
+    candidates = lookup_side(_candidate_spans(hits).groupBy("key").agg(spans))
     joined = evaluate_once(texts.join(candidates, "key", "left"), "words", _words(F.col("text")))
-    matches = F.coalesce(F.sort_array(F.array_compact(F.transform("spans", _verified))), F.array())
+    verified = F.transform("spans", lambda span: _verified(span, facts[span["template"]]))
+    matches = F.coalesce(F.sort_array(F.array_compact(verified)), F.array())
     return joined.select("id", F.size("words").cast("bigint"), matches).toDF(id_column, "n_words", "matches")

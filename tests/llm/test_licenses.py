@@ -7,6 +7,7 @@ import pytest
 from gaugeworks.llm.license_templates import NOTICES, Template
 from gaugeworks.llm.licenses import scan_licenses
 from gaugeworks.llm.queries import license_findings
+from gaugeworks.plans import skew
 from tests.comparison import assert_rows, physical_plan
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.llm.plain import ascii_lower
@@ -64,6 +65,16 @@ def test_a_notice_cut_off_at_either_end_of_a_text_is_found(cluttered):
     assert_rows(found, [(0, [(0, 18, 0, "made-up", 0.9)]), (1, [(0, 17, 0, "made-up", 0.85)])])
 
 
+def test_candidates_do_not_carry_their_templates_and_may_outgrow_a_broadcast(cluttered, monkeypatch, like_a_cluster):
+    notice = max(NOTICES, key=lambda template: len(template.text))
+    docs = cluttered(documents([f"{prose(n, 5)} {notice.text}" for n in range(100)]))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100 * 200)
+    broadcast = scan_licenses(docs, [notice])
+    assert not re.search("SortMergeJoin|from_json", physical_plan(broadcast))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    assert_rows(scan_licenses(docs, [notice]).where("size(matches) = 1"), broadcast)
+
+
 def test_a_template_too_loose_for_the_runs_is_refused(cluttered):
     with pytest.raises(ValueError, match="cannot find every match"):
         scan_licenses(cluttered([]), [Template("made-up", "one two three four", 0.5)])
