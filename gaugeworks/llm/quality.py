@@ -70,7 +70,8 @@ class Policy:
 
     Texts of fewer than ``min_words``, or with more than ``max_repeat_percent`` of their words in
     repeated windows, fail outright and stay out of the sketches. A group of fewer than
-    ``min_group_size`` other documents borrows the sketch of the next wider group.
+    ``min_group_size`` other documents borrows the sketch of the next wider group. At most
+    ``sketch_tasks`` tasks share the rows, which bounds the sketches that one task has to merge.
     """
 
     rules: Sequence[Rule] = RULES
@@ -79,6 +80,7 @@ class Policy:
     max_repeat_percent: int = 20
     min_group_size: int = 30
     sketch_accuracy: int = 10_000
+    sketch_tasks: int = 1024
 
 
 def _repeated_words(words: Column) -> Column:
@@ -130,7 +132,8 @@ def _with_quartiles(counted: DataFrame, groups: list[str], policy: Policy) -> Da
     ]
     names = F.array(*[F.col(name).cast("string") for name in groups]).cast("array<string>")
     scopes = {depth: F.slice(names, 1, depth) for depth in range(len(groups), -1, -1)}
-    members = counted.where(~F.col("base_failed")).withColumn("scope", F.explode(F.array(*scopes.values())))
+    passed = counted.where(~F.col("base_failed")).coalesce(policy.sketch_tasks)
+    members = passed.withColumn("scope", F.explode(F.array(*scopes.values())))
     summaries = members.groupBy("scope").agg(F.count("*").alias("size"), F.struct(*sketches).alias("quartiles"))
     is_corpus = F.size("scope") == 0
     usable = lookup_side(summaries.where((F.col("size") >= policy.min_group_size) | is_corpus).drop("size"))

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from gaugeworks.llm.quality import judge_quality, keep_good_documents, with_counts
+from gaugeworks.llm.quality import Policy, judge_quality, keep_good_documents, with_counts
 from gaugeworks.llm.queries import quality_verdicts
 from tests.comparison import assert_rows, physical_plan
 from tests.llm.corpus import documents, odd_documents, prose
@@ -58,6 +58,11 @@ def test_cutoffs_follow_the_group_and_small_groups_borrow_those_of_their_languag
     assert all(verdict.kept for verdict in verdicts[7:])
 
 
+def test_fewer_sketching_tasks_still_see_every_document(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").repartition(8)
+    assert_rows(judge_quality(docs, policy=Policy(sketch_tasks=2)), judge_quality(docs))
+
+
 def test_filtering_keeps_whole_rows_and_judges_a_repeated_id_apart(cluttered):
     good = documents([prose(n, 100) for n in range(20)]) + odd_documents()[-5:-1]
     bad = [(0, with_symbols(prose("junk", 100)), "en", "a", 0), (None, "short", None, None, None)]
