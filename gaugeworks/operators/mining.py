@@ -9,13 +9,15 @@ import math
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.plans.shaping import shuffle_partitions, spread
-from gaugeworks.plans.skew import splittable
+from gaugeworks.plans.skew import lookup_side, splittable
 from gaugeworks.plans.workspace import freeze
 
+LONG_SEQUENCE_STEPS = 10_000
+
 
 def _with_frequent_items(df: DataFrame, owner: str, item: str, min_support: float) -> tuple[DataFrame, int]:
     """The distinct rows whose item is frequent, and the number of owners that makes a pattern frequent."""
@@ -51,17 +53,45 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.8) -> DataF
     return confident.withColumn("confidence", F.col("freq") / F.col("antecedent_freq")).drop("antecedent_freq")
 
 
+def without_redundant_steps(steps: DataFrame, max_steps: int) -> DataFrame:
+    """Fewer ``(owner, step, items)`` rows, in which every owner has the same patterns of up to ``max_steps`` sets.
+
+    Matching a pattern as early as possible lands on a step only if its set is new since the step
+    matched before it. Such steps are few however long the sequence is, and each stretch of a
+    sequence can be thinned by itself, so no task needs all steps of an owner.
+    """
+    stretches = steps.repartitionByRange("owner", "step").withColumn("stretch", F.spark_partition_id())
+    same_set = Window.partitionBy("owner", "stretch", "items").orderBy("step")
+    before = Window.partitionBy("owner", "stretch").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    marked = stretches.repartition("owner", "stretch").withColumn("last_seen", F.lag("step").over(same_set))
+    marked = marked.withColumn("needed", F.isnull("last_seen"))
+    for _ in range(max_steps - 1):
+        last_needed = F.max(F.when(F.col("needed"), F.col("step"))).over(before)
+        marked = marked.withColumn("needed", F.col("needed") | (last_needed >= F.col("last_seen")))
+    return marked.where("needed").select(steps.columns)
+
+
+def _with_long_sequences_thinned(steps: DataFrame, max_steps: int) -> DataFrame:
+    busy = lookup_side(steps.groupBy("owner").count().where(F.col("count") > LONG_SEQUENCE_STEPS))
+    if busy.isEmpty():
+        return steps
+    thinned = without_redundant_steps(steps.join(busy, "owner", "left_semi"), max_steps)
+    return steps.join(busy, "owner", "left_anti").union(thinned)
+
+
 def sequential_patterns(
     df: DataFrame, owner: str, step: str, item: str, min_support: float = 0.5, max_items: int = 5
 ) -> DataFrame:
     """Every ``sequence`` of item sets that at least that share of the owners goes through, and its ``freq``.
 
-    An owner's items with the same ``step`` form one set, and the sets follow by rising step.
+    An owner's items with the same ``step`` form one set, and the sets follow by rising step. A very
+    long sequence is gathered :func:`without_redundant_steps`, which changes no result.
     """
     rows, min_count = _with_frequent_items(df.select(owner, step, item), owner, item, min_support)
-    steps = rows.groupBy(owner, step).agg(F.collect_list(item).alias("items"))
-    in_order = F.sort_array(F.collect_list(F.struct(step, "items")))["items"]
-    sequences = freeze(steps.groupBy(owner).agg(in_order.alias("sequence")).select("sequence"))
+    sets = rows.groupBy(owner, step).agg(F.sort_array(F.collect_list(item))).toDF("owner", "step", "items")
+    steps = _with_long_sequences_thinned(freeze(sets), max_items)
+    in_order = F.sort_array(F.collect_list(F.struct("step", "items")))["items"]
+    sequences = freeze(steps.groupBy("owner").agg(in_order.alias("sequence")).select("sequence"))
     miner = PrefixSpan(minSupport=_support_for(min_count, sequences), maxPatternLength=max_items)
     patterns = miner.findFrequentSequentialPatterns(spread(sequences))
     return patterns.withColumn("sequence", F.transform("sequence", lambda items: F.sort_array(items)))

@@ -1,5 +1,7 @@
 """Pattern mining against growing and counting the patterns one by one."""
 
+import itertools
+import random
 from collections import defaultdict
 
 from gaugeworks.jobs import clickstream
@@ -7,9 +9,9 @@ from gaugeworks.operators import mining
 from tests.comparison import assert_rows
 
 
-def _supports(sequence: list[set], pattern: tuple) -> bool:
+def _supports(sequence: list, pattern: tuple) -> bool:
     steps = iter(sequence)
-    return all(any(step.issuperset(wanted) for step in steps) for wanted in pattern)
+    return all(any(set(wanted).issubset(step) for step in steps) for wanted in pattern)
 
 
 def test_sequential_patterns(spark, tables, records):
@@ -32,6 +34,26 @@ def test_sequential_patterns(spark, tables, records):
     assert_rows(clickstream.sequential_patterns(spark, tables), expected)
 
 
+def test_thinning_keeps_every_pattern_and_little_of_a_long_sequence(frame, like_a_cluster):
+    draw, sets = random.Random(0), [["a"], ["b"], ["a", "b"], ["c"]]
+    sequences = [draw.choices(sets, [60, 8, 2, 1], k=length) for length in [20_000, *range(1, 120)]]
+    rows = [(owner, step, items) for owner, sequence in enumerate(sequences) for step, items in enumerate(sequence)]
+    kept = mining.without_redundant_steps(frame("owner int, step int, items array<string>", *rows), 3).collect()
+    thinned = [[row.items for row in own] for _, own in itertools.groupby(sorted(kept), lambda row: row.owner)]
+    assert len(thinned[0]) < 200
+    for pattern in itertools.chain(*[itertools.product(sets, repeat=length) for length in (1, 2, 3)]):
+        assert [_supports(sequence, pattern) for sequence in thinned] == [_supports(one, pattern) for one in sequences]
+
+
+def test_long_sequences_give_the_same_patterns_once_thinned(frame, monkeypatch):
+    visits = ["a" * 40 + "b" * 40 + "ac", "ab" * 50 + "c", "cba", "abac"]
+    rows = [(user, minute, page) for user, pages in enumerate(visits) for minute, page in enumerate(pages)]
+    views = frame("user int, minute int, page string", *rows)
+    whole = mining.sequential_patterns(views, "user", "minute", "page")
+    monkeypatch.setattr(mining, "LONG_SEQUENCE_STEPS", 10)
+    assert_rows(mining.sequential_patterns(views, "user", "minute", "page"), whole)
+
+
 def test_exactly_the_minimum_support_is_frequent(frame):
     rows = [(user, item) for user in range(3) for item in "aab"] + [(user, f"own {user}") for user in range(15)]
     assert_rows(
