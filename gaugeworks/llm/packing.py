@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from gaugeworks.llm.support.arrays import binary_array, factorize, list_array, offsets_of, owner, ranges
-from gaugeworks.llm.support.blocks import Batches, portions
+from gaugeworks.llm.support.blocks import Batches, limit_arrow_batches, portions
 from gaugeworks.llm.support.rows import text_or_empty
 from gaugeworks.llm.support.shards import range_sharded
 from gaugeworks.llm.support.word_cache import WordCache
@@ -208,11 +208,14 @@ def pack_documents(
     text. Other columns are ignored, and no rows give no pieces.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    limit_arrow_batches(docs.sparkSession)
 
     def pack(batches: Batches) -> Batches:
         reader, still_open, sequence = _Reader(definition, end_id), None, TaskContext.get().partitionId() << 32
         for rows, more in itertools.pairwise(itertools.chain(portions(batches, portion_bytes), [None])):
             stream = reader.read(rows) if still_open is None else still_open + reader.read(rows)
+            # Arrow's allocator would hold on to what splitting the text took, although NumPy cannot use it.
+            pa.default_memory_pool().release_unused()
             cuts = stream.cuts(rules, goes_on=more is not None)
             if more is not None:
                 cuts, still_open = cuts[:-1], stream.rest(cuts[-2])

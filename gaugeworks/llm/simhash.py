@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.support.arrays import factorize, offsets_of, ranges, runs
-from gaugeworks.llm.support.blocks import Batches, portions
+from gaugeworks.llm.support.blocks import Batches, limit_arrow_batches, portions
 from gaugeworks.llm.support.linking import TILE, Forest, component_ids, tiled
 from gaugeworks.llm.support.rows import text_or_empty, wrapped
 from gaugeworks.plans.shaping import partitions_for
@@ -229,6 +229,7 @@ def _groups(docs: DataFrame, key: Column, text: str, shingle: int, max_distance:
             values = np.fromiter((fingerprint(text.as_py(), shingle) for text in batch["text"]), np.uint64)
             yield pa.record_batch({"id": batch["id"], "node": values.view(np.int64)})
 
+    limit_arrow_batches(docs.sparkSession)
     rows = docs.select(key.alias("id"), text_or_empty(text).cast("binary").alias("text"))
     schema = rows.select("id", F.lit(None).cast("bigint").alias("node")).schema
     signed = store(rows.mapInArrow(sign, schema), "fingerprints")

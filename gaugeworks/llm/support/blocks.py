@@ -6,15 +6,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.llm.support.arrays import offsets_of, runs
 
 ROW_BYTES = 32
+BATCH_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of about ``BATCH_BYTES``, unless the user has chosen a size.
+
+    By default a batch holds thousands of whole texts, and several copies of it lie outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def portions(
     batches: Iterable[pa.RecordBatch], size: int, text: str | None = "text", key: str | None = None
 ) -> Batches:
@@ -54,6 +66,7 @@ def into_blocks(df: DataFrame, size: int) -> DataFrame:
                 writer.write_batch(rows)
             yield pa.record_batch({"block": [number], "rows": [sink.getvalue().to_pybytes()]})
 
+    limit_arrow_batches(df.sparkSession)
     return df.mapInArrow(compress, "block bigint, rows binary")
 
 
