@@ -1,6 +1,6 @@
 """A Spark session with the settings the jobs run best under.
 
-The jobs work with any session: they change no setting and do not depend on its time zone.
+The jobs work with any session: they change no setting that affects results and do not depend on its time zone.
 """
 
 from collections.abc import Mapping
