@@ -9,12 +9,15 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.plans.shaping import shuffle_partitions
-from gaugeworks.plans.skew import crowded_among, crowded_keys, lookup_side, tiled_join, with_part
-from gaugeworks.plans.workspace import freeze
+from gaugeworks.plans.shaping import partitions_to_hold, shuffle_partitions
+from gaugeworks.plans.skew import crowded_keys, crowded_sides, exceeds_tile, tiled_join, with_part
+from gaugeworks.plans.workspace import store
+
+_KEYS_PER_TASK = 3_000_000
+_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,15 @@ class Sides:
 
         return renamed(self.left, "_a"), renamed(self.left if self.right is None else self.right, "_b")
 
+    @property
+    def right_number(self) -> int:
+        """The number of the input that the second row of a pair comes from; the first comes from 0."""
+        return 0 if self.right is None else 1
+
+    def numbered(self) -> "Sides":
+        """Each input with its number as ``side``."""
+        return Sides(self.left.withColumn("side", F.lit(0)), self.right and self.right.withColumn("side", F.lit(1)))
+
     def together(self, *columns: str) -> DataFrame:
         """These columns of all inputs in one table."""
         chosen = self.map(lambda df: df.select(*columns))
@@ -72,31 +84,46 @@ def bundle_copies(df: DataFrame) -> DataFrame:
 
 def meet(sides: Sides, keep: Column) -> DataFrame:
     """The pairs of rows that share a ``bucket`` and satisfy ``keep``, with suffixed columns."""
-    crowded = crowded_keys(sides.together("bucket"), "bucket")
-    return tiled_join(*sides.suffixed(), "bucket", ("id_a", "id_b"), keep, crowded)
+    left, right = sides.suffixed()
+    return tiled_join(left, right, "bucket", ("id_a", "id_b"), keep, crowded_sides(left, right, "bucket"))
+
+
+def _shared_buckets(rows: DataFrame) -> DataFrame:
+    """Each ``bucket`` among a row's ``keys`` that holds another row too, with its ``count`` of rows."""
+    partitions = partitions_to_hold(rows.sparkSession, rows.agg(F.sum(F.size("keys"))).first()[0], _KEYS_PER_TASK)
+    entries = rows.withColumn("bucket", F.explode("keys")).drop("keys").repartition(partitions, "bucket")
+    counted = entries.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+    return store(counted.where("count > 1"), "buckets")
 
 
 def meet_in_any_table(sides: Sides, keep: Column, *more: Column | str) -> DataFrame:
     """Like :func:`meet`, for rows whose ``keys`` name one bucket in each of several hash tables.
 
-    Each pair comes once, as its two ids and ``more``. Near copies would meet in almost every table,
-    so a meeting is skipped if the pair also met in the table before. That never skips a first
-    meeting, and leaves few repeats to shuffle. Most buckets hold one row; they are found by
-    counting bare keys, and their rows never enter the join.
+    Each pair comes once, as its two ids and ``more``. Most buckets hold one row; they are found by
+    shuffling bare keys, and a row is copied only to the buckets that it shares. Near copies would
+    meet in almost every table, so a meeting is skipped if the shared bucket just before it is the
+    same for both rows. That never skips a first meeting, and leaves few repeats to shuffle.
     """
-
-    def per_table(df: DataFrame) -> DataFrame:
-        placed = df.select("*", F.posexplode("keys").alias("table", "bucket"))
-        return placed.withColumn("before", F.get("keys", F.col("table") - 1)).drop("keys", "table")
-
-    entries = sides.map(per_table)
-    sizes = freeze(entries.together("bucket").groupBy("bucket").count().where("count > 1"))
-    shared = lookup_side(sizes.select("bucket"))
-    left, right = entries.map(lambda df: df.join(shared, "bucket", "left_semi")).suffixed()
-    is_fresh = F.col("before_a").isNull() | (F.col("before_a") != F.col("before_b"))
-    met = tiled_join(left, right, "bucket", ("id_a", "id_b"), is_fresh & keep, crowded_among(sizes))
-    pairs = met.select("id_a", "id_b", *more)
-    return pairs.repartition(shuffle_partitions(met.sparkSession), "id_a", "id_b").distinct()
+    rows = sides.numbered().map(lambda df: df.withColumn("owner", F.xxhash64("side", "id", "keys")))
+    shared = _shared_buckets(rows.together("side", "owner", "keys"))
+    partitions = partitions_to_hold(shared.sparkSession, shared.count(), _ROWS_PER_TASK)
+    before = F.lag("bucket").over(Window.partitionBy("owner").orderBy("bucket"))
+    visits = shared.drop("side").repartition(partitions, "owner").withColumn("before", before).hint("merge")
+    entries = rows.map(lambda df: df.drop("side", "keys").repartition(partitions, "owner").join(visits, "owner"))
+    is_fresh = F.col("before_a").isNull() | ~F.col("before_a").eqNullSafe(F.col("before_b"))
+
+    def pairs_in(chosen: Column, tiles: DataFrame | None) -> DataFrame:
+        left, right = entries.map(lambda df: df.where(chosen).drop("owner", "count")).suffixed()
+        met = tiled_join(left, right, "bucket", ("id_a", "id_b"), is_fresh & keep, tiles, partitions)
+        return met.select("id_a", "id_b", *more)
+
+    # Without tiles, both sides of a self-join read the same shuffle.
+    is_crowded = exceeds_tile("count")
+    pairs = pairs_in(~is_crowded, None)
+    crowds = [shared.where(is_crowded & (F.col("side") == side)) for side in (0, sides.right_number)]
+    if (crowded := crowded_sides(*crowds, "bucket")) is not None:
+        pairs = pairs.union(pairs_in(is_crowded, crowded))
+    return pairs.repartition(partitions, "id_b").distinct()
 
 
 def expand(pairs: DataFrame, bundles: Sides) -> DataFrame:
