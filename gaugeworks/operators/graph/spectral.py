@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import is_finite
+from gaugeworks.operators.graph.affinities import levelled_scores
 from gaugeworks.operators.graph.links import both_directions, is_loop, laid_out, repeat
-from gaugeworks.operators.similarity import pairwise_affinity
 from gaugeworks.plans.skew import splittable
 from gaugeworks.plans.workspace import freeze
 
@@ -96,10 +96,6 @@ def affinity_clusters(
     Equal vectors keep equal scores, so they form one vertex whose edges weigh as much as all their
     copies. A large group of copies thus adds no edges.
     """
-    distinct = freeze(points.groupBy("value").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    pairs = both_directions(pairwise_affinity(distinct, width, min_affinity).toDF("src", "dst", "affinity"))
-    between = pairs.join(distinct.selectExpr("id AS src", "copies"), "src")
-    within = distinct.where("copies > 1").selectExpr("id", "id", "double(copies - 1)")
-    scores = _levelled(between.selectExpr("src", "dst", "affinity * copies AS weight").union(within), iterations)
-    by_value = splittable(distinct.join(scores, "id").select("value", "score"))
+    distinct = freeze(points.groupBy("value").agg(F.count("*").alias("copies")))
+    by_value = splittable(levelled_scores(distinct, width, iterations, min_affinity))
     return _clustered(freeze(points.join(by_value, "value", "left").select("id", "score")), k)

@@ -14,10 +14,13 @@ from gaugeworks.operators.ordering import top_k
 from gaugeworks.operators.similarity.buckets import Sides, bundle_copies, expand, meet, meet_in_any_table, tries_needed
 from gaugeworks.operators.statistics import vector_summary
 from gaugeworks.plans.shaping import evaluate_once
-from gaugeworks.plans.workspace import freeze
+from gaugeworks.plans.skew import crowded_keys, with_part
+from gaugeworks.plans.workspace import freeze, store
 
 _GRID_AXES = 6
 _CELL_IN_RADII = 3.0
+# In a plane, cells have to be wider than that to hold enough vectors for a block.
+_FLAT_BLOCK_IN_RADII = 8.0
 _ROUNDING_MARGIN = 1e-6
 
 
@@ -62,16 +65,23 @@ def euclidean_lsh_join(
     return expand(hashing.close_pairs(bundles), bundles)
 
 
-def _places(axes: Sequence[int], radius: float) -> list[Column]:
-    """A vector's position on each axis, measured in cells; the nearest whole number is its cell."""
-    return [F.col("value")[axis] / (_CELL_IN_RADII * radius) for axis in axes]
+def _widest_axes(vectors: DataFrame, radius: float) -> list[int]:
+    widest = vector_summary(vectors, "value").orderBy(F.desc("variance"), "slot").take(_GRID_AXES)
+    return [each.slot for each in widest if each.variance > radius * radius / 4] or [0]
+
+
+def _places(axes: Sequence[int], radius: float, side: float = _CELL_IN_RADII) -> list[Column]:
+    """A vector's position on each axis, measured in cells of ``side`` radii; the nearest whole number is its cell."""
+    return [F.col("value")[axis] / (side * radius) for axis in axes]
 
 
 def _at_home(bundles: DataFrame, places: Sequence[Column]) -> DataFrame:
     return bundles.withColumn("bucket", F.xxhash64(*map(F.rint, places)))
 
 
-def _visiting(bundles: DataFrame, places: Sequence[Column], upward_only: bool) -> DataFrame:
+def _visiting(
+    bundles: DataFrame, places: Sequence[Column], upward_only: bool, side: float = _CELL_IN_RADII
+) -> DataFrame:
     """Each vector in its own cell and in the neighbouring ones that its ball reaches."""
     off_centre = {f"_off{bit}": place - F.rint(place) for bit, place in enumerate(places)}
     # Bit i of _moves says whether a visit crosses the nearer wall of axis i.
@@ -79,7 +89,7 @@ def _visiting(bundles: DataFrame, places: Sequence[Column], upward_only: bool) -
     crosses = {name: F.getbit("_moves", F.lit(bit)) for bit, name in enumerate(off_centre)}
     steps = [crossing * F.signum(name) for name, crossing in crosses.items()]
     to_walls = [crossing * (0.5 - F.abs(name)) for name, crossing in crosses.items()]
-    wanted = sum(gap * gap for gap in to_walls) <= _CELL_IN_RADII**-2 + _ROUNDING_MARGIN
+    wanted = sum(gap * gap for gap in to_walls) <= side**-2 + _ROUNDING_MARGIN
     if upward_only:
         wanted &= sum(step * 2**bit for bit, step in enumerate(steps)) >= 0
     visited_cell = [F.rint(place) + step for place, step in zip(places, steps)]
@@ -100,8 +110,7 @@ def radius_join(left: DataFrame, right: DataFrame | None, width: int, radius: fl
     are enough to keep most vectors apart.
     """
     bundles = Sides(left, right).map(bundle_copies).map(freeze)
-    widest = vector_summary(bundles.left, "value").orderBy(F.desc("variance"), "slot").take(_GRID_AXES)
-    places = _places([each.slot for each in widest if each.variance > radius * radius / 4] or [0], radius)
+    places = _places(_widest_axes(bundles.left, radius), radius)
     visitors = _visiting(bundles.left, places, upward_only=right is None)
     hosts = _at_home(bundles.left if right is None else bundles.right, places)
     distance = F.sqrt(squared_distance("value_a", "value_b", width))
@@ -110,9 +119,35 @@ def radius_join(left: DataFrame, right: DataFrame | None, width: int, radius: fl
     return expand(near.withColumn("distance", distance), bundles)
 
 
+def neighbouring_blocks(points: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
+    """Rows with distinct vectors as the ``members`` of blocks, and the links ``(src, dst)`` between the blocks' ids.
+
+    A block is a cell of a grid, or a part of a crowded one. The blocks of any two vectors at most
+    ``radius`` apart are linked in both directions, and every block is linked to itself.
+    """
+    axes = _widest_axes(points, radius)
+    side = _FLAT_BLOCK_IN_RADII if len(axes) <= 2 else _CELL_IN_RADII
+    places = _places(axes, radius, side)
+    housed = _at_home(points, places)
+    if (crowded := crowded_keys(housed, "bucket")) is None:
+        parted = housed.withColumn("_part", F.lit(0))
+    else:
+        parted = with_part(housed, "bucket", crowded, "value", "_part")
+    members = F.sort_array(F.collect_list(F.struct(*points.columns))).alias("members")
+    blocks = store(parted.groupBy("bucket", F.xxhash64("bucket", "_part").alias("id")).agg(members), "blocks")
+    visits = _visiting(housed.selectExpr("value", "bucket AS home"), places, False, side).select("home", "bucket")
+    leaving = visits.distinct().join(blocks.selectExpr("bucket AS home", "id AS src"), "home")
+    return blocks.drop("bucket"), leaving.join(blocks.selectExpr("bucket", "id AS dst"), "bucket").select("src", "dst")
+
+
+def affinity_radius(min_affinity: float) -> float:
+    """A distance beyond which the Gaussian affinity is surely below the minimum."""
+    return math.sqrt(-2 * math.log(min_affinity)) + _ROUNDING_MARGIN
+
+
 def pairwise_affinity(points: DataFrame, width: int, min_affinity: float = 0.001) -> DataFrame:
     """Every pair of vectors whose Gaussian ``affinity``, ``exp(-distance² / 2)``, reaches the minimum."""
-    radius = math.sqrt(-2 * math.log(min_affinity)) + _ROUNDING_MARGIN
+    radius = affinity_radius(min_affinity)
     pairs = evaluate_once(radius_join(points, None, width, radius), "affinity", F.exp(-F.pow("distance", 2) / 2))
     return pairs.where(F.col("affinity") >= min_affinity).drop("distance")
 

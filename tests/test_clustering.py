@@ -8,6 +8,10 @@ import pytest
 from gaugeworks.jobs.points import clusters
 from gaugeworks.jobs.points.inputs import feature_rows
 from gaugeworks.learning.clustering import bisecting_kmeans, kmeans, kmeans_lloyd
+from gaugeworks.operators.graph import links
+from gaugeworks.operators.graph.spectral import affinity_clusters
+from gaugeworks.plans import skew
+from gaugeworks.plans.workspace import freeze
 from tests.comparison import assert_rows
 from tests.points import usable
 
@@ -79,6 +83,23 @@ def test_rings_come_apart_by_their_affinities(spark, tables, records, reports):
     assert reports["affinity_graph_clusters"] == [{"sizes": scored.cluster.value_counts().to_dict()}]
 
 
+@pytest.mark.parametrize("width", [2, 3])
+def test_a_dense_cloud_is_scored_without_storing_its_pairs(frame, monkeypatch, width):
+    stored = []
+    monkeypatch.setattr(skew, "ROWS_PER_TILE", 100)
+    monkeypatch.setattr(links, "freeze", lambda rows: stored.append(freeze(rows)) or stored[-1])
+    cloud = np.random.default_rng(0).normal(13.5, 1.5, (600, width))
+    places = np.vstack([cloud, cloud[:5], np.full((2, width), 500.0)])
+    affinity = np.exp(-np.square(places[:, None] - places).sum(axis=2) / 2) - np.eye(len(places))
+    affinity[affinity < 0.001] = 0
+    totals = affinity.sum(axis=1)
+    scores = affinity @ (affinity @ totals / totals) / totals
+    points = frame("id bigint, value array<double>", *enumerate(places.tolist()), (-1, [-500.0] * width))
+    found = affinity_clusters(points, width, k=1, iterations=2).select("id", "score")
+    assert_rows(found, [*enumerate((scores / scores.sum()).tolist()), (-1, None)], tolerance=1e-12)
+    assert max(rows.count() for rows in stored) < len(places)
+
+
 def test_lloyd(spark, tables, points):
     centres = points.x[:6]
     for iterations in range(1, 31):
