@@ -16,7 +16,7 @@ from gaugeworks.operators.graph.links import (
     vertices_of,
     with_self_loops,
 )
-from gaugeworks.plans.skew import broadcast_within_limit, crowded_keys, lookup_side, row_bytes, splittable, tiled_join
+from gaugeworks.plans.skew import broadcast_within_limit, crowded_sides, lookup_side, row_bytes, splittable, tiled_join
 from gaugeworks.plans.workspace import cached, freeze, store
 from gaugeworks.sources.files import from_rows
 
@@ -89,7 +89,7 @@ def shortest_paths(edges: DataFrame, source: int, max_iterations: int = 10_000)
 def extend_paths(first: DataFrame, rest: DataFrame) -> DataFrame:
     """Each path ``(src, dst, hops)`` of one table continued by each of the other; a hub's pairs are cut into tiles."""
     arriving, leaving = first.toDF("src", "via", "first"), rest.toDF("via", "dst", "rest")
-    hubs = crowded_keys(arriving.select("via").union(leaving.select("via")), "via")
+    hubs = crowded_sides(arriving, leaving, "via")
     joined = tiled_join(arriving, leaving, "via", ("src", "dst"), F.lit(True), hubs)
     return joined.selectExpr("src", "dst", "first + rest AS hops")
 

@@ -127,6 +127,16 @@ def test_the_paths_through_a_hub_are_made_by_many_tasks(frame, monkeypatch):
     assert paths.transitive_closure(star).count() == 3600 + 120
 
 
+def test_the_paths_into_a_hub_with_one_way_out_are_not_copied(frame, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TILE", 10)
+    arriving = frame("src int, dst int, hops int", *[(n, 0, 1) for n in range(1, 601)])
+    shuffled, repartition = [], type(arriving).repartition
+    monkeypatch.setattr(type(arriving), "repartition", lambda df, *by: shuffled.append(df) or repartition(df, *by))
+    extended = paths.extend_paths(arriving, frame("src int, dst int, hops int", (0, -1, 1)))
+    assert_rows(extended, [(n, -1, 2) for n in range(1, 601)])
+    assert [rows.count() for rows in shuffled] == [600, 60]
+
+
 def test_only_the_frontier_meets_the_edges(frame, monkeypatch):
     frontiers = []
     monkeypatch.setattr(paths, "broadcast_within_limit", lambda rows, _: frontiers.append(rows.count()) or rows)
