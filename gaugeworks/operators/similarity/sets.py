@@ -11,23 +11,18 @@ from pyspark.sql import functions as F
 
 from gaugeworks.operators.ordering import top_k
 from gaugeworks.operators.similarity.buckets import Sides, bundle_copies, expand, meet_in_any_table, tries_needed
-from gaugeworks.plans.shaping import evaluate_once
+from gaugeworks.operators.similarity.overlaps import close_among
 from gaugeworks.plans.skew import lookup_side
-from gaugeworks.plans.workspace import freeze
+from gaugeworks.plans.workspace import store
 from gaugeworks.sources.files import from_rows
 
 _SKETCH_WORDS = 3
 _SKETCH_BITS = 64 * _SKETCH_WORDS
+_DETAIL_WORDS = 9
 # Sets are hashed in blocks of about this many members, which stay in the processor's cache.
 _MEMBERS_PER_BLOCK = 1 << 15
 
 
-def _jaccard_distance(a: Column, b: Column) -> Column:
-    """The distance between two arrays without repeats."""
-    only_in_a = F.size(F.array_except(a, b))
-    return 1 - (F.size(a) - only_in_a) / (F.size(b) + only_in_a)
-
-
 def jaccard_neighbors(sets: DataFrame, probe: Sequence[str], k: int = 2) -> DataFrame:
     """The ``k`` non-empty sets of text nearest to the probe by Jaccard distance, from an exact scan."""
     wanted = [(member, True) for member in set(probe)]
@@ -73,11 +68,25 @@ def _signer(bands: int, length: int, seed: int) -> Callable[[str], Column]:
     return F.arrow_udf(sign, "array<bigint>")
 
 
+def _detailer(seed: int) -> Callable[[str], Column]:
+    """A function from sets to further words of their sketches, from hashes that the signature does not use."""
+    random = np.random.default_rng([seed, 1])
+    multipliers = random.integers(0, 2**32, 64 * _DETAIL_WORDS, np.uint32) | np.uint32(1)
+    mixers = random.integers(0, 2**64, 64 * _DETAIL_WORDS, np.uint64) | np.uint64(1)
+
+    def detail(sets: pa.Array) -> pa.Array:
+        words = np.packbits((_min_hashes(sets, multipliers) * mixers).view(np.int64) < 0, axis=1).view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * _DETAIL_WORDS, words.ravel())
+
+    return F.arrow_udf(detail, "array<bigint>")
+
+
 def _outlines(bundles: DataFrame) -> DataFrame:
     """Each bundle's band ``keys``, with just what is needed to dismiss a chance meeting."""
-    sketch = [F.col("signature")[word].alias(f"sketch{word}") for word in range(_SKETCH_WORDS)]
+    words = [F.col("signature")[n] for n in range(_SKETCH_WORDS)] + [F.col("detail")[n] for n in range(_DETAIL_WORDS)]
+    sketch = [word.alias(f"sketch{n}") for n, word in enumerate(words)]
     keys = F.slice("signature", _SKETCH_WORDS + 1, F.size("signature"))
-    return bundles.select("id", F.size("value").alias("size"), *sketch, keys.alias("keys"))
+    return store(bundles.select("id", F.size("value").alias("size"), *sketch, keys.alias("keys")), "outlines")
 
 
 def _sketch_test(similarity: float) -> tuple[int, float]:
@@ -92,25 +101,31 @@ def _sketch_test(similarity: float) -> tuple[int, float]:
     return most, sum(outcomes)
 
 
+def _differing_bits(n_words: int) -> Column:
+    return F.expr(" + ".join(f"bit_count(sketch{word}_a ^ sketch{word}_b)" for word in range(n_words)))
+
+
 def _may_reach(similarity: float) -> Column:
-    """Whether the sizes and sketches of two sets leave room for that similarity."""
+    """Whether the sizes and sketches of two sets leave room for that similarity.
+
+    The short sketch lets a fixed share of all unrelated pairs through. The whole one stops them, and
+    allows six standard deviations, so that it costs next to no recall.
+    """
     most_differing, _ = _sketch_test(similarity)
-    differing = sum(F.expr(f"bit_count(sketch{word}_a ^ sketch{word}_b)") for word in range(_SKETCH_WORDS))
+    n_words, chance = _SKETCH_WORDS + _DETAIL_WORDS, (1 - similarity) / 2
+    most_in_all = math.ceil(64 * n_words * chance + 6 * math.sqrt(64 * n_words * chance * (1 - chance)))
     sizes_allow = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
-    return sizes_allow & (differing <= most_differing)
+    return sizes_allow & (_differing_bits(_SKETCH_WORDS) <= most_differing) & (_differing_bits(n_words) <= most_in_all)
 
 
-def _hashed_members(df: DataFrame) -> DataFrame:
+def _bundled_members(df: DataFrame) -> DataFrame:
+    """The bundles of equal, non-empty sets of hashed members. Sets are large, so only likely copies are shuffled."""
     members = F.sort_array(F.array_distinct(F.transform("value", lambda member: F.xxhash64(member))))
-    return freeze(df.select("id", members.alias("value"))).where(F.size("value") > 0)
-
-
-def _with_sets(pairs: DataFrame, bundles: Sides) -> DataFrame:
-    """The pairs with both their sets. A few sets that occur in many pairs are broadcast."""
-    involved = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
-    needed = bundles.map(lambda df: lookup_side(df.drop("signature").join(involved, "id", "left_semi")))
-    sets_a, sets_b = needed.suffixed()
-    return pairs.join(sets_a, "id_a").join(sets_b, "id_b")
+    digest = F.when(F.size("value") > 0, F.xxhash64("value"))
+    hashed = store(df.select("id", members.alias("value")).withColumn("digest", digest), "sets").dropna(subset="digest")
+    repeated = lookup_side(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    lone = hashed.join(repeated, "digest", "left_anti").select("id", F.array("id").alias("ids"), "value")
+    return lone.union(store(bundle_copies(hashed.join(repeated, "digest", "left_semi")), "copies"))
 
 
 @dataclass(frozen=True)
@@ -141,17 +156,15 @@ class MinHashing:
         similarity = 1 - self.threshold
         bands = tries_needed(similarity**self.band_length, self.recall / _sketch_test(similarity)[1])
         signature = _signer(bands, self.band_length, self.seed)("value")
-        return bundle_copies(_hashed_members(sets)).withColumn("signature", signature)
+        return _bundled_members(sets).withColumns({"signature": signature, "detail": _detailer(self.seed)("value")})
 
     def close_pairs(self, bundles: Sides) -> DataFrame:
         """The pairs of signed bundles that are found, with their ``distance``.
 
-        Only ids, sizes and short sketches travel to the buckets; the sets are fetched for promising pairs.
+        Only ids, sizes and sketches travel to the buckets; the sets are fetched for promising pairs.
         """
         met = meet_in_any_table(bundles.map(_outlines), bundles.each_pair_once() & _may_reach(1 - self.threshold))
-        pairs = _with_sets(freeze(met), bundles)
-        measured = evaluate_once(pairs, "distance", _jaccard_distance(F.col("value_a"), F.col("value_b")))
-        return measured.where(F.col("distance") < self.threshold)
+        return close_among(met, bundles, self.threshold)
 
 
 def minhash_join(
@@ -164,5 +177,5 @@ def minhash_join(
 ) -> DataFrame:
     """The pairs of sets that :class:`MinHashing` finds."""
     hashing = MinHashing(threshold, recall, band_length, seed)
-    bundles = Sides(left, right).map(hashing.sign).map(freeze)
+    bundles = Sides(left, right).map(hashing.sign)
     return expand(hashing.close_pairs(bundles), bundles)
