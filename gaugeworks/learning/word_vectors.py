@@ -3,12 +3,14 @@
 Skip-gram implicitly factorises the pointwise mutual information of words and their neighbours
 (Levy and Goldberg, 2014). Here that matrix is counted and factorised directly. Each word's row of
 positive values is hashed, with random signs, into a sketch of fixed width, which preserves angles,
-and the sketches are projected onto their leading singular vectors. Every step is an aggregate or a
-join; only a square matrix of the sketch's width is collected, and the result is repeatable.
+and the sketches are projected onto their leading singular vectors. Only a square matrix of the sketch's
+width and the distinct frequencies of words are collected, and the result is repeatable.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,59 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numbers import ratio
 from gaugeworks.functions.text import terms
 from gaugeworks.functions.vectors import dot, dot_product
+from gaugeworks.learning.batches import grouped, in_blocks, pack, run_starts, unpack
+from gaugeworks.learning.cooccurrence import SKETCH_WIDTH, TERMS_PER_BLOCK, word_sketches
 from gaugeworks.learning.fitting import NoTrainingData
 from gaugeworks.operators.aggregates import count_by
-from gaugeworks.operators.graph.links import both_directions
 from gaugeworks.operators.matrix import gram
 from gaugeworks.operators.ordering import top_k
-from gaugeworks.plans.skew import lookup_side
+from gaugeworks.plans.shaping import shuffle_partitions
 from gaugeworks.plans.workspace import store
 
-SKETCH_WIDTH = 256
+SHARD_BYTES = 96 << 20
+
+
+def _keyed(texts: DataFrame, *kept: str) -> DataFrame:
+    keys = F.transform(terms("text"), lambda word: F.xxhash64(word))
+    return texts.select(*kept, F.coalesce(keys, F.array()).alias("keys"))
+
+
+def _postings(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block of texts and ``shard``: the distinct ``keys``, and how often each occurs in which of the ``ids``."""
+    for block in in_blocks(batches, "keys", TERMS_PER_BLOCK):
+        # A text without terms gets one that has no vector, so that it is still answered.
+        offsets = block["keys"].offsets.to_numpy()
+        lengths = np.diff(offsets)
+        filled = np.insert(block["keys"].flatten().to_numpy(), offsets[1:][lengths == 0] - offsets[0], 0)
+        encoded, owners = pa.array(filled).dictionary_encode(), np.repeat(np.arange(len(block)), lengths.clip(1))
+        found, counts = np.unique(encoded.indices.to_numpy() * np.int64(len(block)) + owners, return_counts=True)
+        (words, owners), keys = np.divmod(found, len(block)), encoded.dictionary.to_numpy()
+        for shard, own in grouped((keys % n_shards)[words]):
+            present, places = np.unique(owners[own], return_inverse=True)
+            ids = pa.ListArray.from_arrays([0, len(present)], block["id"].take(present))
+            packed = pack(np.diff(words[own], prepend=words[own[0]]) > 0, places, counts[own])
+            distinct = keys[words[own][run_starts(words[own])]]
+            yield pa.record_batch({"shard": [shard], "keys": [distinct], "ids": ids, "postings": [packed]})
+
+
+def _shard_sums(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``id`` with its ``n`` terms in a shard and the ``total`` of their vectors, which come first, by key."""
+    held_keys, held_vectors = [np.empty(0, np.int64)], [np.zeros((1, size))]
+    for batch in batches:
+        n_words = batch["postings"].null_count
+        if n_words:
+            held_keys.append(batch["key"][:n_words].to_numpy())
+            held_vectors.append(batch["vector"][:n_words].flatten().to_numpy().reshape(-1, size))
+        if n_words < len(batch) and len(held_keys) > 1:
+            held_keys, held_vectors = [np.concatenate(held_keys)], [np.concatenate(held_vectors)]
+        for keys, ids, packed in zip(*(batch[name][n_words:] for name in ("keys", "ids", "postings"))):
+            before, after = (held_keys[0].searchsorted(keys.values.to_numpy(), side) for side in ("left", "right"))
+            slots = held_vectors[0][np.where(before < after, after, 0)].T.copy()
+            steps, places, counts = unpack(packed.as_py(), 3)
+            words, counts = np.cumsum(steps), counts.astype(float)
+            totals = np.column_stack([np.bincount(places, slot[words] * counts) for slot in slots])
+            lists = pa.ListArray.from_arrays(np.arange(len(totals) + 1, dtype=np.int32) * size, totals.ravel())
+            yield pa.record_batch({"id": ids.values, "n": np.bincount(places, counts), "total": lists})
 
 
 @dataclass(frozen=True)
@@ -55,12 +101,24 @@ class WordVectors:
         return top_k(scored, [F.desc(F.round("similarity", 9)), "word"], k)
 
     def text_means(self, texts: DataFrame) -> DataFrame:
-        """Each ``id`` with the mean ``vector`` of the terms of its ``text``, where an unknown term counts as zeros."""
-        size = self.words.select(F.size("vector")).first()[0]
-        occurrences = texts.select("id", F.explode_outer(terms("text")).alias("word"))
-        known = occurrences.join(lookup_side(self.words), "word", "left")
-        means = [F.avg(F.coalesce(F.get("vector", slot), F.lit(0.0))) for slot in range(size)]
-        return known.groupBy("id").agg(F.array(*means).alias("vector"))
+        """Each ``id`` with the mean ``vector`` of the terms of its ``text``, where an unknown term counts as zeros.
+
+        The vectors lie in shards, by the 64-bit hashes of their words. The texts send their term
+        counts there and get one sum back from each, so no vector is copied to where its word occurs.
+        """
+        spark, size = texts.sparkSession, self.words.select(F.size("vector")).first()[0]
+        n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(self.words.count() * size * 8 / SHARD_BYTES))
+        id_type = texts.schema["id"].dataType.simpleString()
+        schema = f"shard bigint, keys array<bigint>, ids array<{id_type}>, postings binary"
+        postings = _keyed(texts, "id").mapInArrow(partial(_postings, n_shards), schema)
+        vectors = self.words.selectExpr("xxhash64(word) AS key", f"pmod(xxhash64(word), {n_shards}) AS shard", "vector")
+        both = vectors.unionByName(postings, allowMissingColumns=True)
+        shards = both.repartitionById(n_shards, F.col("shard").cast("int"))
+        sums = shards.sortWithinPartitions(F.asc_nulls_last("key")).mapInArrow(
+            partial(_shard_sums, size), f"id {id_type}, n double, total array<double>"
+        )
+        means = [F.sum(F.col("total")[slot]) / F.sum("n") for slot in range(size)]
+        return sums.repartition(shuffle_partitions(spark), "id").groupBy("id").agg(F.array(*means).alias("vector"))
 
 
 def count_words(texts: DataFrame, min_count: int = 5) -> DataFrame:
@@ -72,20 +130,6 @@ def count_words(texts: DataFrame, min_count: int = 5) -> DataFrame:
     return vocabulary
 
 
-def _associations(texts: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
-    """The positive mutual ``information`` of the hashed words ``src`` and ``dst``, for both orders."""
-    keyed = texts.select(F.transform(terms("text"), lambda word: F.xxhash64(word)).alias("keys"))
-    later = [F.slice("keys", step + 1, F.size("keys")).alias(f"at_{step}") for step in range(window + 1)]
-    neighbour = F.explode(F.array(*[f"at_{step}" for step in range(1, window + 1)])).alias("other")
-    pairs = keyed.select(F.inline(F.arrays_zip(*later))).select("at_0", neighbour).dropna()
-    counts = lookup_side(vocabulary.select(F.xxhash64("word").alias("key"), "n"))
-    known = pairs.join(counts.toDF("at_0", "n_own"), "at_0").join(counts.toDF("other", "n_other"), "other")
-    ends = [F.least("at_0", "other").alias("src"), F.greatest("at_0", "other").alias("dst")]
-    by_chance = F.max(F.col("n_own").cast("double") * F.col("n_other")) * 2 * window
-    information = F.log(F.count("*") * float(vocabulary.agg(F.sum("n")).first()[0]) / by_chance)
-    return both_directions(known.groupBy(*ends).agg(information.alias("information")).where("information > 0"))
-
-
 def _projector(basis: np.ndarray) -> Callable[[str, str], Column]:
     """A function from the slots and values of sparse sketches to their unit vectors, times ``basis``."""
 
@@ -106,13 +150,8 @@ def learn_word_vectors(texts: DataFrame, vocabulary: DataFrame, size: int = 32,
     """
     if not 1 <= size <= SKETCH_WIDTH:
         raise ValueError(f"size must lie between 1 and {SKETCH_WIDTH}, not {size}")
-    signed = F.when(F.col("dst") < 0, -F.col("information")).otherwise(F.col("information"))
-    slot = F.pmod("dst", F.lit(SKETCH_WIDTH)).cast("int").alias("slot")
-    cells = _associations(texts, vocabulary, window).groupBy("src", slot).agg(F.sum(signed).alias("value"))
-    sketches = store(cells.groupBy("src").agg(F.collect_list(F.struct("slot", "value")).alias("cells")), "sketches")
-    products = gram(sketches, _projector(np.eye(SKETCH_WIDTH))("cells.slot", "cells.value"), SKETCH_WIDTH)
+    sketches = word_sketches(_keyed(texts), vocabulary, window)
+    products = gram(sketches, _projector(np.eye(SKETCH_WIDTH))("slots", "values"), SKETCH_WIDTH)
     basis = np.linalg.eigh(products)[1][:, ::-1][:, :size]
     basis *= np.sign(basis[np.abs(basis).argmax(axis=0), np.arange(size)])
-    vectors = sketches.select("src", _projector(basis)("cells.slot", "cells.value").alias("vector"))
-    named = vocabulary.join(vectors, F.xxhash64("word") == F.col("src"), "left")
-    return WordVectors(named.select("word", F.coalesce("vector", F.array_repeat(F.lit(0.0), size)).alias("vector")))
+    return WordVectors(sketches.select("word", _projector(basis)("slots", "values").alias("vector")))
