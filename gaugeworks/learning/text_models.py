@@ -1,9 +1,11 @@
 """Models of raw text. Rows have a unique ``id`` and a non-null ``text``."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, LDAModel
@@ -13,12 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.vectors import dot_product, sparse_entries
+from gaugeworks.learning.batches import in_blocks
 from gaugeworks.learning.classification import with_class_count
 from gaugeworks.learning.fitting import NoTrainingData, training_rows, with_settings
+from gaugeworks.learning.topic_fitting import ENTRIES_PER_BLOCK, fit_topics
 from gaugeworks.learning.tuning import cross_validate, settings_grid
 from gaugeworks.operators.aggregates import count_by
-from gaugeworks.plans.skew import lookup_side
 from gaugeworks.plans.workspace import freeze
 from gaugeworks.sources.files import from_rows
 
@@ -119,7 +121,9 @@ def _term_vectors(texts: DataFrame, stop_words: Iterable[str], size: int) -> tup
     """
     letters = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False)
     remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=list(stop_words), locale="en_US")
-    kept = freeze(remover.transform(letters.transform(texts)).select("id", "terms"))
+    # One string per text takes far less room than an array of them.
+    joined = freeze(remover.transform(letters.transform(texts)).select("id", F.array_join("terms", " ").alias("terms")))
+    kept = joined.withColumn("terms", F.array_remove(F.split("terms", " "), ""))
     vocabulary = [row["term"] for row in _by_frequency(kept).take(size)]
     if not vocabulary:
         raise NoTrainingData("the texts have no terms")
@@ -137,11 +141,17 @@ def _likelihood(mixed: DataFrame, model: LDAModel) -> tuple[float, float]:
     Spark's own bound works through the whole topic matrix for each text; this visits only its terms.
     """
     matrix = model.topicsMatrix().toArray()
-    per_term = enumerate((matrix / matrix.sum(axis=0)).tolist())
-    chances = from_rows(mixed.sparkSession, per_term, "slot int, in_topics array<double>")
-    occurrences = mixed.select("mixture", F.inline(sparse_entries("features"))).join(lookup_side(chances), "slot")
-    chance = dot_product("mixture", "in_topics", matrix.shape[1])
-    log_likelihood, n_terms = occurrences.agg(F.sum(F.col("value") * F.log(chance)), F.sum("value")).first()
+    chances = matrix / matrix.sum(axis=0)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, "indices", ENTRIES_PER_BLOCK):
+            terms, counts, weights = (column.flatten().to_numpy() for column in block.columns)
+            mixtures = np.repeat(weights.reshape(len(block), -1), np.diff(block["indices"].offsets), axis=0)
+            logs = np.log(np.einsum("ij,ij->i", mixtures, chances[terms]))
+            yield pa.record_batch({"log": [(counts * logs).sum()], "n": [counts.sum()]})
+
+    entries = mixed.withColumn("parts", F.unwrap_udt("features")).select("parts.indices", "parts.values", "mixture")
+    log_likelihood, n_terms = entries.mapInArrow(add_up, "log double, n double").agg(F.sum("log"), F.sum("n")).first()
     return log_likelihood, math.exp(-log_likelihood / n_terms)
 
 
@@ -167,10 +177,10 @@ def lda_topics(
     # An online step over that many texts needs little damping, hence the small offset.
     learner = LDA(k=k, maxIter=iterations, optimizer=optimizer, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
     priors = {"docConcentration": document_prior and [document_prior], "topicConcentration": topic_prior}
-    with training_rows(counts, _ROWS_PER_TEXT) as rows:
-        fitted = with_settings(learner, {name: prior for name, prior in priors.items() if prior}).fit(rows)
-        model = fitted.toLocal() if fitted.isDistributed() else fitted
+    learner = with_settings(learner, {name: prior for name, prior in priors.items() if prior})
     vocabulary = preparation[-1].vocabulary
+    with training_rows(counts, _ROWS_PER_TEXT) as rows:
+        model = fit_topics(learner, rows, len(vocabulary)) if optimizer.lower() == "em" else learner.fit(rows)
     leading = [
         (topic.topic, position, vocabulary[index], weight)
         for topic in model.describeTopics(terms_per_topic).collect()
