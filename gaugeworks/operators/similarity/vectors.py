@@ -61,7 +61,7 @@ def euclidean_lsh_join(
 ) -> DataFrame:
     """The pairs of vectors that :class:`GridHashing` finds."""
     hashing = GridHashing(width, threshold, recall, seed)
-    bundles = Sides(left, right).map(hashing.sign).map(freeze)
+    bundles = Sides(left, right).map(lambda vectors: store(hashing.sign(vectors), "signed"))
     return expand(hashing.close_pairs(bundles), bundles)
 
 

@@ -13,7 +13,7 @@ from gaugeworks.operators import similarity
 from gaugeworks.operators.similarity import GridHashing, MinHashing, SignatureIndex, buckets
 from gaugeworks.operators.similarity.buckets import Sides, meet_in_any_table
 from gaugeworks.plans import skew
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, physical_plan
 from tests.points import usable
 
 VECTORS = "id bigint, value array<double>"
@@ -44,6 +44,15 @@ def test_near_vectors(spark, tables, records):
     assert_rows(geometry.euclidean_hashed_join(spark, tables), found)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_vector_is_not_shuffled_once_for_each_hash_table(frame, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    points = frame(VECTORS, (1, [0.0, 0.0]), (2, [0.0, 0.25]), (3, [9.0, 9.0]))
+    found = similarity.euclidean_lsh_join(points, None, 2, 1.0, recall=0.999)
+    assert not re.search(r"explode\(keys.*value", physical_plan(found))
+    assert_rows(found, [(1, 2, 0.25)])
+
+
 def test_two_sets_of_vectors_with_the_same_ids(frame):
     left, right = np.random.default_rng(3).normal(0, 2, (2, 80, 3)).round()
     distances = np.linalg.norm(left[:, None] - right, axis=2)
