@@ -1,14 +1,18 @@
 """The blocks of measurement files as they are written, for inspecting what an element really sent.
 
-The input has one row per ``measInfo`` element, as ``read_xml`` gives it with ``BLOCK_SCHEMA``.
-Unlike in ``counters``, values stay text and belong to the counter in the same position, whatever
-their numbers say. Other columns of the input are carried along.
+The input has one row per ``measInfo`` element, as ``read_xml`` gives it with ``BLOCK_SCHEMA`` or as
+:func:`store_blocks` returns it. Unlike in ``counters``, values stay text and belong to the counter in
+the same position, whatever their numbers say. Other columns of the input are carried along.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeworks.functions.arrays import zip_explode, zip_shortest
+from gaugeworks.plans.workspace import store
 
 BLOCK_TAG = "measInfo"
 BLOCK_SCHEMA = """
@@ -16,12 +20,43 @@ BLOCK_SCHEMA = """
     measType array<struct<_p: string, _VALUE: string>>,
     measValue array<struct<_measObjLdn: string, r: array<struct<_p: string, _VALUE: string>>>>"""
 
+_BARE_SCHEMA = BLOCK_SCHEMA.replace("struct<_p: string, _VALUE: string>", "string")
 _CHILDREN = ("granPeriod", "measType", "measValue")
+# Stored blocks are too compact for Spark to split their files, so small files let the cores share them evenly.
+_BLOCKS_PER_FILE = 10_000
+# Applied to texts between NUL characters, which XML cannot hold.
+_MARKUP_OR_BLANK = r"</|\x00[\x01-\x20]++\x00"
+
+
+def _bare(blocks: DataFrame) -> DataFrame:
+    """The blocks with each counter and result as a string rather than a struct."""
+    if not isinstance(blocks.schema["measType"].dataType.elementType, StructType):
+        return blocks
+    objects = F.transform("measValue", lambda measured: measured.withField("r", measured["r"]["_VALUE"]))
+    return blocks.withColumns({"measType": F.col("measType._VALUE"), "measValue": objects})
+
+
+def store_blocks(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Parse XML files and continue from a table of their blocks; ``read(schema)`` reads them by ``BLOCK_TAG``.
+
+    Spark reads counters and results twice as fast as strings as it does as structs. A string differs
+    from the struct's text if the element is blank or has children, so only files that may hold such
+    an element are read again, with ``BLOCK_SCHEMA``.
+    """
+    path = F.col("_metadata.file_path")
+    texts = F.concat_ws("\0", F.lit(""), "measType", F.flatten(F.array_compact("measValue.r")), F.lit(""))
+    marks = {"_path": path, "_in_doubt": texts.rlike(_MARKUP_OR_BLANK)}
+    blocks = store(read(_BARE_SCHEMA).withColumns(marks), "blocks", maxRecordsPerFile=_BLOCKS_PER_FILE)
+    doubtful = [name for (name,) in blocks.where("_in_doubt").select("_path").distinct().collect()]
+    if not doubtful:
+        return blocks.drop(*marks)
+    again = store(_bare(read(BLOCK_SCHEMA).where(path.isin(doubtful))), "blocks", maxRecordsPerFile=_BLOCKS_PER_FILE)
+    return blocks.where(~F.col("_path").isin(doubtful)).drop(*marks).unionByName(again)
 
 
-def _texts(elements: Column, field: str = "_VALUE") -> Column:
-    """A field of each element, with absent lists and texts as empty ones."""
-    return F.coalesce(F.transform(elements, lambda element: F.coalesce(element[field], F.lit(""))), F.array())
+def _filled(texts: str) -> Column:
+    """The list of texts, with an absent list or text as an empty one."""
+    return F.coalesce(F.transform(texts, lambda text: F.coalesce(text, F.lit(""))), F.array())
 
 
 def _period() -> list[Column]:
@@ -32,25 +67,26 @@ def _period() -> list[Column]:
 def list_blocks(blocks: DataFrame) -> DataFrame:
     """Each block's period, and its ``counters``, ``objects`` and ``readings`` of the form ``counter=value``."""
 
-    def readings(measured: Column) -> Column:
-        pairs = zip_shortest("counters", _texts(measured["r"]))
-        return F.transform(pairs, lambda pair: F.concat_ws("=", pair["key"], pair["value"]))
+    def readings(results: Column) -> Column:
+        pairs = zip_shortest("counters", results, lambda counter, value: F.concat_ws("", counter, F.lit("="), value))
+        return F.coalesce(pairs, F.array())
 
-    return blocks.withColumn("counters", _texts(F.col("measType"))).select(
+    return _bare(blocks).withColumn("counters", _filled("measType")).select(
         *blocks.drop(*_CHILDREN).columns,
         *_period(),
         "counters",
-        _texts(F.col("measValue"), "_measObjLdn").alias("objects"),
-        F.coalesce(F.flatten(F.transform("measValue", readings)), F.array()).alias("readings"),
+        _filled("measValue._measObjLdn").alias("objects"),
+        F.coalesce(F.flatten(F.transform("measValue.r", readings)), F.array()).alias("readings"),
     )
 
 
 def block_readings(blocks: DataFrame) -> DataFrame:
     """One row per reading, with its period, ``object_name``, ``counter`` and ``value``."""
-    objects = blocks.withColumn("counters", _texts(F.col("measType"))).withColumn("object", F.explode("measValue"))
-    return objects.select(
+    # Absent texts are filled in last: without lambda functions, Spark compiles these steps into one loop.
+    pairs = _bare(blocks).withColumn("object", F.explode("measValue")).select(
         *blocks.drop(*_CHILDREN).columns,
         *_period(),
-        F.coalesce("object._measObjLdn", F.lit("")).alias("object_name"),
-        zip_explode("counters", _texts(F.col("object.r"))).alias("counter", "value"),
+        F.col("object._measObjLdn").alias("object_name"),
+        zip_explode("measType", "object.r").alias("counter", "value"),
     )
+    return pairs.fillna("", ["object_name", "counter", "value"])
