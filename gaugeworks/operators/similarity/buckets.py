Bundle equal values in one shuffle instead of two

Symptom: gaussian_affinity_pairs, like the other similarity joins, shuffled every value twice just to gather its copies.
Evidence: On 300,000 points, bundling wrote 21 MB and then 24 MB. Spark drops a constant part number from the grouping but not from the partitioning, so it added a second exchange.
Fix: bundle_copies partitions and groups by the part number only when some value is crowded enough to have parts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 571 -> 477 s, shuffle 2.80 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 101 -> 70 MB; at 6 GB of input CPU 3256 -> 1422 s, shuffle 16.71 -> 15.17 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 239 -> 222 MB; with hot keys, at 1 GB of input CPU 454 -> 573 s, shuffle 2.80 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 70 MB.

@@ -71,12 +71,13 @@ def bundle_copies(df: DataFrame) -> DataFrame:
     keyed = df.select("id", "value", F.xxhash64("value").alias("_copy"))
     crowded = crowded_keys(keyed, "_copy")
     if crowded is None:
-        parted = keyed.withColumn("_part", F.lit(0))
+        # No constant part: Spark would drop it from the grouping only, and then shuffle the values again.
+        parted, keys = keyed, ["_copy"]
     else:
-        parted = with_part(keyed, "_copy", crowded, "id", "_part")
+        parted, keys = with_part(keyed, "_copy", crowded, "id", "_part"), ["_copy", "_part"]
     return (
-        parted.repartition(shuffle_partitions(df.sparkSession), "_copy", "_part")
-        .groupBy("_copy", "_part", "value")
+        parted.repartition(shuffle_partitions(df.sparkSession), *keys)
+        .groupBy(*keys, "value")
         .agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
         .select("id", "ids", "value")
     )

@@ -4,8 +4,9 @@ import itertools
 
 import pytest
 
-from gaugeworks.operators.similarity.buckets import Sides, meet_in_any_table
+from gaugeworks.operators.similarity.buckets import Sides, bundle_copies, meet_in_any_table
 from gaugeworks.plans import skew
+from gaugeworks.plans.workspace import store
 from tests.comparison import assert_rows, physical_plan
 
 ROWS = "id int, keys array<bigint>, payload string"
@@ -27,3 +28,13 @@ def test_two_inputs_meet_once_in_crowded_and_in_small_buckets(frame, monkeypatch
     rows = Sides(frame(ROWS, *left), frame(ROWS, *right))
     expected = [(a[0], b[0]) for a, b in itertools.product(left, right) if set(a[1]) & set(b[1])]
     assert_rows(meet_in_any_table(rows, rows.each_pair_once()), expected)
+
+
+def test_copies_are_bundled_in_one_shuffle(frame):
+    rows = [(2, [0.0]), (1, [-0.0]), (None, [0.0]), (3, [1.0]), (3, [1.0]), (3, []), (4, None), (None, [2.0])]
+    bundles = bundle_copies(store(frame("id int, value array<double>", *rows), "values"))
+    assert physical_plan(bundles).count("Exchange hashpartitioning") == 1
+    assert_rows(
+        bundles.selectExpr("id", "sort_array(ids)", "value"),
+        [(1, [1, 2], [0.0]), (3, [3, 3], [1.0]), (3, [3], []), (4, [4], None), (None, [], [2.0])],
+    )
