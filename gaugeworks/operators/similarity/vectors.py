Size the cells of the radius join by the density of the points

Symptom: gaussian_affinity_pairs shuffled 221 MB for a table of 15 MB.
Evidence: With cells three radii wide, 296,200 distinct vectors became 2,278,608 visits to mostly empty cells: 146 MB to send them and 26 MB to count them.
Fix: radius_join counts how full the narrow cells are and widens them as far as comparing stays cheap; dense data and ids shared by different vectors keep the narrow grid. To afford fuller cells, the join tests one axis at a time and the distance is computed only for pairs that pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 571 -> 477 s, shuffle 2.80 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 101 -> 70 MB; at 6 GB of input CPU 3256 -> 1422 s, shuffle 16.71 -> 15.17 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 239 -> 222 MB; with hot keys, at 1 GB of input CPU 454 -> 573 s, shuffle 2.80 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 70 MB.

@@ -1,6 +1,8 @@
 """Euclidean neighbours among dense vectors of a known width."""
 
+import functools
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +23,8 @@ _GRID_AXES = 6
 _CELL_IN_RADII = 3.0
 # In a plane, cells have to be wider than that to hold enough vectors for a block.
 _FLAT_BLOCK_IN_RADII = 8.0
+# Comparing a vector with this many others costs about as much as sending it to one more cell.
+_VECTORS_PER_CELL = 64
 _ROUNDING_MARGIN = 1e-6
 
 
@@ -79,6 +83,20 @@ def _at_home(bundles: DataFrame, places: Sequence[Column]) -> DataFrame:
     return bundles.withColumn("bucket", F.xxhash64(*map(F.rint, places)))
 
 
+def _cell_side(bundles: Sides, axes: Sequence[int], radius: float) -> float:
+    """The side of the cells in radii: wide if the vectors are sparse, since a ball then reaches few cells.
+
+    Merging ``m`` cells into one makes the cell of the average vector at most ``m`` times as full,
+    however the vectors lie. So one count on the narrowest grid tells how far it can be widened.
+    """
+    # Bundles that share an id pair only across cells, so wider cells would lose some of their pairs.
+    if bundles.right is None and bundles.left.groupBy("id").count().where("count > 1").count():
+        return _CELL_IN_RADII
+    cells = _at_home(bundles.together("value"), _places(axes, radius)).groupBy("bucket").count()
+    per_cell = cells.agg(F.sum(F.pow("count", 2)) / F.sum("count")).first()[0] or 1.0
+    return _CELL_IN_RADII * max(1.0, _VECTORS_PER_CELL / per_cell) ** (1 / len(axes))
+
+
 def _visiting(
     bundles: DataFrame, places: Sequence[Column], upward_only: bool, side: float = _CELL_IN_RADII
 ) -> DataFrame:
@@ -101,6 +119,12 @@ def _visiting(
     )
 
 
+def _close_on_each(axes: Sequence[int], radius: float) -> Column:
+    """A cheap test that every pair within the radius passes, and most others fail on the first axis or two."""
+    gaps = [F.abs(F.get("value_a", axis) - F.get("value_b", axis)) for axis in axes]
+    return functools.reduce(operator.and_, [gap <= radius for gap in gaps])
+
+
 def radius_join(left: DataFrame, right: DataFrame | None, width: int, radius: float) -> DataFrame:
     """Every pair of vectors at most ``radius`` apart; none is missed.
 
@@ -110,13 +134,16 @@ def radius_join(left: DataFrame, right: DataFrame | None, width: int, radius: fl
     are enough to keep most vectors apart.
     """
     bundles = Sides(left, right).map(bundle_copies).map(freeze)
-    places = _places(_widest_axes(bundles.left, radius), radius)
-    visitors = _visiting(bundles.left, places, upward_only=right is None)
+    axes = _widest_axes(bundles.left, radius)
+    side = _cell_side(bundles, axes, radius)
+    places = _places(axes, radius, side)
+    visitors = _visiting(bundles.left, places, upward_only=right is None, side=side)
     hosts = _at_home(bundles.left if right is None else bundles.right, places)
     distance = F.sqrt(squared_distance("value_a", "value_b", width))
     once = (F.col("_moves_a") > 0) | bundles.each_pair_once()
-    near = meet(Sides(visitors, hosts), once & (distance <= radius))
-    return expand(near.withColumn("distance", distance), bundles)
+    # With the distance in its condition, the join's generated code grows too long for the JVM to optimise.
+    close = meet(Sides(visitors, hosts), once & _close_on_each(axes, radius))
+    return expand(evaluate_once(close, "distance", distance).where(F.col("distance") <= radius), bundles)
 
 
 def neighbouring_blocks(points: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
