@@ -17,14 +17,26 @@ from gaugeworks.plans.skew import lookup_side, splittable
 from gaugeworks.plans.workspace import freeze
 
 LONG_SEQUENCE_STEPS = 10_000
+# No more items than this are ever listed in a filter or broadcast.
+MOST_LISTED_ITEMS = 1_000
 
 
 def _with_frequent_items(df: DataFrame, owner: str, item: str, min_support: float) -> tuple[DataFrame, int]:
-    """The distinct rows whose item is frequent, and the number of owners that makes a pattern frequent."""
+    """The distinct rows whose item is frequent, and the number of owners that makes a pattern frequent.
+
+    An item has no more owners than rows, and rows can be counted without shuffling them. That usually
+    leaves few items, so only their owners are counted, and the rows are filtered where they lie.
+    """
     rows = freeze(df.dropna(subset=[owner, item]).distinct())
     min_count = math.ceil(Decimal(str(min_support)) * rows.select(owner).distinct().count())
-    frequent = rows.groupBy(item).agg(F.count_distinct(owner).alias("n")).where(F.col("n") >= min_count)
-    return rows.join(splittable(frequent), item, "left_semi"), min_count
+    # Unlike an item of any type, its digest can be listed as a literal. A collision only keeps more rows to count.
+    digest = F.xxhash64(item)
+    common = rows.groupBy(digest.alias("digest")).count().where(F.col("count") >= min_count).take(MOST_LISTED_ITEMS + 1)
+    are_few = len(common) <= MOST_LISTED_ITEMS
+    if are_few:
+        rows = rows.where(digest.isin([row.digest for row in common]))
+    frequent = splittable(rows.groupBy(item).agg(F.count_distinct(owner).alias("n")).where(F.col("n") >= min_count))
+    return rows.join(lookup_side(frequent) if are_few else frequent, item, "left_semi"), min_count
 
 
 def _support_for(min_count: int, owners: DataFrame) -> float:

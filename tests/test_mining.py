@@ -4,9 +4,11 @@ import itertools
 import random
 from collections import defaultdict
 
+import pytest
+
 from gaugeworks.jobs import clickstream
 from gaugeworks.operators import mining
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, physical_plan
 
 
 def _supports(sequence: list, pattern: tuple) -> bool:
@@ -54,6 +56,31 @@ def test_long_sequences_give_the_same_patterns_once_thinned(frame, monkeypatch):
     assert_rows(mining.sequential_patterns(views, "user", "minute", "page"), whole)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(("n_pages", "is_broadcast"), [(3, True), (5_000, False)])
+def test_rows_are_shuffled_by_item_only_if_many_items_are_frequent(frame, n_pages, is_broadcast):
+    shared = [(user, 0, page) for user in range(2) for page in range(n_pages)]
+    reloaded_by_one = [(2, minute, -1) for minute in range(9)]
+    views = frame("user int, minute int, page int", *shared, *reloaded_by_one, (3, 0, -2))
+    rows, min_count = mining._with_frequent_items(views, "user", "page", 0.5)
+    plan = physical_plan(rows)
+    assert ("Broadcast" in plan, "Exchange hashpartitioning" in plan) == (is_broadcast, not is_broadcast)
+    assert min_count == 2
+    assert_rows(rows.select(views.columns), shared)
+
+
+def test_patterns_of_odd_rows_and_of_none(frame):
+    def patterns(*rows: tuple):
+        return mining.sequential_patterns(frame("user int, minute int, page string", *rows), "user", "minute", "page")
+
+    undated_first = [(user, minute, page) for user in (1, 1, 2) for minute, page in ((None, ""), (5, "a"))]
+    rare_only = [(3, 0, "b"), (3, 1, "b"), (4, 0, "c")]
+    ignored = [(None, 0, "c"), (5, 0, None), (6, 0, None)]
+    assert_rows(patterns(*undated_first, *rare_only, *ignored), [([[""]], 2), ([["a"]], 2), ([[""], ["a"]], 2)])
+    assert_rows(patterns((1, 0, "a"), (2, 0, "b"), (3, 0, "c")), [])
+    assert_rows(patterns(), [])
+
+
 def test_exactly_the_minimum_support_is_frequent(frame):
     rows = [(user, item) for user in range(3) for item in "aab"] + [(user, f"own {user}") for user in range(15)]
     assert_rows(
