@@ -103,7 +103,9 @@ def sequential_patterns(
     sets = rows.groupBy(owner, step).agg(F.sort_array(F.collect_list(item))).toDF("owner", "step", "items")
     steps = _with_long_sequences_thinned(freeze(sets), max_items)
     in_order = F.sort_array(F.collect_list(F.struct("step", "items")))["items"]
-    sequences = freeze(steps.groupBy("owner").agg(in_order.alias("sequence")).select("sequence"))
+    # An owner's steps lie in different tasks, so gathering them before the shuffle would only wrap each in a list.
+    by_owner = steps.repartition(shuffle_partitions(df.sparkSession), "owner")
+    sequences = freeze(by_owner.groupBy("owner").agg(in_order.alias("sequence")).select("sequence"))
     miner = PrefixSpan(minSupport=_support_for(min_count, sequences), maxPatternLength=max_items)
     patterns = miner.findFrequentSequentialPatterns(spread(sequences))
     return patterns.withColumn("sequence", F.transform("sequence", lambda items: F.sort_array(items)))

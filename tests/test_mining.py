@@ -8,6 +8,7 @@ import pytest
 
 from gaugeworks.jobs import clickstream
 from gaugeworks.operators import mining
+from gaugeworks.plans.shaping import spread
 from tests.comparison import assert_rows, physical_plan
 
 
@@ -69,6 +70,15 @@ def test_rows_are_shuffled_by_item_only_if_many_items_are_frequent(frame, n_page
     assert_rows(rows.select(views.columns), shared)
 
 
+def test_gathered_sequences_are_not_shuffled_again_to_fill_the_cores(spark, frame, settings, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(mining, "spread", lambda sequences: gathered.append(sequences) or spread(sequences))
+    settings({"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    views = frame("user int, minute int, page string", *[(user, 0, "a") for user in range(20)])
+    assert_rows(mining.sequential_patterns(views, "user", "minute", "page"), [([["a"]], 20)])
+    assert spread(gathered[0]) is gathered[0]
+
+
 def test_patterns_of_odd_rows_and_of_none(frame):
     def patterns(*rows: tuple):
         return mining.sequential_patterns(frame("user int, minute int, page string", *rows), "user", "minute", "page")
