@@ -79,9 +79,8 @@ def vocabulary_tf_idf(spark: SparkSession, tables: str, vocabulary: Sequence[str
     # the session unserialisable, which breaks the models that are applied later.
     marked = F.array_append(terms("text"), "")
     stored = store(term_counts(spread(_documents(spark, tables)), "id", marked), "term-counts")
-    counts, n_texts = stored.where("term != ''"), stored.where("term = ''").count()
-    return count_vectorize(counts, size=10_000, min_texts=2, vocabulary=vocabulary).select(
-        F.col("id").alias("doc_id"), "term", "term_index", "tf", tf_idf("tf", n_texts).alias("tf_idf")
+    return count_vectorize(stored, size=10_000, min_texts=2, vocabulary=vocabulary, marker="").select(
+        F.col("id").alias("doc_id"), "term", "term_index", "tf", tf_idf("tf", F.col("n_all_texts")).alias("tf_idf")
     )
 
 

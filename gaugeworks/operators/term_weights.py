@@ -28,28 +28,47 @@ def term_counts(df: DataFrame, key: str, terms: ColumnOrName) -> DataFrame:
     return ordered.select(key, F.inline(value_counts("terms"))).toDF(key, "term", "tf")
 
 
-def learn_vocabulary(counts: DataFrame, size: int, min_texts: int = 1) -> DataFrame:
+def learn_vocabulary(counts: DataFrame, size: int, min_texts: int = 1, marker: str | None = None) -> DataFrame:
     """The ``size`` most frequent terms among those in ``min_texts`` texts or more.
 
     The result has ``term``, its ``term_index`` from 0 and ``n_texts``. Ties go by code point order.
+    A ``marker``, a term that was added to every text, takes no term's place and gets the index -1.
     """
+    is_marker, n_markers = (F.lit(False), 0) if marker is None else (F.col("term").eqNullSafe(marker), 1)
     totals = counts.groupBy("term").agg(F.sum("tf").alias("total"), F.count("*").alias("n_texts"))
-    best = top_k(totals.where(F.col("n_texts") >= min_texts), [F.desc("total"), "term"], size)
-    return best.select("term", (F.col("position") - 1).alias("term_index"), "n_texts")
+    order = [is_marker.desc(), F.desc("total"), "term"]
+    best = top_k(totals.where(F.col("n_texts") >= min_texts), order, size + n_markers)
+    return best.select("term", (F.col("position") - 1 - n_markers).alias("term_index"), "n_texts")
 
 
 def count_vectorize(
-    counts: DataFrame, size: int = 10_000, min_texts: int = 1, vocabulary: Sequence[str] | None = None
+    counts: DataFrame,
+    size: int = 10_000,
+    min_texts: int = 1,
+    vocabulary: Sequence[str] | None = None,
+    marker: str | None = None,
 ) -> DataFrame:
-    """The term counts within a learned or given vocabulary, with ``term_index`` and ``n_texts``."""
+    """The term counts within a learned or given vocabulary, with ``term_index`` and ``n_texts``.
+
+    If a ``marker`` term was added to every text, the pass that counts the texts of each term also
+    counts all texts. The result then has that number as ``n_all_texts``, and no rows of the marker.
+    """
     if vocabulary is None:
-        return counts.join(lookup_side(learn_vocabulary(counts, size, min_texts)), "term")
-    if len(set(vocabulary)) != len(vocabulary):
-        raise ValueError("the vocabulary has repeated terms")
-    given = from_rows(counts.sparkSession, enumerate(vocabulary), "term_index int, term string")
-    known = counts.join(lookup_side(given), "term")
-    usage = known.groupBy("term_index").agg(F.count("*").alias("n_texts"))
-    return known.join(lookup_side(usage), "term_index")
+        usage = lookup_side(learn_vocabulary(counts, size, min_texts, marker))
+        indexed = counts.join(usage, "term")
+    else:
+        if len(set(vocabulary)) != len(vocabulary):
+            raise ValueError("the vocabulary has repeated terms")
+        entries = enumerate(vocabulary) if marker is None else enumerate([marker, *vocabulary], -1)
+        given = from_rows(counts.sparkSession, entries, "term_index int, term string")
+        known = counts.join(lookup_side(given), "term")
+        usage = lookup_side(known.groupBy("term_index").agg(F.count("*").alias("n_texts")))
+        indexed = known.join(usage, "term_index")
+    if marker is None:
+        return indexed
+    marked = usage.where("term_index = -1").first()
+    n_all_texts = F.lit(marked.n_texts if marked else 0).cast("bigint")
+    return indexed.where(F.col("term") != marker).withColumn("n_all_texts", n_all_texts)
 
 
 def hashing_tf(df: DataFrame, key: str, terms: ColumnOrName, n_buckets: int) -> DataFrame:
@@ -75,7 +94,7 @@ def hashing_tf(df: DataFrame, key: str, terms: ColumnOrName, n_buckets: int) ->
     return counts.toDF(key, "term", "tf", "bucket", "bucket_count").join(lookup_side(usage), "bucket")
 
 
-def tf_idf(count: str, n_all_texts: int, min_texts: int = 0) -> Column:
+def tf_idf(count: str, n_all_texts: int | Column, min_texts: int = 0) -> Column:
     """``count * ln((N + 1) / (n_texts + 1))``; 0 where ``n_texts`` is below ``min_texts``."""
     weight = F.col(count) * F.log((n_all_texts + 1) / (F.col("n_texts") + 1))
     return F.when(F.col("n_texts") >= min_texts, weight).otherwise(0.0)
